@@ -61,9 +61,12 @@ def frequent_products(items: DataFrame, share: float = 0.005) -> DataFrame:
     """
     counters, reported = math.ceil(32 / share), math.ceil(2 / share)
     groups = items.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
-    merged = groups.agg(
-        F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.expr("count(*) AS lines")
-    ).agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(lines) AS total_lines"))
+    merged = (
+        groups.agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.expr("count(*) AS lines"))
+        # Unlike a global aggregate, this gives no row where there is no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(lines) AS total_lines"))
+    )
     counts = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, line_count)", "total_lines"
     )

@@ -54,7 +54,10 @@ def any_null(names: Iterable[str]) -> Column:
 
 def strip(name: str) -> Column:
     """The text without outer Unicode white space."""
-    return F.expr(f"btrim(`{name}`, '{WHITE_SPACE}')")
+    # Trimming by a set of characters is slow, so text between two visible ASCII bytes skips it.
+    last_byte = f"substring(CAST(`{name}` AS binary), -1)"
+    is_bare = f"`{name}` >= '!' AND `{name}` <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return F.expr(f"IF({is_bare}, `{name}`, btrim(`{name}`, '{WHITE_SPACE}'))")
 
 
 def parse(name: str, kind: str) -> Column:

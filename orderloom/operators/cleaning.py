@@ -88,7 +88,7 @@ def positive_sales(lines: DataFrame) -> DataFrame:
 
 
 def type_lines(raw: DataFrame) -> DataFrame:
-    """The complete lines of ``raw``, typed and trimmed, with null for each value that does not read."""
+    """The complete lines of ``raw``, typed, with null for each value that does not read."""
     return (
         raw.transform(normalize_columns)
         .transform(require_columns)
@@ -97,12 +97,12 @@ def type_lines(raw: DataFrame) -> DataFrame:
         .transform(parse_dates)
         .transform(coerce_measures)
         .transform(default_discount)
-        .transform(trim_text)
     )
 
 
 def keep_usable(typed: DataFrame) -> DataFrame:
-    return typed.transform(drop_unreadable).transform(positive_sales)
+    """The second half of cleaning, for a job that looks at the typed lines in between."""
+    return typed.transform(drop_unreadable).transform(positive_sales).transform(trim_text)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

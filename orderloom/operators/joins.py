@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizing import fits_broadcast, fits_one_task, stored_bytes
 from orderloom.scratch import checkpoint
 from orderloom.session import shuffle_partitions
 
@@ -12,20 +13,9 @@ from orderloom.session import shuffle_partitions
 PROBE_BYTES = 1 << 30
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the inputs that ``rows`` is computed from; huge where Spark does not know it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether that many copies of the inputs of ``rows`` stay within the session's broadcast limit."""
-    return copies * stored_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
-
-
 def needs_salt(facts: DataFrame, table: DataFrame) -> bool:
     """Whether ``table`` is too large to broadcast while ``facts`` is too large for one task."""
-    return not fits_broadcast(table) and stored_bytes(facts) > _sql_settings(facts).filesMaxPartitionBytes()
+    return not fits_broadcast(table) and not fits_one_task(facts)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -45,7 +35,8 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     probe of the key column; they steer where rows are sent and never which rows are joined.
     """
     partitions = shuffle_partitions(facts.sparkSession)
-    probe = facts.select(F.col(key).alias("_hot_key")).sample(min(1.0, PROBE_BYTES / _known_bytes(facts)), seed=1)
+    fraction = min(1.0, PROBE_BYTES / (stored_bytes(facts) or 1))
+    probe = facts.select(F.col(key).alias("_hot_key")).sample(fraction, seed=1)
     share = F.col("count") / probe.agg(F.count("*")).scalar()
     hot = probe.groupBy("_hot_key").count().withColumn("_load", share * partitions).where("_load > 1")
     return checkpoint(hot.selectExpr("_hot_key", "CAST(ceil(4 * _load) AS int) AS _salts"))
@@ -64,13 +55,3 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, ho
     spread = with_salt(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def _known_bytes(rows: DataFrame) -> int:
-    """Input bytes, or 1 where they are unknown, so that such an input is probed in full."""
-    size = stored_bytes(rows)
-    return size if 0 < size < _sql_settings(rows).defaultSizeInBytes() else 1
-
-
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jconf

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import as_struct
-from orderloom.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from orderloom.operators.joins import hot_keys, lookup_join, salted_join
+from orderloom.operators.sizing import fits_broadcast, spread
 from orderloom.schemas import SELECTIONS, Star
 
 # Each list of a selection, and the column that it filters.
@@ -96,14 +97,17 @@ def selected_lines(star: Star, selection: Selection = Selection()) -> DataFrame:
     orders = filter_dimensions(filter_date_range(star.orders, selection.start_date, selection.end_date), selection)
     orders = lookup_join(orders.select(*ORDER_COLUMNS), star.customers, "customer_id", "left_semi")
     products = filter_dimensions(star.products, selection).select("product_id", "category", "sub_category")
-    items = lookup_join(star.order_items, products, "product_id")
+    items = lookup_join(spread(star.order_items, "order_id"), products, "product_id")
     return lookup_join(items, orders, "order_id").withColumn("selection_id", F.lit(selection.selection_id).cast("long"))
 
 
 def saved_selection_lines(star: Star, selections: DataFrame) -> DataFrame:
     """Each line once for every row of ``selections`` that picks it, from one join of the model."""
     allowed = " AND ".join(f"(size({name}) = 0 OR array_contains({name}, {value}))" for name, value in FILTERS.items())
-    return join_date_ranges(selected_lines(star).drop("selection_id"), selections).where(allowed).drop(*FILTERS)
+    # Orders that no selection reaches are left at the scan.
+    first, last = (selections.selectExpr(bound).scalar() for bound in ("min(start_date)", "max(end_date)"))
+    lines = selected_lines(star._replace(orders=star.orders.where(F.col("order_date").between(first, last))))
+    return join_date_ranges(lines.drop("selection_id"), selections).where(allowed).drop(*FILTERS)
 
 
 def join_date_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -6,23 +6,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from orderloom.operators import dashboard
-from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines
+from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines, selected_lines
 from orderloom.schemas import Star, Table
 from orderloom.sources.exports import read_csv, write_csv
 from orderloom.sources.store import Release, TableStore
 
+DETAIL_EXPORT = "sales_detail"
+
+_SHOWN = (
+    *("selection_id", "order_id", "order_date", "customer_id", "city", *dashboard.ORDER_DIMENSIONS),
+    *("product_id", "category", "sales_amount", "quantity", "discount", "profit"),
+)
+
 
 def publish_snapshot(star: Star, selections: DataFrame, store: TableStore) -> None:
-    """Store every figure of every selection as one release, so a page never mixes two snapshots.
+    """Store every figure of every saved selection as one release, so a page never mixes two snapshots.
 
-    The model is joined once. The rankings are cut from the stored breakdowns.
+    The tables are ``kpis``, ``daily_trend``, ``product_performance``, ``customer_performance``,
+    ``dimension_breakdowns``, ``leaders``, ``top_products`` and ``top_customers``.
     """
-    lines = (
-        saved_selection_lines(star, selections)
-        .select("selection_id", "order_id", "order_date", "customer_id", "city", *dashboard.ORDER_DIMENSIONS,
-                "product_id", "category", "sales_amount", "quantity", "discount", "profit")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    _publish_figures(star, selections, saved_selection_lines(star, selections), store)
+
+
+def selection_summary(star: Star, selection: Selection, store: TableStore) -> None:
+    """Store the tables of :func:`publish_snapshot` for one ad hoc selection, filtering at the scans."""
+    _publish_figures(star, selection.as_saved(store.spark), selected_lines(star, selection), store)
+
+
+def _publish_figures(star: Star, selections: DataFrame, picked: DataFrame, store: TableStore) -> None:
+    """The model is joined once for all breakdowns, and the rankings are cut from those."""
+    lines = picked.select(*_SHOWN).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with store.release() as release:
             _replace(
@@ -48,9 +61,9 @@ def export_sales_detail(star: Star, selection: Selection, folder: str) -> DataFr
 
     The result is the export as read back.
     """
-    detail, path = sales_detail(star, selection), f"{folder}/sales_detail"
+    detail, path = sales_detail(star, selection), f"{folder}/{DETAIL_EXPORT}"
     write_csv(detail.orderBy("order_date", "order_id", "item_id"), path)
-    return read_csv(detail.sparkSession, path, Table.like("sales_detail", detail))
+    return read_csv(detail.sparkSession, path, Table.like(DETAIL_EXPORT, detail))
 
 
 def _replace(release: Release, **figures: DataFrame) -> None:

@@ -57,7 +57,7 @@ SALES_REPORT = f"""
         SELECT 'sample_daily_sales' AS section, row_number() OVER (ORDER BY order_date) AS position, *
         FROM ({DAILY_SALES_MART}) QUALIFY position <= 5)"""
 
-CITY_SALES = """
+PARAMETERIZED_SQL_QUERY = """
     SELECT city, state, ship_mode, count(*) AS orders,
            sum(sales_total)::DECIMAL(24,4) AS revenue, sum(profit_total)::DECIMAL(24,4) AS profit
     FROM wh_orders

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import money, tally, total
 from orderloom.operators.cleaning import clean_sales
 from orderloom.operators.frames import union_all
+from orderloom.operators.sizing import spread
 from orderloom.schemas import FILE_LINES, RAW_LINES, Table
 from orderloom.scratch import scratch_folder
 from orderloom.sources.dataset import read_table, table_path
@@ -28,7 +29,7 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with the columns it really has: a declared schema would hide a missing one."""
-    return spark.read.parquet(table_path(data_dir, RAW_LINES.name))
+    return spread(spark.read.parquet(table_path(data_dir, RAW_LINES.name)), F.expr("line_no DIV 256"))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

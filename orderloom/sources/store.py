@@ -106,7 +106,7 @@ class Release(Snapshot):
         self.ensure(table)
         entry = self._entries[table.name]
         layout = Table(table.name, {**table.types, "_deleted": "boolean"})
-        patch = self._write(table, layout.conform(rows.withColumn("_deleted", F.expr(delete_when))))
+        patch = self._write(table, layout.conform(rows.withColumn("_deleted", F.expr(f"({delete_when}) IS TRUE"))))
         self._record(table, entry["base"], [*entry["patches"], patch])
         if len(entry["patches"]) >= MAX_PATCHES:
             self._fold_patches(table)
