@@ -55,6 +55,18 @@ def split_fields(line: Column) -> Column:
         inner = F.substr(field, F.lit(2), F.length(field) - 2)
         return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({_QUOTED}|[^\t]*+)\t"), 1)
-    has_quoted_field = line.startswith('"') | line.contains('\t"')
-    return F.when(has_quoted_field, F.transform(fields, unquote)).otherwise(F.split(line, "\t"))
+    return F.when(_has_quoted_field(line), F.transform(_as_written(line), unquote)).otherwise(F.split(line, "\t"))
+
+
+def count_fields(line: Column) -> Column:
+    """The number of fields that :func:`split_fields` gives, mostly without making them."""
+    tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    return F.when(_has_quoted_field(line), F.size(_as_written(line))).otherwise(tabs + 1)
+
+
+def _has_quoted_field(line: Column) -> Column:
+    return line.startswith('"') | line.contains('\t"')
+
+
+def _as_written(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({_QUOTED}|[^\t]*+)\t"), 1)

@@ -42,7 +42,7 @@ def loss_probabilities(orders: DataFrame, items: DataFrame, products: DataFrame,
     labelled = lookup_join(items, products.select("product_id", "sub_category"), "product_id")
     # A discount below 0, or of everything or more, is a keying error that says nothing of the price.
     plausible = "discount >= 0 AND discount < 1"
-    lines = lookup_join(labelled, orders.select("order_id", "order_date"), "order_id").selectExpr(
+    lines = lookup_join(labelled, orders.select("order_id", "order_date"), "order_id", origin=items).selectExpr(
         "item_id",
         f"order_date < DATE'{cutoff.isoformat()}' AS is_history",
         "'in ' || sub_category AS shelf",

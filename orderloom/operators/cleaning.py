@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import fields
 from orderloom.functions.delimited import normalize_name
+from orderloom.operators.frames import computed_once
 from orderloom.schemas import LINE_FIELDS, LINE_MONEY, LINE_TYPES
 
 DATES = ("order_date", "ship_date")
@@ -77,10 +78,7 @@ def trim_text(lines: DataFrame) -> DataFrame:
 def drop_unreadable(lines: DataFrame) -> DataFrame:
     """Drop typed lines with a date or number that did not read."""
     parsed = [name for names in MUST_READ.values() for name in names]
-    # Catalyst copies a projection's expressions into the filter above it, which would parse each
-    # field twice. Filters stop at a generator, so the parsed values go through one.
-    once = lines.selectExpr(f"* EXCEPT ({', '.join(parsed)})", f"inline(array(struct({', '.join(parsed)})))")
-    return once.where(~fields.any_null(parsed)).selectExpr(*(f"`{name}`" for name in lines.columns))
+    return computed_once(lines, *parsed).where(~fields.any_null(parsed))
 
 
 def positive_sales(lines: DataFrame) -> DataFrame:
@@ -115,16 +113,17 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     The fault is given in ``reason``, ``field_name`` and ``raw_value``.
     """
-    rules = [
-        *(("missing_field", name, fields.is_missing(name)) for name in LINE_FIELDS),
-        *((reason, name, typed_value(name).isNull()) for reason, names in MUST_READ.items() for name in names),
-        ("sales_not_positive", "sales", typed_value("sales") <= 0),
+    faults = [
+        *(_fault("missing_field", name, fields.is_missing(name)) for name in LINE_FIELDS),
+        *(_fault(reason, name, typed_value(name).isNull()) for reason, names in MUST_READ.items() for name in names),
+        _fault("sales_not_positive", "sales", typed_value("sales") <= 0),
     ]
-    fault = F
-    for reason, name, applies in rules:
-        fault = fault.when(applies, F.expr(f"struct('{reason}' reason, '{name}' field_name, {name} raw_value)"))
-    checked = require_columns(normalize_columns(raw)).select("*", F.inline(F.array(fault)))
-    return checked.where("reason IS NOT NULL")
+    checked = require_columns(normalize_columns(raw)).withColumn("_fault", F.coalesce(*faults))
+    return checked.where("_fault IS NOT NULL").selectExpr("* EXCEPT (_fault)", "_fault.*")
+
+
+def _fault(reason: str, name: str, applies: Column) -> Column:
+    return F.when(applies, F.expr(f"struct('{reason}' AS reason, '{name}' AS field_name, {name} AS raw_value)"))
 
 
 def _retype(lines: DataFrame, *names: str) -> DataFrame:

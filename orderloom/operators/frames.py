@@ -39,6 +39,17 @@ def _one_per_key(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence
     return rows.groupBy(*key).agg(picked).select(*key, "picked.*")
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters from computing costly ``columns`` a second time.
+
+    Catalyst copies a column's expression into any filter that it moves below the projection.
+    Filters stop at a generator, so the values are passed through one that yields a single row.
+    """
+    names = ", ".join(columns)
+    passed = rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+    return passed.selectExpr(*(f"`{name}`" for name in rows.columns))
+
+
 def as_struct(row: DataFrame) -> Column:
     """A frame of at most one row as a value for another query; null if it is empty."""
     return row.select(F.struct("*")).scalar()

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import fits_broadcast, fits_one_task, stored_bytes
-from orderloom.scratch import checkpoint
+from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
-# How much of the facts is looked at to tell which keys are hot.
-PROBE_BYTES = 1 << 30
+# How much of the facts is counted, for each shuffle partition, to tell which keys are hot.
+PROBE_BYTES_PER_PARTITION = 64 << 10
+
+# For each number of salts, the hashes of the keys that are spread over that many.
+HotKeys = Mapping[int, Sequence[int]]
 
 
 def needs_salt(facts: DataFrame, table: DataFrame) -> bool:
@@ -18,40 +25,58 @@ def needs_salt(facts: DataFrame, table: DataFrame) -> bool:
     return not fits_broadcast(table) and not fits_one_task(facts)
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per ``key`` (inner, left, left_semi or left_anti).
 
     Spark broadcasts a table within its size limit. Beyond that, the hot keys of ``facts`` are salted.
+    If ``facts`` is costly to compute, give the stored rows it comes from as the ``origin`` to probe.
+    """
+    hot = hot_keys(facts if origin is None else origin, key) if needs_salt(facts, table) else {}
+    return salted_join(facts, table, key, hot, how)
+
+
+def join_exceptions(
+    facts: DataFrame, exceptions: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup_join` with keys that are few as a rule but not for certain, such as repeated ones.
+
+    They are stored first, so that their real size is known and mostly spares ``facts`` the shuffle.
     """
-    if needs_salt(facts, table):
-        return salted_join(facts, table, key, hot_keys(facts, key), how)
-    return facts.join(table, key, how)
+    if needs_salt(facts, exceptions):
+        exceptions = materialize(exceptions, "exceptions")
+    return lookup_join(facts, exceptions, key, how, origin)
 
 
-def hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys that exceed one shuffle partition's share of ``facts``, and the salts each needs.
+def hot_keys(facts: DataFrame, key: str) -> HotKeys:
+    """The keys that exceed one shuffle partition's share of ``facts``, with the salts they need.
 
-    There are fewer such keys than partitions, which bounds the result. Shares are estimated on a
-    probe of the key column; they steer where rows are sent and never which rows are joined.
+    There are fewer such keys than partitions. Their shares are estimated on a probe of the key
+    column, which steers where rows are sent and never which rows are joined.
     """
     partitions = shuffle_partitions(facts.sparkSession)
-    fraction = min(1.0, PROBE_BYTES / (stored_bytes(facts) or 1))
-    probe = facts.select(F.col(key).alias("_hot_key")).sample(fraction, seed=1)
-    share = F.col("count") / probe.agg(F.count("*")).scalar()
-    hot = probe.groupBy("_hot_key").count().withColumn("_load", share * partitions).where("_load > 1")
-    return checkpoint(hot.selectExpr("_hot_key", "CAST(ceil(4 * _load) AS int) AS _salts"))
+    fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / (stored_bytes(facts) or 1))
+    probe = facts.select(key).sample(fraction, seed=1).select(F.xxhash64(key).alias("key_hash"))
+    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
+    probed, hot = counts.pop(None, 0), defaultdict(list)
+    for key_hash, count in counts.items():
+        if (load := partitions * count / probed) > 1:
+            hot[2 ** math.ceil(math.log2(4 * load))].append(key_hash)
+    return hot
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Spread the rows of each ``hot`` key over its salts, and copy its ``table`` rows to all of them.
 
     A row's salt follows from its input partition, so a retried task sends it to the same place.
+    Without hot keys this is a plain join, whose partitioning later steps can reuse.
     """
-
-    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
-
-    spread = with_salt(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    if not hot:
+        return facts.join(table, key, how)
+    key_hash = f"xxhash64(try_cast({key} AS {dict(facts.dtypes)[key]}))"
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(map(str, keys))}) THEN {salts}" for salts, keys in hot.items())
+    salts = f"CASE {cases} ELSE 1 END"
+    spread = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+    copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import total
 from orderloom.operators.frames import first_per_key
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import join_exceptions
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDER_HEADER, PRODUCTS, Star
 from orderloom.scratch import materialize
 
@@ -52,7 +52,7 @@ def fact_orders(lines: DataFrame) -> DataFrame:
     headers = materialize(order_headers(lines), "headers")
     # Nearly all orders have one header, whose sums are their totals. Only the others are joined.
     split_orders = order_totals(headers).where("parts > 1")
-    return lookup_join(headers, split_orders, "order_id", "left").selectExpr(
+    return join_exceptions(headers, split_orders, "order_id").selectExpr(
         "order_id",
         *ORDER_HEADER,
         "item_count",
@@ -80,9 +80,8 @@ def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Da
     of an order fixes its header, and remaining lines that differ are ``conflicting_header``.
     """
     place, header = f"struct({', '.join(position)})", f"struct({', '.join(ORDER_HEADER)})"
-    # Only offending keys are joined back. They are few as a rule, and then no line is shuffled.
     repeats = lines.groupBy("row_id").agg(F.expr(f"min({place}) AS _first_place"), F.count("*").alias("_lines"))
-    marked = lookup_join(lines, repeats.where("_lines > 1"), "row_id", "left").withColumn(
+    marked = join_exceptions(lines, repeats.where("_lines > 1"), "row_id").withColumn(
         "_repeated", F.expr(f"coalesce({place} != _first_place, false)")
     )
     conflicts = (
@@ -92,4 +91,5 @@ def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Da
         .where("_disputed")
     )
     reason = f"CASE WHEN _repeated THEN 'repeated_row_id' WHEN {header} != _header THEN 'conflicting_header' END"
-    return lookup_join(marked, conflicts, "order_id", "left").selectExpr(*lines.columns, f"{reason} AS reason")
+    judged = join_exceptions(marked, conflicts, "order_id", origin=lines).withColumn("reason", F.expr(reason))
+    return judged.drop("_first_place", "_lines", "_repeated", "_header", "_disputed")

@@ -9,7 +9,9 @@ from orderloom.functions import fields
 from orderloom.functions.measures import tally
 from orderloom.operators.cleaning import normalize_columns, require_columns
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import join_exceptions
 from orderloom.schemas import CUSTOMERS, LINE_FIELDS, LINE_TYPES, ORDER_HEADER, PRODUCTS
+from orderloom.scratch import materialize
 
 # What lines describe: each entity's id, and the attributes that its lines should agree on.
 ENTITIES = {
@@ -30,14 +32,14 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .groupBy("field_name", "text")
         .agg(F.count("*").alias("lines"))
     )
-    unreadable = F
+    malformed = []
     for kind in sorted(set(LINE_TYPES.values()) - {"string"}):
         names = [name for name in LINE_FIELDS if LINE_TYPES[name] == kind]
-        unreadable = unreadable.when(F.col("field_name").isin(names), fields.parse("text", kind).isNull())
+        malformed.append(F.when(F.col("field_name").isin(names), fields.parse("text", kind).isNull()))
     examined = texts.withColumns(
         {
             "is_present": ~fields.is_missing("text"),
-            "is_malformed": unreadable.otherwise(False),
+            "is_malformed": F.coalesce(*malformed),
             "is_padded": fields.strip("text") != F.col("text"),
         }
     )
@@ -61,11 +63,25 @@ def attribute_conflicts(lines: DataFrame) -> DataFrame:
 
     ``first_value`` is the one that the model keeps; ``differing_lines`` counts lines with another.
     """
-    values = union_all(_attribute_values(lines, entity) for entity in ENTITIES)
+    described = ", ".join(
+        f"struct('{entity}' AS entity, {key} AS id), array({', '.join(f'string({name})' for name in attributes)})"
+        for entity, (key, attributes) in ENTITIES.items()
+    )
+    versions = materialize(
+        lines.selectExpr("line_no", f"stack({len(ENTITIES)}, {described}) AS (subject, version)")
+        .groupBy("subject", "version")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no")),
+        "versions",
+    )
+    # Only the ids that come in several versions are taken apart attribute by attribute.
+    disputed = versions.groupBy("subject").count().where("count > 1")
+    names = " ".join(f"WHEN '{entity}' THEN array{tuple(attributes)}" for entity, (_, attributes) in ENTITIES.items())
     return (
-        values.groupBy("entity", "entity_id", "attribute", "value")
+        join_exceptions(versions, disputed, "subject", "left_semi")
+        .selectExpr("subject.*", "posexplode(version) AS (place, value)", "lines", "line_no")
+        .groupBy("entity", "id", "place", "value")
         .agg(F.sum("lines").alias("lines"), F.min("line_no").alias("line_no"))
-        .groupBy("entity", "entity_id", "attribute")
+        .groupBy("entity", F.expr("id AS entity_id"), F.expr(f"(CASE entity {names} END)[place] AS attribute"))
         .agg(
             F.expr("count(*) AS distinct_values"),
             F.expr("min_by(value, line_no) AS first_value"),
@@ -73,17 +89,3 @@ def attribute_conflicts(lines: DataFrame) -> DataFrame:
         )
         .where("distinct_values > 1")
     )
-
-
-def _attribute_values(lines: DataFrame, entity: str) -> DataFrame:
-    """One row per attribute of each distinct version of an id; lines are reduced before they fan out."""
-    key, attributes = ENTITIES[entity]
-    versions = lines.groupBy(key, *attributes).agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-    pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in attributes)
-    return versions.selectExpr(
-        f"'{entity}' AS entity",
-        f"{key} AS entity_id",
-        f"stack({len(attributes)}, {pairs}) AS (attribute, value)",
-        "lines",
-        "line_no",
-    )

@@ -41,17 +41,22 @@ def check_discount_range(items: DataFrame) -> DataFrame:
 
 def check_order_totals(orders: DataFrame, items: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """An order that is repeated with the same totals counts once."""
-    stated = orders.select("order_id", "sales_total", "profit_total").distinct()
-    return _count(order_total_mismatches(stated, items, tolerance))
+    return _count(_mismatched(orders, items, tolerance).select("order_id", "sales_total", "profit_total").distinct())
 
 
 def order_total_mismatches(orders: DataFrame, items: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The orders whose stated sales or profit is more than ``tolerance`` off the sum of their lines."""
+    return _mismatched(orders, items, tolerance).drop("sales_total", "profit_total")
+
+
+def _mismatched(orders: DataFrame, items: DataFrame, tolerance: Decimal) -> DataFrame:
     summed = items.groupBy("order_id").agg(
         F.count("*").alias("lines"), F.sum("sales_amount").alias("sales"), F.sum("profit").alias("profit")
     )
     compared = lookup_join(orders, summed, "order_id", "left").select(
         "order_id",
+        "sales_total",
+        "profit_total",
         F.expr("coalesce(lines, 0) AS line_count"),
         money("coalesce(sales, 0)").alias("line_sales"),
         money("coalesce(profit, 0)").alias("line_profit"),

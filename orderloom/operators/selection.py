@@ -89,16 +89,24 @@ def filter_dimensions(rows: DataFrame, selection: Selection) -> DataFrame:
     return rows
 
 
+def sales_detail(star: Star, selection: Selection = Selection()) -> DataFrame:
+    """The lines that a selection picks, in full. Segment and place are the order's, not the customer's."""
+    return _join_model(star, selection, customers_how="inner").select(*DETAIL_COLUMNS)
+
+
 def selected_lines(star: Star, selection: Selection = Selection()) -> DataFrame:
-    """The lines that one selection picks, under its ``selection_id``. Its filters reach the scans.
+    """The lines that a selection picks, under its ``selection_id`` and without names."""
+    lines = _join_model(star, selection, customers_how="left_semi").drop("product_name")
+    return lines.withColumn("selection_id", F.lit(selection.selection_id).cast("long"))
 
-    The join on the order id comes last, so later per-order steps reuse its partitioning.
-    """
+
+def _join_model(star: Star, selection: Selection, customers_how: str) -> DataFrame:
+    """Filter at the scans, and join on the order id last so that per-order steps reuse that shuffle."""
     orders = filter_dimensions(filter_date_range(star.orders, selection.start_date, selection.end_date), selection)
-    orders = lookup_join(orders.select(*ORDER_COLUMNS), star.customers, "customer_id", "left_semi")
-    products = filter_dimensions(star.products, selection).select("product_id", "category", "sub_category")
-    items = lookup_join(spread(star.order_items, "order_id"), products, "product_id")
-    return lookup_join(items, orders, "order_id").withColumn("selection_id", F.lit(selection.selection_id).cast("long"))
+    customers = star.customers.select("customer_id", "customer_name")
+    orders = lookup_join(orders.select(*ORDER_COLUMNS), customers, "customer_id", customers_how)
+    items = lookup_join(spread(star.order_items, "order_id"), filter_dimensions(star.products, selection), "product_id")
+    return lookup_join(items, orders, "order_id", origin=star.order_items)
 
 
 def saved_selection_lines(star: Star, selections: DataFrame) -> DataFrame:
@@ -130,14 +138,6 @@ def join_date_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return paired.where("order_date >= start_date AND order_date <= end_date").drop("_year")
 
 
-def sales_detail(star: Star, selection: Selection = Selection()) -> DataFrame:
-    """The picked lines in full. Segment and place are the order's, not those of the customer's home."""
-    named = lookup_join(
-        selected_lines(star, selection), star.customers.select("customer_id", "customer_name"), "customer_id"
-    )
-    return lookup_join(named, star.products.select("product_id", "product_name"), "product_id").select(*DETAIL_COLUMNS)
-
-
 def previous_period(star: Star, selection: Selection) -> DataFrame:
     """The detail of the period to compare with.
 

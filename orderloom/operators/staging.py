@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.fields import any_null
 from orderloom.functions.measures import money, rolled_up_totals, tally
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import join_exceptions, lookup_join
 from orderloom.operators.marts import with_order_value
 from orderloom.schemas import ORDERS, Table
 
@@ -31,14 +31,14 @@ def screen(
     for column, parent in parents:
         known = _restrict(parent.select(column), staged, column).withColumn("_known", F.lit(True))
         reason = F.expr(f"coalesce(reason, IF(_known, NULL, 'unknown_{column}'))")
-        rows = lookup_join(rows, known, column, "left").withColumn("reason", reason).drop("_known")
+        rows = lookup_join(rows, known, column, "left", staged).withColumn("reason", reason).drop("_known")
 
     (key,) = table.key
     values = f"struct({', '.join(table.attributes)})"
     matches = _restrict(stored, staged, key).selectExpr(key, f"{values} AS stored")
     action = f"""CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN stored IS NULL THEN 'inserted'
                       WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END"""
-    return lookup_join(rows, matches, key, "left").withColumn("action", F.expr(action))
+    return lookup_join(rows, matches, key, "left", staged).withColumn("action", F.expr(action))
 
 
 def _reject_broken_keys(staged: DataFrame, table: Table) -> DataFrame:
@@ -47,7 +47,7 @@ def _reject_broken_keys(staged: DataFrame, table: Table) -> DataFrame:
     incomplete = any_null(table.columns)
     disputed = distinct.where(~incomplete).groupBy(key).agg(F.count("*").alias("_versions")).where("_versions > 1")
     reason = F.when(incomplete, "null_value").when(F.col("_versions").isNotNull(), "conflicting_key")
-    return lookup_join(distinct, disputed, key, "left").withColumn("reason", reason).drop("_versions")
+    return join_exceptions(distinct, disputed, key, origin=staged).withColumn("reason", reason).drop("_versions")
 
 
 def changed_rows(screened: DataFrame) -> DataFrame:

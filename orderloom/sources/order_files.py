@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.delimited import has_content, header_names, split_fields
+from orderloom.functions.delimited import count_fields, has_content, header_names, split_fields
 from orderloom.functions.fields import null_if_missing
+from orderloom.operators.frames import computed_once
 from orderloom.operators.joins import lookup_join
 from orderloom.schemas import LINE_FIELDS
 from orderloom.scratch import materialize, scratch_folder
@@ -78,7 +79,7 @@ def read_sales_tsv(spark: SparkSession, source: str | DataFrame) -> OrderFiles:
 def _count_by_width(lines: DataFrame, *keys: str) -> DataFrame:
     """Per file and number of fields (0 for blank lines), the count of lines and the first of them."""
     text = F.col("line_text")
-    width = F.when(has_content(text), F.size(split_fields(text))).otherwise(0)
+    width = F.when(has_content(text), count_fields(text)).otherwise(0)
     return lines.groupBy("file_name", *keys, width.alias("width")).agg(
         F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_text)) AS first_line")
     )
@@ -116,11 +117,12 @@ def _records(parts: DataFrame) -> DataFrame:
     lines = parts.select(
         "file_name", "lines_before", "places", F.posexplode(F.filter("lines", has_content)).alias("line", "text")
     )
-    # The header is record 0. Splitting in a generator keeps later filters from repeating the split.
+    # The header is record 0.
     records = (
         lines.withColumn("record_no", F.expr("lines_before + line"))
         .where("record_no > 0")
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+        .select(*RECORD_POSITION, "places", split_fields(F.col("text")).alias("fields"))
+        .selectExpr(*RECORD_POSITION, *(f"get(fields, places[{n}]) AS {name}" for n, name in enumerate(LINE_FIELDS)))
+        .withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
     )
-    named = (f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(LINE_FIELDS))
-    return records.selectExpr(*RECORD_POSITION, *named).withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
+    return computed_once(records, *LINE_FIELDS)
