@@ -16,39 +16,24 @@ from orderloom.schemas import Table
 from orderloom.scratch import checkpoint, materialize
 from orderloom.session import shuffle_partitions
 
-ITERATIONS_PER_CHECKPOINT = 10
+ITERATIONS_PER_CHECKPOINT = 5
 
 _FREQUENT_SETS = Table("frequent_sets", {"items": "array<string>", "freq": "bigint"})
 
 
 def products_bought_together(items: DataFrame, min_orders: int = 3, ordinary_size: int = ORDINARY_BASKET) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    min_orders = max(1, min_orders)
     baskets = Baskets(items, ordinary_size)
-    # A product that is too rare on its own cannot be part of a frequent pair.
-    frequent = baskets.products().where(F.col("orders") >= min_orders)
-    pairs = baskets.ordinary_pairs(frequent)
-    if len(baskets.giants) >= min_orders:
-        pairs = pairs.union(_frequent_in_giants(baskets, frequent, min_orders))
-        pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    counted = pairs.selectExpr(
+    pairs = baskets.frequent_pairs(max(1, min_orders)).selectExpr(
         "a.product_id AS product_a",
         "b.product_id AS product_b",
-        "shared + bit_count(a.mask & b.mask) AS pair_orders",
+        "shared AS pair_orders",
         "a.orders AS orders_a",
         "b.orders AS orders_b",
-    ).where(F.col("pair_orders") >= min_orders)
+        "shared / a.orders AS confidence",
+    )
     all_baskets = baskets.members.agg(F.count_distinct("basket")).scalar()
-    confidence = F.col("pair_orders") / F.col("orders_a")
-    return counted.withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("orders_b")})
-
-
-def _frequent_in_giants(baskets: Baskets, products: DataFrame, min_orders: int) -> DataFrame:
-    """The pairs that giant baskets alone make frequent. Only pairs of the result are formed."""
-    listed = materialize(products.where("mask != 0").selectExpr("mask", "struct(*) AS a"), "listed")
-    partners = listed.join(baskets.overlapping_masks(listed, min_orders), "mask")
-    pairs = salted_join(partners, listed.toDF("other_mask", "b"), "other_mask", hot_keys(partners, "other_mask"))
-    return pairs.where("a < b").selectExpr("a", "b", "0L AS shared")
+    return pairs.withColumn("lift", F.col("confidence") * all_baskets / F.col("orders_b"))
 
 
 def copurchase_rank(
@@ -56,64 +41,42 @@ def copurchase_rank(
 ) -> DataFrame:
     """Weighted PageRank and the number of neighbours of every product that shares a basket.
 
-    Two products are linked with the number of baskets that they share.
+    Two products are linked with the number of baskets that they share, but scores do not travel
+    over pairs. Each product pays into its baskets and gets back all that the others paid in, so an
+    iteration costs as much as there are lines, however large a basket is.
     """
     baskets = Baskets(items, ordinary_size)
-    products = baskets.products().select("product_id", "mask")
-    # Products are nodes 'p...'. A giant basket is a node 'b...' that passes on all it receives to
-    # each of its products, less what that product sent: n links in place of n squared.
-    links = baskets.ordinary_pairs(products).selectExpr(
-        "stack(2, 'p' || a.product_id, 'p' || b.product_id, 'p' || b.product_id, 'p' || a.product_id) AS (node, target)",
-        "shared AS weight",
-        "shared AS reach",
-        "IF(a.mask & b.mask = 0, 1L, 0L) AS neighbours",
-    )
-    if baskets.giants:
-        links = links.union(_giant_links(baskets, products))
-    links = materialize(links, "links")
-    nodes = materialize(
-        links.groupBy("node").agg(F.sum("reach").alias("reach"), F.sum("neighbours").alias("neighbours")), "nodes"
-    )
-    shares = lookup_join(links.drop("reach"), nodes, "node").selectExpr("node", "target", "weight / reach AS share")
-    hops = [materialize(shares.where("share != 0"), "shares")]
-    if baskets.giants:
-        onward = baskets.giant_members().selectExpr("'b' || basket AS node", "'p' || product_id AS target", "1D AS share")
-        hops.append(materialize(onward.union(nodes.selectExpr("node", "node", "1D")), "shares"))
-
-    scores = _page_rank(nodes, hops, iterations, damping)
-    return nodes.join(scores, "node").selectExpr("substr(node, 2) AS product_id", "neighbours", "score")
-
-
-def _giant_links(baskets: Baskets, products: DataFrame) -> DataFrame:
-    """Links into the giant baskets, and the ``reach`` and ``neighbours`` that these add to a product."""
-    members = baskets.giant_members()
-    # There are no more giants than bits in a mask.
-    sized = members.join(F.broadcast(members.groupBy("basket").count()), "basket")
-    through_baskets = sized.selectExpr(
-        "'p' || product_id AS node",
-        "stack(2, 'b' || basket, 1L, count - 1, 'p' || product_id, -1L, 0L) AS (target, weight, reach)",
-        "0L AS neighbours",
-    )
-    masked = materialize(products.where("mask != 0"), "masked")
-    holders = masked.groupBy(F.col("mask").alias("other_mask")).count()
-    met = lookup_join(baskets.overlapping_masks(masked, 1), holders, "other_mask").groupBy("mask").agg(F.expr("sum(count) met"))
-    in_giants = lookup_join(masked, met, "mask").selectExpr("'p' || product_id", "NULL", "0L", "0L", "met - 1")
-    return through_baskets.union(in_giants)
+    nodes, links = _basket_graph(baskets.members)
+    even = 1 / max(1, nodes.count())
+    hot = {end: hot_keys(links, end) if needs_salt(links, links) else {} for end in ("node", "hub")}
 
+    def pass_on(scores: DataFrame, source: str, target: str, share: str) -> DataFrame:
+        sent = salted_join(links, scores, source, hot[source])
+        return sent.groupBy(target).agg(F.expr(f"sum({share} * score) AS score"))
 
-def _page_rank(nodes: DataFrame, hops: list[DataFrame], iterations: int, damping: float) -> DataFrame:
-    """Power iteration, in which scores flow over each of ``hops`` in turn."""
-    even = 1 / max(1, nodes.count())
-    hot = [hot_keys(hop, "node") if needs_salt(hop, nodes) else None for hop in hops]
     scores = nodes.select("node", F.lit(even).alias("score"))
     for iteration in range(1, iterations + 1):
-        for hop, hot_nodes in zip(hops, hot):
-            sent = hop.join(scores, "node") if hot_nodes is None else salted_join(hop, scores, "node", hot_nodes)
-            scores = sent.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * score) AS score"))
-        scores = scores.selectExpr("node", f"{(1 - damping) * even}D + {damping}D * score AS score")
+        received = pass_on(pass_on(scores, "node", "hub", "pays"), "hub", "node", "gets")
+        scores = received.selectExpr("node", f"{(1 - damping) * even}D + {damping}D * score AS score")
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-    return scores
+    ranked = nodes.join(scores, "node").join(baskets.neighbour_counts(), "product_id")
+    return ranked.select("product_id", "neighbours", "score")
+
+
+def _basket_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products as numbered nodes, and their links to hubs with the share that each ``pays`` and ``gets``.
+
+    Every basket of two products or more is a hub. Each product also has a hub of its own, through
+    which it gives back what its baskets return of its own payments.
+    """
+    number = F.monotonically_increasing_id()
+    hubs = materialize(members.groupBy("basket").count().where("count > 1").withColumn("hub", number), "hubs")
+    held = materialize(lookup_join(members, hubs, "basket").drop("basket"), "held")
+    totals = held.groupBy("product_id").agg(F.expr("count(*) AS baskets"), F.expr("1 / sum(count - 1) AS pays"))
+    nodes = materialize(totals.withColumn("node", number), "nodes")
+    to_baskets = lookup_join(held, nodes, "product_id").selectExpr("node", "hub", "pays", "1L AS gets")
+    return nodes, materialize(to_baskets.union(nodes.selectExpr("node", "-1 - node", "pays", "-baskets")), "links")
 
 
 def frequent_baskets(

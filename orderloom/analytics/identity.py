@@ -22,12 +22,9 @@ def customer_identity_groups(lines: DataFrame) -> DataFrame:
     traits = materialize(known, "traits")
     components = materialize(_link(traits), "components")
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = lookup_join(components, groups, "component")
-    return (
-        traits.select("node")
-        .distinct()
-        .join(linked, "node", "left")
-        .selectExpr("node AS customer_id", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size")
+    everyone = traits.select("node").distinct().join(lookup_join(components, groups, "component"), "node", "left")
+    return everyone.selectExpr(
+        "node AS customer_id", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
 
 

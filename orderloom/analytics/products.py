@@ -61,10 +61,11 @@ def abc_classes(items: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
             "product_id", money("coalesce(revenue, 0)").alias("revenue")
         )
     )
-    ranked = running_sums(catalogue, [F.desc("revenue"), "product_id"], {"position": F.lit(1), "held": F.col("revenue")})
-    abc_class = f"""CASE WHEN revenue <= 0 THEN 'C'
-                         WHEN 100 * (cumulative_revenue - revenue) < {a_percent} * whole_revenue THEN 'A'
-                         WHEN 100 * (cumulative_revenue - revenue) < {b_percent} * whole_revenue THEN 'B' ELSE 'C' END"""
+    best_first = [F.desc("revenue"), "product_id"]
+    ranked = running_sums(catalogue, best_first, {"position": F.lit(1), "held": F.col("revenue")})
+    held_before = "100 * (cumulative_revenue - revenue)"
+    abc_class = f"""CASE WHEN revenue > 0 AND {held_before} < {a_percent} * whole_revenue THEN 'A'
+                         WHEN revenue > 0 AND {held_before} < {b_percent} * whole_revenue THEN 'B' ELSE 'C' END"""
     return ranked.withColumns(
         {"cumulative_revenue": money("held"), "whole_revenue": catalogue.agg(total("revenue")).scalar()}
     ).selectExpr("product_id", "position", "revenue", "cumulative_revenue", f"{abc_class} AS abc_class")
@@ -90,12 +91,13 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
             tally("IF(lag = 1, sold_units, 0)").alias("units_before"),
         )
         .withColumn("continues", F.expr("units_now > 0 AND units_before > 0"))
+        .withColumn("volume", F.expr("IF(continues, (units_now - units_before) * double(before) / units_before, 0)"))
     )
     bridges = checkpoint(
         product_years.groupBy("order_year", "category").agg(
             total("before").alias("previous_revenue"),
             total("now").alias("revenue"),
-            F.expr("sum(IF(continues, (units_now - units_before) * double(before) / units_before, 0)) AS volume_effect"),
+            F.sum("volume").alias("volume_effect"),
             total("IF(continues, now - before, 0)").alias("continuing_change"),
             total("IF(continues, 0, now - before)").alias("assortment_effect"),
         )

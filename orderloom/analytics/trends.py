@@ -63,7 +63,8 @@ def daily_revenue_alerts(orders: DataFrame, weeks: int = 8, factor: Decimal | in
         .groupBy("region", F.expr("date_add(order_date, 7 * weeks_on) AS order_date"))
         .agg(total("IF(weeks_on = 0, sold, 0)").alias("revenue"), total("IF(weeks_on > 0, sold, 0)").alias("history"))
         .withColumn("bounds", as_struct(date_bounds(orders)))
-        .where(f"history > 0 AND order_date >= date_add(bounds.min_date, {7 * weeks}) AND order_date <= bounds.max_date")
+        .where(f"order_date >= date_add(bounds.min_date, {7 * weeks}) AND order_date <= bounds.max_date")
+        .where("history > 0")
     )
     # Sums are compared instead of means, so that no division rounds.
     scaled, history = (F.col("revenue") * weeks).cast("decimal(28,4)"), F.col("history")

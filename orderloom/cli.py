@@ -23,7 +23,6 @@ from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import STAGED, read_star
-from orderloom.sources.exports import write_csv
 from orderloom.sources.sql import read_sql, register_views
 from orderloom.sources.store import TableStore
 from orderloom.streaming import bookings, feed, ingest
@@ -77,17 +76,16 @@ def show_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict:
 
 def export(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Export the order lines of a selection as CSV."""
-    dashboard.export_sales_detail(workspace.warehouse.snapshot().star(), _selection(options), workspace.export_dir)
-    return {"export_path": f"{workspace.export_dir}/{dashboard.DETAIL_EXPORT}"}
+    dashboard.export_sales_detail(workspace.warehouse.snapshot().star(), _selection(options), workspace.exports)
+    return {"export_path": workspace.exports.path(dashboard.DETAIL_EXPORT)}
 
 
 def sql(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Answer a SQL question over the warehouse tables, and export the answer as CSV."""
     warehouse = workspace.warehouse.snapshot()
     register_views({table.name: warehouse.read(table) for table in warehouse.tables})
-    path = f"{workspace.export_dir}/sql_answer"
-    write_csv(read_sql(workspace.spark, options.query, options.parameters), path)
-    return {"export_path": path}
+    workspace.exports.replace_all({"sql_answer": read_sql(workspace.spark, options.query, options.parameters)})
+    return {"export_path": workspace.exports.path("sql_answer")}
 
 
 def merge(workspace: Workspace, options: argparse.Namespace) -> dict:
@@ -99,7 +97,8 @@ def merge(workspace: Workspace, options: argparse.Namespace) -> dict:
 
 def apply_changes(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Merge a change feed into the warehouse's order lines."""
-    merging.apply_line_changes(workspace.spark.read.schema(LINE_CHANGES.ddl).parquet(options.source), workspace.warehouse)
+    changes = workspace.spark.read.schema(LINE_CHANGES.ddl).parquet(options.source)
+    merging.apply_line_changes(changes, workspace.warehouse)
     return {"quarantined": workspace.warehouse.read(merging.QUARANTINED_CHANGES).count()}
 
 
@@ -139,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
             with_selection.add_argument(f"--{name.replace('_', '-')}", nargs="+", default=(), help="values to allow")
     question = command("sql", sql)
     question.add_argument("query", help="SQL with :name markers")
-    question.add_argument("--parameters", type=partial(json.loads, parse_float=Decimal), help="values, as a JSON object")
+    question.add_argument("--parameters", type=partial(json.loads, parse_float=Decimal), help="a JSON object")
     command("merge", merge).add_argument("--source", required=True, help="folder with the four stg_ tables")
     command("apply-changes", apply_changes).add_argument("--source", required=True, help="the feed, as Parquet")
     streaming = command("stream", stream)

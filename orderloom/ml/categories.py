@@ -44,8 +44,6 @@ def suggest_categories(products: DataFrame, staged: DataFrame) -> DataFrame:
     polls = lookup_join(words, word_votes(products), "word").groupBy("digest", *LABEL).agg(F.expr("-sum(vote) AS rank"))
     winners = first_per_key(polls, ["digest"], ["rank", *LABEL], LABEL)
     most_common = as_struct(products.groupBy(*LABEL).count().orderBy(F.desc("count"), *LABEL).limit(1))
-    return (
-        lookup_join(new, winners, "digest", "left")
-        .withColumn("usual", most_common)
-        .selectExpr("product_id", "product_name", *(f"coalesce({name}, usual.{name}) suggested_{name}" for name in LABEL))
-    )
+    polled = lookup_join(new, winners, "digest", "left").withColumn("usual", most_common)
+    suggested = (f"coalesce({name}, usual.{name}) AS suggested_{name}" for name in LABEL)
+    return polled.selectExpr("product_id", "product_name", *suggested)

@@ -55,6 +55,7 @@ def value_clusters(customers: DataFrame, orders: DataFrame, clusters: int = 5, s
         return buyers.withColumn("cluster_id", F.lit(0))
     logarithms = ", ".join(f"log1p(greatest({name}, 0))" for name in buyers.columns[1:])
     measured = buyers.withColumn("logarithms", array_to_vector(F.expr(f"array({logarithms})")))
-    scaled = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(measured).transform(measured)
+    scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
+    scaled = scaler.fit(measured).transform(measured)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_id").fit(scaled)
     return model.transform(scaled).select(*buyers.columns, "cluster_id")

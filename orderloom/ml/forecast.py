@@ -38,8 +38,8 @@ def revenue_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
     weighted_history = sum(sold * YEARLY_DECAY ** (age / 12) for age, sold in history.items())
     overall = project_year([history.get(age, 0.0) for age in range(max(history, default=0), 0, -1)])
 
-    states = months.where(f"first_day < DATE'{cutoff.isoformat()}'").groupBy("state")
-    shares = states.agg((F.expr(f"sum(sold * pow({YEARLY_DECAY}, age / 12))") / (weighted_history or 1.0)).alias("share"))
+    share = F.expr(f"sum(sold * pow({YEARLY_DECAY}, age / 12))") / (weighted_history or 1.0)
+    shares = months.where(f"first_day < DATE'{cutoff.isoformat()}'").groupBy("state").agg(share.alias("share"))
     forecasts = shares.select("state", "share", F.posexplode(F.lit(overall)).alias("ahead", "overall"))
     actuals = months.selectExpr("state", "-age AS ahead", "revenue")
     return forecasts.join(actuals, ["state", "ahead"], "left").select(

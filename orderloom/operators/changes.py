@@ -35,8 +35,8 @@ def is_incomplete() -> Column:
 
 def fault() -> Column:
     """Why a change cannot be applied; null for a valid one. A delete needs no values."""
-    carries_line = F.col("change_type") != "delete"
-    return F.when(carries_line, F.when(is_incomplete(), "null_value").when(F.col("sales_amount") <= 0, "sales_not_positive"))
+    bad_line = F.when(is_incomplete(), "null_value").when(F.col("sales_amount") <= 0, "sales_not_positive")
+    return F.when(F.col("change_type") != "delete", bad_line)
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
@@ -58,8 +58,11 @@ def bookings(changes: DataFrame) -> DataFrame:
     return valid_changes(changes.where("change_type = 'insert'"))
 
 
-def current_lines(changes: DataFrame) -> DataFrame:
-    """Each changed line as its latest valid change leaves it. A deleted line has no values."""
+def current_lines(changes: DataFrame, *history: Column) -> DataFrame:
+    """Each changed line as its latest valid change leaves it. A deleted line has no values.
+
+    ``history`` may add aggregates over all valid changes of the line.
+    """
     values = [*ITEMS.attributes, "order_date"]
     states = valid_changes(changes).selectExpr(
         "item_id",
@@ -67,7 +70,7 @@ def current_lines(changes: DataFrame) -> DataFrame:
         "change_type = 'delete' AS deleted",
         *(f"IF(change_type = 'delete', NULL, {name}) AS {name}" for name in values),
     )
-    return last_per_key(states, CURRENT_LINES.key, CHANGE_ORDER, CURRENT_LINES.attributes)
+    return last_per_key(states, CURRENT_LINES.key, CHANGE_ORDER, CURRENT_LINES.attributes, *history)
 
 
 def newer_than(current: DataFrame, applied: DataFrame) -> DataFrame:

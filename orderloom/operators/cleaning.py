@@ -44,6 +44,13 @@ def require_columns(raw: DataFrame, required: Sequence[str] = LINE_FIELDS) -> Da
     return raw
 
 
+def as_extract(raw: DataFrame) -> DataFrame:
+    """Any table of order lines, with the required fields under their own names and as text."""
+    named = require_columns(normalize_columns(raw))
+    typed = [name for name, kind in named.dtypes if name in LINE_TYPES and kind != "string"]
+    return named.withColumns({name: F.col(name).cast("string") for name in typed}) if typed else named
+
+
 def typed_value(name: str) -> Column:
     """A date or number field in its clean type; null if it does not read as one."""
     return fields.parse(name, LINE_TYPES[name])
@@ -88,8 +95,7 @@ def positive_sales(lines: DataFrame) -> DataFrame:
 def type_lines(raw: DataFrame) -> DataFrame:
     """The complete lines of ``raw``, typed, with null for each value that does not read."""
     return (
-        raw.transform(normalize_columns)
-        .transform(require_columns)
+        as_extract(raw)
         .transform(drop_incomplete)
         .transform(cast_integers)
         .transform(parse_dates)
@@ -118,7 +124,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         *(_fault(reason, name, typed_value(name).isNull()) for reason, names in MUST_READ.items() for name in names),
         _fault("sales_not_positive", "sales", typed_value("sales") <= 0),
     ]
-    checked = require_columns(normalize_columns(raw)).withColumn("_fault", F.coalesce(*faults))
+    checked = computed_once(as_extract(raw).withColumn("_fault", F.coalesce(*faults)), "_fault")
     return checked.where("_fault IS NOT NULL").selectExpr("* EXCEPT (_fault)", "_fault.*")
 
 

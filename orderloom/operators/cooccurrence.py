@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import join_exceptions, lookup_join
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
@@ -21,39 +21,65 @@ MASK_BITS = 63
 
 
 class Baskets:
-    """The distinct products of each order, with the largest orders set apart as ``giants``."""
+    """The distinct products of each order in ``members``, with the largest orders set apart as giants."""
 
     def __init__(self, items: DataFrame, ordinary_size: int = ORDINARY_BASKET):
         self.members = materialize(items.selectExpr("order_id AS basket", "product_id").distinct(), "baskets")
         self._ordinary_size = ordinary_size
         largest = self._large(self.members).orderBy(F.desc("size"), "basket").take(MASK_BITS + 1)
-        self.giants = [row.basket for row in largest[:MASK_BITS]]
+        self._giants = [row.basket for row in largest[:MASK_BITS]]
         self._needs_tiles = len(largest) > MASK_BITS
 
-    def giant_members(self) -> DataFrame:
-        return self.members.where(F.col("basket").isin(self.giants))
+    def frequent_pairs(self, at_least: int) -> DataFrame:
+        """The products ``a`` < ``b`` that have ``shared`` ``at_least`` that many baskets.
 
-    def products(self) -> DataFrame:
-        """Each product with its number of baskets in ``orders``, and its ``mask`` of giant baskets."""
-        place = F.array_position(F.lit(self.giants).cast("array<string>"), F.col("basket")).cast("int")
+        Each side is a struct with the ``product_id`` and its own number of baskets in ``orders``.
+        """
+        # A product that is too rare on its own cannot be part of a frequent pair.
+        products = self._products().where(F.col("orders") >= at_least)
+        pairs = self._ordinary_pairs(products)
+        if len(self._giants) >= at_least:
+            pairs = pairs.union(self._pairs_frequent_in_giants(products, at_least))
+            pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+        return pairs.withColumn("shared", F.expr("shared + bit_count(a.mask & b.mask)")).where(f"shared >= {at_least}")
+
+    def neighbour_counts(self) -> DataFrame:
+        """Each product that shares a basket, with the number of ``neighbours`` it shares one with."""
+        products = self._products().drop("orders")
+        apart_from_giants = self._ordinary_pairs(products).where("a.mask & b.mask = 0")
+        met = apart_from_giants.selectExpr("explode(array(a.product_id, b.product_id)) AS product_id", "1L AS met")
+        if self._giants:
+            in_giants = materialize(products.where("mask != 0"), "in-giants")
+            holders = in_giants.groupBy(F.expr("mask AS other_mask")).count()
+            in_reach = lookup_join(self._overlapping_masks(in_giants, 1), holders, "other_mask")
+            others = in_reach.groupBy("mask").agg(F.expr("sum(count) - 1 AS met"))
+            met = met.union(lookup_join(in_giants, others, "mask").select("product_id", "met"))
+        return met.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
+
+    def _products(self) -> DataFrame:
+        place = F.array_position(F.lit(self._giants).cast("array<string>"), F.col("basket")).cast("int")
         return (
             self.members.withColumn("place", place)
             .groupBy("product_id")
             .agg(F.expr("count(*) AS orders"), F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"))
         )
 
-    def ordinary_pairs(self, products: DataFrame) -> DataFrame:
-        """Structs ``a`` < ``b`` of two rows of ``products``, and the baskets ``shared`` other than giants."""
-        ordinary = self.members.where(~F.col("basket").isin(self.giants))
-        described = lookup_join(ordinary, products, "product_id").select("basket", F.struct(*products.columns).alias("item"))
-        pairs = self._tiled_pairs(described) if self._needs_tiles else _pairs_within(_collect(described, "basket"))
-        # Flat grouping keys keep the aggregate on Spark's fast hash map.
-        flat = {f"{side}_{name}": f"{side}.{name}" for side in "ab" for name in products.columns}
-        counted = pairs.selectExpr(*(f"{field} AS {name}" for name, field in flat.items())).groupBy(*flat).count()
-        sides = (f"struct({', '.join(f'{side}_{name} {name}' for name in products.columns)}) {side}" for side in "ab")
-        return counted.selectExpr(*sides, "count AS shared")
-
-    def overlapping_masks(self, products: DataFrame, at_least: int) -> DataFrame:
+    def _ordinary_pairs(self, products: DataFrame) -> DataFrame:
+        """Two rows of ``products`` as structs ``a`` < ``b``, and the baskets ``shared`` other than giants."""
+        ordinary = lookup_join(self.members.where(~F.col("basket").isin(self._giants)), products, "product_id")
+        members = ordinary.select("basket", F.struct(*products.columns).alias("item"))
+        pairs = self._tiled_pairs(members) if self._needs_tiles else _pairs_within(_collect(members, "basket"))
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+    def _pairs_frequent_in_giants(self, products: DataFrame, at_least: int) -> DataFrame:
+        """The pairs that giant baskets alone make frequent. Only pairs of the result are formed."""
+        in_giants = materialize(products.where("mask != 0").selectExpr("mask", "struct(*) AS a"), "in-giants")
+        partners = materialize(in_giants.join(self._overlapping_masks(in_giants, at_least), "mask"), "partners")
+        dealt = partners.repartition(shuffle_partitions(products.sparkSession), "a")
+        pairs = lookup_join(dealt, in_giants.toDF("other_mask", "b"), "other_mask", origin=partners)
+        return pairs.where("a < b").selectExpr("a", "b", "0L AS shared")
+
+    def _overlapping_masks(self, products: DataFrame, at_least: int) -> DataFrame:
         """Each ``mask`` of ``products`` with every ``other_mask``, itself included, that shares that many bits.
 
         Products with equal masks are alike as far as giants go, so one mask stands for all of them.
@@ -68,15 +94,14 @@ class Baskets:
         return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > self._ordinary_size)
 
     def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        sized = lookup_join(members, self._large(members), "basket", "left")
-        cut = sized.withColumn("tiles", F.expr(f"CAST(ceil(coalesce(size, 1) / {self._ordinary_size}) AS int)"))
-        tiles = materialize(_collect(cut.withColumn("tile", F.expr("pmod(hash(item), tiles)")), "basket", "tile"), "tiles")
-        later = tiles.where("tile > 0").selectExpr("basket", "explode(sequence(0, tile - 1)) AS tile", "items AS others")
-        # A row is small until it is expanded, so the number of tasks is fixed and not left to its size.
-        tasks = shuffle_partitions(members.sparkSession)
+        tile = F.expr(f"pmod(hash(item), int(ceil(coalesce(size, 1) / {self._ordinary_size})))")
+        cut = join_exceptions(members, self._large(members), "basket").withColumn("tile", tile)
+        tiles = materialize(_collect(cut, "basket", "tile"), "tiles")
+        earlier_tiles = "explode(sequence(0, tile - 1)) AS tile"
         across = (
-            tiles.join(later, ["basket", "tile"])
-            .repartition(tasks, F.expr("items[0]"), F.expr("others[0]"))
+            tiles.join(tiles.where("tile > 0").selectExpr("basket", earlier_tiles, "items others"), ["basket", "tile"])
+            # A row is small until it is expanded, so the number of tasks is not left to its size.
+            .repartition(shuffle_partitions(members.sparkSession), F.expr("items[0]"), F.expr("others[0]"))
             .selectExpr("explode(items) AS item", "others")
             .selectExpr("item", "explode(others) AS other")
         )

@@ -21,6 +21,9 @@ SELECTION = ("selection_id",)
 ORDER_DIMENSIONS = ("segment", "region", "ship_mode", "state")
 LEADER_DIMENSIONS = ("category", "order_date", "state", "segment")
 COMPARED_KPIS = ("revenue", "profit", "orders", "customers", "margin", "aov")
+CUSTOMER_PLACE = ("customer_id", "city", "state")
+
+_CUSTOMER_FIGURES = ("customer_name", "city", "state", "orders", "revenue", "profit")
 
 
 def kpi_summary(lines: DataFrame, selections: DataFrame, by: Sequence[str] = SELECTION) -> DataFrame:
@@ -140,27 +143,35 @@ def top_n_products(performance: DataFrame, selections: DataFrame) -> DataFrame:
     return wanted.select(*SELECTION, "position", *performance.drop(*SELECTION).columns)
 
 
-def customer_performance(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_customer(lines: DataFrame) -> DataFrame:
     """Orders, revenue and profit by customer and delivery city, so one customer may have many rows."""
-    places = sales_by(lines, "customer_id", "city", "state")
-    named = places.join(customers.select("customer_id", "customer_name"), "customer_id")
-    return named.select(*SELECTION, "customer_id", "customer_name", "city", "state", "orders", "revenue", "profit")
+    return sales_by(lines, *CUSTOMER_PLACE)
 
 
-def top_customers(performance: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best rows of :func:`customer_performance` in every selection."""
-    best = top_per_group(performance, SELECTION, [F.desc("revenue"), "customer_id", "city", "state"], n)
-    return best.select(*SELECTION, "position", "customer_name", "city", "state", "orders", "revenue", "profit")
+def customer_performance(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`sales_by_customer` with the customers' names."""
+    return _with_names(sales_by_customer(lines), customers).select(*SELECTION, "customer_id", *_CUSTOMER_FIGURES)
+
 
+def top_customers(customer_sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best rows of :func:`sales_by_customer` in every selection; only these are given names."""
+    best = top_per_group(customer_sales, SELECTION, [F.desc("revenue"), *CUSTOMER_PLACE], n)
+    return _with_names(best, customers).select(*SELECTION, "position", *_CUSTOMER_FIGURES)
 
-def customer_concentration(performance: DataFrame, n: int = 10) -> DataFrame:
+
+def customer_concentration(customer_sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """:func:`top_customers` with ``top_share``, the percentage of the selection's revenue they hold.
 
-    ``performance`` is read twice, so pass rows that have been stored.
+    ``customer_sales`` is read twice, so pass rows that have been stored.
     """
-    whole = performance.groupBy(*SELECTION).agg(total("revenue").alias("whole_revenue"))
+    whole = customer_sales.groupBy(*SELECTION).agg(total("revenue").alias("whole_revenue"))
+    best = top_customers(customer_sales, customers, n).join(whole, "selection_id")
     share = percent("sum(revenue) OVER (PARTITION BY selection_id)", "whole_revenue")
-    return top_customers(performance, n).join(whole, "selection_id").withColumn("top_share", share).drop("whole_revenue")
+    return best.withColumn("top_share", share).drop("whole_revenue")
+
+
+def _with_names(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    return rows.drop("customer_name").join(customers.select("customer_id", "customer_name"), "customer_id")
 
 
 def _orders() -> Column:

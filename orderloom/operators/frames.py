@@ -21,22 +21,27 @@ def empty_frame(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Take ``columns`` from each key's least row by ``order``.
 
     This is an aggregate and not a window, so each task sends one row per key into the shuffle.
     """
-    return _one_per_key("min_by", rows, key, order, columns)
+    return rows.groupBy(*key).agg(_pick("min_by", order, columns)).select(*key, "picked.*")
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Take ``columns`` from each key's greatest row by ``order``."""
-    return _one_per_key("max_by", rows, key, order, columns)
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Take ``columns`` from each key's greatest row by ``order``, beside any other ``aggregates``."""
+    return rows.groupBy(*key).agg(_pick("max_by", order, columns), *aggregates).select("*", "picked.*").drop("picked")
 
 
-def _one_per_key(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]):
-    picked = F.expr(f"{pick}(struct({', '.join(columns)}), struct({', '.join(order)})) AS picked")
-    return rows.groupBy(*key).agg(picked).select(*key, "picked.*")
+def _pick(function: str, order: Sequence[str], columns: Sequence[str]) -> Column:
+    return F.expr(f"{function}(struct({', '.join(columns)}), struct({', '.join(order)})) AS picked")
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import average_order_value, line_totals, money, stated_totals, total
+from orderloom.operators.frames import one_row
 from orderloom.schemas import CUSTOMER_SUMMARY, DAILY_SALES, TOP_PRODUCTS, Star, Table
 
 
@@ -57,8 +58,8 @@ def summary_tables(star: Star) -> dict[Table, DataFrame]:
 
 def table_counts(star: Star) -> DataFrame:
     """One row with the number of customers, products, orders and order items."""
-    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in star._asdict().items())
-    return star.orders.sparkSession.range(0, 1, 1, 1).select(*counts)
+    counts = {name: rows.agg(F.count("*")).scalar() for name, rows in star._asdict().items()}
+    return one_row(star.orders.sparkSession, **counts)
 
 
 def sales_totals(orders: DataFrame) -> DataFrame:

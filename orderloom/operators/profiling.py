@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import fields
 from orderloom.functions.measures import tally
-from orderloom.operators.cleaning import normalize_columns, require_columns
+from orderloom.operators.cleaning import as_extract
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import join_exceptions
 from orderloom.schemas import CUSTOMERS, LINE_FIELDS, LINE_TYPES, ORDER_HEADER, PRODUCTS
@@ -27,7 +27,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Texts are counted first, so that each distinct text is examined once however often it occurs.
     """
     texts = (
-        require_columns(normalize_columns(raw))
+        as_extract(raw)
         .unpivot([], list(LINE_FIELDS), "field_name", "text")
         .groupBy("field_name", "text")
         .agg(F.count("*").alias("lines"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from orderloom.operators import dashboard
 from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines, selected_lines
 from orderloom.schemas import Star, Table
-from orderloom.sources.exports import read_csv, write_csv
+from orderloom.sources.exports import ExportFolder
 from orderloom.sources.store import Release, TableStore
 
 DETAIL_EXPORT = "sales_detail"
@@ -50,20 +50,17 @@ def _publish_figures(star: Star, selections: DataFrame, picked: DataFrame, store
             _replace(
                 release,
                 top_products=dashboard.top_n_products(release.read("product_performance"), selections),
-                top_customers=dashboard.customer_concentration(release.read("customer_performance")),
+                top_customers=dashboard.customer_concentration(release.read("customer_performance"), star.customers),
             )
     finally:
         lines.unpersist()
 
 
-def export_sales_detail(star: Star, selection: Selection, folder: str) -> DataFrame:
-    """Write the picked lines as CSV to ``sales_detail`` below ``folder``, by date, order and line.
-
-    The result is the export as read back.
-    """
-    detail, path = sales_detail(star, selection), f"{folder}/{DETAIL_EXPORT}"
-    write_csv(detail.orderBy("order_date", "order_id", "item_id"), path)
-    return read_csv(detail.sparkSession, path, Table.like(DETAIL_EXPORT, detail))
+def export_sales_detail(star: Star, selection: Selection, exports: ExportFolder) -> DataFrame:
+    """Export the picked lines as ``sales_detail``, by date, order and line, and give them as read back."""
+    detail = sales_detail(star, selection)
+    exports.replace_all({DETAIL_EXPORT: detail.orderBy("order_date", "order_id", "item_id")})
+    return exports.read(DETAIL_EXPORT, Table.like(DETAIL_EXPORT, detail))
 
 
 def _replace(release: Release, **figures: DataFrame) -> None:

@@ -17,7 +17,7 @@ from orderloom.operators.modelling import LINE_NO, build_star, mark_key_breakers
 from orderloom.schemas import MODEL_TABLES, WAREHOUSE_TABLES, Star, Table
 from orderloom.scratch import materialize
 from orderloom.session import side_by_side
-from orderloom.sources.exports import export_clean_csv
+from orderloom.sources.exports import ExportFolder, export_clean_csv
 from orderloom.sources.store import Release, TableStore
 
 QUARANTINED_LINES = "quarantined_lines"
@@ -44,13 +44,13 @@ def create_tables(store: TableStore) -> None:
             release.ensure(*WAREHOUSE_TABLES)
 
 
-def clean_and_export(raw: DataFrame, folder: str, position: Sequence[str] = LINE_NO) -> dict[str, str]:
+def clean_and_export(raw: DataFrame, exports: ExportFolder, position: Sequence[str] = LINE_NO) -> None:
     """Export the model of an extract as CSV without loading it, whether or not its keys hold."""
-    return export_clean_csv(build_star(materialize(cleaning.clean_sales(raw), "clean"), position), folder)
+    export_clean_csv(build_star(materialize(cleaning.clean_sales(raw), "clean"), position), exports)
 
 
 def build_warehouse(
-    raw: DataFrame, store: TableStore, position: Sequence[str] = LINE_NO, export_dir: str | None = None
+    raw: DataFrame, store: TableStore, position: Sequence[str] = LINE_NO, exports: ExportFolder | None = None
 ) -> LoadOutcome:
     """Replace all seven tables from ``raw``, or none if it breaks a key.
 
@@ -62,8 +62,8 @@ def build_warehouse(
         release.replace_all(dict(build_star(cleaning.keep_usable(typed), position).tables()))
         staged = release.star()
         steps = [partial(_audit, staged), typed.where("row_id IS NULL").count]
-        if export_dir is not None:
-            steps.append(partial(export_clean_csv, staged, export_dir))
+        if exports is not None:
+            steps.append(partial(export_clean_csv, staged, exports))
         outcome, bad_row_ids, *_ = side_by_side(raw.sparkSession, *steps)
         if bad_row_ids:
             outcome = LoadOutcome(outcome.counts, {"bad_row_ids": bad_row_ids, **outcome.violations})
@@ -77,7 +77,7 @@ def load_with_quarantine(raw: DataFrame, store: TableStore, position: Sequence[s
     Unclean, repeated and conflicting lines go, as delivered and with their reason, to the table
     ``quarantined_lines`` of the same release.
     """
-    raw = cleaning.normalize_columns(raw)
+    raw = cleaning.as_extract(raw)
     marked = materialize(mark_key_breakers(materialize(cleaning.clean_sales(raw), "clean"), position), "marked")
     key_breakers = raw.join(marked.where("reason IS NOT NULL").select(*position, "reason"), list(position))
     quarantined = union_all([cleaning.rejected_lines(raw), key_breakers])

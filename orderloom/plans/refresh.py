@@ -10,20 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import marts
-from orderloom.operators.frames import as_struct
+from orderloom.operators.frames import as_struct, one_row
 from orderloom.operators.quality import quality_report
 from orderloom.plans.loading import LoadOutcome, build_warehouse, create_tables
-from orderloom.plans.reporting import collect_metrics, ordered_list, publish_report
+from orderloom.plans.reporting import Report, collect_metrics, ordered_list, publish_report
 from orderloom.schemas import CUSTOMER_SUMMARY, DAILY_SALES, WAREHOUSE_TABLES
 from orderloom.scratch import checkpoint
 from orderloom.session import side_by_side
 from orderloom.sources.database import Database
 from orderloom.sources.documents import Document, write_metrics_json
-from orderloom.sources.exports import write_csv
+from orderloom.sources.exports import MODEL_EXPORTS, ExportFolder
 from orderloom.sources.landing import RawZone
 from orderloom.sources.order_files import RECORD_POSITION, OrderFiles, read_order_files
 from orderloom.sources.store import Snapshot, TableStore
 
+FILE_CHECKS = "file_checks"
+
 log = logging.getLogger(__name__)
 
 
@@ -44,18 +46,18 @@ class Workspace:
         return TableStore(self.spark, self.warehouse_dir or f"{self.base_dir}/warehouse")
 
     @property
-    def export_dir(self) -> str:
-        return f"{self.base_dir}/exports"
+    def exports(self) -> ExportFolder:
+        return ExportFolder(self.spark, f"{self.base_dir}/exports")
 
     @property
     def report_dir(self) -> str:
         return f"{self.base_dir}/reports"
 
 
-def rebuild_warehouse(files: OrderFiles, store: TableStore, export_dir: str | None = None) -> LoadOutcome:
+def rebuild_warehouse(files: OrderFiles, store: TableStore, exports: ExportFolder | None = None) -> LoadOutcome:
     """Replace the seven tables from order files. If the load is refused, a new warehouse stays empty."""
     create_tables(store)
-    return build_warehouse(files.records, store, RECORD_POSITION, export_dir)
+    return build_warehouse(files.records, store, RECORD_POSITION, exports)
 
 
 def run_refresh(source: str | DataFrame | None, workspace: Workspace, database: Database | None = None) -> Document:
@@ -66,44 +68,42 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     load leaves the old warehouse and report in place. Each step replaces its own output, so after a
     stop it is enough to run again.
     """
-    spark, store = workspace.spark, workspace.warehouse
     if source is not None:
         log.info("Landing delivered files in %s", workspace.raw_zone.root)
         workspace.raw_zone.land(source)
 
-    log.info("Loading %s", store.root)
+    log.info("Loading %s", workspace.warehouse.root)
     files = read_order_files(workspace.raw_zone)
-    checks_path = f"{workspace.report_dir}/file_checks"
-    outcome, _ = side_by_side(
-        spark, partial(rebuild_warehouse, files, store, workspace.export_dir), partial(write_csv, files.checks, checks_path)
-    )
-
-    warehouse = store.snapshot()
-    findings, report_path, metrics_path = _findings(warehouse), None, None
-    if outcome.loaded:
-        log.info("Checking quality and writing the report")
-        steps = [partial(checkpoint, findings), partial(publish_report, warehouse, workspace.report_dir)]
-        if database is not None:
-            steps.append(partial(database.replace_all, {table: warehouse.read(table) for table in WAREHOUSE_TABLES}))
-        findings, report, *_ = side_by_side(spark, *steps)
-        report_path, metrics_path = report.report_path, report.metrics.path
-    else:
-        findings = spark.range(0, 1, 1, 1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in findings.schema))
-
+    workspace.exports.replace_all({FILE_CHECKS: files.checks})
+    outcome = rebuild_warehouse(files, workspace.warehouse, workspace.exports)
+    warehouse = workspace.warehouse.snapshot()
+    if not outcome.loaded:
+        return _write_summary(workspace, files, outcome, _findings(warehouse).limit(0), report=None)
+
+    log.info("Checking quality and writing the report")
+    steps = [partial(checkpoint, _findings(warehouse)), partial(publish_report, warehouse, workspace.report_dir)]
+    if database is not None:
+        steps.append(partial(database.replace_all, {table: warehouse.read(table) for table in WAREHOUSE_TABLES}))
+    findings, report, *_ = side_by_side(workspace.spark, *steps)
+    return _write_summary(workspace, files, outcome, findings, report)
+
+
+def _write_summary(
+    workspace: Workspace, files: OrderFiles, outcome: LoadOutcome, findings: DataFrame, report: Report | None
+) -> Document:
     paths = {
         "raw": workspace.raw_zone.root,
-        "file_checks": checks_path,
-        "exports": workspace.export_dir,
-        "warehouse": store.root,
-        "report": report_path,
-        "metrics": metrics_path,
+        **{name: workspace.exports.path(name) for name in (FILE_CHECKS, *MODEL_EXPORTS)},
+        "warehouse": workspace.warehouse.root,
+        "report": report and report.report_path,
+        "metrics": report and report.metrics.path,
     }
-    summary = findings.select(
+    summary = one_row(workspace.spark, findings=as_struct(findings)).select(
         F.lit(files.files_refused).cast("long").alias("files_refused"),
         _as_map(outcome.counts, "bigint").alias("counts"),
         F.lit(outcome.loaded).alias("loaded"),
         _as_map(outcome.violations, "bigint").alias("violations"),
-        "*",
+        "findings.*",
         _as_map(paths, "string").alias("paths"),
     )
     return write_metrics_json(summary, f"{workspace.report_dir}/run_summary.json")

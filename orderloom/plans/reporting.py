@@ -7,7 +7,6 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.functions.measures import rolled_up_totals, tally
 from orderloom.operators import marts

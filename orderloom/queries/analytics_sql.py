@@ -26,7 +26,8 @@ MONTHLY_GROWTH = """
         FROM wh_orders GROUP BY ALL)
     SELECT m.*,
            (SELECT sum(revenue) FROM months e WHERE e.state = m.state
-            AND e.order_month BETWEEN date_trunc('year', m.order_month) AND m.order_month)::DECIMAL(24,4) AS ytd_revenue,
+            AND e.order_month BETWEEN date_trunc('year', m.order_month) AND m.order_month
+           )::DECIMAL(24,4) AS ytd_revenue,
            100 * (m.revenue - one.revenue) / nullif(one.revenue, 0) AS mom_pct,
            100 * (m.revenue - twelve.revenue) / nullif(twelve.revenue, 0) AS yoy_pct
     FROM months m
@@ -126,7 +127,8 @@ CUSTOMER_RFM_SCORES = """
           FROM wh_orders SEMI JOIN wh_customers USING (customer_id) GROUP BY customer_id)"""
 
 COHORT_RETENTION = """
-    WITH firsts AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM wh_orders GROUP BY 1),
+    WITH firsts AS (
+        SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM wh_orders GROUP BY 1),
     cohorts AS (SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM firsts)
     SELECT cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS months_since, cohort_size,
            count(DISTINCT customer_id) AS active_customers, 100 * active_customers / cohort_size AS retention_pct,
@@ -156,8 +158,8 @@ PRODUCT_IDENTITY_GROUPS = f"""
     WITH RECURSIVE {CLEAN},
     traits AS (SELECT DISTINCT product_id AS id, nullif(product_name, '') AS trait FROM clean WHERE product_id != ''),
     {_GROUPED}
-    SELECT group_id, count(DISTINCT product_id) AS product_ids, count(DISTINCT nullif(product_name, '')) AS product_names,
-           sum(sales)::DECIMAL(24,4) AS revenue
+    SELECT group_id, count(DISTINCT product_id) AS product_ids,
+           count(DISTINCT nullif(product_name, '')) AS product_names, sum(sales)::DECIMAL(24,4) AS revenue
     FROM clean JOIN grouped ON id = product_id GROUP BY group_id"""
 
 PRODUCTS_BOUGHT_TOGETHER = f"""

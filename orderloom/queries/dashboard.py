@@ -7,14 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import dashboard
-from orderloom.operators.selection import Selection, filter_options, saved_selection_lines, selected_lines
-from orderloom.plans.dashboard import export_sales_detail, publish_snapshot
+from orderloom.operators.frames import union_all
+from orderloom.operators.selection import (
+    Selection,
+    filter_options,
+    previous_period,
+    saved_selection_lines,
+    selected_lines,
+)
+from orderloom.plans import dashboard as jobs
 from orderloom.queries.support import scratch_store
 from orderloom.schemas import SELECTIONS, Star
 from orderloom.scratch import checkpoint, scratch_folder
 from orderloom.sources.dataset import read_star, read_table
+from orderloom.sources.exports import ExportFolder
 
-EXPORT_SELECTION = Selection(
+EXAMPLE_SELECTION = Selection(
     start_date=date(2023, 1, 1),
     end_date=date(2024, 6, 30),
     cities=("Brelmouth", "Tavrenford", "Oskwick", "Port Ulvane"),
@@ -31,9 +39,25 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_options(star.orders, star.products)
 
 
-def sales_detail_export(spark: SparkSession, data_dir: str, selection: Selection = EXPORT_SELECTION) -> DataFrame:
+def sales_detail_export(spark: SparkSession, data_dir: str, selection: Selection = EXAMPLE_SELECTION) -> DataFrame:
     """Export the lines of one selection with their order, customer and product, and read them back."""
-    return export_sales_detail(read_star(spark, data_dir), selection, scratch_folder(spark, "detail"))
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    return jobs.export_sales_detail(read_star(spark, data_dir), selection, exports)
+
+
+def previous_period_detail(spark: SparkSession, data_dir: str, selection: Selection = EXAMPLE_SELECTION) -> DataFrame:
+    """The lines behind a selection's comparison: the same filters over as many days just before."""
+    return previous_period(read_star(spark, data_dir), selection)
+
+
+def selection_summary(spark: SparkSession, data_dir: str, selection: Selection = EXAMPLE_SELECTION) -> DataFrame:
+    """Store all figures of one ad hoc selection, and give its total and its breakdowns by day and label."""
+    store = scratch_store(spark)
+    jobs.selection_summary(read_star(spark, data_dir), selection, store)
+    figures, measures = store.snapshot(), ("orders", "revenue", "profit")
+    whole = figures.read("kpis").selectExpr("'total' AS dimension", "'all' AS value", *measures)
+    days = figures.read("daily_trend").selectExpr("'order_date' AS dimension", "string(order_date) AS value", *measures)
+    return union_all([whole, days, figures.read("dimension_breakdowns").select("dimension", "value", *measures)])
 
 
 def product_performance(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -51,7 +75,7 @@ def customer_performance(spark: SparkSession, data_dir: str, selection: Selectio
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all figures of all saved selections, and give the headline KPIs."""
     store = scratch_store(spark)
-    publish_snapshot(*_inputs(spark, data_dir), store)
+    jobs.publish_snapshot(*_inputs(spark, data_dir), store)
     return store.read("kpis")
 
 
@@ -90,8 +114,8 @@ def top_n_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved selection's ten best customers, and the share of its revenue that they hold."""
     star, selections = _inputs(spark, data_dir)
-    performance = dashboard.customer_performance(saved_selection_lines(star, selections), star.customers)
-    return dashboard.customer_concentration(checkpoint(performance))
+    customer_sales = checkpoint(dashboard.sales_by_customer(saved_selection_lines(star, selections)))
+    return dashboard.customer_concentration(customer_sales, star.customers)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[Star, DataFrame]:

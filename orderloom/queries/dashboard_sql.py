@@ -7,6 +7,7 @@ LINES = """
 
 MONEY = "sum(sales_amount)::DECIMAL(24,4) AS revenue, sum(profit)::DECIMAL(24,4) AS profit"
 
+_DIMENSIONS = ("segment", "region", "ship_mode", "state", "category", "order_date")
 _ORDERS = "count(DISTINCT order_id) AS orders"
 _PRODUCT_MEASURES = f"sum(quantity)::BIGINT AS units_sold, {MONEY}, avg(discount) AS avg_discount"
 
@@ -41,16 +42,30 @@ DASHBOARD_FILTER_OPTIONS = """
           UNION SELECT 'category', category FROM wh_products)
     WHERE EXISTS (FROM wh_orders)"""
 
-SALES_DETAIL_EXPORT = f"""
+_EXAMPLE_DETAIL = f"""
     WITH {LINES}
     SELECT item_id, order_id, order_date, ship_mode, segment, region, city, state, customer_id, customer_name,
            category, sub_category, product_id, product_name, sales_amount, quantity, discount, profit
     FROM lines
-    WHERE order_date BETWEEN '2023-01-01' AND '2024-06-30'
-      AND city IN ('Brelmouth', 'Tavrenford', 'Oskwick', 'Port Ulvane')
+    WHERE city IN ('Brelmouth', 'Tavrenford', 'Oskwick', 'Port Ulvane')
       AND category IN ('Stationery', 'Kitchen', 'Electronics') AND segment IN ('Household', 'Business')
       AND region IN ('Coastal', 'Highland', 'Riverside') AND ship_mode IN ('Economy Road', 'Tracked Parcel')"""
 
+SALES_DETAIL_EXPORT = f"{_EXAMPLE_DETAIL} AND order_date BETWEEN '2023-01-01' AND '2024-06-30'"
+
+PREVIOUS_PERIOD_DETAIL = f"""
+    {_EXAMPLE_DETAIL} AND order_date BETWEEN '2021-07-03' AND '2022-12-31'
+    AND EXISTS (FROM wh_orders WHERE order_date <= '2021-07-03')"""
+
+SELECTION_SUMMARY = f"""
+    WITH picked AS ({SALES_DETAIL_EXPORT})
+    SELECT 'total' AS dimension, 'all' AS value, {_ORDERS},
+           ifnull(sum(sales_amount), 0)::DECIMAL(24,4) AS revenue, ifnull(sum(profit), 0)::DECIMAL(24,4) AS profit
+    FROM picked""" + "".join(
+    f" UNION ALL SELECT '{name}', {name}::VARCHAR, {_ORDERS}, {MONEY} FROM picked GROUP BY {name}"
+    for name in _DIMENSIONS
+)
+
 PRODUCT_PERFORMANCE = f"""
     WITH {LINES} SELECT product_name, category, sub_category, {_PRODUCT_MEASURES} FROM lines GROUP BY ALL"""
 
@@ -80,7 +95,7 @@ DAILY_TREND = f"""
 
 _BY_DIMENSION = " UNION ALL ".join(
     f"SELECT selection_id, '{name}' AS dimension, {name}::VARCHAR AS value, {MONEY}, {_ORDERS} FROM picked GROUP BY ALL"
-    for name in ("segment", "region", "ship_mode", "state", "category", "order_date")
+    for name in _DIMENSIONS
 )
 
 _RANKED_VALUES = f"""
@@ -101,14 +116,16 @@ STATE_LEADERBOARD = f"""
 TOP_N_PRODUCTS = f"""
     WITH {_PICKED}
     SELECT selection_id, {_position("product_name, category, sub_category")}, * EXCLUDE (selection_id, top_n)
-    FROM (SELECT selection_id, top_n, product_name, category, sub_category, {_PRODUCT_MEASURES} FROM picked GROUP BY ALL)
+    FROM (SELECT selection_id, top_n, product_name, category, sub_category, {_PRODUCT_MEASURES}
+          FROM picked GROUP BY ALL)
     QUALIFY position <= top_n"""
 
 TOP_CUSTOMERS_CONCENTRATION = f"""
     WITH {_PICKED},
     ranked AS (
         SELECT *, {_position("customer_id, city, state")}, sum(revenue) OVER (PARTITION BY selection_id) AS whole
-        FROM (SELECT selection_id, customer_id, customer_name, city, state, {_ORDERS}, {MONEY} FROM picked GROUP BY ALL))
+        FROM (SELECT selection_id, customer_id, customer_name, city, state, {_ORDERS}, {MONEY}
+              FROM picked GROUP BY ALL))
     SELECT selection_id, position, customer_name, city, state, orders, revenue, profit,
            ifnull(100 * sum(revenue) OVER (PARTITION BY selection_id) / nullif(whole, 0), 0) AS top_share
     FROM ranked WHERE position <= 10"""

@@ -10,6 +10,7 @@ from orderloom.operators.frames import union_all
 from orderloom.plans import merging
 from orderloom.queries.support import control_totals, scratch_store
 from orderloom.schemas import CUSTOMERS, DAILY_SALES, ITEMS, LINE_CHANGES, ORDERS
+from orderloom.scratch import materialize
 from orderloom.sources.dataset import STAGED, read_star, read_table
 
 
@@ -57,8 +58,9 @@ def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New line counts and totals for just the orders that the change feed touches."""
-    orders, items, feed = (read_table(spark, data_dir, name) for name in ("wh_orders", "wh_order_items", LINE_CHANGES.name))
-    return changes.restated_orders(orders, items, changes.current_lines(feed))
+    star = read_star(spark, data_dir)
+    current = materialize(changes.current_lines(read_table(spark, data_dir, LINE_CHANGES.name)), "changes")
+    return changes.restated_orders(star.orders, star.order_items, current)
 
 
 def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def _merge(name: str, key: str, condition: str = "true") -> str:
 
 
 _REVENUE = {"orders": "ifnull(sum(sales_total), 0)", "order_items": "ifnull(sum(sales_amount), 0)"}
-_HAS_PARENTS = "order_id IN (SELECT order_id FROM merged_orders) AND product_id IN (SELECT product_id FROM merged_products)"
+_HAS_PARENTS = """
+    order_id IN (SELECT order_id FROM merged_orders) AND product_id IN (SELECT product_id FROM merged_products)"""
+_CHANGED = ", ".join(f"CASE WHEN s.{name} != w.{name} THEN '{name}' END" for name in ORDERS.attributes)
 
 MERGE_STAGED_BATCH = f"""
     WITH {_merge("customers", "customer_id")}, {_merge("products", "product_id")},
@@ -49,8 +51,7 @@ UPSERT_CUSTOMERS = f"""
 STAGED_ORDER_DIFF = f"""
     WITH {_merge("orders", "order_id")}
     SELECT s.order_id, IF(w.order_id IS NULL, 'insert', 'update') AS action,
-           concat_ws(',', {", ".join(f"CASE WHEN s.{name} != w.{name} THEN '{name}' END" for name in ORDERS.attributes)})
-               AS changed_columns,
+           concat_ws(',', {_CHANGED}) AS changed_columns,
            (s.sales_total - ifnull(w.sales_total, 0))::DECIMAL(24,4) AS sales_delta,
            (s.profit_total - ifnull(w.profit_total, 0))::DECIMAL(24,4) AS profit_delta
     FROM (FROM kept_orders EXCEPT FROM wh_orders) s LEFT JOIN wh_orders w ON s.order_id = w.order_id"""

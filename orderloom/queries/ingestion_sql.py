@@ -45,7 +45,8 @@ def cleaning(raw: str) -> str:
         ("typed_sales <= 0", "sales_not_positive", "sales"),
     ]
     cases = " ".join(f"WHEN {test} THEN ['{reason}', '{name}', {name}]" for test, reason, name in faults)
-    values = {name: f"typed_{name}" for name in LINE_FIELDS} | {"discount": f"coalesce(typed_discount, 0)::{LINE_MONEY}"}
+    values = {name: f"typed_{name}" for name in LINE_FIELDS}
+    values["discount"] = f"coalesce(typed_discount, 0)::{LINE_MONEY}"
     return f"""
     typed AS MATERIALIZED (SELECT *, {", ".join(f"{_typed(name)} AS typed_{name}" for name in LINE_FIELDS)} FROM {raw}),
     judged AS (SELECT *, CASE {cases} END AS fault FROM typed),
@@ -130,6 +131,8 @@ RAW_COLUMN_PROFILE = " UNION ALL ".join(
     for name in LINE_FIELDS
 )
 
+_ATTRIBUTES = {"order": ORDER_HEADER, "customer": CUSTOMERS.attributes, "product": PRODUCTS.attributes}
+
 ATTRIBUTE_CONFLICTS = f"WITH {CLEAN} " + " UNION ALL ".join(
     f"""
     SELECT '{entity}' AS entity, id AS entity_id, '{name}' AS attribute, count(DISTINCT held) AS distinct_values,
@@ -137,7 +140,7 @@ ATTRIBUTE_CONFLICTS = f"WITH {CLEAN} " + " UNION ALL ".join(
     FROM (SELECT {entity}_id AS id, {name}::VARCHAR AS held,
                  first({name}::VARCHAR) OVER (PARTITION BY {entity}_id ORDER BY line_no) AS earliest FROM clean)
     GROUP BY id, earliest HAVING distinct_values > 1"""
-    for entity, names in {"order": ORDER_HEADER, "customer": CUSTOMERS.attributes, "product": PRODUCTS.attributes}.items()
+    for entity, names in _ATTRIBUTES.items()
     for name in names
 )
 

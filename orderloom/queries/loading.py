@@ -15,7 +15,7 @@ from orderloom.scratch import scratch_folder
 from orderloom.session import is_local
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import read_star
-from orderloom.sources.exports import EXPORTS, read_csv
+from orderloom.sources.exports import MODEL_EXPORTS, ExportFolder
 from orderloom.sources.order_files import read_sales_tsv
 
 DATABASE_URL_SETTING = "spark.orderloom.database.url"
@@ -41,8 +41,9 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the model of the raw lines as four CSV tables, and measure the files read back."""
-    paths = loading.clean_and_export(raw_lines(spark, data_dir), scratch_folder(spark, "exports"))
-    totals = control_totals({name: read_csv(spark, path, EXPORTS[name]) for name, path in paths.items()})
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+    loading.clean_and_export(raw_lines(spark, data_dir), exports)
+    totals = control_totals({name: exports.read(name, table) for name, table in MODEL_EXPORTS.items()})
     return totals.selectExpr("table_name AS export_name", "row_count", "distinct_keys", "text_chars", "revenue")
 
 
@@ -94,4 +95,6 @@ def publish_to_sql_database(spark: SparkSession, data_dir: str, url: str | None
 def _embedded_url(spark: SparkSession, data_dir: str) -> str:
     if not is_local(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach.")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:memory:orderloom_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]};create=true"

@@ -71,10 +71,13 @@ REBUILD_WAREHOUSE = f"""
            IF(table_name LIKE 'dim%', NULL, IF(loaded, ifnull(earned, 0), 0))::DECIMAL(24,4) AS profit
     FROM sizes, gate"""
 
+_STANDING_ROWS = ", ".join(
+    f"IF(loaded, (SELECT count(*) FROM {name}), (SELECT count(*) FROM wh_{name})) AS {name}" for name in Star._fields
+)
+
 GUARDED_RELOAD = f"""
     WITH {CLEAN}, {MODEL}, {_GATE}
-    SELECT gate.*,
-           {", ".join(f"IF(loaded, (SELECT count(*) FROM {n}), (SELECT count(*) FROM wh_{n})) {n}" for n in Star._fields)},
+    SELECT gate.*, {_STANDING_ROWS},
            IF(loaded, (SELECT {_money("orders", 0)} FROM orders), (SELECT {_money("orders", 0)} FROM wh_orders)) revenue
     FROM gate"""
 

@@ -53,4 +53,5 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = Y
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category and sub-category for each staged product that the warehouse does not know."""
-    return categories.suggest_categories(*(read_table(spark, data_dir, name) for name in ("wh_products", "stg_products")))
+    known, staged = (read_table(spark, data_dir, name) for name in ("wh_products", "stg_products"))
+    return categories.suggest_categories(known, staged)

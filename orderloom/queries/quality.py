@@ -32,6 +32,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_not_null(_staged_tables(spark, data_dir))
 
 
+def check_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the gate before a load would find in each layer: repeated keys, nulls and orphans at once."""
+    return _on_both_layers(spark, data_dir, constraints.constraint_summary)
+
+
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stated totals disagree with their lines."""
     star = read_star(spark, data_dir)

@@ -4,6 +4,21 @@ from orderloom.schemas import MODEL_TABLES, Star
 
 _LAYERS = {"warehouse": "wh_", "staged": "stg_"}
 _STAGED = {f"stg_{name}": table for name, table in zip(Star._fields, MODEL_TABLES)}
+_FOREIGN_KEYS = (
+    ("order_customer", "orders", "customers", "customer_id"),
+    ("item_order", "order_items", "orders", "order_id"),
+    ("item_product", "order_items", "products", "product_id"),
+)
+
+
+def _orphans(prefix: str, name: str) -> str:
+    """The number of rows that point to a key which that table lacks."""
+    counts = (
+        f"(SELECT count({column}) FROM {prefix}{child} ANTI JOIN {prefix}{parent} USING ({column}))"
+        for _, child, parent, column in _FOREIGN_KEYS
+        if parent == name
+    )
+    return " + ".join(["0::BIGINT", *counts])
 
 
 def checks(prefix: str) -> str:
@@ -24,7 +39,8 @@ def checks(prefix: str) -> str:
     FROM (SELECT DISTINCT order_id, sales_total, profit_total FROM {prefix}orders)
     LEFT JOIN (SELECT order_id, sum(sales_amount) AS sold, sum(profit) AS earned FROM {prefix}order_items GROUP BY ALL)
         USING (order_id)
-    WHERE abs(ifnull(sales_total, 0) - ifnull(sold, 0)) > 0.01 OR abs(ifnull(profit_total, 0) - ifnull(earned, 0)) > 0.01"""
+    WHERE abs(ifnull(sales_total, 0) - ifnull(sold, 0)) > 0.01
+       OR abs(ifnull(profit_total, 0) - ifnull(earned, 0)) > 0.01"""
 
 
 QUALITY_REPORT = " UNION ALL ".join(
@@ -44,11 +60,7 @@ CHECK_FOREIGN_KEYS = " UNION ALL ".join(
                  id IS NOT NULL AND NOT EXISTS (FROM {prefix}{parent} p WHERE p.{column} = c.{column}) AS orphan
           FROM {prefix}{child} c)"""
     for layer, prefix in _LAYERS.items()
-    for name, child, parent, column in (
-        ("order_customer", "orders", "customers", "customer_id"),
-        ("item_order", "order_items", "orders", "order_id"),
-        ("item_product", "order_items", "products", "product_id"),
-    )
+    for name, child, parent, column in _FOREIGN_KEYS
 )
 
 CHECK_PRIMARY_KEYS = " UNION ALL ".join(
@@ -74,6 +86,19 @@ CHECK_NOT_NULL = " UNION ALL ".join(
     for column in table.columns
 )
 
+CHECK_LOAD_GATE = " UNION ALL ".join(
+    f"""
+    FROM (SELECT '{layer}' AS layer, '{table.name}' AS table_name, count(*) AS row_count,
+                 count(DISTINCT {key}) FILTER (holders > 1) AS repeated_keys,
+                 count(*) - (SELECT count(*) FROM {prefix}{name} WHERE COLUMNS(*) IS NOT NULL) AS incomplete_rows,
+                 {_orphans(prefix, name)} AS orphan_rows
+          FROM (SELECT {key}, count(*) OVER (PARTITION BY {key}) AS holders FROM {prefix}{name}))
+    WHERE row_count + orphan_rows > 0"""
+    for layer, prefix in _LAYERS.items()
+    for name, table in zip(Star._fields, MODEL_TABLES)
+    for key in table.key
+)
+
 ORDER_TOTAL_MISMATCHES = """
     SELECT order_id, count(item_id) AS line_count,
            ifnull(sum(sales_amount), 0)::DECIMAL(24,4) AS line_sales,

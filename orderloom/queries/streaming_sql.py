@@ -7,7 +7,8 @@ from orderloom.queries.reporting_sql import rounded_mean
 from orderloom.schemas import CUSTOMERS, ITEMS
 
 _BOOKED = f"""
-    booked AS (SELECT DISTINCT * FROM order_line_changes WHERE change_type = 'insert' AND {COMPLETE} AND sales_amount > 0)"""
+    booked AS (
+        SELECT DISTINCT * FROM order_line_changes WHERE change_type = 'insert' AND {COMPLETE} AND sales_amount > 0)"""
 
 STREAM_CLEAN_INGEST = f"""
     WITH {CLEAN}

@@ -14,16 +14,20 @@ TOTAL_MONEY = "decimal(24,4)"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types in order, and its key."""
+    """A table's name, its columns with their SQL types in order, and its key.
+
+    Stored files are ``sorted_by`` the columns that readers filter on, so that a filter skips pages.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @classmethod
-    def like(cls, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> Table:
+    def like(cls, name: str, rows: DataFrame) -> Table:
         """Declare a table that has the columns of ``rows``."""
-        return cls(name, dict(rows.dtypes), key)
+        return cls(name, dict(rows.dtypes))
 
     @property
     def columns(self) -> list[str]:
@@ -84,6 +88,7 @@ ORDERS = Table(
         "profit_total": TOTAL_MONEY,
     },
     ("order_id",),
+    sorted_by=("order_date",),
 )
 ITEMS = Table(
     "fact_order_items", {"item_id": "bigint", **_text("order_id", "product_id"), **_ITEM_MEASURES}, ("item_id",)

@@ -1,17 +1,31 @@
-"""Comma-separated exports that keep every character of their text."""
+"""Comma-separated exports that keep every character of their text.
+
+An export is replaced without a moment in which it is half there: each run writes a new folder, and
+``current.json`` names the folder that holds each export once all of that run's are complete.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
 from orderloom.session import side_by_side
+from orderloom.sources.files import Location
 
-EXPORTS = {"customers_clean": CUSTOMERS, "products_clean": PRODUCTS, "orders_clean": ORDERS, "order_items_clean": ITEMS}
+MODEL_EXPORTS = {
+    "customers_clean": CUSTOMERS,
+    "products_clean": PRODUCTS,
+    "orders_clean": ORDERS,
+    "order_items_clean": ITEMS,
+}
 # People read the dimensions, so those are sorted. The facts are not worth a shuffle.
-SORTED_BY = {CUSTOMERS: ("customer_name", "customer_id"), PRODUCTS: ("category", "product_name", "product_id")}
+EXPORT_ORDER = {CUSTOMERS: ("customer_name", "customer_id"), PRODUCTS: ("category", "product_name", "product_id")}
 
 # RFC 4180 quoting in place of Spark's backslashes, and no trimming.
 _DIALECT = {
@@ -25,23 +39,40 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` in place of an earlier export. Sorted rows stay sorted across the part files."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+class ExportFolder:
+    """A folder of named CSV exports, with one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root)
+        self._index = Location(spark, f"{self.root}/current.json")
+
+    def replace_all(self, exports: Mapping[str, DataFrame]) -> None:
+        """Write ``exports`` in place of earlier ones. Sorted rows stay sorted across the part files."""
+        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        folders = {name: f"{name}/{run}" for name in exports}
+        writers = {name: rows.write.options(**_DIALECT) for name, rows in exports.items()}
+        side_by_side(self.spark, *(partial(writers[name].csv, f"{self.root}/{folders[name]}") for name in exports))
+        self._index.write_text(json.dumps(self._folders() | folders, indent=2))
+
+    def path(self, name: str) -> str:
+        """The folder with the part files of an export."""
+        return f"{self.root}/{self._folders()[name]}"
 
+    def read(self, name: str, table: Table) -> DataFrame:
+        """Read an export of a table without nulls, in which an empty field is the empty string."""
+        reader = self.spark.read.options(**_DIALECT)
+        return reader.csv(self.path(name), schema=table.ddl, multiLine=True, mode="FAILFAST").fillna("")
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read an export of a table without nulls, in which an empty field is the empty string."""
-    rows = spark.read.options(**_DIALECT).csv(path, schema=table.ddl, multiLine=True, mode="FAILFAST")
-    return rows.fillna("")
+    def _folders(self) -> dict[str, str]:
+        text = self._index.read_text() if self._index.exists() else ""
+        return json.loads(text or "{}")
 
 
-def export_clean_csv(star: Star, folder: str) -> dict[str, str]:
-    """Export the four model tables below ``folder``, and return each export's path by name."""
-    paths = {name: f"{folder}/{name}" for name in EXPORTS}
-    writes = []
-    for name, table in EXPORTS.items():
+def export_clean_csv(star: Star, folder: ExportFolder) -> None:
+    """Export the four model tables."""
+    exports = {}
+    for name, table in MODEL_EXPORTS.items():
         rows = star.rows_of(table)
-        writes.append(partial(write_csv, rows.orderBy(*SORTED_BY[table]) if table in SORTED_BY else rows, paths[name]))
-    side_by_side(star.orders.sparkSession, *writes)
-    return paths
+        exports[name] = rows.orderBy(*EXPORT_ORDER[table]) if table in EXPORT_ORDER else rows
+    folder.replace_all(exports)

@@ -19,6 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._hadoop_path)
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()

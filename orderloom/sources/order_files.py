@@ -86,7 +86,7 @@ def _count_by_width(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _verdicts(widths: DataFrame) -> DataFrame:
-    """Judge each file; ``places`` tells where its header has each required field."""
+    """The verdict on each file; ``places`` tells where its header has each required field."""
     files = (
         widths.groupBy("file_name", "width")
         .agg(F.sum("lines").alias("lines"), F.min("first_line").alias("first_line"))

@@ -132,7 +132,8 @@ class Release(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self._name}/{table.name}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+        ordered.write.parquet(f"{self.root}/{folder}")
         return folder
 
     def _record(self, table: Table, base: str | None, patches: list[str]) -> None:

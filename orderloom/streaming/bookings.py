@@ -16,7 +16,6 @@ from orderloom.operators.changes import bookings, distinct_changes
 from orderloom.operators.frames import union_all
 from orderloom.operators.ranking import top_per_group
 from orderloom.schemas import LINE_MONEY, TOTAL_MONEY, Table
-from orderloom.scratch import materialize
 from orderloom.sources.store import Release
 from orderloom.streaming.runtime import StreamHome
 
@@ -53,6 +52,7 @@ BUYING_SESSIONS = Table(
         "revenue": TOTAL_MONEY,
     },
     ("customer_id", "session_start"),
+    sorted_by=("session_end",),
 )
 QUICK_CANCELLATIONS = Table(
     "quick_cancellations",
@@ -132,9 +132,10 @@ def buying_sessions(feed: DataFrame, home: StreamHome, gap: timedelta = timedelt
             F.expr("count(*) AS line_count"),
             total("sales_amount").alias("revenue"),
         )
-        spans = materialize(slots.drop("slot"), "batch")
-        stored = release.read(BUYING_SESSIONS).join(spans, "customer_id", "left_semi")
-        release.upsert(BUYING_SESSIONS, _unite_sessions(stored, spans, gap), delete_when="absorbed")
+        in_reach = F.col("session_end") >= booked.agg(F.min("changed_at") - F.lit(gap)).scalar()
+        buyers = booked.select("customer_id").distinct()
+        stored = release.read(BUYING_SESSIONS).where(in_reach).join(buyers, "customer_id", "left_semi")
+        release.upsert(BUYING_SESSIONS, _unite_sessions(stored, slots, gap), delete_when="absorbed")
 
     return [home.maintain(BUYING_SESSIONS, _booked(feed, "customer_id"), merge_batch)]
 
@@ -168,18 +169,19 @@ def quick_cancellations(
     Either may arrive first. The two streams meet on line and time slot, so a much-changed line is
     only compared with its changes of about the same time.
     """
-    booked = _booked(feed, "item_id", "order_id").withColumns(
-        {"slot": _slot("changed_at", within), "salt": F.expr(f"pmod(hash(change_id), {CANCELLATION_SALTS})")}
+    slot = _slot("changed_at", within)
+    booked = (
+        _booked(feed, "item_id", "order_id")
+        .withColumns({"slot": slot, "salt": F.expr(f"pmod(hash(change_id), {CANCELLATION_SALTS})")})
+        .withColumnsRenamed({"change_id": "insert_id", "changed_at": "booked_at"})
     )
-    own_slot = _slot("changed_at", within)
     deletes = (
         distinct_changes(feed.where("change_type = 'delete'").select("change_id", "changed_at", "item_id"))
-        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
         .withColumn("salt", F.expr(f"explode(sequence(0, {CANCELLATION_SALTS - 1}))"))
+        .withColumnsRenamed({"change_id": "delete_id", "changed_at": "cancelled_at"})
     )
-    pairs = booked.withColumnsRenamed({"change_id": "insert_id", "changed_at": "booked_at"}).join(
-        deletes.withColumnsRenamed({"change_id": "delete_id", "changed_at": "cancelled_at"}), ["item_id", "slot", "salt"]
-    )
+    pairs = booked.join(deletes, ["item_id", "slot", "salt"])
     in_time = F.col("cancelled_at").between(F.col("booked_at"), F.col("booked_at") + F.lit(within))
     return [home.append(QUICK_CANCELLATIONS, pairs.where(in_time))]
 

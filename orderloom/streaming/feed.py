@@ -14,12 +14,17 @@ from orderloom.operators.changes import CURRENT_LINES
 from orderloom.operators.frames import union_all
 from orderloom.operators.marts import with_order_value
 from orderloom.schemas import DAILY_SALES, LINE_CHANGES, Table
-from orderloom.scratch import materialize
 from orderloom.sources.store import Release
 from orderloom.streaming.runtime import StreamHome
 
 CHANGE_LOG = Table("change_log", LINE_CHANGES.types)
 INVALID_CHANGES = Table("quarantined_changes", {**LINE_CHANGES.types, "reason": "string"})
+LINES_BY_DAY = Table(
+    "lines_by_day",
+    {name: LINE_CHANGES.types[name] for name in ("order_date", "item_id", "order_id", "sales_amount", "profit")},
+    ("order_date", "item_id"),
+    sorted_by=("order_date",),
+)
 HOURLY_QUALITY = Table(
     "hourly_quality",
     {
@@ -45,20 +50,23 @@ def current_lines(feed: DataFrame, home: StreamHome) -> list[StreamingQuery]:
 
 
 def daily_sales(feed: DataFrame, home: StreamHome) -> list[StreamingQuery]:
-    """Keep orders, revenue and profit per day over live lines, taking back corrected and deleted ones."""
-    return [home.maintain(DAILY_SALES, changes.current_lines(feed), _refresh_days)]
+    """Keep orders, revenue and profit per day over live lines, taking back corrected and deleted ones.
+
+    A line's state remembers the days it has been on, so a batch reads only the days that it touches.
+    """
+    lines = changes.current_lines(feed, F.collect_set("order_date").alias("days"))
+    return [home.maintain(DAILY_SALES, lines, _refresh_days)]
 
 
-def _refresh_days(release: Release, batch: DataFrame) -> None:
-    """Store the changed lines, and total anew the days that they enter or leave."""
-    release.ensure(CURRENT_LINES)
-    changed = materialize(batch, "batch")
-    replaced = release.read(CURRENT_LINES).join(changed, "item_id", "left_semi")
-    touched = replaced.select("order_date").union(changed.select("order_date")).dropna().distinct()
-    release.upsert(CURRENT_LINES, changed)
+def _refresh_days(release: Release, changed: DataFrame) -> None:
+    """File each changed line under its day, take it off its former ones, and total all of those anew."""
+    filed = changed.withColumnRenamed("order_date", "current_day").withColumn("order_date", F.explode("days"))
+    release.upsert(LINES_BY_DAY, filed, delete_when="order_date IS DISTINCT FROM current_day")
 
-    # The calendar bounds the touched days. A deleted line has no day, and so drops out here.
-    live = release.read(CURRENT_LINES).join(F.broadcast(touched), "order_date", "left_semi")
+    # The calendar bounds the touched days. As literals they reach the scan.
+    touched = filed.select("order_date").distinct()
+    listed = [f"DATE'{day}'" for (day,) in touched.selectExpr("string(order_date)").collect()]
+    live = release.read(LINES_BY_DAY).where(f"order_date IN ({', '.join(listed or ['NULL'])})")
     days = union_all([live, touched]).groupBy("order_date")
     totals = days.agg(F.expr("count(DISTINCT order_id) AS orders_count"), *line_totals())
     release.upsert(DAILY_SALES, with_order_value(totals), delete_when="orders_count = 0")

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.operators.frames import empty_frame
 from orderloom.schemas import Table
-from orderloom.session import session_settings
+from orderloom.session import is_local, session_settings, shuffle_partitions
+from orderloom.sources.files import Location
 from orderloom.sources.store import Release, TableStore
 
 # This bounds a micro-batch, and with it the share that one hot key can put on one task.
@@ -31,9 +32,11 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet folder, or a single file, with the declared schema of ``table``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    # The file source takes a plain path for a folder; as a one-entry glob it may be a file as well.
-    folder, separator, name = str(path).rstrip("/").rpartition("/")
-    return spark.readStream.schema(table.ddl).options(**limit).parquet(f"{folder}{separator}{{{name}}}")
+    if Location(spark, path).is_file():
+        # The file source takes a plain path for a folder, but accepts a file as a one-entry glob.
+        folder, separator, name = path.rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
+    return spark.readStream.schema(table.ddl).options(**limit).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -64,18 +67,20 @@ class StreamHome:
         """Have ``update`` apply each batch of new or changed ``rows`` in one release.
 
         The release records the batch's number, so a batch that Spark replays is not applied twice.
-        ``update`` must compute its batch exactly once.
         """
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            with TableStore(batch.sparkSession, self.store.root).release() as release:
-                if batch_id > release.manifest.get("batch_id", -1):
-                    update(release, batch)
-                    release.manifest["batch_id"] = batch_id
-                else:
-                    # Operator state only advances if the batch is computed.
-                    batch.write.format("noop").mode("append").save()
-                    release.abandon()
+            store = TableStore(batch.sparkSession, self.store.root)
+            # Spark 4.1 cannot cache a batch that still claims a sort order, and coalescing drops that claim.
+            batch = batch.coalesce(shuffle_partitions(batch.sparkSession)).persist()
+            try:
+                # Even a replayed batch is computed, because only that advances the operators' state.
+                if batch.count() and batch_id > store.snapshot().manifest.get("batch_id", -1):
+                    with store.release() as release:
+                        update(release, batch)
+                        release.manifest["batch_id"] = batch_id
+            finally:
+                batch.unpersist()
 
         return self._start(table.name, rows.writeStream.outputMode("update").foreachBatch(apply_batch))
 
@@ -93,7 +98,11 @@ class StreamHome:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(self.spark, STATE_SETTINGS):
+        # Each partition opens state stores of its own, and one machine gains nothing from more than its cores.
+        partitions = shuffle_partitions(self.spark)
+        if is_local(self.spark):
+            partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}").trigger(**trigger).start()
 
 

@@ -66,7 +66,8 @@ def raw_frame(spark: SparkSession, *changes: dict) -> DataFrame:
 
 
 def tab_separated(lines: list[dict]) -> str:
-    rows = [[name.replace("_", " ").title() for name in LINE_FIELDS], *([line[name] for name in LINE_FIELDS] for line in lines)]
+    header = [name.replace("_", " ").title() for name in LINE_FIELDS]
+    rows = [header, *([line[name] for name in LINE_FIELDS] for line in lines)]
     return "".join("\t".join(row) + "\n" for row in rows)
 
 

@@ -97,7 +97,7 @@ def test_split_fields(spark):
 
 
 def test_headers_normalize_alike_in_spark_and_python(spark):
-    names = {" Row ID ": "row_id", "SubCategory": "sub_category", "Ship-Mode": "ship_mode", "Country/Region": "country_region"}
+    names = {" Row ID ": "row_id", "SubCategory": "sub_category", "Ship-Mode": "ship_mode", "Till/Note": "till_note"}
     assert [normalize_name(header) for header in names] == list(names.values())
     line = "\N{BYTE ORDER MARK}" + "\t".join(names)
     assert evaluate(spark, [line], header_names(F.col("text"))) == [(list(names.values()),)]

@@ -12,8 +12,8 @@ from orderloom.schemas import CUSTOMERS, ITEMS, LINE_CHANGES, MODEL_TABLES, ORDE
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.helpers import command
 from tests.samples import odd_tables, raw_frame
-from tests.test_refresh import command
 
 
 @pytest.fixture

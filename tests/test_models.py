@@ -170,13 +170,14 @@ def test_most_suggestions_name_the_staged_sub_category(spark, large_data):
 
 def test_a_suggestion_depends_on_the_name_alone(spark):
     known = [("1", "Red Pen", "Desk", "Pens"), ("2", "Blue Pen", "Desk", "Pens"), ("3", "Red Pot", "Kitchen", "Pots")]
-    staged = [("4", "red POT", "Desk", "Pens"), ("5", "?", None, None), ("1", "Pot", None, None), ("6", None, None, None)]
+    staged = [("4", "red POT", "Desk", "Pens"), ("5", "?"), ("1", "Pot"), ("6", None)]
     new = frame(spark, PRODUCTS, staged * 2)
     assert sorted(categories.suggest_categories(frame(spark, PRODUCTS, known), new).collect()) == [
         ("4", "red POT", "Kitchen", "Pots"),
         ("5", "?", "Desk", "Pens"),
     ]
-    assert {row[2:] for row in categories.suggest_categories(frame(spark, PRODUCTS, []), new).collect()} == {(None, None)}
+    untaught = categories.suggest_categories(frame(spark, PRODUCTS, []), new)
+    assert {row[2:] for row in untaught.collect()} == {(None, None)}
 
 
 @pytest.mark.parametrize("query", LEARNT)

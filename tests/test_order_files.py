@@ -69,3 +69,23 @@ def test_real_files_keep_their_order_across_splits(spark, tmp_path):
     assert sorted(files.records.select("file_name", "record_no", "row_id", "profit").collect()) == [
         (name, number, str(number), "3.25") for name in ("packed.tsv.gz", "week 1+2.csv") for number in range(1, 301)
     ]
+
+
+def test_files_that_have_landed_are_not_read_again(spark, tmp_path):
+    inbox, zone = tmp_path / "inbox", RawZone(spark, tmp_path / "raw")
+    inbox.mkdir()
+    (inbox / "a.gz").write_bytes(gzip.compress(b"first\n"))
+    zone.land(str(inbox))
+    # Made-up bytes that would fail the job if they were decompressed.
+    (inbox / "a.gz").write_bytes(b"no longer an archive")
+    (inbox / "b").write_text("second\n")
+    assert sorted(zone.land(str(inbox)).collect()) == [("a.gz", True), ("b", False)]
+    assert sorted(zone.describe().select("first_line").collect()) == [("first",), ("second",)]
+
+
+def test_two_files_of_one_name_are_not_mixed(spark, tmp_path):
+    for shop in ("north", "south"):
+        (tmp_path / shop).mkdir()
+        (tmp_path / shop / "orders.tsv").write_text(shop)
+    with pytest.raises(ValueError, match="orders.tsv"):
+        RawZone(spark, tmp_path / "raw").land(f"{tmp_path}/*/orders.tsv")

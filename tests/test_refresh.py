@@ -1,29 +1,20 @@
 """The command line from end to end, on five lines whose figures were worked out by hand."""
 
-import io
 import json
-from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from orderloom.cli import main
 from orderloom.plans.refresh import Workspace
 from orderloom.schemas import ORDERS
 from orderloom.sources.store import TableStore
+from tests.helpers import command, csv_rows
 from tests.samples import five_lines, raw_line, tab_separated
-from tests.test_sinks import csv_rows
 
 DATABASE_URL = "jdbc:derby:memory:refresh_test;create=true"
 
 
-def command(base, *arguments, status=0) -> dict:
-    with redirect_stdout(io.StringIO()) as printed:
-        assert main([*map(str, arguments), "--base-dir", str(base)]) == status
-    return json.loads(printed.getvalue())
-
-
 @pytest.fixture(scope="module")
 def base(spark, tmp_path_factory):
     source = tmp_path_factory.mktemp("delivery") / "orders.csv"
@@ -52,13 +43,14 @@ def test_run_summary(base):
 
 
 def test_orders_are_stored_and_exported(spark, base):
-    stored = Workspace(spark, str(base)).warehouse.read(ORDERS)
+    workspace = Workspace(spark, str(base))
+    stored = workspace.warehouse.read(ORDERS)
     assert sorted(stored.select("order_id", "order_date", "item_count", "sales_total", "profit_total").collect()) == [
         ("A", date(2016, 11, 8), 2, Decimal("993.9"), Decimal("261.4956")),
         ("B", date(2016, 6, 12), 1, Decimal("14.62"), Decimal("6.8714")),
         ("C", date(2015, 10, 11), 2, Decimal("979.9455"), Decimal("-380.5146")),
     ]
-    assert sorted(row["order_date"] for row in csv_rows(base / "exports/orders_clean"))[0] == "2015-10-11"
+    assert min(row["order_date"] for row in csv_rows(workspace.exports.path("orders_clean"))) == "2015-10-11"
 
 
 @pytest.mark.parametrize("warehouse", [[], ["--database-url", DATABASE_URL]])
@@ -79,18 +71,20 @@ def test_dashboard(spark, base):
     shown = command(base, "dashboard", "--start-date", "2016-07-01", "--end-date", "2016-12-31", "--top-n", "1")
     revenue = next(kpi for kpi in shown["kpis"] if kpi["metric"] == "revenue")
     assert (revenue["current_value"], revenue["previous_value"]) == (993.9, 14.62)
-    assert TableStore(spark, shown["figures_path"]).read("top_products").select("product_name").collect() == [("Item | 2",)]
+    top_products = TableStore(spark, shown["figures_path"]).read("top_products")
+    assert top_products.select("product_name").collect() == [("Item | 2",)]
 
 
 def test_export(base):
-    command(base, "export", "--categories", "Office Supplies", "--regions", "South", "West")
-    assert [row["item_id"] for row in csv_rows(base / "exports/sales_detail")] == ["5", "3"]
+    printed = command(base, "export", "--categories", "Office Supplies", "--regions", "South", "West")
+    assert [row["item_id"] for row in csv_rows(printed["export_path"])] == ["5", "3"]
 
 
 def test_sql(base):
     question = "SELECT count(*) AS n FROM fact_orders WHERE array_contains(:states, state) AND order_date >= :since"
-    command(base, "sql", question, "--parameters", '{"states": ["Florida", "Kentucky"], "since": "2016-01-01"}')
-    assert csv_rows(base / "exports/sql_answer") == [{"n": "1"}]
+    values = '{"states": ["Florida", "Kentucky"], "since": "2016-01-01"}'
+    printed = command(base, "sql", question, "--parameters", values)
+    assert csv_rows(printed["export_path"]) == [{"n": "1"}]
 
 
 def test_a_refused_run_leaves_the_warehouse_and_says_why(spark, base, tmp_path):

@@ -6,7 +6,13 @@ from datetime import date
 import pytest
 
 from orderloom.operators.cleaning import clean_sales
-from orderloom.operators.selection import Selection, previous_period, sales_detail, saved_selection_lines, selected_lines
+from orderloom.operators.selection import (
+    Selection,
+    previous_period,
+    sales_detail,
+    saved_selection_lines,
+    selected_lines,
+)
 from orderloom.queries import analytics, dashboard, quality
 from orderloom.schemas import RAW_LINES
 from orderloom.sources.dataset import read_star, read_table
@@ -44,11 +50,12 @@ def test_a_selection_picks_the_same_lines_when_saved(spark, odd_data):
     selection = Selection(start_date=date(2023, 1, 2), cities=("", "Ulm's Landing", None), categories=("Kitchen",))
     direct = selected_lines(star, selection)
     assert direct.count()
-    assert_same_rows(saved_selection_lines(star, selection.as_saved(spark)).select(direct.columns).collect(), direct.collect())
+    saved = saved_selection_lines(star, selection.as_saved(spark))
+    assert_same_rows(saved.select(direct.columns).collect(), direct.collect())
 
 
 def test_filters_reach_the_scans_and_names_are_not_read(spark, small_data, plan):
-    text = plan(selected_lines(read_star(spark, small_data), dashboard.EXPORT_SELECTION))
+    text = plan(selected_lines(read_star(spark, small_data), dashboard.EXAMPLE_SELECTION))
     pushed = " ".join(re.findall(r"PushedFilters: .*", text))
     assert all(test in pushed for test in ("GreaterThanOrEqual(order_date", "In(city", "In(category", "In(ship_mode"))
     assert not re.search(r"ReadSchema: .*(customer_name|product_name|sales_total)", text)

@@ -1,6 +1,5 @@
 """Exact round trips through CSV, JSON, SQL parameters and a database inside the test's own process."""
 
-import csv
 import uuid
 from datetime import date
 from decimal import Decimal
@@ -14,44 +13,46 @@ from orderloom.schemas import ITEMS, PRODUCTS, Table
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import read_star
 from orderloom.sources.documents import write_metrics_json
-from orderloom.sources.exports import export_clean_csv, read_csv, write_csv
+from orderloom.sources.exports import ExportFolder, export_clean_csv
 from orderloom.sources.sql import read_sql, register_views
 from tests.comparison import assert_same_rows
+from tests.helpers import csv_rows
 from tests.samples import AWKWARD_TEXTS, frame
 
 AWKWARD_PRODUCTS = [(text, text, "c", text) for text in AWKWARD_TEXTS]
 
 
-def csv_rows(folder) -> list[dict]:
-    rows = []
-    for part in sorted(folder.glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            rows.extend(csv.DictReader(lines))
-    return rows
-
-
 @pytest.fixture
 def database(spark):
     return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
 
 
 def test_csv_keeps_every_character_for_spark_and_for_other_readers(spark, tmp_path):
-    for _ in range(2):
-        write_csv(frame(spark, PRODUCTS, AWKWARD_PRODUCTS), str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), PRODUCTS).collect(), AWKWARD_PRODUCTS)
-    assert_same_rows([row.values() for row in csv_rows(tmp_path / "out")], AWKWARD_PRODUCTS)
+    exports = ExportFolder(spark, tmp_path)
+    exports.replace_all({"out": frame(spark, PRODUCTS, AWKWARD_PRODUCTS)})
+    assert_same_rows(exports.read("out", PRODUCTS).collect(), AWKWARD_PRODUCTS)
+    assert_same_rows([row.values() for row in csv_rows(exports.path("out"))], AWKWARD_PRODUCTS)
+
+
+def test_exports_are_replaced_together_or_not_at_all(spark, tmp_path):
+    exports, rows = ExportFolder(spark, tmp_path), spark.range(1)
+    exports.replace_all({"a": rows, "b": rows})
+    exports.replace_all({"a": rows.selectExpr("1 AS id")})
+    with pytest.raises(Exception, match="stopped"):
+        exports.replace_all({"a": rows.selectExpr("2 AS id"), "b": rows.selectExpr("int(raise_error('stopped')) id")})
+    assert [csv_rows(exports.path(name)) for name in "ab"] == [[{"id": "1"}], [{"id": "0"}]]
 
 
 def test_exports_are_sorted_across_their_parts(spark, tmp_path, odd_data, as_if_large):
-    star = read_star(spark, odd_data)
-    export_clean_csv(star, str(tmp_path))
-    export_sales_detail(star, Selection(), str(tmp_path))
+    star, exports = read_star(spark, odd_data), ExportFolder(spark, tmp_path)
+    export_clean_csv(star, exports)
+    export_sales_detail(star, Selection(), exports)
     for name, order in {
         "customers_clean": lambda row: (row["customer_name"], row["customer_id"]),
         "products_clean": lambda row: (row["category"], row["product_name"]),
         "sales_detail": lambda row: (date.fromisoformat(row["order_date"]), row["order_id"], int(row["item_id"])),
     }.items():
-        rows = csv_rows(tmp_path / name)
+        rows = csv_rows(exports.path(name))
         assert len(rows) > 10 and rows == sorted(rows, key=order)
 
 

@@ -38,7 +38,8 @@ def test_distinct_buyers(spark, data_dir):
 
 
 def test_order_value_quantiles(spark, data_dir):
-    truth = exact(data_dir, "SELECT year(order_date), segment, list_sort(list(sales_total)) FROM wh_orders GROUP BY ALL")
+    sorted_totals = "SELECT year(order_date), segment, list_sort(list(sales_total)) FROM wh_orders GROUP BY ALL"
+    truth = exact(data_dir, sorted_totals)
     found = estimated(analytics.approx_order_value_quantiles(spark, data_dir))
     assert found.keys() == truth.keys()
     for key, (orders, *quantiles) in found.items():

@@ -22,7 +22,8 @@ from tests.samples import frame, write_tables
 @pytest.fixture
 def facts(spark):
     """A third of the rows have the key 0, and a sixth have none."""
-    return spark.range(0, 6000, 1, 48).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS key"
+    return spark.range(0, 6000, 1, 48).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,13 +45,11 @@ def test_running_aggregates_carry_across_slices(spark, as_if_large):
     numbers = frame(spark, "team string, place int, value int", rows)
     result = running_sums(numbers, ["place"], {"total": F.col("value")}, by=["team"])
     result = running_maxima(result, ["place"], {"best": F.col("value")})
-    assert_same_rows(
-        result.collect(),
-        [
-            (team, place, value, sum(v for t, _, v in rows[: place + 1] if t == team), max(r[2] for r in rows[: place + 1]))
-            for team, place, value in rows
-        ],
-    )
+    totals, bests, expected = Counter(), itertools.accumulate((row[2] for row in rows), max), []
+    for (team, place, value), best in zip(rows, bests):
+        totals[team] += value
+        expected.append((team, place, value, totals[team], best))
+    assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("limit", [2, 1500])
@@ -74,10 +73,11 @@ def test_large_baskets_are_counted_exactly(spark, tmp_path, monkeypatch, mask_bi
     draw = random.Random(11)
     sizes = [30, 25, 25, 20, 12, 9, 9, 5, *(draw.randint(1, 4) for _ in range(40))]
     lines = [(order, product) for order, size in enumerate(sizes) for product in draw.sample(range(45), size)]
-    rows = [{"item_id": n, "order_id": f"O{order}", "product_id": f"P{product}"} for n, (order, product) in enumerate(lines)]
+    rows = [{"order_id": f"O{order}", "product_id": f"P{product}"} for order, product in lines]
     data_dir = write_tables(tmp_path, {"wh_order_items": rows})
     items = read_table(spark, data_dir, "wh_order_items")
-    assert_matches_sql(products_bought_together(items, ordinary_size=4), analytics_sql.PRODUCTS_BOUGHT_TOGETHER, data_dir)
+    pairs = products_bought_together(items, ordinary_size=4)
+    assert_matches_sql(pairs, analytics_sql.PRODUCTS_BOUGHT_TOGETHER, data_dir)
     assert_matches_sql(copurchase_rank(items, ordinary_size=4), analytics_sql.COPURCHASE_PRODUCT_RANK, data_dir)
 
 

@@ -15,8 +15,8 @@ from orderloom.sources.dataset import read_table
 from orderloom.streaming import bookings, feed, ingest
 from orderloom.streaming.runtime import StreamHome, read_stream, wait_for
 from tests.comparison import assert_same_rows, connect
+from tests.helpers import command
 from tests.samples import arrow_table, odd_tables
-from tests.test_refresh import command
 
 INVALID_CHANGES = f"""
     SELECT DISTINCT * FROM order_line_changes
