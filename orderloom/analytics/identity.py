@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import total
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import join_exceptions, lookup_join
+from orderloom.operators.joins import lookup_join, measured_join
 from orderloom.scratch import materialize
 
 
@@ -53,4 +53,4 @@ def _link(traits: DataFrame) -> DataFrame:
     """
     held = traits.select("node", "trait").where("trait IS NOT NULL")
     shared = held.groupBy("trait").agg(F.min("node").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-    return connected_components(join_exceptions(held, shared, "trait", "inner").selectExpr("node AS a", "b"))
+    return connected_components(measured_join(held, shared, "trait").selectExpr("node AS a", "b"))

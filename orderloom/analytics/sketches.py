@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.measures import money
 from orderloom.operators.selection import join_date_ranges
 from orderloom.schemas import Table
 from orderloom.scratch import checkpoint
 
 # A distinct-count sketch of 2**14 entries has a standard error of about 0.8 percent.
 SKETCH_BITS = 14
-# Sketches of all tasks are merged in this many groups first, so no task has to read them all.
 MERGE_GROUPS = 256
 
 BUYER_SKETCHES = Table(
@@ -41,16 +41,22 @@ def distinct_buyers(sketches: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per year and segment.
+def order_value_quantiles(orders: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of order value per year and segment, from KLL sketches.
 
-    Each is a value that occurs, and is off by at most 1 in ``accuracy`` of the group's ranks. The
-    sketch holds doubles, so totals are told apart to 15 digits.
+    Each is a value that occurs, and its rank is off by far less than 0.1 percent. The sketches hold
+    whole ten-thousandths, which is exact for any total of up to 14 digits.
     """
-    groups = orders.groupBy(F.year("order_date").alias("order_year"), "segment").agg(
-        F.count("*").alias("orders"), F.percentile_approx("sales_total", [0.5, 0.9, 0.99], accuracy).alias("at")
+    units = "CAST(least(greatest(sales_total, -9e14BD), 9e14BD) * 10000 AS bigint)"
+    groups = _in_two_steps(
+        orders.withColumn("order_year", F.year("order_date")),
+        ["order_year", "segment"],
+        f"kll_sketch_agg_bigint({units}, {2**SKETCH_BITS})",
+        f"kll_merge_agg_bigint(sketch, {2**SKETCH_BITS})",
     )
-    return groups.selectExpr("order_year", "segment", "orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+    at_rank = "kll_sketch_get_quantile_bigint(sketch, {}D / 100) * 0.0001"
+    quantiles = (money(at_rank.format(percent)).alias(f"p{percent}") for percent in (50, 90, 99))
+    return groups.select("order_year", "segment", F.col("rows").alias("orders"), *quantiles)
 
 
 def frequent_products(items: DataFrame, share: float = 0.005) -> DataFrame:
@@ -60,15 +66,15 @@ def frequent_products(items: DataFrame, share: float = 0.005) -> DataFrame:
     The counters are enough to keep every estimate within an eighth of ``share`` of all lines.
     """
     counters, reported = math.ceil(32 / share), math.ceil(2 / share)
-    groups = items.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
-    merged = (
-        groups.agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"), F.expr("count(*) AS lines"))
-        # Unlike a global aggregate, this gives no row where there is no sketch to combine.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(lines) AS total_lines"))
+    # Unlike a global aggregate, a constant key gives no row where there is no sketch to combine.
+    merged = _in_two_steps(
+        items.withColumn("scope", F.lit("all")),
+        ["scope"],
+        f"approx_top_k_accumulate(product_id, {counters})",
+        f"approx_top_k_combine(sketch, {counters})",
     )
     counts = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, line_count)", "total_lines"
+        f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, line_count)", "rows AS total_lines"
     )
     return counts.where(F.col("line_count") >= F.col("total_lines") * share * 0.75)
 
@@ -79,9 +85,8 @@ def buyer_overlap(lines: DataFrame) -> DataFrame:
     Customers are summarised in one theta sketch per sub-category, and only those few sketches are
     paired: no customer's sub-categories ever are.
     """
-    sketches = checkpoint(
-        lines.groupBy("sub_category").agg(F.expr(f"theta_sketch_agg({_BUYER}, {SKETCH_BITS}) AS buyers"))
-    )
+    build, merge = f"theta_sketch_agg({_BUYER}, {SKETCH_BITS})", f"theta_union_agg(sketch, {SKETCH_BITS})"
+    sketches = checkpoint(_in_two_steps(lines, ["sub_category"], build, merge).drop("rows"))
     pairs = (
         sketches.toDF("sub_category_a", "a")
         .withColumn("labels", sketches.agg(F.collect_list("sub_category")).scalar())
@@ -91,3 +96,14 @@ def buyer_overlap(lines: DataFrame) -> DataFrame:
     )
     both = "least(theta_sketch_estimate(theta_intersection(a, b)), either_buyers)"
     return pairs.selectExpr("sub_category_a", "sub_category_b", "either_buyers", f"{both} AS both_buyers")
+
+
+def _in_two_steps(rows: DataFrame, keys: list[str], build: str, merge: str) -> DataFrame:
+    """Each key's ``sketch`` and number of ``rows``.
+
+    With few keys, one task would have to merge a key's sketches from all others. They are merged in
+    groups first.
+    """
+    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "_group")
+    partial = groups.agg(F.expr(f"{build} AS sketch"), F.expr("count(*) AS rows"))
+    return partial.groupBy(*keys).agg(F.expr(f"{merge} AS sketch"), F.expr("sum(rows) AS rows"))

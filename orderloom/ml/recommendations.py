@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, measured_join
 from orderloom.operators.ranking import running_sums, top_per_group
 from orderloom.scratch import materialize
 
@@ -61,4 +61,4 @@ def _tastes(bought: DataFrame, stock: DataFrame) -> DataFrame:
     own_taste = F.expr("IF(shelf = 'all', 0D, owned / demand)")
     general_taste = PRIOR_PURCHASES / F.max("demand").over(customer)
     per_buyer = (own_taste + general_taste) / (F.max("owned").over(customer) + PRIOR_PURCHASES)
-    return lookup_join(owned, demand, "shelf").withColumn("per_buyer", per_buyer)
+    return measured_join(owned, demand, "shelf").withColumn("per_buyer", per_buyer)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_exceptions, lookup_join
+from orderloom.operators.joins import lookup_join, measured_join
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
@@ -95,7 +95,7 @@ class Baskets:
 
     def _tiled_pairs(self, members: DataFrame) -> DataFrame:
         tile = F.expr(f"pmod(hash(item), int(ceil(coalesce(size, 1) / {self._ordinary_size})))")
-        cut = join_exceptions(members, self._large(members), "basket").withColumn("tile", tile)
+        cut = measured_join(members, self._large(members), "basket", "left").withColumn("tile", tile)
         tiles = materialize(_collect(cut, "basket", "tile"), "tiles")
         earlier_tiles = "explode(sequence(0, tile - 1)) AS tile"
         across = (

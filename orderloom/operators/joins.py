@@ -37,16 +37,16 @@ def lookup_join(
     return salted_join(facts, table, key, hot, how)
 
 
-def join_exceptions(
-    facts: DataFrame, exceptions: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+def measured_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`lookup_join` with keys that are few as a rule but not for certain, such as repeated ones.
+    """:func:`lookup_join` for a table that is far smaller than its input as a rule, such as repeated keys.
 
-    They are stored first, so that their real size is known and mostly spares ``facts`` the shuffle.
+    It is stored first, so that its real size is known and mostly spares ``facts`` the shuffle.
     """
-    if needs_salt(facts, exceptions):
-        exceptions = materialize(exceptions, "exceptions")
-    return lookup_join(facts, exceptions, key, how, origin)
+    if needs_salt(facts, table):
+        table = materialize(table, "lookup")
+    return lookup_join(facts, table, key, how, origin)
 
 
 def hot_keys(facts: DataFrame, key: str) -> HotKeys:

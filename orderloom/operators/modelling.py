@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import total
 from orderloom.operators.frames import first_per_key
-from orderloom.operators.joins import join_exceptions
+from orderloom.operators.joins import measured_join
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDER_HEADER, PRODUCTS, Star
 from orderloom.scratch import materialize
 
@@ -52,7 +52,7 @@ def fact_orders(lines: DataFrame) -> DataFrame:
     headers = materialize(order_headers(lines), "headers")
     # Nearly all orders have one header, whose sums are their totals. Only the others are joined.
     split_orders = order_totals(headers).where("parts > 1")
-    return join_exceptions(headers, split_orders, "order_id").selectExpr(
+    return measured_join(headers, split_orders, "order_id", "left").selectExpr(
         "order_id",
         *ORDER_HEADER,
         "item_count",
@@ -81,7 +81,7 @@ def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Da
     """
     place, header = f"struct({', '.join(position)})", f"struct({', '.join(ORDER_HEADER)})"
     repeats = lines.groupBy("row_id").agg(F.expr(f"min({place}) AS _first_place"), F.count("*").alias("_lines"))
-    marked = join_exceptions(lines, repeats.where("_lines > 1"), "row_id").withColumn(
+    marked = measured_join(lines, repeats.where("_lines > 1"), "row_id", "left").withColumn(
         "_repeated", F.expr(f"coalesce({place} != _first_place, false)")
     )
     conflicts = (
@@ -91,5 +91,5 @@ def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Da
         .where("_disputed")
     )
     reason = f"CASE WHEN _repeated THEN 'repeated_row_id' WHEN {header} != _header THEN 'conflicting_header' END"
-    judged = join_exceptions(marked, conflicts, "order_id", origin=lines).withColumn("reason", F.expr(reason))
+    judged = measured_join(marked, conflicts, "order_id", "left", lines).withColumn("reason", F.expr(reason))
     return judged.drop("_first_place", "_lines", "_repeated", "_header", "_disputed")

@@ -9,7 +9,7 @@ from orderloom.functions import fields
 from orderloom.functions.measures import tally
 from orderloom.operators.cleaning import as_extract
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import join_exceptions
+from orderloom.operators.joins import measured_join
 from orderloom.schemas import CUSTOMERS, LINE_FIELDS, LINE_TYPES, ORDER_HEADER, PRODUCTS
 from orderloom.scratch import materialize
 
@@ -77,7 +77,7 @@ def attribute_conflicts(lines: DataFrame) -> DataFrame:
     disputed = versions.groupBy("subject").count().where("count > 1")
     names = " ".join(f"WHEN '{entity}' THEN array{tuple(attributes)}" for entity, (_, attributes) in ENTITIES.items())
     return (
-        join_exceptions(versions, disputed, "subject", "left_semi")
+        measured_join(versions, disputed, "subject", "left_semi")
         .selectExpr("subject.*", "posexplode(version) AS (place, value)", "lines", "line_no")
         .groupBy("entity", "id", "place", "value")
         .agg(F.sum("lines").alias("lines"), F.min("line_no").alias("line_no"))

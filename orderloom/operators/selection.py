@@ -109,11 +109,19 @@ def _join_model(star: Star, selection: Selection, customers_how: str) -> DataFra
 
 def saved_selection_lines(star: Star, selections: DataFrame) -> DataFrame:
     """Each line once for every row of ``selections`` that picks it, from one join of the model."""
-    allowed = " AND ".join(f"(size({name}) = 0 OR array_contains({name}, {value}))" for name, value in FILTERS.items())
-    # Orders that no selection reaches are left at the scan.
+    return pick_lines(candidate_lines(star, selections), selections)
+
+
+def candidate_lines(star: Star, selections: DataFrame) -> DataFrame:
+    """Each line once, if it is within the dates that ``selections`` span; other orders stay at the scan."""
     first, last = (selections.selectExpr(bound).scalar() for bound in ("min(start_date)", "max(end_date)"))
-    lines = selected_lines(star._replace(orders=star.orders.where(F.col("order_date").between(first, last))))
-    return join_date_ranges(lines.drop("selection_id"), selections).where(allowed).drop(*FILTERS)
+    in_span = star._replace(orders=star.orders.where(F.col("order_date").between(first, last)))
+    return selected_lines(in_span).drop("selection_id")
+
+
+def pick_lines(candidates: DataFrame, selections: DataFrame) -> DataFrame:
+    allowed = " AND ".join(f"(size({name}) = 0 OR array_contains({name}, {value}))" for name, value in FILTERS.items())
+    return join_date_ranges(candidates, selections).where(allowed).drop(*FILTERS)
 
 
 def join_date_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:

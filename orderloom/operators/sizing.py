@@ -28,11 +28,11 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Before costly per-row work, deal a table that is stored in too few pieces out to the idle cores.
+    """Before costly per-row work, deal out to idle cores a table that one task would scan alone.
 
-    A table in enough files or blocks to keep half of the cores busy is left as it is.
+    Any larger table is left as it is, so this never shuffles more than one task's worth of rows.
     """
-    spark, size = rows.sparkSession, stored_bytes(rows) or 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    blocks = size // spark._jconf.filesMaxPartitionBytes()
-    return rows.repartition(tasks, key) if 2 * blocks < tasks and 0 < 2 * len(rows.inputFiles()) < tasks else rows
+    if not fits_one_task(rows):
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // MIN_TASK_BYTES)
+    return rows.repartition(tasks, key) if 0 < 2 * len(rows.inputFiles()) < tasks else rows

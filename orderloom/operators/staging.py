@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.fields import any_null
 from orderloom.functions.measures import money, rolled_up_totals, tally
-from orderloom.operators.joins import join_exceptions, lookup_join
+from orderloom.operators.joins import lookup_join, measured_join
 from orderloom.operators.marts import with_order_value
 from orderloom.schemas import ORDERS, Table
 
@@ -47,7 +47,7 @@ def _reject_broken_keys(staged: DataFrame, table: Table) -> DataFrame:
     incomplete = any_null(table.columns)
     disputed = distinct.where(~incomplete).groupBy(key).agg(F.count("*").alias("_versions")).where("_versions > 1")
     reason = F.when(incomplete, "null_value").when(F.col("_versions").isNotNull(), "conflicting_key")
-    return join_exceptions(distinct, disputed, key, origin=staged).withColumn("reason", reason).drop("_versions")
+    return measured_join(distinct, disputed, key, "left", staged).withColumn("reason", reason).drop("_versions")
 
 
 def changed_rows(screened: DataFrame) -> DataFrame:

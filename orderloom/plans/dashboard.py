@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from orderloom.operators import dashboard
-from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines, selected_lines
+from orderloom.operators.selection import Selection, candidate_lines, pick_lines, sales_detail, selected_lines
 from orderloom.schemas import Star, Table
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.store import Release, TableStore
@@ -14,7 +14,7 @@ from orderloom.sources.store import Release, TableStore
 DETAIL_EXPORT = "sales_detail"
 
 _SHOWN = (
-    *("selection_id", "order_id", "order_date", "customer_id", "city", *dashboard.ORDER_DIMENSIONS),
+    *("order_id", "order_date", "customer_id", "city", *dashboard.ORDER_DIMENSIONS),
     *("product_id", "category", "sales_amount", "quantity", "discount", "profit"),
 )
 
@@ -25,7 +25,7 @@ def publish_snapshot(star: Star, selections: DataFrame, store: TableStore) -> No
     The tables are ``kpis``, ``daily_trend``, ``product_performance``, ``customer_performance``,
     ``dimension_breakdowns``, ``leaders``, ``top_products`` and ``top_customers``.
     """
-    _publish_figures(star, selections, saved_selection_lines(star, selections), store)
+    _publish_figures(star, selections, candidate_lines(star, selections), store)
 
 
 def selection_summary(star: Star, selection: Selection, store: TableStore) -> None:
@@ -33,10 +33,11 @@ def selection_summary(star: Star, selection: Selection, store: TableStore) -> No
     _publish_figures(star, selection.as_saved(store.spark), selected_lines(star, selection), store)
 
 
-def _publish_figures(star: Star, selections: DataFrame, picked: DataFrame, store: TableStore) -> None:
-    """The model is joined once for all breakdowns, and the rankings are cut from those."""
-    lines = picked.select(*_SHOWN).persist(StorageLevel.MEMORY_AND_DISK)
+def _publish_figures(star: Star, selections: DataFrame, candidates: DataFrame, store: TableStore) -> None:
+    """The model is joined once, and each line is kept once however many selections pick it."""
+    joined = candidates.select(*_SHOWN).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lines = pick_lines(joined, selections)
         with store.release() as release:
             _replace(
                 release,
@@ -53,7 +54,7 @@ def _publish_figures(star: Star, selections: DataFrame, picked: DataFrame, store
                 top_customers=dashboard.customer_concentration(release.read("customer_performance"), star.customers),
             )
     finally:
-        lines.unpersist()
+        joined.unpersist()
 
 
 def export_sales_detail(star: Star, selection: Selection, exports: ExportFolder) -> DataFrame:

@@ -71,6 +71,8 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     if source is not None:
         log.info("Landing delivered files in %s", workspace.raw_zone.root)
         workspace.raw_zone.land(source)
+    elif workspace.raw_zone.files().isEmpty():
+        raise FileNotFoundError(f"No source is given, and nothing has landed in {workspace.raw_zone.root}.")
 
     log.info("Loading %s", workspace.warehouse.root)
     files = read_order_files(workspace.raw_zone)

@@ -13,7 +13,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._path_class(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -43,20 +44,18 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write ``text`` as UTF-8 in place of the file's earlier content."""
-        stream = self._system.create(self._hadoop_path, True)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+        """Write ``text`` as UTF-8. Readers see the file's earlier content or all of the new."""
+        jvm = self._spark._jvm
+        options = self._spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        files.rename(self._write_draft(text), self._hadoop_path, options)
 
     def publish_text(self, text: str) -> None:
-        """Make a new file appear with all of ``text`` at once; fail if the name is taken."""
-        folder = self._hadoop_path.getParent().toString()
-        draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-        draft.write_text(text)
-        if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
-            self._system.delete(draft._hadoop_path, False)
+        """Like :meth:`write_text`, but fail if the name is taken."""
+        draft = self._write_draft(text)
+        if self.exists() or not self._system.rename(draft, self._hadoop_path):
+            self._system.delete(draft, False)
             raise FileExistsError(self.path)
 
     def make_temporary_folder(self) -> None:
@@ -68,3 +67,12 @@ class Location:
     def keep(self) -> None:
         """Let a temporary folder outlive the application after all."""
         self._system.cancelDeleteOnExit(self._hadoop_path)
+
+    def _write_draft(self, text: str):
+        draft = self._path_class(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        return draft

@@ -62,3 +62,8 @@ def test_an_order_with_two_headers_has_its_whole_totals_on_both(spark):
         ("Air", 1, Decimal("31.5")),
         ("Road", 2, Decimal("31.5")),
     ]
+
+
+def test_an_extract_with_typed_columns_is_cleaned_like_text(spark):
+    clean = clean_sales(raw_frame(spark, {}))
+    assert clean_sales(clean).collect() == clean.collect()

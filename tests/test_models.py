@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.ml import categories, customers, forecast, margins, recommendations
+from orderloom.ml.probability import predict_probability
 from orderloom.operators.selection import selected_lines
 from orderloom.queries import models
 from orderloom.queries.dashboard_sql import LINES
@@ -84,6 +85,40 @@ def test_churn_facts_are_exact(spark, odd_data):
     assert_same_rows(scored.drop("churn_probability").collect(), fetch(odd_data, expected))
 
 
+def test_forecast_actuals_are_exact(spark, odd_data):
+    expected = """
+        SELECT state, make_date(2024, m, 1),
+               sum(IF(year(order_date) = 2024 AND month(order_date) = m, sales_total, 0))
+        FROM wh_orders, range(1, 13) AS ahead(m) GROUP BY state, m HAVING min(order_date) < '2024-01-01'"""
+    sane = models.revenue_forecast(spark, odd_data).where("forecast BETWEEN 0 AND 1e9")
+    assert_same_rows(sane.drop("forecast").collect(), fetch(odd_data, expected))
+
+
+def test_losses_are_exact(spark, odd_data):
+    expected = """
+        SELECT item_id, profit < 0 FROM wh_order_items JOIN wh_orders USING (order_id)
+        JOIN wh_products USING (product_id) WHERE year(order_date) >= 2024"""
+    scored = models.loss_line_classifier(spark, odd_data).where("loss_probability BETWEEN 0 AND 1")
+    assert_same_rows(scored.drop("loss_probability").collect(), fetch(odd_data, expected))
+
+
+@pytest.mark.parametrize(
+    "history",
+    [
+        [("a", 1, 4, 0), ("b", 2, 4, 0)],
+        [("a", 1, 4, 2)],
+        [("a", 1, 500, 0), ("a", 2, 500, 500)],
+        [("a", 1, 10**9, 0), ("b", 2, 10**9, 10**9)],
+    ],
+    ids=["one class", "constant features", "separable", "separable and collinear"],
+)
+def test_degenerate_history_still_gives_probabilities(spark, history):
+    training = frame(spark, "shelf string, x int, cases bigint, positives bigint", history)
+    scored = frame(spark, "shelf string, x int", [("a", 1), ("unseen", 2)])
+    low, high = (row.p for row in predict_probability(training, scored, "shelf + x", "p").collect())
+    assert 0 <= low <= high + 1e-9 and high <= 1
+
+
 def test_nothing_from_the_cutoff_on_reaches_a_model(spark, odd_data):
     star, cutoff = read_star(spark, odd_data), date(2024, 1, 1)
     is_later = F.col("order_date") >= cutoff

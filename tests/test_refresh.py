@@ -94,3 +94,8 @@ def test_a_refused_run_leaves_the_warehouse_and_says_why(spark, base, tmp_path):
     assert summary["violations"] == {"bad_row_ids": 1, "repeated_order_ids": 1, "repeated_item_ids": 1}
     assert summary["metrics"] is None and summary["quality_issues"] is None
     assert Workspace(spark, str(base)).warehouse.read(ORDERS).count() == 3
+
+
+def test_a_mistyped_base_folder_does_not_empty_the_warehouse(base, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        command(tmp_path, "run", "--warehouse-dir", base / "warehouse")

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -78,8 +79,13 @@ def test_estimates_hold_when_the_sketches_overflow(spark):
         "CASE WHEN id % 190 = 0 THEN 'frequent' WHEN id % 410 = 1 THEN 'rare' ELSE string(id) END AS product_id",
         "date_add(DATE'2024-01-01', int(id % 7)) AS order_date",
         "'Coastal' AS region",
+        "'Household' AS segment",
+        "CAST(10000000000000.0001 + id * 7 % 300000 AS decimal(24,4)) AS sales_total",
     )
     buyers = sketches.distinct_buyers(sketches.daily_buyer_sketches(rows), Selection().as_saved(spark))
     assert buyers.first().customers == pytest.approx(200_000, rel=0.05)
     assert sketches.buyer_overlap(rows).first()[2:] == pytest.approx((200_000, 100_000), abs=10_000)
     assert sketches.frequent_products(rows).collect() == [("frequent", pytest.approx(1579, abs=750), 300_000)]
+    ranks = [value - Decimal("10000000000000.0001") for value in sketches.order_value_quantiles(rows).first()[3:]]
+    assert all(rank == int(rank) for rank in ranks)
+    assert list(map(int, ranks)) == pytest.approx([150_000, 270_000, 297_000], abs=300)
