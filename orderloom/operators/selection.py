@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import as_struct, one_row
+from orderloom.operators.frames import as_struct, computed_once, one_row
 from orderloom.operators.joins import hot_keys, lookup_join, salted_join
 from orderloom.operators.sizing import fits_broadcast, spread
 from orderloom.schemas import SELECTIONS, Star
@@ -67,7 +67,8 @@ class Selection:
         """This selection as a one-row table of saved selections."""
         closed = replace(self, start_date=self.start_date or date.min, end_date=self.end_date or date.max)
         values = {name: F.lit(list(value) if name in FILTERS else str(value)) for name, value in vars(closed).items()}
-        return SELECTIONS.conform(one_row(spark, **values))
+        # Bare literals would be folded into a join's condition, and leave it without a key.
+        return computed_once(SELECTIONS.conform(one_row(spark, **values)), *SELECTIONS.key)
 
 
 def filter_date_range(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,19 +40,22 @@ class Workspace:
 
     @property
     def raw_zone(self) -> RawZone:
-        return RawZone(self.spark, f"{self.base_dir}/raw")
+        return RawZone(self.spark, self._folder("raw"))
 
     @property
     def warehouse(self) -> TableStore:
-        return TableStore(self.spark, self.warehouse_dir or f"{self.base_dir}/warehouse")
+        return TableStore(self.spark, self.warehouse_dir or self._folder("warehouse"))
 
     @property
     def exports(self) -> ExportFolder:
-        return ExportFolder(self.spark, f"{self.base_dir}/exports")
+        return ExportFolder(self.spark, self._folder("exports"))
 
     @property
     def report_dir(self) -> str:
-        return f"{self.base_dir}/reports"
+        return self._folder("reports")
+
+    def _folder(self, name: str) -> str:
+        return posixpath.join(self.base_dir, name)
 
 
 def rebuild_warehouse(files: OrderFiles, store: TableStore, exports: ExportFolder | None = None) -> LoadOutcome:
