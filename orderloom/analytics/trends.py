@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import line_totals, money, percent_change, rolled_up_totals, tally, total
 from orderloom.operators.frames import as_struct
 from orderloom.operators.selection import date_bounds
+from orderloom.session import shuffle_partitions
 
 CUBE_DIMENSIONS = ("order_year", "region", "segment", "category")
 
@@ -69,8 +70,8 @@ def daily_revenue_alerts(orders: DataFrame, weeks: int = 8, factor: Decimal | in
     # Sums are compared instead of means, so that no division rounds.
     scaled, history = (F.col("revenue") * weeks).cast("decimal(28,4)"), F.col("history")
     alert = F.when(scaled > history * factor, "spike").when(scaled * factor < history, "drop")
-    judged = days.withColumns({"baseline": history.cast("double") / weeks, "alert": alert})
-    return judged.where("alert IS NOT NULL").drop("history", "bounds")
+    flagged = days.withColumns({"baseline": history.cast("double") / weeks, "alert": alert})
+    return flagged.where("alert IS NOT NULL").drop("history", "bounds")
 
 
 def shipping_lead_times(orders: DataFrame) -> DataFrame:
@@ -109,6 +110,8 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     return (
         shares.groupBy("customer_id", *CUBE_DIMENSIONS)
         .agg(F.expr("count(*) AS touched"), F.expr("count_if(place = 1) AS opened"), *sums)
+        # The labels bound a customer's cells. With all of them in one task, the copies need no shuffle.
+        .repartition(shuffle_partitions(lines.sparkSession), "customer_id")
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.expr("IF(grouping(category) = 0, sum(touched), sum(opened)) AS orders"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ WORD_BREAKS = " -/"
 # Headers may also run a field's words together, as in "OrderID".
 JOINED_NAMES = {name.replace("_", ""): name for name in LINE_FIELDS if "_" in name}
 
+# Field names are plain ASCII, so no other letter needs lowering.
+_RESPELLING = (ascii_uppercase + WORD_BREAKS, ascii_lowercase + "_" * len(WORD_BREAKS))
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def normalize_name(header: str) -> str:
     """The field name that a header spelling stands for: ``' Sub-Category'`` gives ``sub_category``."""
-    name = header.strip(WHITE_SPACE).lower().translate(dict.fromkeys(map(ord, WORD_BREAKS), "_"))
+    name = header.strip(WHITE_SPACE).translate(str.maketrans(*_RESPELLING))
     return JOINED_NAMES.get(name, name)
 
 
@@ -28,8 +32,7 @@ def header_names(line: Column) -> Column:
     joined = F.expr("map(" + ", ".join(f"'{spelling}', '{name}'" for spelling, name in JOINED_NAMES.items()) + ")")
 
     def normalize(header: Column) -> Column:
-        lowered = F.lower(F.btrim(header, F.lit(WHITE_SPACE)))
-        name = F.translate(lowered, WORD_BREAKS, "_" * len(WORD_BREAKS))
+        name = F.translate(F.btrim(header, F.lit(WHITE_SPACE)), *_RESPELLING)
         return F.coalesce(F.try_element_at(joined, name), name)
 
     return F.transform(split_fields(without_byte_order_mark(line)), normalize)

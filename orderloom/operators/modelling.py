@@ -73,8 +73,8 @@ def build_star(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Star:
     )
 
 
-def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> DataFrame:
-    """Add the ``reason`` why a line would break a warehouse key; null for lines that can be loaded.
+def key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> DataFrame:
+    """The position of each line that would break a warehouse key, and the ``reason``.
 
     Of lines that share a row id all but the first are ``repeated_row_id``. The first remaining line
     of an order fixes its header, and remaining lines that differ are ``conflicting_header``.
@@ -91,5 +91,5 @@ def mark_key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Da
         .where("_disputed")
     )
     reason = f"CASE WHEN _repeated THEN 'repeated_row_id' WHEN {header} != _header THEN 'conflicting_header' END"
-    judged = measured_join(marked, conflicts, "order_id", "left", lines).withColumn("reason", F.expr(reason))
-    return judged.drop("_first_place", "_lines", "_repeated", "_header", "_disputed")
+    checked = measured_join(marked, conflicts, "order_id", "left", lines).withColumn("reason", F.expr(reason))
+    return checked.where("reason IS NOT NULL").select(*position, "reason")

@@ -28,11 +28,13 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Before costly per-row work, deal out to idle cores a table that one task would scan alone.
+    """Before costly per-row work, deal a small table out to the cores that its scan would leave idle.
 
     Any larger table is left as it is, so this never shuffles more than one task's worth of rows.
     """
     if not fits_one_task(rows):
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows) // MIN_TASK_BYTES)
-    return rows.repartition(tasks, key) if 0 < 2 * len(rows.inputFiles()) < tasks else rows
+    spark, size = rows.sparkSession, stored_bytes(rows)
+    scan_tasks = len(rows.inputFiles()) + size // max(1, spark._jconf.filesOpenCostInBytes())
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks, key) if 0 < 2 * scan_tasks < tasks else rows

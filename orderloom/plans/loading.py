@@ -13,7 +13,8 @@ from orderloom.operators import cleaning
 from orderloom.operators.constraints import constraint_summary
 from orderloom.operators.frames import union_all
 from orderloom.operators.marts import summary_tables
-from orderloom.operators.modelling import LINE_NO, build_star, mark_key_breakers
+from orderloom.operators.modelling import LINE_NO, build_star, key_breakers
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.schemas import MODEL_TABLES, WAREHOUSE_TABLES, Star, Table
 from orderloom.scratch import materialize
 from orderloom.session import side_by_side
@@ -78,10 +79,12 @@ def load_with_quarantine(raw: DataFrame, store: TableStore, position: Sequence[s
     ``quarantined_lines`` of the same release.
     """
     raw = cleaning.as_extract(raw)
-    marked = materialize(mark_key_breakers(materialize(cleaning.clean_sales(raw), "clean"), position), "marked")
-    key_breakers = raw.join(marked.where("reason IS NOT NULL").select(*position, "reason"), list(position))
-    quarantined = union_all([cleaning.rejected_lines(raw), key_breakers])
-    model = build_star(marked.where("reason IS NULL"), position)
+    clean = materialize(cleaning.clean_sales(raw), "clean")
+    set_aside = materialize(key_breakers(clean, position), "key-breakers")
+    quarantined = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, list(position))])
+    loadable = clean.join(set_aside, list(position), "left_anti")
+    # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
+    model = build_star(loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable"), position)
     with store.release() as release:
         release.replace_all({**dict(model.tables()), Table.like(QUARANTINED_LINES, quarantined): quarantined})
         outcome = _audit(release.star())

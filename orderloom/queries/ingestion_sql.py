@@ -36,7 +36,7 @@ def _typed(name: str) -> str:
 
 
 def cleaning(raw: str) -> str:
-    """The tables ``judged`` (all lines, typed, with any ``fault``) and ``clean``."""
+    """The tables ``checked`` (all lines, typed, with any ``fault``) and ``clean``."""
     faults = [
         *((_missing(name), "missing_field", name) for name in LINE_FIELDS),
         ("typed_row_id IS NULL", "bad_row_id", "row_id"),
@@ -49,10 +49,10 @@ def cleaning(raw: str) -> str:
     values["discount"] = f"coalesce(typed_discount, 0)::{LINE_MONEY}"
     return f"""
     typed AS MATERIALIZED (SELECT *, {", ".join(f"{_typed(name)} AS typed_{name}" for name in LINE_FIELDS)} FROM {raw}),
-    judged AS (SELECT *, CASE {cases} END AS fault FROM typed),
+    checked AS (SELECT *, CASE {cases} END AS fault FROM typed),
     clean AS (
         SELECT line_no, {", ".join(f"{value} AS {name}" for name, value in values.items())}
-        FROM judged WHERE fault IS NULL)"""
+        FROM checked WHERE fault IS NULL)"""
 
 
 CLEAN = cleaning("raw_order_lines")
@@ -120,7 +120,7 @@ CLEAN_ORDER_LINES = f"WITH {CLEAN} SELECT * FROM clean"
 REJECTED_ORDER_LINES = f"""
     WITH {CLEAN}
     SELECT line_no, fault[1] AS reason, fault[2] AS field_name, fault[3] AS raw_value
-    FROM judged WHERE fault IS NOT NULL"""
+    FROM checked WHERE fault IS NOT NULL"""
 
 RAW_COLUMN_PROFILE = " UNION ALL ".join(
     f"""

@@ -8,7 +8,7 @@ _MONEY = {"orders": ("sales_total", "profit_total"), "order_items": ("sales_amou
 
 _GATE = """
     problems AS (SELECT
-        (SELECT count(*) FROM judged WHERE fault[1] = 'bad_row_id') AS bad_row_ids,
+        (SELECT count(*) FROM checked WHERE fault[1] = 'bad_row_id') AS bad_row_ids,
         (SELECT count(*) FROM (SELECT item_id FROM order_items GROUP BY ALL HAVING count(*) > 1)) AS repeated_item_ids,
         (SELECT count(*) FROM (SELECT order_id FROM orders GROUP BY ALL HAVING count(*) > 1)) AS repeated_order_ids),
     gate AS (SELECT *, bad_row_ids + repeated_item_ids + repeated_order_ids = 0 AS loaded FROM problems)"""

@@ -14,7 +14,7 @@ STREAM_CLEAN_INGEST = f"""
     WITH {CLEAN}
     SELECT ifnull(fault[1], 'clean') AS outcome, count(*) AS line_count, min(line_no) AS first_line_no,
            max(line_no) AS last_line_no, (sum(typed_sales) FILTER (fault IS NULL))::DECIMAL(24,4) AS revenue
-    FROM judged GROUP BY outcome"""
+    FROM checked GROUP BY outcome"""
 
 STREAM_CUSTOMER_DIMENSION = f"""
     WITH {CLEAN}
