@@ -45,7 +45,7 @@ def revenue_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
     return forecasts.join(actuals, ["state", "ahead"], "left").select(
         "state",
         F.expr(f"add_months({first_month}, ahead) AS order_month"),
-        F.expr("share * overall AS forecast"),
+        F.expr("round(share * overall, 4) AS forecast"),
         money("coalesce(revenue, 0)").alias("actual"),
     )
 

@@ -29,4 +29,5 @@ def predict_probability(training: DataFrame, scored: DataFrame, terms: str, outp
         family="binomial", weightCol="cases", regParam=0.1 / cases, tol=1e-3, predictionCol=output
     )
     model = Pipeline(stages=[features, regression]).fit(training)
-    return model.transform(scored).select(*scored.columns, output)
+    # The last digits would only show the order in which tasks finished.
+    return model.transform(scored).select(*scored.columns, F.round(output, 9).alias(output))

@@ -16,7 +16,7 @@ from orderloom.operators.marts import summary_tables
 from orderloom.operators.modelling import LINE_NO, build_star, key_breakers
 from orderloom.operators.sizing import fits_broadcast
 from orderloom.schemas import MODEL_TABLES, WAREHOUSE_TABLES, Star, Table
-from orderloom.scratch import materialize
+from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
 from orderloom.sources.exports import ExportFolder, export_clean_csv
 from orderloom.sources.store import Release, TableStore
@@ -47,7 +47,8 @@ def create_tables(store: TableStore) -> None:
 
 def clean_and_export(raw: DataFrame, exports: ExportFolder, position: Sequence[str] = LINE_NO) -> None:
     """Export the model of an extract as CSV without loading it, whether or not its keys hold."""
-    export_clean_csv(build_star(materialize(cleaning.clean_sales(raw), "clean"), position), exports)
+    with scratch_scope(raw.sparkSession):
+        export_clean_csv(build_star(materialize(cleaning.clean_sales(raw), "clean"), position), exports)
 
 
 def build_warehouse(
@@ -55,17 +56,18 @@ def build_warehouse(
 ) -> LoadOutcome:
     """Replace all seven tables from ``raw``, or none if it breaks a key.
 
-    A refusal is returned, not raised. A complete line whose row id is no number refuses the load
-    too, because dropping it would lose a real sale. Exports are written in either case.
+    The new model is checked before any table is touched, and a refusal is returned, not raised. A
+    complete line whose row id is no number refuses the load too, because dropping it would lose a
+    real sale. Exports are written in either case.
     """
-    typed = materialize(cleaning.type_lines(raw), "typed")
-    with store.release() as release:
+    with scratch_scope(store.spark), store.release() as release:
+        typed = materialize(cleaning.type_lines(raw), "typed")
         release.replace_all(dict(build_star(cleaning.keep_usable(typed), position).tables()))
         staged = release.star()
         steps = [partial(_audit, staged), typed.where("row_id IS NULL").count]
         if exports is not None:
             steps.append(partial(export_clean_csv, staged, exports))
-        outcome, bad_row_ids, *_ = side_by_side(raw.sparkSession, *steps)
+        outcome, bad_row_ids, *_ = side_by_side(store.spark, *steps)
         if bad_row_ids:
             outcome = LoadOutcome(outcome.counts, {"bad_row_ids": bad_row_ids, **outcome.violations})
         _conclude(release, outcome)
@@ -79,13 +81,13 @@ def load_with_quarantine(raw: DataFrame, store: TableStore, position: Sequence[s
     ``quarantined_lines`` of the same release.
     """
     raw = cleaning.as_extract(raw)
-    clean = materialize(cleaning.clean_sales(raw), "clean")
-    set_aside = materialize(key_breakers(clean, position), "key-breakers")
-    quarantined = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, list(position))])
-    loadable = clean.join(set_aside, list(position), "left_anti")
-    # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
-    model = build_star(loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable"), position)
-    with store.release() as release:
+    with scratch_scope(store.spark), store.release() as release:
+        clean = materialize(cleaning.clean_sales(raw), "clean")
+        set_aside = materialize(key_breakers(clean, position), "key-breakers")
+        quarantined = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, list(position))])
+        loadable = clean.join(set_aside, list(position), "left_anti")
+        # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
+        model = build_star(loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable"), position)
         release.replace_all({**dict(model.tables()), Table.like(QUARANTINED_LINES, quarantined): quarantined})
         outcome = _audit(release.star())
         _conclude(release, outcome)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import is_local
-from orderloom.sources.files import Location
+from orderloom.sources.files import TemporaryFolder
+
+# A thread-local Spark property, so that actions which a job runs side by side share its scope.
+_SCOPE = "orderloom.scratch.scope"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,10 +30,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named shared folder that lasts until this application ends."""
-    folder = Location(spark, f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return folder.path
+    """Make a new shared folder that lasts until the current scope, or else the application, ends."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or checkpoint_root(spark)
+    return TemporaryFolder(spark, parent, label).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes at its end; for jobs that store all their results."""
+    context, folder = spark.sparkContext, TemporaryFolder(spark, checkpoint_root(spark), "job")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

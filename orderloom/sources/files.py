@@ -13,8 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop_path = self._path_class(self.path)
+        self._hadoop_path = self._hadoop("Path")(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -45,10 +44,10 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write ``text`` as UTF-8. Readers see the file's earlier content or all of the new."""
-        jvm = self._spark._jvm
-        options = self._spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        rename_option = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        files = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
         files.rename(self._write_draft(text), self._hadoop_path, options)
 
     def publish_text(self, text: str) -> None:
@@ -58,21 +57,36 @@ class Location:
             self._system.delete(draft, False)
             raise FileExistsError(self.path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists() or not self._system.mkdirs(self._hadoop_path):
-            raise FileExistsError(self.path)
-        self._system.deleteOnExit(self._hadoop_path)
-
-    def keep(self) -> None:
-        """Let a temporary folder outlive the application after all."""
-        self._system.cancelDeleteOnExit(self._hadoop_path)
-
     def _write_draft(self, text: str):
-        draft = self._path_class(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self._hadoop("Path")(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
         return draft
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder below ``parent``, which goes when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        if not self._system.mkdirs(self._hadoop_path):
+            raise OSError(f"Cannot create {self.path}.")
+        self._system.deleteOnExit(self._hadoop_path)
+
+    def keep(self) -> None:
+        """Let the folder outlive the application after all."""
+        self._system.cancelDeleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path, True)
+        self._system.cancelDeleteOnExit(self._hadoop_path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import empty_frame, last_per_key, union_all
 from orderloom.schemas import MODEL_TABLES, Star, Table
 from orderloom.session import side_by_side
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, TemporaryFolder
 
 MAX_PATCHES = 8
 # Patches are folded into the table once they reach this share of its bytes, else into one patch.
@@ -80,9 +80,7 @@ class Release(Snapshot):
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         super().__init__(spark, root, {**manifest, "number": manifest["number"] + 1})
         self.abandoned = False
-        self._name = f"release-{self.manifest['number']}-{uuid.uuid4().hex}"
-        self._folder = Location(spark, f"{root}/{self._name}")
-        self._folder.make_temporary_folder()
+        self._folder = TemporaryFolder(spark, root, f"release-{self.manifest['number']}")
 
     def create(self, table: Table) -> None:
         """Recreate ``table`` empty, with its declared schema."""
@@ -114,6 +112,7 @@ class Release(Snapshot):
     def abandon(self) -> None:
         """Publish nothing of this release."""
         self.abandoned = True
+        self._folder.remove()
 
     def publish(self) -> None:
         self._folder.keep()
@@ -131,7 +130,7 @@ class Release(Snapshot):
         return Location(self.spark, f"{self.root}/{folder}").size()
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self._name}/{table.name}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._folder.name}/{table.name}-{uuid.uuid4().hex[:8]}"
         ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
         ordered.write.parquet(f"{self.root}/{folder}")
         return folder

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from orderloom.plans.loading import load_with_quarantine
 from orderloom.queries import ingestion_sql, loading_sql
 from orderloom.schemas import FILE_LINES, ORDERS, RAW_LINES
-from orderloom.scratch import checkpoint_root, materialize
+from orderloom.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
+from orderloom.session import side_by_side
 from orderloom.sources.dataset import read_table
+from orderloom.sources.files import Location
 from orderloom.sources.order_files import read_sales_tsv
 from orderloom.sources.store import TableStore
 from tests.comparison import assert_matches_sql
@@ -47,6 +49,14 @@ def test_intermediate_tables_are_in_the_shared_folder(spark):
     assert checkpoint_root(spark).removeprefix("file:") in file
 
 
+def test_a_scope_frees_its_own_scratch_and_no_other(spark):
+    outside = Location(spark, scratch_folder(spark, "before"))
+    with scratch_scope(spark):
+        inside = [scratch_folder(spark, "own"), *side_by_side(spark, lambda: scratch_folder(spark, "beside"))]
+    assert outside.exists() and Location(spark, scratch_folder(spark, "after")).exists()
+    assert not any(Location(spark, path).exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
