@@ -62,14 +62,15 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, levels: int = 5) -> Data
     levelled = (
         running_sums(histograms, ["value"], {"no_better": F.col("count")}, by=["score"])
         .withColumn("buyers", buyers.agg(F.count("*")).scalar())
-        .withColumn("level", F.expr(f"{levels} * (no_better - count) DIV buyers"))
+        .withColumn("level", F.expr(f"int(1 + {levels} * (no_better - count) DIV buyers)"))
     )
-    steps = (
-        levelled.groupBy("score", "level")
-        .agg(F.min("value").alias("step"))
-        .selectExpr(*(f"collect_list(step) FILTER (WHERE score = '{score}') AS {score}" for score in RFM_MEASURES))
+    # Where many customers tie, the levels in between have no step.
+    listed = (f"collect_list(struct(level, lowest)) FILTER (WHERE score = '{name}') AS {name}" for name in RFM_MEASURES)
+    steps = levelled.groupBy("score", "level").agg(F.min("value").alias("lowest")).selectExpr(*listed)
+    reached = (
+        f"array_max(filter(steps.{score}, step -> step.lowest <= {measure}).level) AS {score}"
+        for score, measure in RFM_MEASURES.items()
     )
-    reached = (f"size(filter(steps.{score}, step -> step <= {by})) AS {score}" for score, by in RFM_MEASURES.items())
     return buyers.withColumn("steps", as_struct(steps)).selectExpr(*buyers.columns, *reached)
 
 

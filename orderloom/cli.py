@@ -19,6 +19,7 @@ from orderloom.operators.staging import action_counts
 from orderloom.plans import dashboard, merging
 from orderloom.plans.refresh import Workspace, run_refresh
 from orderloom.plans.reporting import publish_report
+from orderloom.queries.catalog import all_queries
 from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
@@ -112,6 +113,12 @@ def stream(workspace: Workspace, options: argparse.Namespace) -> dict:
     return {"stream_path": home.root}
 
 
+def query(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Run a ready-made query over a data folder, and export its result as CSV."""
+    workspace.exports.replace_all({options.name: all_queries()[options.name](workspace.spark, options.source)})
+    return {"export_path": workspace.exports.path(options.name)}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -145,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--source", required=True, help="folder in which Parquet files arrive")
     streaming.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
+    ready_made = command("query", query)
+    ready_made.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    ready_made.add_argument("--source", required=True, help="the data folder")
     return parser
 
 

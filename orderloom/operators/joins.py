@@ -49,6 +49,15 @@ def measured_join(
     return lookup_join(facts, table, key, how, origin)
 
 
+def named_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose key occurs in ``batch``, to be joined in place of the whole table.
+
+    An outer join cannot broadcast its outer side. This one can broadcast the keys of a small batch,
+    so that a large stored table is scanned and not shuffled.
+    """
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def hot_keys(facts: DataFrame, key: str) -> HotKeys:
     """The keys that exceed one shuffle partition's share of ``facts``, with the salts they need.
 

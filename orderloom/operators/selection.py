@@ -121,6 +121,7 @@ def candidate_lines(star: Star, selections: DataFrame) -> DataFrame:
 
 
 def pick_lines(candidates: DataFrame, selections: DataFrame) -> DataFrame:
+    """Pair each of the ``candidates`` with the selections whose dates and lists allow it."""
     allowed = " AND ".join(f"(size({name}) = 0 OR array_contains({name}, {value}))" for name, value in FILTERS.items())
     return join_date_ranges(candidates, selections).where(allowed).drop(*FILTERS)
 

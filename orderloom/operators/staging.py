@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.fields import any_null
 from orderloom.functions.measures import money, rolled_up_totals, tally
-from orderloom.operators.joins import lookup_join, measured_join
+from orderloom.operators.joins import lookup_join, measured_join, named_by
 from orderloom.operators.marts import with_order_value
 from orderloom.schemas import ORDERS, Table
 
@@ -29,13 +29,13 @@ def screen(
     """
     rows = _reject_broken_keys(staged, table)
     for column, parent in parents:
-        known = _restrict(parent.select(column), staged, column).withColumn("_known", F.lit(True))
+        known = named_by(parent.select(column), staged, column).withColumn("_known", F.lit(True))
         reason = F.expr(f"coalesce(reason, IF(_known, NULL, 'unknown_{column}'))")
         rows = lookup_join(rows, known, column, "left", staged).withColumn("reason", reason).drop("_known")
 
     (key,) = table.key
     values = f"struct({', '.join(table.attributes)})"
-    matches = _restrict(stored, staged, key).selectExpr(key, f"{values} AS stored")
+    matches = named_by(stored, staged, key).selectExpr(key, f"{values} AS stored")
     action = f"""CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN stored IS NULL THEN 'inserted'
                       WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END"""
     return lookup_join(rows, matches, key, "left", staged).withColumn("action", F.expr(action))
@@ -98,12 +98,3 @@ def adjust_daily_sales(daily: DataFrame, screened: DataFrame) -> DataFrame:
         .agg(F.sum("orders_count").alias("orders_count"), *rolled_up_totals(), F.max("touched").alias("touched"))
     )
     return with_order_value(days.where("touched").drop("touched"))
-
-
-def _restrict(stored: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """The stored rows that a batch names.
-
-    An outer join cannot broadcast its outer side, but this one can broadcast the keys of a small
-    batch, so that the large stored table is scanned and not shuffled.
-    """
-    return stored.join(staged.select(key).distinct(), key, "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.measures import line_totals, rolled_up_totals, total
 from orderloom.operators.changes import bookings, distinct_changes
 from orderloom.operators.frames import union_all
+from orderloom.operators.joins import named_by
 from orderloom.operators.ranking import top_per_group
 from orderloom.schemas import LINE_MONEY, TOTAL_MONEY, Table
 from orderloom.sources.store import Release
@@ -78,7 +79,7 @@ def hourly_category_sales(feed: DataFrame, home: StreamHome, products: DataFrame
         added = (
             booked.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"), "product_id")
             .agg(F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS units_sold"), *line_totals())
-            .join(products.select("product_id", "category"), "product_id", "left")
+            .join(named_by(products.select("product_id", "category"), booked, "product_id"), "product_id", "left")
         )
         hours = (
             union_all([added.withColumn("touched", F.lit(True)), release.read(HOURLY_CATEGORY_SALES)])
@@ -133,8 +134,7 @@ def buying_sessions(feed: DataFrame, home: StreamHome, gap: timedelta = timedelt
             total("sales_amount").alias("revenue"),
         )
         in_reach = F.col("session_end") >= booked.agg(F.min("changed_at") - F.lit(gap)).scalar()
-        buyers = booked.select("customer_id").distinct()
-        stored = release.read(BUYING_SESSIONS).where(in_reach).join(buyers, "customer_id", "left_semi")
+        stored = named_by(release.read(BUYING_SESSIONS).where(in_reach), booked, "customer_id")
         release.upsert(BUYING_SESSIONS, _unite_sessions(stored, slots, gap), delete_when="absorbed")
 
     return [home.maintain(BUYING_SESSIONS, _booked(feed, "customer_id"), merge_batch)]

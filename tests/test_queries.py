@@ -1,28 +1,18 @@
 """Every query with an exact result against its restatement in SQL."""
 
-import inspect
-import pkgutil
 from importlib import import_module
 
 import pytest
 
-import orderloom.queries
+from orderloom.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
 
-
-def _restated_queries() -> dict:
-    """Each query with the constant of the same name in the SQL module beside it."""
-    found = {}
-    for module in pkgutil.iter_modules(orderloom.queries.__path__, "orderloom.queries."):
-        if module.name.endswith("_sql"):
-            statements, queries = import_module(module.name), import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if hasattr(statements, name.upper()):
-                    found[name] = (query, getattr(statements, name.upper()))
-    return found
-
-
-RESTATED = _restated_queries()
+# Each query with the constant of the same name in the SQL module beside it.
+RESTATED = {
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 # These promise rows, zeros or nulls even when there is no input at all.
 ANSWER_WHEN_EMPTY = [

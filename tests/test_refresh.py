@@ -99,3 +99,8 @@ def test_a_refused_run_leaves_the_warehouse_and_says_why(spark, base, tmp_path):
 def test_a_mistyped_base_folder_does_not_empty_the_warehouse(base, tmp_path):
     with pytest.raises(FileNotFoundError):
         command(tmp_path, "run", "--warehouse-dir", base / "warehouse")
+
+
+def test_a_ready_made_query_by_name(spark, tmp_path, odd_data):
+    printed = command(tmp_path, "query", "check_not_null", "--source", odd_data)
+    assert len(csv_rows(printed["export_path"])) == 32
