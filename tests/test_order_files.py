@@ -22,7 +22,7 @@ def delivery(spark, **files):
 
 
 def landed_text(root: Path, name: str) -> str:
-    return "".join(part.read_text("utf-8") for part in sorted(root.glob(f"*/file_name={name}/part-*")))
+    return "".join(part.read_text("utf-8") for part in sorted(root.glob(f"*/lines/copy={name}-*/part-*")))
 
 
 def test_the_parts_of_a_copy_add_up_to_the_file(spark, tmp_path, as_if_large):
@@ -34,6 +34,13 @@ def test_the_parts_of_a_copy_add_up_to_the_file(spark, tmp_path, as_if_large):
     assert zone.describe().collect() == [("a", len(lines), len("".join(lines).encode()) - 3, "head", "")]
 
 
+def test_any_text_can_name_a_file(spark, tmp_path):
+    names = ["", " ", "..", ".hidden", "a/b:c*?[x]{y}", "A.tsv", "a.tsv", "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    zone = RawZone(spark, tmp_path)
+    zone.land(delivery(spark, **{name: [name] for name in names}))
+    assert sorted(zone.describe().select("file_name", "first_line").collect()) == sorted(zip(names, names))
+
+
 def test_a_complete_copy_is_reused_whatever_the_source_now_holds(spark, tmp_path):
     zone = RawZone(spark, tmp_path)
     zone.land(delivery(spark, a=["first"], gone=["kept"]))
