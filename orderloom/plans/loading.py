@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderloom.operators import cleaning
+from orderloom.operators.changes import CURRENT_LINES
 from orderloom.operators.constraints import constraint_summary
 from orderloom.operators.frames import union_all
 from orderloom.operators.marts import summary_tables
@@ -109,6 +110,9 @@ def _audit(star: Star) -> LoadOutcome:
 def _conclude(release: Release, outcome: LoadOutcome) -> None:
     if outcome.loaded:
         release.replace_all(summary_tables(release.star()))
+        if release.has(CURRENT_LINES):
+            # The new lines have seen none of the changes that were applied to the old ones.
+            release.create(CURRENT_LINES)
     else:
         log.warning("The load into %s is refused: %s", release.root, outcome.violations)
         release.abandon()

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,

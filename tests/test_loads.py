@@ -1,6 +1,7 @@
 """Full and incremental loads: nothing is lost, a stop changes nothing, and a rerun is harmless."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -13,7 +14,7 @@ from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import command
-from tests.samples import odd_tables, raw_frame
+from tests.samples import frame, odd_tables, raw_frame
 
 
 @pytest.fixture
@@ -84,3 +85,11 @@ def test_feeds_can_be_applied_out_of_order_and_again(spark, warehouse, tmp_path,
     assert_matches_sql(warehouse.read(ITEMS), expected, odd_data)
     assert command(tmp_path, "apply-changes", "--source", table_path(odd_data, LINE_CHANGES.name))["quarantined"] > 0
     assert_matches_sql(warehouse.read(ITEMS), expected, odd_data)
+
+
+def test_a_feed_applies_anew_after_a_full_reload(spark, warehouse):
+    deletion = frame(spark, LINE_CHANGES, [(1, datetime(2025, 1, 1), datetime(2025, 1, 1), "delete", 2)])
+    merging.apply_line_changes(deletion, warehouse)
+    loading.build_warehouse(raw_frame(spark, {}, {}), warehouse)
+    merging.apply_line_changes(deletion, warehouse)
+    assert warehouse.read(ITEMS).select("item_id").collect() == [(1,)]

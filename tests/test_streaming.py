@@ -1,6 +1,8 @@
 """Each streaming job must end in the batch result, however its input is cut and wherever it stops."""
 
 import random
+from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -10,13 +12,14 @@ import pytest
 from orderloom.cli import STREAM_JOBS
 from orderloom.operators.changes import CURRENT_LINES
 from orderloom.queries import incremental_sql, ingestion_sql, streaming_sql
-from orderloom.schemas import DAILY_SALES
+from orderloom.schemas import DAILY_SALES, LINE_CHANGES
+from orderloom.sources import store
 from orderloom.sources.dataset import read_table
 from orderloom.streaming import bookings, feed, ingest
 from orderloom.streaming.runtime import StreamHome, read_stream, wait_for
 from tests.comparison import assert_same_rows, connect
 from tests.helpers import command
-from tests.samples import arrow_table, odd_tables
+from tests.samples import OddRows, arrow_table, odd_tables
 
 INVALID_CHANGES = f"""
     SELECT DISTINCT * FROM order_line_changes
@@ -48,7 +51,8 @@ def forget_last_commit(home: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_three_batches_with_a_replay_end_in_the_batch_result(spark, tmp_path, odd_data, name):
+def test_three_batches_with_a_replay_end_in_the_batch_result(spark, tmp_path, odd_data, monkeypatch, name):
+    monkeypatch.setattr(store, "MAX_PATCHES", 2)
     source, job = STREAM_JOBS[name]
     if job is bookings.hourly_category_sales:
         job = partial(job, products=read_table(spark, odd_data, "wh_products"))
@@ -69,6 +73,27 @@ def test_three_batches_with_a_replay_end_in_the_batch_result(spark, tmp_path, od
             assert_same_rows(stored.select(*expected.columns).collect(), expected.fetchall())
 
 
+def test_a_running_job_lets_a_late_booking_unite_two_sessions(spark, tmp_path):
+    inbox, home = tmp_path / "inbox", StreamHome(spark, str(tmp_path / "home"), interval="100 milliseconds")
+    inbox.mkdir()
+    line = OddRows(1).values() | {"change_type": "insert", "item_id": 1, "sales_amount": Decimal(1)}
+
+    def deliver(*minutes):
+        times = {minute: datetime(2025, 1, 1) + timedelta(minutes=minute) for minute in minutes}
+        rows = [line | {"change_id": minute, "changed_at": at, "received_at": at} for minute, at in times.items()]
+        pq.write_table(arrow_table(LINE_CHANGES, rows), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(inbox / f"{minutes[0]}.parquet")
+        query.processAllAvailable()
+        return sorted(row.line_count for row in home.read(bookings.BUYING_SESSIONS).collect())
+
+    (query,) = bookings.buying_sessions(read_stream(spark, str(inbox), LINE_CHANGES), home)
+    try:
+        assert deliver(0, 60, 91) == [1, 1, 1]
+        assert deliver(30) == [1, 3]
+    finally:
+        query.stop()
+
+
 def test_a_job_without_input_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     home = command(tmp_path, "stream", "daily-sales", "--source", tmp_path / "inbox")["stream_path"]
