@@ -107,15 +107,20 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
     )
     sums = [F.sum("items").alias("items"), *rolled_up_totals()]
+    cells = shares.groupBy("customer_id", *CUBE_DIMENSIONS).agg(
+        F.expr("count(*) AS touched"), F.expr("count_if(place = 1) AS opened"), *sums
+    )
+    # The labels bound a customer's cells. With all of them in one task, their copies are counted
+    # without a shuffle, provided that a generator makes them: cube() forgets the partitioning.
+    has = {name: f"getbit(subset, {bit}) = 1" for bit, name in enumerate(CUBE_DIMENSIONS)}
     return (
-        shares.groupBy("customer_id", *CUBE_DIMENSIONS)
-        .agg(F.expr("count(*) AS touched"), F.expr("count_if(place = 1) AS opened"), *sums)
-        # The labels bound a customer's cells. With all of them in one task, the copies need no shuffle.
-        .repartition(shuffle_partitions(lines.sparkSession), "customer_id")
-        .cube(*CUBE_DIMENSIONS)
+        cells.repartition(shuffle_partitions(lines.sparkSession), "customer_id")
+        .withColumn("subset", F.expr(f"explode(sequence(0, {2 ** len(CUBE_DIMENSIONS) - 1}))"))
+        .groupBy("subset", *(F.expr(f"IF({has[name]}, {name}, NULL) AS {name}") for name in CUBE_DIMENSIONS))
         .agg(
-            F.expr("IF(grouping(category) = 0, sum(touched), sum(opened)) AS orders"),
+            F.expr(f"sum(IF({has['category']}, touched, opened)) AS orders"),
             F.expr("count(DISTINCT customer_id) AS customers"),
             *sums,
         )
+        .drop("subset")
     )

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from orderloom.ml.probability import predict_probability
 from orderloom.operators.joins import lookup_join
 
+# A discount below 0, or of everything or more, is a keying error that says nothing of the price.
+_IS_PLAUSIBLE = "discount >= 0 AND discount < 1"
+_LOSS_FEATURES = {
+    "shelf": "'in ' || sub_category",
+    "markdown": f"IF({_IS_PLAUSIBLE}, double(round(discount, 2)), 0D)",
+    "implausible": f"IF({_IS_PLAUSIBLE}, 0D, 1D)",
+}
+
 
 def discount_margin_regression(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per sub-category, the least squares line of margin, in percent, on discount.
@@ -39,21 +47,20 @@ def loss_probabilities(orders: DataFrame, items: DataFrame, products: DataFrame,
     The model learns from earlier lines and sees only sub-category and discount. Lines are counted
     by those two first, so the fit runs on a table that does not grow with the sales.
     """
-    labelled = lookup_join(items, products.select("product_id", "sub_category"), "product_id")
-    # A discount below 0, or of everything or more, is a keying error that says nothing of the price.
-    plausible = "discount >= 0 AND discount < 1"
-    lines = lookup_join(labelled, orders.select("order_id", "order_date"), "order_id", origin=items).selectExpr(
-        "item_id",
-        f"order_date < DATE'{cutoff.isoformat()}' AS is_history",
-        "'in ' || sub_category AS shelf",
-        f"IF({plausible}, double(round(discount, 2)), 0D) AS markdown",
-        f"IF({plausible}, 0D, 1D) AS implausible",
-        "profit < 0 AS is_loss",
-    )
+    is_history = F.expr(f"order_date < DATE'{cutoff.isoformat()}'")
     history = (
-        lines.where("is_history")
-        .groupBy("shelf", "markdown", "implausible")
+        _booked_lines(orders.where(is_history), items, products)
+        .groupBy(*_LOSS_FEATURES)
         .agg(F.count("*").alias("cases"), F.count_if("is_loss").alias("positives"))
     )
-    scored = predict_probability(history, lines.where("NOT is_history"), "shelf + markdown + implausible", "risk")
-    return scored.selectExpr("item_id", "risk AS loss_probability", "is_loss")
+    later = _booked_lines(orders.where(~is_history), items, products)
+    scored = predict_probability(history, later, " + ".join(_LOSS_FEATURES), "loss_probability")
+    return scored.select("item_id", "loss_probability", "is_loss")
+
+
+def _booked_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of ``orders`` whose product is known, with their features and their outcome."""
+    ordered = lookup_join(items, orders.select("order_id"), "order_id", "left_semi")
+    lines = lookup_join(ordered, products.select("product_id", "sub_category"), "product_id", origin=items)
+    features = (f"{value} AS {name}" for name, value in _LOSS_FEATURES.items())
+    return lines.selectExpr("item_id", *features, "profit < 0 AS is_loss")

@@ -100,12 +100,21 @@ def selected_lines(star: Star, selection: Selection = Selection()) -> DataFrame:
 
 
 def _join_model(star: Star, selection: Selection, customers_how: str) -> DataFrame:
-    """Filter at the scans, and join on the order id last so that per-order steps reuse that shuffle."""
-    orders = filter_dimensions(filter_date_range(star.orders, selection.start_date, selection.end_date), selection)
+    """Filter each table at its scan, and join in the order that shuffles the fewest lines."""
+    wanted = filter_dimensions(filter_date_range(star.orders, selection.start_date, selection.end_date), selection)
     customers = star.customers.select("customer_id", "customer_name")
-    orders = lookup_join(orders.select(*ORDER_COLUMNS), customers, "customer_id", customers_how)
-    items = lookup_join(spread(star.order_items, "order_id"), filter_dimensions(star.products, selection), "product_id")
-    return lookup_join(items, orders, "order_id", origin=star.order_items)
+    lookups = [
+        ("order_id", lookup_join(wanted.select(*ORDER_COLUMNS), customers, "customer_id", customers_how)),
+        ("product_id", filter_dimensions(star.products, selection)),
+    ]
+    # Filtered orders go first, to thin the lines out. Unfiltered ones go last, so that later
+    # per-order steps reuse that shuffle.
+    if wanted is star.orders:
+        lookups.reverse()
+    lines = spread(star.order_items, "order_id")
+    for key, table in lookups:
+        lines = lookup_join(lines, table, key, origin=star.order_items)
+    return lines
 
 
 def saved_selection_lines(star: Star, selections: DataFrame) -> DataFrame:

@@ -71,6 +71,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_data, plan):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan(dashboard.top_n_products(spark, small_data)))
 
 
+def test_the_cube_does_not_shuffle_its_copies_of_customers(spark, small_data, plan):
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan(analytics.sales_cube(spark, small_data)))
+    assert ["customer_id" in keys for keys in shuffles if "subset" in keys] == [False]
+
+
 def test_an_ad_hoc_selection_is_joined_on_its_key(spark, odd_data, plan):
     figures = read_star(spark, odd_data).order_items.selectExpr("item_id AS selection_id")
     assert "NestedLoop" not in plan(figures.join(Selection().as_saved(spark), "selection_id"))
