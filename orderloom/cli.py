@@ -20,12 +20,12 @@ from orderloom.plans import dashboard, merging
 from orderloom.plans.refresh import Workspace, run_refresh
 from orderloom.plans.reporting import publish_report
 from orderloom.queries.catalog import all_queries
-from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES
+from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES, WAREHOUSE_TABLES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import STAGED, read_star
 from orderloom.sources.sql import read_sql, register_views
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import Snapshot, TableStore
 from orderloom.streaming import bookings, feed, ingest
 from orderloom.streaming.runtime import StreamHome, read_stream, wait_for
 
@@ -57,18 +57,18 @@ def land(workspace: Workspace, options: argparse.Namespace) -> dict:
 
 def report(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Only write the report, from the warehouse as it stands."""
-    written = publish_report(_database(workspace, options) or workspace.warehouse.snapshot(), workspace.report_dir)
+    written = publish_report(_tables(workspace, options), workspace.report_dir)
     return {"report_path": written.report_path, "metrics_path": written.metrics.path}
 
 
 def check(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Run the six quality checks on the warehouse."""
-    return {"checks": _records(quality_report(workspace.warehouse.snapshot().star()))}
+    return {"checks": _records(quality_report(_tables(workspace, options).star()))}
 
 
 def show_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Store all figures of a selection, and print its KPIs beside those of the period before."""
-    star, selection = workspace.warehouse.snapshot().star(), _selection(options)
+    star, selection = _tables(workspace, options).star(), _selection(options)
     figures = TableStore(workspace.spark, f"{workspace.base_dir}/dashboard")
     dashboard.selection_summary(star, selection, figures)
     kpis = kpi_period_change(star, selection.as_saved(workspace.spark)).drop("selection_id")
@@ -77,14 +77,14 @@ def show_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict:
 
 def export(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Export the order lines of a selection as CSV."""
-    dashboard.export_sales_detail(workspace.warehouse.snapshot().star(), _selection(options), workspace.exports)
+    dashboard.export_sales_detail(_tables(workspace, options).star(), _selection(options), workspace.exports)
     return {"export_path": workspace.exports.path(dashboard.DETAIL_EXPORT)}
 
 
 def sql(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Answer a SQL question over the warehouse tables, and export the answer as CSV."""
-    warehouse = workspace.warehouse.snapshot()
-    register_views({table.name: warehouse.read(table) for table in warehouse.tables})
+    warehouse = _tables(workspace, options)
+    register_views({table.name: warehouse.read(table) for table in WAREHOUSE_TABLES})
     workspace.exports.replace_all({"sql_answer": read_sql(workspace.spark, options.query, options.parameters)})
     return {"export_path": workspace.exports.path("sql_answer")}
 
@@ -123,27 +123,29 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action, database: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         added.add_argument("--base-dir", required=True, help="folder or URI for everything that is written")
         added.add_argument("--warehouse-dir", help="the warehouse's folder, if not below the base")
         added.add_argument("--verbose", action="store_true", help="log each step")
+        if database:
+            added.add_argument("--database-url", help="JDBC address of a SQL database for the tables")
         return added
 
-    refresh = command("run", run)
+    refresh = command("run", run, database=True)
     refresh.add_argument("--source", help="delivered files; leave out to use those already landed")
     command("land", land).add_argument("--source", required=True, help="a file, folder or glob of delivered files")
-    for with_database in (refresh, command("report", report)):
-        with_database.add_argument("--database-url", help="JDBC address of a SQL database for the tables")
-    command("check", check)
-    for with_selection in (command("dashboard", show_dashboard), command("export", export)):
+    command("report", report, database=True)
+    command("check", check, database=True)
+    for command_name, action in (("dashboard", show_dashboard), ("export", export)):
+        with_selection = command(command_name, action, database=True)
         with_selection.add_argument("--start-date", type=date.fromisoformat, help="first order date, as YYYY-MM-DD")
         with_selection.add_argument("--end-date", type=date.fromisoformat, help="last order date")
         with_selection.add_argument("--top-n", type=int, default=Selection.top_n, help="products to rank")
         for name in FILTERS:
             with_selection.add_argument(f"--{name.replace('_', '-')}", nargs="+", default=(), help="values to allow")
-    question = command("sql", sql)
+    question = command("sql", sql, database=True)
     question.add_argument("query", help="SQL with :name markers")
     question.add_argument("--parameters", type=partial(json.loads, parse_float=Decimal), help="a JSON object")
     command("merge", merge).add_argument("--source", required=True, help="folder with the four stg_ tables")
@@ -173,6 +175,11 @@ def _database(workspace: Workspace, options: argparse.Namespace) -> Database | N
     return Database(workspace.spark, options.database_url) if options.database_url else None
 
 
+def _tables(workspace: Workspace, options: argparse.Namespace) -> Database | Snapshot:
+    """Where a command that only reads finds the warehouse tables."""
+    return _database(workspace, options) or workspace.warehouse.snapshot()
+
+
 def _selection(options: argparse.Namespace) -> Selection:
     return Selection(**{name: getattr(options, name) for name in ("start_date", "end_date", "top_n", *FILTERS)})
 

@@ -8,13 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions.fields import WHITE_SPACE
-from orderloom.schemas import LINE_FIELDS
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # What headers put between words, where field names have an underscore.
 WORD_BREAKS = " -/"
-# Headers may also run a field's words together, as in "OrderID".
-JOINED_NAMES = {name.replace("_", ""): name for name in LINE_FIELDS if "_" in name}
+# The field names whose words a header may run together, as in "OrderID".
+JOINED_NAMES = {
+    "rowid": "row_id",
+    "orderid": "order_id",
+    "orderdate": "order_date",
+    "shipdate": "ship_date",
+    "shipmode": "ship_mode",
+    "customerid": "customer_id",
+    "customername": "customer_name",
+    "postalcode": "postal_code",
+    "productid": "product_id",
+    "subcategory": "sub_category",
+    "productname": "product_name",
+}
 
 # Field names are plain ASCII, so no other letter needs lowering.
 _RESPELLING = (ascii_uppercase + WORD_BREAKS, ascii_lowercase + "_" * len(WORD_BREAKS))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.fields import any_null
 from orderloom.functions.measures import total
 from orderloom.operators.frames import last_per_key, union_all
-from orderloom.operators.joins import measured_join
+from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import running_maxima
 from orderloom.schemas import ITEMS, LINE_CHANGES, Table
+from orderloom.scratch import materialize
 
 # Later changes win; the id breaks a tie in time.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -87,8 +88,8 @@ def restated_orders(orders: DataFrame, items: DataFrame, current: DataFrame) ->
     """
     live = current.where("NOT deleted")
     losing = items.join(current, "item_id", "left_semi")
-    touched = losing.select("order_id").union(live.select("order_id")).distinct()
-    untouched_lines = measured_join(items, touched, "order_id", "left_semi").join(current, "item_id", "left_anti")
+    touched = materialize(losing.select("order_id").union(live.select("order_id")).distinct(), "touched")
+    untouched_lines = lookup_join(items, touched, "order_id", "left_semi").join(current, "item_id", "left_anti")
     lines = [rows.select("order_id", "item_id", "sales_amount", "profit") for rows in (untouched_lines, live)]
     restated = (
         union_all([*lines, touched])

@@ -54,6 +54,11 @@ class Selection:
     compare_previous: bool = True
     selection_id: int = 0
 
+    def __post_init__(self) -> None:
+        for name in FILTERS:
+            if isinstance(getattr(self, name), str):
+                raise TypeError(f"{name} takes a list of values, not a single text.")
+
     def previous(self) -> Selection | None:
         """The same lists over as many days just before; None if the range is open or inverted."""
         if self.start_date is None or self.end_date is None or self.end_date < self.start_date:

@@ -57,8 +57,19 @@ LINE_TYPES = {
     "order_id": "string",
     "order_date": "date",
     "ship_date": "date",
-    **_text("ship_mode", "customer_id", "customer_name", "segment", "country", "city", "state", "postal_code"),
-    **_text("region", "product_id", "category", "sub_category", "product_name"),
+    "ship_mode": "string",
+    "customer_id": "string",
+    "customer_name": "string",
+    "segment": "string",
+    "country": "string",
+    "city": "string",
+    "state": "string",
+    "postal_code": "string",
+    "region": "string",
+    "product_id": "string",
+    "category": "string",
+    "sub_category": "string",
+    "product_name": "string",
     "sales": LINE_MONEY,
     "quantity": "int",
     "discount": LINE_MONEY,

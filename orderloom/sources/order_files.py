@@ -16,6 +16,7 @@ from orderloom.functions.delimited import count_fields, has_content, header_name
 from orderloom.functions.fields import null_if_missing
 from orderloom.operators.frames import computed_once
 from orderloom.operators.joins import lookup_join
+from orderloom.operators.sizing import fits_one_task
 from orderloom.schemas import LINE_FIELDS
 from orderloom.scratch import materialize, scratch_folder
 from orderloom.sources.landing import RawZone
@@ -61,6 +62,9 @@ def read_order_files(zone: RawZone) -> OrderFiles:
         .select("file_name", "part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
     )
     layouts = lookup_join(offsets, verdicts.where("accepted").select("file_name", "places"), "file_name")
+    if not fits_one_task(parts):
+        # With their real size known, the layouts can be broadcast and the text need not be shuffled.
+        layouts = materialize(layouts, "layouts")
 
     checks = verdicts.drop("places")
     files_refused = checks.where("NOT accepted").count()

@@ -36,26 +36,21 @@ class Snapshot:
         self.manifest = manifest
         self._entries = manifest["tables"]
 
-    @property
-    def tables(self) -> list[Table]:
-        return [self.table(name) for name in self._entries]
-
     def has(self, table: Table) -> bool:
         return table.name in self._entries
 
-    def table(self, name: str) -> Table:
+    def read(self, wanted: Table | str) -> DataFrame:
+        """A table's current rows, with the schema that it was stored under."""
+        name = wanted if isinstance(wanted, str) else wanted.name
         if name not in self._entries:
             raise LookupError(f"There is no table {name} in {self.root}.")
-        return Table(name, self._entries[name]["types"], tuple(self._entries[name]["key"]))
-
-    def read(self, table: Table | str) -> DataFrame:
-        table = self.table(table if isinstance(table, str) else table.name)
-        entry = self._entries[table.name]
+        entry = self._entries[name]
+        table = Table(name, entry["types"], tuple(entry["key"]))
         rows = self._scan(table.ddl, entry["base"]) if entry["base"] else empty_frame(self.spark, table)
         if not entry["patches"]:
             return rows
         patched_keys = self._scan(table.ddl, *entry["patches"]).select(*table.key)
-        same_key = [rows[name].eqNullSafe(patched_keys[name]) for name in table.key]
+        same_key = [rows[column].eqNullSafe(patched_keys[column]) for column in table.key]
         patched = self._merged_patches(table).where("NOT _deleted").drop("_deleted")
         return rows.join(patched_keys, same_key, "left_anti").unionByName(patched)
 

@@ -9,11 +9,15 @@ import pytest
 from orderloom.session import build_session, session_settings
 from tests import samples
 
+FAST_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+    java_options = f"{FAST_JVM} -Dderby.system.home={home}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(home / "catalog"),

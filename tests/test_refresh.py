@@ -25,6 +25,11 @@ def base(spark, tmp_path_factory):
     return base
 
 
+@pytest.fixture(params=[[], ["--database-url", DATABASE_URL]], ids=["folder", "database"])
+def warehouse(request):
+    return request.param
+
+
 def test_run_summary(base):
     summary = json.loads((base / "reports/run_summary.json").read_text("utf-8"), parse_float=Decimal)
     assert summary["counts"] == {"customers": 3, "products": 5, "orders": 3, "order_items": 5}
@@ -53,7 +58,6 @@ def test_orders_are_stored_and_exported(spark, base):
     assert min(row["order_date"] for row in csv_rows(workspace.exports.path("orders_clean"))) == "2015-10-11"
 
 
-@pytest.mark.parametrize("warehouse", [[], ["--database-url", DATABASE_URL]])
 def test_report(base, warehouse):
     command(base, "report", *warehouse)
     metrics = json.loads((base / "reports/metrics.json").read_text("utf-8"))
@@ -63,27 +67,28 @@ def test_report(base, warehouse):
     assert "| 3 | 1,988.47 | -112.15 |" in report and "| Zoë A |" in report and "| Item \\| 4 |" in report
 
 
-def test_check(base):
-    assert [check["passed"] for check in command(base, "check")["checks"]] == [True] * 6
+def test_check(base, warehouse):
+    assert [check["passed"] for check in command(base, "check", *warehouse)["checks"]] == [True] * 6
 
 
-def test_dashboard(spark, base):
-    shown = command(base, "dashboard", "--start-date", "2016-07-01", "--end-date", "2016-12-31", "--top-n", "1")
+def test_dashboard(spark, base, warehouse):
+    half_year = ("--start-date", "2016-07-01", "--end-date", "2016-12-31")
+    shown = command(base, "dashboard", *half_year, "--top-n", "1", *warehouse)
     revenue = next(kpi for kpi in shown["kpis"] if kpi["metric"] == "revenue")
     assert (revenue["current_value"], revenue["previous_value"]) == (993.9, 14.62)
     top_products = TableStore(spark, shown["figures_path"]).read("top_products")
     assert top_products.select("product_name").collect() == [("Item | 2",)]
 
 
-def test_export(base):
-    printed = command(base, "export", "--categories", "Office Supplies", "--regions", "South", "West")
+def test_export(base, warehouse):
+    printed = command(base, "export", *warehouse, "--categories", "Office Supplies", "--regions", "South", "West")
     assert [row["item_id"] for row in csv_rows(printed["export_path"])] == ["5", "3"]
 
 
-def test_sql(base):
+def test_sql(base, warehouse):
     question = "SELECT count(*) AS n FROM fact_orders WHERE array_contains(:states, state) AND order_date >= :since"
     values = '{"states": ["Florida", "Kentucky"], "since": "2016-01-01"}'
-    printed = command(base, "sql", question, "--parameters", values)
+    printed = command(base, "sql", question, "--parameters", values, *warehouse)
     assert csv_rows(printed["export_path"]) == [{"n": "1"}]
 
 

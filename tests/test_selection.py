@@ -36,6 +36,11 @@ def test_the_previous_period_is_counted_in_days():
     assert Selection().previous() is None
 
 
+def test_a_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="cities"):
+        Selection(cities="Oskwick")
+
+
 def test_a_period_that_starts_before_the_first_order_is_not_compared(spark, odd_data):
     star = read_star(spark, odd_data)
     expected = sales_detail(star, Selection(date(2021, 1, 1), date(2022, 12, 31))).collect()
