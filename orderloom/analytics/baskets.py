@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.cooccurrence import ORDINARY_BASKET, Baskets
 from orderloom.operators.frames import empty_frame
 from orderloom.operators.joins import hot_keys, lookup_join, salted_join
-from orderloom.operators.sizing import fits_one_task
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.schemas import Table
 from orderloom.scratch import checkpoint, materialize
 from orderloom.session import shuffle_partitions
@@ -50,7 +50,7 @@ def copurchase_rank(
     nodes, links = _basket_graph(baskets.members)
     even = 1 / max(1, nodes.count())
     # Links never change, so their hot ends are looked for once and not in every iteration.
-    hot = {end: {} if fits_one_task(links) else hot_keys(links, end) for end in ("node", "hub")}
+    hot = {end: {} if fits_broadcast(links) else hot_keys(links, end) for end in ("node", "hub")}
 
     def pass_on(scores: DataFrame, source: str, target: str, share: str) -> DataFrame:
         sent = salted_join(links, scores, source, hot[source])

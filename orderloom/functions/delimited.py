@@ -55,7 +55,7 @@ def without_byte_order_mark(line: Column) -> Column:
 
 def has_content(line: Column) -> Column:
     """False for blank lines, which hold nothing but spaces and tabs."""
-    return line.rlike(r"[^ \t]")
+    return F.ltrim(line, F.lit(" \t")) != ""
 
 
 def split_fields(line: Column) -> Column:
@@ -67,7 +67,8 @@ def split_fields(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     return F.when(_has_quoted_field(line), F.transform(_as_written(line), unquote)).otherwise(F.split(line, "\t"))
 

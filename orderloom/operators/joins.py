@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import fits_broadcast, fits_one_task, stored_bytes
+from orderloom.operators.sizing import fits_broadcast, stored_bytes
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
@@ -20,11 +20,6 @@ PROBE_BYTES_PER_PARTITION = 64 << 10
 HotKeys = Mapping[int, Sequence[int]]
 
 
-def needs_salt(facts: DataFrame, table: DataFrame) -> bool:
-    """Whether ``table`` is too large to broadcast while ``facts`` is too large for one task."""
-    return not fits_broadcast(table) and not fits_one_task(facts)
-
-
 def lookup_join(
     facts: DataFrame, table: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
@@ -33,7 +28,7 @@ def lookup_join(
     Spark broadcasts a table within its size limit. Beyond that, the hot keys of ``facts`` are salted.
     If ``facts`` is costly to compute, give the stored rows it comes from as the ``origin`` to probe.
     """
-    hot = hot_keys(facts if origin is None else origin, key) if needs_salt(facts, table) else {}
+    hot = hot_keys(facts if origin is None else origin, key) if _needs_shuffle(facts, table) else {}
     return salted_join(facts, table, key, hot, how)
 
 
@@ -44,7 +39,7 @@ def measured_join(
 
     It is stored first, so that its real size is known and mostly spares ``facts`` the shuffle.
     """
-    if needs_salt(facts, table):
+    if _needs_shuffle(facts, table):
         table = materialize(table, "lookup")
     return lookup_join(facts, table, key, how, origin)
 
@@ -89,3 +84,8 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, hot: HotKeys, how:
     spread = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
     copied = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _needs_shuffle(facts: DataFrame, table: DataFrame) -> bool:
+    """Whether both sides are too large to broadcast, so that a hot key would weigh on one task."""
+    return not fits_broadcast(table) and not fits_broadcast(facts)

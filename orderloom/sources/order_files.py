@@ -16,7 +16,7 @@ from orderloom.functions.delimited import count_fields, has_content, header_name
 from orderloom.functions.fields import null_if_missing
 from orderloom.operators.frames import computed_once
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.sizing import fits_one_task
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.schemas import LINE_FIELDS
 from orderloom.scratch import materialize, scratch_folder
 from orderloom.sources.landing import RawZone
@@ -49,7 +49,8 @@ def read_order_files(zone: RawZone) -> OrderFiles:
     Values are unquoted and otherwise unchanged; missing ones are null. Refused files give no rows.
     """
     parts = zone.parts()
-    lines = parts.selectExpr("file_name", "part", "posexplode(lines) AS (line, line_text)")
+    # No part is empty, but for an inner explode Catalyst would split each part again to make sure.
+    lines = parts.selectExpr("file_name", "part", "posexplode_outer(lines) AS (line, line_text)")
     widths = materialize(_count_by_width(lines.withColumn("line_no", F.struct("part", "line")), "part"), "widths")
     verdicts = _verdicts(widths)
 
@@ -62,7 +63,7 @@ def read_order_files(zone: RawZone) -> OrderFiles:
         .select("file_name", "part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
     )
     layouts = lookup_join(offsets, verdicts.where("accepted").select("file_name", "places"), "file_name")
-    if not fits_one_task(parts):
+    if not fits_broadcast(parts):
         # With their real size known, the layouts can be broadcast and the text need not be shuffled.
         layouts = materialize(layouts, "layouts")
 
