@@ -43,25 +43,28 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write ``text`` as UTF-8. Readers see the file's earlier content or all of the new."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Readers see the file's earlier content or all of the new."""
         rename_option = self._hadoop("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
         files = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
-        files.rename(self._write_draft(text), self._hadoop_path, options)
+        files.rename(self._write_draft(content), self._hadoop_path, options)
 
     def publish_text(self, text: str) -> None:
         """Like :meth:`write_text`, but fail if the name is taken."""
-        draft = self._write_draft(text)
+        draft = self._write_draft(text.encode("utf-8"))
         if self.exists() or not self._system.rename(draft, self._hadoop_path):
             self._system.delete(draft, False)
             raise FileExistsError(self.path)
 
-    def _write_draft(self, text: str):
+    def _write_draft(self, content: bytes):
         draft = self._hadoop("Path")(self._hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         return draft
