@@ -16,6 +16,10 @@ class Location:
         self._hadoop_path = self._hadoop("Path")(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path, with its scheme and authority."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
