@@ -34,6 +34,14 @@ class Location:
         """The paths that this glob pattern matches, in order of name."""
         return [status.getPath().toString() for status in self._system.globStatus(self._hadoop_path) or ()]
 
+    def files(self) -> list[str]:
+        """The files that this path or glob pattern names, or that lie directly in a folder which it names."""
+        found = self._system.globStatus(self._hadoop_path)
+        if not found:
+            raise FileNotFoundError(self.path)
+        entries = (entry for status in found for entry in self._system.listStatus(status.getPath()))
+        return [entry.getPath().toString() for entry in entries if entry.isFile()]
+
     def last_match(self) -> str | None:
         """The last of :meth:`matches`, without fetching the others."""
         found = self._system.globStatus(self._hadoop_path)

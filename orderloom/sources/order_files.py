@@ -9,14 +9,13 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.delimited import count_fields, has_content, header_names, split_fields
 from orderloom.functions.fields import null_if_missing
-from orderloom.operators.frames import computed_once
+from orderloom.operators.frames import computed_once, union_all
 from orderloom.operators.joins import lookup_join
-from orderloom.operators.sizing import fits_broadcast
 from orderloom.schemas import LINE_FIELDS
 from orderloom.scratch import materialize, scratch_folder
 from orderloom.sources.landing import RawZone
@@ -43,35 +42,21 @@ def validate_files(lines: DataFrame) -> DataFrame:
     return _verdicts(_count_by_width(lines)).drop("places")
 
 
-def read_order_files(zone: RawZone) -> OrderFiles:
-    """Read the landed files into one raw table, with each record's ``file_name`` and ``record_no``.
+def read_order_files(zone: RawZone, files: DataFrame | None = None) -> OrderFiles:
+    """Read the landed files, or these rows of ``zone.files()``, into one raw table.
 
-    Values are unquoted and otherwise unchanged; missing ones are null. Refused files give no rows.
+    Each record has its ``file_name`` and ``record_no``. Values are unquoted and otherwise unchanged;
+    missing ones are null. Refused files give no rows, and an empty file is refused for want of a header.
     """
-    parts = zone.parts()
-    # No part is empty, but for an inner explode Catalyst would split each part again to make sure.
-    lines = parts.selectExpr("file_name", "part", "posexplode_outer(lines) AS (line, line_text)")
-    widths = materialize(_count_by_width(lines.withColumn("line_no", F.struct("part", "line")), "part"), "widths")
-    verdicts = _verdicts(widths)
-
-    # The window holds one row per part file, not per line.
-    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        widths.where("width > 0")
-        .groupBy("file_name", "part")
-        .agg(F.sum("lines").alias("lines"))
-        .select("file_name", "part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
-    )
-    layouts = lookup_join(offsets, verdicts.where("accepted").select("file_name", "places"), "file_name")
-    if not fits_broadcast(parts):
-        # With their real size known, the layouts can be broadcast and the text need not be shuffled.
-        layouts = materialize(layouts, "layouts")
-
+    lines = zone.filled_lines(files)
+    named = (zone.files() if files is None else files).selectExpr("file_name", "0 AS width")
+    verdicts = materialize(_verdicts(union_all([_count_by_width(lines), named])), "verdicts")
     checks = verdicts.drop("places")
     files_refused = checks.where("NOT accepted").count()
     if files_refused:
         log.warning("%d files in %s lack columns or have long records, and are left out.", files_refused, zone.root)
-    return OrderFiles(_records(parts.join(layouts, ["file_name", "part"])), checks, files_refused)
+    layouts = verdicts.where("accepted").select("file_name", "places")
+    return OrderFiles(_records(lookup_join(lines, layouts, "file_name")), checks, files_refused)
 
 
 def read_sales_tsv(spark: SparkSession, source: str | DataFrame) -> OrderFiles:
@@ -81,11 +66,11 @@ def read_sales_tsv(spark: SparkSession, source: str | DataFrame) -> OrderFiles:
     return read_order_files(zone)
 
 
-def _count_by_width(lines: DataFrame, *keys: str) -> DataFrame:
+def _count_by_width(lines: DataFrame) -> DataFrame:
     """Per file and number of fields (0 for blank lines), the count of lines and the first of them."""
     text = F.col("line_text")
     width = F.when(has_content(text), count_fields(text)).otherwise(0)
-    return lines.groupBy("file_name", *keys, width.alias("width")).agg(
+    return lines.groupBy("file_name", width.alias("width")).agg(
         F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_text)) AS first_line")
     )
 
@@ -93,9 +78,7 @@ def _count_by_width(lines: DataFrame, *keys: str) -> DataFrame:
 def _verdicts(widths: DataFrame) -> DataFrame:
     """The verdict on each file; ``places`` tells where its header has each required field."""
     files = (
-        widths.groupBy("file_name", "width")
-        .agg(F.sum("lines").alias("lines"), F.min("first_line").alias("first_line"))
-        .groupBy("file_name")
+        widths.groupBy("file_name")
         .agg(
             F.expr("min(struct(first_line, width)) FILTER (WHERE width > 0) AS header"),
             F.expr("collect_list(struct(width, lines)) FILTER (WHERE width > 0) AS widths"),
@@ -118,15 +101,12 @@ def _verdicts(widths: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.expr("missing_columns = '' AND long_records = 0"))
 
 
-def _records(parts: DataFrame) -> DataFrame:
-    lines = parts.select(
-        "file_name", "lines_before", "places", F.posexplode(F.filter("lines", has_content)).alias("line", "text")
-    )
+def _records(lines: DataFrame) -> DataFrame:
     # The header is record 0.
     records = (
-        lines.withColumn("record_no", F.expr("lines_before + line"))
+        lines.withColumnRenamed("line_no", "record_no")
         .where("record_no > 0")
-        .select(*RECORD_POSITION, "places", split_fields(F.col("text")).alias("fields"))
+        .select(*RECORD_POSITION, "places", split_fields(F.col("line_text")).alias("fields"))
         .selectExpr(*RECORD_POSITION, *(f"get(fields, places[{n}]) AS {name}" for n, name in enumerate(LINE_FIELDS)))
         .withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
     )

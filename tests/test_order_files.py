@@ -65,6 +65,27 @@ def test_records_are_numbered_across_many_parts(spark, tmp_path, odd_data):
     assert_matches_sql(files.checks, ingestion_sql.VALIDATE_SOURCE_FILES, odd_data)
 
 
+@pytest.mark.parametrize("lines_per_part", [1, 3, 1000])
+def test_lines_keep_their_numbers_and_marks_wherever_they_are_cut(spark, tmp_path, as_if_large, lines_per_part):
+    mark = "\N{BYTE ORDER MARK}"
+    lines = [mark + mark, "", " ", mark, "a\rb", "", mark + "c", *["x" * 5000, "", "y" * 700] * 4]
+    zone = RawZone(spark, tmp_path)
+    zone.land(delivery(spark, a=lines), lines_per_part)
+    expected = [("a", *line) for line in enumerate(line for line in lines if line.strip(" "))]
+    assert sorted(zone.filled_lines().collect()) == expected
+
+
+def test_hidden_and_empty_files_are_landed_and_judged(spark, tmp_path):
+    for number, name in enumerate(["a.tsv", "_march.tsv", ".draft [1].tsv", "b[1]*.tsv"]):
+        (tmp_path / name).write_text(tab_separated([raw_line(number), raw_line(number + 10)]))
+    (tmp_path / "empty.tsv").touch()
+    files = read_sales_tsv(spark, str(tmp_path))
+    assert files.files_refused == 1 and files.checks.where("NOT accepted").first().file_name == "empty.tsv"
+    assert sorted(files.records.where("record_no = 2").select("row_id", "file_name").collect()) == [
+        *(("10", "a.tsv"), ("11", "_march.tsv"), ("12", ".draft [1].tsv"), ("13", "b[1]*.tsv"))
+    ]
+
+
 def test_real_files_keep_their_order_across_splits(spark, tmp_path):
     text = tab_separated([raw_line(number) for number in range(1, 301)])
     (tmp_path / "week 1+2.csv").write_bytes(text.replace("\n", "\r\n").encode("utf-8-sig"))
