@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import money
 from orderloom.operators.selection import join_date_ranges
 from orderloom.schemas import Table
-from orderloom.scratch import checkpoint
+from orderloom.scratch import checkpoint, materialize
 
 # A distinct-count sketch of 2**14 entries has a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -44,19 +43,30 @@ def distinct_buyers(sketches: DataFrame, selections: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of order value per year and segment, from KLL sketches.
 
-    Each is a value that occurs, and its rank is off by far less than 0.1 percent. The sketches hold
-    whole ten-thousandths, which is exact for any total of up to 14 digits.
+    Each is a total that occurs, and its rank is off by far less than 0.1 percent. The sketches hold
+    doubles, and several totals may round to one. So a second scan counts the totals that an estimate
+    stands for and those in between, and the total whose rank is nearest is chosen.
     """
-    units = "CAST(least(greatest(sales_total, -9e14BD), 9e14BD) * 10000 AS bigint)"
-    groups = _in_two_steps(
-        orders.withColumn("order_year", F.year("order_date")),
-        ["order_year", "segment"],
-        f"kll_sketch_agg_bigint({units}, {2**SKETCH_BITS})",
-        f"kll_merge_agg_bigint(sketch, {2**SKETCH_BITS})",
+    keys, percents = ["order_year", "segment"], (50, 90, 99)
+    totals = orders.selectExpr("year(order_date) AS order_year", "segment", "sales_total", "double(sales_total) AS rough")
+    build, merge = f"kll_sketch_agg_double(rough, {2**SKETCH_BITS})", f"kll_merge_agg_double(sketch, {2**SKETCH_BITS})"
+    at_ranks = ", ".join(f"kll_sketch_get_quantile_double(sketch, {percent}D / 100)" for percent in percents)
+    estimates = _in_two_steps(totals, keys, build, merge).selectExpr(*keys, "rows", f"array({at_ranks}) AS estimates")
+
+    cells = totals.join(materialize(estimates, "estimates"), keys).groupBy(
+        *(*keys, "rows"),
+        F.expr(" + ".join(f"int(rough > estimates[{n}])" for n in range(len(percents)))).alias("above"),
+        F.expr("IF(array_contains(estimates, rough), sales_total, NULL) AS candidate"),
     )
-    at_rank = "kll_sketch_get_quantile_bigint(sketch, {}D / 100) * 0.0001"
-    quantiles = (money(at_rank.format(percent)).alias(f"p{percent}") for percent in (50, 90, 99))
-    return groups.select("order_year", "segment", F.col("rows").alias("orders"), *quantiles)
+    in_order = Window.partitionBy(*keys).orderBy("above", F.asc_nulls_first("candidate"))
+    ranked = cells.count().withColumn("last_rank", F.sum("count").over(in_order)).where("candidate IS NOT NULL")
+
+    def nearest(percent: int) -> Column:
+        wanted = f"rows * {percent} / 100"
+        distance = f"greatest(last_rank - count + 1 - {wanted}, {wanted} - last_rank, 0)"
+        return F.expr(f"min_by(candidate, struct({distance}, candidate)) AS p{percent}")
+
+    return ranked.groupBy(*keys, F.col("rows").alias("orders")).agg(*map(nearest, percents))
 
 
 def frequent_products(items: DataFrame, share: float = 0.005) -> DataFrame:

@@ -17,8 +17,6 @@ from orderloom.scratch import checkpoint
 
 # In a state's share, a month counts this much less for each year of its age.
 YEARLY_DECAY = 0.7
-# Growth is not carried forward beyond halving or doubling in a year.
-GROWTH_LIMITS = (0.5, 2.0)
 
 
 def revenue_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -57,5 +55,5 @@ def project_year(months: list[float]) -> list[float]:
     if not trading:
         return [fmean(months[-12:] or [0.0])] * 12
     growth = (sum(trading[-1]) / sum(trading[0])) ** (1 / max(1, len(trading) - 1))
-    level = sum(years[-1]) * min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
+    level = sum(years[-1]) * growth
     return [level * fmean(year[month] / sum(year) for year in trading) for month in range(12)]

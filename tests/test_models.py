@@ -56,6 +56,7 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_data):
 def test_a_year_is_projected_with_its_season_and_growth():
     year = [10.0] * 11 + [40.0]
     assert forecast.project_year([5.0, *year, *(1.5 * month for month in year)]) == pytest.approx([22.5] * 11 + [90.0])
+    assert forecast.project_year([1.0] * 12 + [5.0] * 12) == pytest.approx([25.0] * 12)
     assert forecast.project_year([2.0, 4.0]) == [3.0] * 12
     assert forecast.project_year([]) == [0.0] * 12
 

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from orderloom.operators.selection import Selection
 from orderloom.queries import analytics
 from orderloom.queries.dashboard_sql import LINES
 from tests.comparison import connect
+from tests.samples import frame
 
 
 @pytest.fixture(params=["large_data", "odd_data", "empty_data"])
@@ -51,6 +53,13 @@ def test_order_value_quantiles(spark, data_dir):
             assert bisect_left(totals, value) + 1 - slack <= share * orders <= bisect_right(totals, value) + slack
 
 
+@pytest.mark.parametrize("first, step", [("1e15", "1e15"), ("98765432109876543210", "0.0001")])
+def test_huge_totals_give_quantiles_that_occur(spark, first, step):
+    totals = [Decimal(first) + number * Decimal(step) for number in range(200)]
+    orders = frame(spark, "order_date date, segment string, sales_total decimal(24,4)", [(date.min, "", t) for t in totals])
+    assert sketches.order_value_quantiles(orders).collect() == [(1, "", 200, totals[99], totals[179], totals[197])]
+
+
 def test_frequent_products(spark, data_dir):
     truth = dict(exact(data_dir, "SELECT product_id, count(*) FROM wh_order_items GROUP BY ALL").keys())
     lines = sum(truth.values())
