@@ -1,10 +1,8 @@
-"""Exact counts of the baskets that two products share, whatever the size of a basket.
+"""Exact counts of the baskets that two products share, whatever the size and number of large baskets.
 
-A basket of n products has n squared pairs, so the largest baskets are never expanded. Each of them
-is a bit, each product gets the ``mask`` of those it is in, and the large baskets that two products
-share are read off their masks. Ordinary baskets hold a bounded number of products, and their pairs
-are summed within each task before the shuffle. Should there be more large baskets than bits, the
-rest are cut into tiles of ordinary size that are matched across the cluster.
+The pairs of an ordinary basket are formed, and summed within each task before the shuffle. A basket of
+n products has n squared pairs, so large baskets are first thinned out by an argument that loses nothing.
+What is left of them is cut into tiles of ordinary size that are matched across the cluster.
 """
 
 from __future__ import annotations
@@ -13,82 +11,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup_join, measured_join
+from orderloom.operators.ranking import top_per_group
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
 ORDINARY_BASKET = 256
-MASK_BITS = 63
 
 
 class Baskets:
-    """The distinct products of each order in ``members``, with the largest orders set apart as giants."""
+    """The distinct products of each order, in ``members``."""
 
     def __init__(self, items: DataFrame, ordinary_size: int = ORDINARY_BASKET):
         self.members = materialize(items.selectExpr("order_id AS basket", "product_id").distinct(), "baskets")
         self._ordinary_size = ordinary_size
-        largest = self._large(self.members).orderBy(F.desc("size"), "basket").take(MASK_BITS + 1)
-        self._giants = [row.basket for row in largest[:MASK_BITS]]
-        self._needs_tiles = len(largest) > MASK_BITS
+        self._large_baskets = materialize(self._large(self.members), "large")
+        self._all_ordinary = self._large_baskets.isEmpty()
 
     def frequent_pairs(self, at_least: int) -> DataFrame:
         """The products ``a`` < ``b`` that have ``shared`` ``at_least`` that many baskets.
 
         Each side is a struct with the ``product_id`` and its own number of baskets in ``orders``.
+
+        Take all baskets in order of size. The smallest that such a pair shares cannot be among the
+        ``at_least - 1`` largest of either product. So a product forms no pairs in those, and they are only
+        looked up for the pairs that other baskets bring.
         """
         # A product that is too rare on its own cannot be part of a frequent pair.
-        products = self._products().where(F.col("orders") >= at_least)
-        pairs = self._ordinary_pairs(products)
-        if len(self._giants) >= at_least:
-            pairs = pairs.union(self._pairs_frequent_in_giants(products, at_least))
-            pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        return pairs.withColumn("shared", F.expr("shared + bit_count(a.mask & b.mask)")).where(f"shared >= {at_least}")
+        products = self.members.groupBy("product_id").agg(F.count("*").alias("orders")).where(f"orders >= {at_least}")
+        if self._all_ordinary:
+            pairs = _pairs_within(_collect(self._items(products), "basket"))
+            return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(f"shared >= {at_least}")
+
+        in_large = self._in_large()
+        largest = top_per_group(in_large, ["product_id"], [F.desc("size"), "basket"], at_least - 1)
+        spared = largest.groupBy("product_id").agg(F.expr("sort_array(collect_list(basket)) AS spared"))
+        products = products.join(spared, "product_id", "left").withColumn("spared", F.coalesce("spared", F.array()))
+        pairing = materialize(self._items(products).where("NOT array_contains(item.spared, basket)"), "pairing")
+        counted = self._tiled_pairs(pairing).groupBy("a", "b").agg(F.count("*").alias("shared"))
+        hopeful = materialize(counted.where(f"shared + size(array_union(a.spared, b.spared)) >= {at_least}"), "hopeful")
+
+        asked = hopeful.selectExpr("a", "b", "explode(array_union(a.spared, b.spared)) AS basket").selectExpr(
+            "*", "IF(array_contains(a.spared, basket), b.product_id, a.product_id) AS product_id"
+        )
+        found = asked.join(in_large, ["basket", "product_id"], "left_semi").selectExpr("a", "b", "1L AS shared")
+        return hopeful.union(found).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(f"shared >= {at_least}")
 
     def neighbour_counts(self) -> DataFrame:
-        """Each product that shares a basket, with the number of ``neighbours`` it shares one with."""
-        products = self._products().drop("orders")
-        apart_from_giants = self._ordinary_pairs(products).where("a.mask & b.mask = 0")
-        met = apart_from_giants.selectExpr("explode(array(a.product_id, b.product_id)) AS product_id", "1L AS met")
-        if self._giants:
-            in_giants = materialize(products.where("mask != 0"), "in-giants")
-            holders = in_giants.groupBy(F.expr("mask AS other_mask")).count()
-            in_reach = lookup_join(self._overlapping_masks(in_giants, 1), holders, "other_mask")
-            others = in_reach.groupBy("mask").agg(F.expr("sum(count) - 1 AS met"))
-            met = met.union(lookup_join(in_giants, others, "mask").select("product_id", "met"))
+        """Each product that shares a basket, with the number of ``neighbours`` it shares one with.
+
+        Products that lie in the same set of large baskets are one kind, and meet the same products there.
+        So large baskets pair kinds and not products.
+        """
+        one_each = ("explode(array(a, b)) AS product_id", "1L AS met")
+        ordinary = lookup_join(self.members, self._large_baskets, "basket", "left_anti")
+        pairs = _pairs_within(_collect(ordinary.withColumnRenamed("product_id", "item"), "basket")).distinct()
+        if self._all_ordinary:
+            return pairs.selectExpr(*one_each).groupBy("product_id").agg(F.sum("met").alias("neighbours"))
+
+        in_large = self._in_large()
+        kind = "struct(bit_xor(xxhash64(basket)) AS low, bit_xor(xxhash64(1, basket)) AS high) AS kind"
+        kinds = materialize(in_large.groupBy("product_id").agg(F.expr(kind)), "kinds")
+        reach = materialize(self._overlapping(lookup_join(in_large, kinds, "product_id")), "reach")
+        sizes = kinds.groupBy(F.col("kind").alias("other")).count()
+        reached = lookup_join(reach, sizes, "other").groupBy("kind").agg(F.expr("sum(count) - 1 AS met"))
+        in_large_baskets = lookup_join(kinds, reached, "kind").select("product_id", "met")
+
+        pairs = labelled = materialize(pairs, "pairs")
+        for side, name in (("a", "kind"), ("b", "other")):
+            labelled = lookup_join(labelled, kinds.toDF(side, name), side, "left", pairs)
+        labelled = materialize(labelled.selectExpr("a", "b", "struct(kind, other) AS kinds"), "labelled")
+        apart = lookup_join(labelled, reach.selectExpr("struct(kind, other) AS kinds"), "kinds", "left_anti")
+        met = apart.selectExpr(*one_each).union(in_large_baskets)
         return met.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
 
-    def _products(self) -> DataFrame:
-        place = F.array_position(F.lit(self._giants).cast("array<string>"), F.col("basket")).cast("int")
-        return (
-            self.members.withColumn("place", place)
-            .groupBy("product_id")
-            .agg(F.expr("count(*) AS orders"), F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"))
-        )
+    def _items(self, products: DataFrame) -> DataFrame:
+        """Each ``basket`` with each of its ``products`` as an ``item``."""
+        return lookup_join(self.members, products, "product_id").select("basket", F.struct(*products.columns).alias("item"))
 
-    def _ordinary_pairs(self, products: DataFrame) -> DataFrame:
-        """Two rows of ``products`` as structs ``a`` < ``b``, and the baskets ``shared`` other than giants."""
-        ordinary = lookup_join(self.members.where(~F.col("basket").isin(self._giants)), products, "product_id")
-        members = ordinary.select("basket", F.struct(*products.columns).alias("item"))
-        pairs = self._tiled_pairs(members) if self._needs_tiles else _pairs_within(_collect(members, "basket"))
-        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
-
-    def _pairs_frequent_in_giants(self, products: DataFrame, at_least: int) -> DataFrame:
-        """The pairs that giant baskets alone make frequent. Only pairs of the result are formed."""
-        in_giants = materialize(products.where("mask != 0").selectExpr("mask", "struct(*) AS a"), "in-giants")
-        partners = materialize(in_giants.join(self._overlapping_masks(in_giants, at_least), "mask"), "partners")
-        dealt = partners.repartition(shuffle_partitions(products.sparkSession), "a")
-        pairs = lookup_join(dealt, in_giants.toDF("other_mask", "b"), "other_mask", origin=partners)
-        return pairs.where("a < b").selectExpr("a", "b", "0L AS shared")
-
-    def _overlapping_masks(self, products: DataFrame, at_least: int) -> DataFrame:
-        """Each ``mask`` of ``products`` with every ``other_mask``, itself included, that shares that many bits.
-
-        Products with equal masks are alike as far as giants go, so one mask stands for all of them.
-        """
-        masks = materialize(products.select("mask").where(F.bit_count("mask") >= at_least).distinct(), "masks")
-        bits = masks.selectExpr(f"explode(sequence(0, {MASK_BITS - 1})) AS basket", "mask AS item")
-        pairs = self._tiled_pairs(bits.where("getbit(item, basket) = 1")).where(f"bit_count(a & b) >= {at_least}")
-        both_ways = pairs.distinct().selectExpr("stack(2, a, b, b, a) AS (mask, other_mask)")
-        return both_ways.union(masks.select("mask", "mask"))
+    def _in_large(self) -> DataFrame:
+        return materialize(lookup_join(self.members, self._large_baskets, "basket"), "in-large")
+
+    def _overlapping(self, members: DataFrame) -> DataFrame:
+        """Each ``kind`` with every ``other``, itself included, that it shares a basket with."""
+        held = materialize(members.selectExpr("basket", "kind AS item").distinct(), "held")
+        both_ways = self._tiled_pairs(held).distinct().selectExpr("stack(2, a, b, b, a) AS (kind, other)")
+        return both_ways.union(held.select("item").distinct().select("item", "item"))
 
     def _large(self, members: DataFrame) -> DataFrame:
         return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > self._ordinary_size)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import copurchase_rank, products_bought_together
-from orderloom.operators import cooccurrence
 from orderloom.operators.components import connected_components
+from orderloom.operators.cooccurrence import Baskets
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import running_maxima, running_sums, top_per_group
 from orderloom.queries import analytics_sql
@@ -67,11 +67,10 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sorted(row.nodes for row in groups) == [list(range(100)), list(star), [200, 201]]
 
 
-@pytest.mark.parametrize("mask_bits", [63, 4])
-def test_large_baskets_are_counted_exactly(spark, tmp_path, monkeypatch, mask_bits):
-    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
+@pytest.mark.parametrize("further_large", [0, 70])
+def test_large_baskets_are_counted_exactly(spark, tmp_path, further_large):
     draw = random.Random(11)
-    sizes = [30, 25, 25, 20, 12, 9, 9, 5, *(draw.randint(1, 4) for _ in range(40))]
+    sizes = [30, 25, 25, 20, 12, 9, 9, 5, *[6] * further_large, *(draw.randint(1, 4) for _ in range(40))]
     lines = [(order, product) for order, size in enumerate(sizes) for product in draw.sample(range(45), size)]
     rows = [{"order_id": f"O{order}", "product_id": f"P{product}"} for order, product in lines]
     data_dir = write_tables(tmp_path, {"wh_order_items": rows})
@@ -86,3 +85,20 @@ def test_a_basket_of_a_billion_pairs_is_not_expanded(spark):
     assert products_bought_together(items).count() == 0
     ranks = copurchase_rank(items, iterations=2).selectExpr("neighbours", "round(score * 50000, 6)").distinct()
     assert ranks.collect() == [(49_999, 1.0)]
+
+
+def test_the_billion_pairs_of_many_large_baskets_are_not_formed(spark, monkeypatch):
+    """Each of 500 baskets of 2,000 products shares half of them with the next, in a ring."""
+    formed, tiled_pairs = [], Baskets._tiled_pairs
+
+    def counting(baskets, members):
+        formed.append(members.groupBy("basket").count().selectExpr("sum(count * (count - 1) DIV 2)").first()[0])
+        return tiled_pairs(baskets, members)
+
+    monkeypatch.setattr(Baskets, "_tiled_pairs", counting)
+    product = "string((id DIV 2000 * 1000 + id % 2000) % 500000) AS product_id"
+    items = spark.range(500 * 2000).selectExpr("string(id DIV 2000) AS order_id", product)
+    baskets = Baskets(items.union(frame(spark, "order_id string, product_id string", [("small", "1"), ("small", "2")])))
+    assert baskets.frequent_pairs(3).select("a.product_id", "b.product_id", "shared").collect() == [("1", "2", 3)]
+    assert baskets.neighbour_counts().groupBy("neighbours").count().collect() == [(2999, 500_000)]
+    assert formed == [1, 500]
