@@ -58,7 +58,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended when this returns their results, or raises the first failure.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each call of the wrapper copies Spark's thread-local properties, so no two threads share them.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
