@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="orderloom-")
+        root = TemporaryFolder(spark, tempfile.gettempdir(), "orderloom").path
     if active is None:
         context.setCheckpointDir(root)
     return root

@@ -1,12 +1,11 @@
 """Comma-separated exports that keep every character of their text.
 
-An export is replaced without a moment in which it is half there: each run writes a new folder, and
-``current.json`` names the folder that holds each export once all of that run's are complete.
+Each export is a folder of part files under its own name, which any CSV reader can open. A run writes
+all its exports aside, and puts them in place only when every one is complete.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
 from orderloom.session import side_by_side
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, TemporaryFolder
 
 MODEL_EXPORTS = {
     "customers_clean": CUSTOMERS,
@@ -38,6 +37,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The exports that this application has made, by their place. No others are ever removed.
+_own_exports: dict[str, TemporaryFolder] = {}
+
 
 class ExportFolder:
     """A folder of named CSV exports, with one writer at a time."""
@@ -45,34 +47,44 @@ class ExportFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self._index = Location(spark, f"{self.root}/current.json")
 
     def replace_all(self, exports: Mapping[str, DataFrame]) -> None:
-        """Write ``exports`` in place of earlier ones. Sorted rows stay sorted across the part files."""
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        folders = {name: f"{name}/{run}" for name in exports}
-        writers = {name: rows.write.options(**_DIALECT) for name, rows in exports.items()}
-        side_by_side(self.spark, *(partial(writers[name].csv, f"{self.root}/{folders[name]}") for name in exports))
-        self._index.write_text(json.dumps(self._folders() | folders, indent=2))
+        """Write ``exports`` in place of earlier ones. Sorted rows stay sorted across the part files.
+
+        An earlier export of this application is removed. Any other is kept, below ``_superseded``.
+        """
+        drafts = {name: TemporaryFolder(self.spark, self.root, "_draft") for name in exports}
+        writers = {name: rows.write.mode("append").options(**_DIALECT) for name, rows in exports.items()}
+        side_by_side(self.spark, *(partial(writers[name].csv, draft.path) for name, draft in drafts.items()))
+        for name, draft in drafts.items():
+            target = Location(self.spark, self.path(name))
+            own = _own_exports.get(target.uri())
+            if own and own.is_in_place():
+                own.remove()
+            elif target.exists():
+                stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+                target.move(f"{self.root}/_superseded/{name}-{stamp}")
+            draft.put_in_place(target.path)
+            _own_exports[target.uri()] = draft
 
     def path(self, name: str) -> str:
         """The folder with the part files of an export."""
-        return f"{self.root}/{self._folders()[name]}"
+        return f"{self.root}/{name}"
+
+    def unused_folders(self) -> list[str]:
+        """The exports of earlier applications that have been replaced, for a retention job to expire."""
+        return Location(self.spark, f"{self.root}/_superseded/*").matches()
 
     def read(self, name: str, table: Table) -> DataFrame:
         """Read an export of a table without nulls, in which an empty field is the empty string."""
         reader = self.spark.read.options(**_DIALECT)
         return reader.csv(self.path(name), schema=table.ddl, multiLine=True, mode="FAILFAST").fillna("")
 
-    def _folders(self) -> dict[str, str]:
-        text = self._index.read_text() if self._index.exists() else ""
-        return json.loads(text or "{}")
-
 
 def export_clean_csv(star: Star, folder: ExportFolder) -> None:
     """Export the four model tables."""
     exports = {}
     for name, table in MODEL_EXPORTS.items():
-        rows = star.rows_of(table)
+        rows = star.rows_of(table).select(*table.columns)
         exports[name] = rows.orderBy(*EXPORT_ORDER[table]) if table in EXPORT_ORDER else rows
     folder.replace_all(exports)

@@ -26,9 +26,12 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._hadoop_path).getLength()
+    def move(self, path: str) -> None:
+        """Give this file or folder a name that is free."""
+        target = self._hadoop("Path")(path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._hadoop_path, target):
+            raise FileExistsError(path)
 
     def matches(self) -> list[str]:
         """The paths that this glob pattern matches, in order of name."""
@@ -92,7 +95,8 @@ class TemporaryFolder(Location):
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
+        unique = uuid.uuid4().hex
+        self.name, self._signature = f"{label}-{unique}", f"_RUN-{unique}"
         super().__init__(spark, f"{parent}/{self.name}")
         if not self._system.mkdirs(self._hadoop_path):
             raise OSError(f"Cannot create {self.path}.")
@@ -102,6 +106,17 @@ class TemporaryFolder(Location):
         """Let the folder outlive the application after all."""
         self._system.cancelDeleteOnExit(self._hadoop_path)
 
+    def put_in_place(self, path: str) -> None:
+        """Keep the folder under its final name. An empty file in it goes on telling whose it is."""
+        self._system.create(self._hadoop("Path")(self._hadoop_path, self._signature)).close()
+        self.move(path)
+        self.keep()
+        self.path, self._hadoop_path = path, self._hadoop("Path")(path)
+
+    def is_in_place(self) -> bool:
+        """Whether the folder under the final name is still this one."""
+        return self._system.exists(self._hadoop("Path")(self._hadoop_path, self._signature))
+
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)
         self._system.cancelDeleteOnExit(self._hadoop_path)
