@@ -19,6 +19,9 @@ PROBE_BYTES_PER_PARTITION = 64 << 10
 # For each number of salts, the hashes of the keys that are spread over that many.
 HotKeys = Mapping[int, Sequence[int]]
 
+_REMEMBERED_PROBES = 256
+_probed: dict[tuple, HotKeys] = {}
+
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
@@ -57,12 +60,22 @@ def hot_keys(facts: DataFrame, key: str) -> HotKeys:
     """The keys that exceed one shuffle partition's share of ``facts``, with the salts they need.
 
     There are fewer such keys than partitions. Their shares are estimated on a probe of the key
-    column, which steers where rows are sent and never which rows are joined.
+    column, which steers where rows are sent and never which rows are joined. The same key of the
+    same stored rows is probed only once.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / (stored_bytes(facts) or 1))
-    probe = facts.select(key).sample(fraction, seed=1).select(F.xxhash64(key).alias("key_hash"))
-    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
+    partitions, size, keys = shuffle_partitions(facts.sparkSession), stored_bytes(facts), facts.select(key)
+    identity = (keys.semanticHash(), size, partitions)
+    if (hot := _probed.get(identity)) is None:
+        if len(_probed) >= _REMEMBERED_PROBES:
+            _probed.clear()
+        fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / (size or 1))
+        hot = _probed[identity] = _probe(keys.sample(fraction, seed=1), partitions)
+    return hot
+
+
+def _probe(keys: DataFrame, partitions: int) -> HotKeys:
+    hashes = keys.selectExpr("xxhash64(*) AS key_hash")
+    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
     probed, hot = counts.pop(None, 0), defaultdict(list)
     for key_hash, count in counts.items():
         if (load := partitions * count / probed) > 1:

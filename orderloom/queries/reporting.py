@@ -20,7 +20,7 @@ CITY_SALES_QUESTION = """
     SELECT city, state, ship_mode, count(*) AS orders,
            CAST(sum(sales_total) AS decimal(24,4)) AS revenue, CAST(sum(profit_total) AS decimal(24,4)) AS profit
     FROM fact_orders
-    WHERE order_date BETWEEN :start_date AND :end_date AND array_contains(:cities, city)
+    WHERE order_date BETWEEN :start_date AND :end_date AND city IN (:cities)
     GROUP BY city, state, ship_mode"""
 CITY_SALES_PARAMETERS = {
     "start_date": date(2022, 1, 1),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Quoted text is matched first, so that a marker within it is left alone.
+_IN_LIST = re.compile(r"""(['"`])(?:\\.|(?!\1).)*\1|\bIN\s*\(\s*:(?P<name>\w+)\s*\)""", re.IGNORECASE | re.DOTALL)
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to SQL under their names, for this session."""
@@ -17,10 +21,19 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 def read_sql(spark: SparkSession, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run ``query`` with values bound to its ``:name`` markers, so that a value is only ever data.
 
-    A list is bound as an array; test it with ``array_contains(:cities, city)``.
+    A list in ``city IN (:cities)`` gets a marker for each value, so the filter reaches the scan. Anywhere
+    else it is bound as an array.
     """
     values = {
         name: list(value) if isinstance(value, (tuple, set, frozenset)) else value
         for name, value in (parameters or {}).items()
     }
-    return spark.sql(query, args=values)
+
+    def expand(found: re.Match) -> str:
+        if not isinstance(members := values.get(found["name"]), list):
+            return found[0]
+        markers = {f"{found['name']}__{number}": member for number, member in enumerate(members)}
+        values.update(markers)
+        return f"IN ({', '.join(f':{name}' for name in markers) or 'SELECT NULL WHERE false'})"
+
+    return spark.sql(_IN_LIST.sub(expand, query), args=values)
