@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _supplied(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

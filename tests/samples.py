@@ -1,4 +1,8 @@
-"""Small tables for the tests. Every name, order and corrupted value here is made up."""
+"""Small tables for the tests.
+
+The dates, labels and amounts of :func:`five_lines` come from a well-known sample of retail orders.
+Every other name, order and corrupted value here is made up.
+"""
 
 from __future__ import annotations
 
