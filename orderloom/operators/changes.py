@@ -10,7 +10,7 @@ from orderloom.functions.measures import total
 from orderloom.operators.frames import last_per_key, union_all
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import running_maxima
-from orderloom.schemas import ITEMS, LINE_CHANGES, Table
+from orderloom.schemas import ITEMS, LINE_CHANGES, ORDER_HEADER, Table, by_number_range, by_text_range
 from orderloom.scratch import materialize
 
 # Later changes win; the id breaks a tie in time.
@@ -27,6 +27,13 @@ CURRENT_LINES = Table(
         "order_date": "date",
     },
     ("item_id",),
+    partitioning=by_number_range("item_id"),
+)
+CURRENT_HEADERS = Table(
+    "current_headers",
+    {name: LINE_CHANGES.types[name] for name in ("order_id", *CHANGE_ORDER, *ORDER_HEADER)},
+    ("order_id",),
+    partitioning=by_text_range("order_id"),
 )
 
 
@@ -74,21 +81,28 @@ def current_lines(changes: DataFrame, *history: Column) -> DataFrame:
     return last_per_key(states, CURRENT_LINES.key, CHANGE_ORDER, CURRENT_LINES.attributes, *history)
 
 
-def newer_than(current: DataFrame, applied: DataFrame) -> DataFrame:
-    """The rows of ``current`` that supersede what ``applied`` holds for their line."""
-    seen = applied.join(current, "item_id", "left_semi").select("item_id", F.struct(*CHANGE_ORDER).alias("_applied"))
+def current_headers(changes: DataFrame) -> DataFrame:
+    """Each order's header as the latest valid change that names it gives it, even if that line has changed since."""
+    naming = valid_changes(changes.where("change_type != 'delete'"))
+    return last_per_key(naming, CURRENT_HEADERS.key, CHANGE_ORDER, CURRENT_HEADERS.attributes)
+
+
+def newer_than(current: DataFrame, applied: DataFrame, key: str = "item_id") -> DataFrame:
+    """The rows of ``current`` that supersede what ``applied`` holds for their key."""
+    seen = applied.join(current, key, "left_semi").select(key, F.struct(*CHANGE_ORDER).alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_applied"))
-    return current.join(seen, "item_id", "left").where(is_newer).drop("_applied")
+    return current.join(seen, key, "left").where(is_newer).drop("_applied")
 
 
-def restated_orders(orders: DataFrame, items: DataFrame, current: DataFrame) -> DataFrame:
-    """Fresh line counts and totals for the orders that gain, lose or change a line in ``current``.
+def restated_orders(orders: DataFrame, items: DataFrame, current: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """Fresh counts and totals for the orders that gain, lose or change a line in ``current``, or that ``also`` names.
 
     The large stored tables only meet semi and anti joins, which a small feed turns into filters.
     """
     live = current.where("NOT deleted")
     losing = items.join(current, "item_id", "left_semi")
-    touched = materialize(losing.select("order_id").union(live.select("order_id")).distinct(), "touched")
+    naming = (rows.select("order_id") for rows in (losing, live, also) if rows is not None)
+    touched = materialize(union_all(naming).distinct(), "touched")
     untouched_lines = lookup_join(items, touched, "order_id", "left_semi").join(current, "item_id", "left_anti")
     lines = [rows.select("order_id", "item_id", "sales_amount", "profit") for rows in (untouched_lines, live)]
     restated = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import tally
 from orderloom.operators.frames import union_all
-from orderloom.schemas import FOREIGN_KEYS, Star
+from orderloom.schemas import FOREIGN_KEYS, MODEL_TABLES, Star
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,8 +73,8 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
 def constraint_summary(star: Star) -> DataFrame:
     """All three kinds of rule in one shuffle of the keys, as the gate before a load.
 
-    Per table that has rows or is pointed to: ``row_count``, ``repeated_keys``, ``incomplete_rows``
-    (those with a null) and ``orphan_rows`` (rows of other tables that point to a key it lacks).
+    For each of the four tables: ``row_count``, ``repeated_keys``, ``incomplete_rows`` (those with a null)
+    and ``orphan_rows`` (its rows without a parent; a line that lacks both its parents counts twice).
     """
     mentions = []
     for table, rows in star.tables():
@@ -82,16 +82,22 @@ def constraint_summary(star: Star) -> DataFrame:
         own = _mention(table.name, table.key[0], holders=1, incomplete=incomplete)
         pointers = [_mention(key.parent.name, key.column, holders=0) for key in FOREIGN_KEYS if key.child is table]
         mentions.append(rows.selectExpr(f"inline(array({', '.join([own, *pointers])}))"))
-    return (
-        union_all(mentions)
+    # A mention of no key gives even an empty table its row.
+    blanks = ", ".join(_mention(table.name, "NULL", holders=0) for table in MODEL_TABLES)
+    keys = (
+        union_all([*mentions, star.orders.sparkSession.sql(f"SELECT inline(array({blanks}))")])
         .groupBy("table_name", "id")
         .agg(F.expr("count(*) AS uses"), F.expr("sum(holders) AS holders"), F.expr("count_if(incomplete) AS gaps"))
-        .groupBy("table_name")
+    )
+    child = " ".join(f"WHEN '{key.parent.name}' THEN '{key.child.name}'" for key in FOREIGN_KEYS)
+    return (
+        keys.withColumn("absent", F.expr("id IS NOT NULL AND holders = 0"))
+        .groupBy(F.expr(f"IF(absent, CASE table_name {child} END, table_name) AS table_name"))
         .agg(
             F.expr("sum(holders) AS row_count"),
             F.expr("count_if(id IS NOT NULL AND holders > 1) AS repeated_keys"),
             F.expr("sum(gaps) AS incomplete_rows"),
-            F.expr("sum(IF(id IS NOT NULL AND holders = 0, uses, 0)) AS orphan_rows"),
+            F.expr("sum(IF(absent, uses, 0)) AS orphan_rows"),
         )
     )
 

@@ -1,6 +1,7 @@
 """The dashboard's figures. Each function takes picked lines and answers for every ``selection_id``.
 
 Revenue and profit always come from the picked lines, never from the totals that orders state.
+In place of lines, all figures but those of products can take the much fewer :func:`order_shares`.
 Distinct counts are exact, and ties in revenue go to the least label.
 """
 
@@ -16,8 +17,10 @@ from orderloom.operators.frames import union_all
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.selection import date_bounds, saved_selection_lines
 from orderloom.schemas import PRODUCTS, Star
+from orderloom.scratch import materialize
 
 SELECTION = ("selection_id",)
+PERIOD = (*SELECTION, "is_current")
 ORDER_DIMENSIONS = ("segment", "region", "ship_mode", "state")
 LEADER_DIMENSIONS = ("category", "order_date", "state", "segment")
 COMPARED_KPIS = ("revenue", "profit", "orders", "customers", "margin", "aov")
@@ -26,11 +29,18 @@ CUSTOMER_PLACE = ("customer_id", "city", "state")
 _CUSTOMER_FIGURES = ("customer_name", "city", "state", "orders", "revenue", "profit")
 
 
+def order_shares(lines: DataFrame, by: Sequence[str] = SELECTION) -> DataFrame:
+    """One row for the ``lines`` that an order has in a category, with the sums of their measures."""
+    labels = ("order_id", "order_date", "customer_id", "city", *ORDER_DIMENSIONS, "category")
+    sums = (F.sum(name).alias(name) for name in ("sales_amount", "quantity", "discount", "profit"))
+    return lines.groupBy(*by, *labels).agg(*sums, F.count("*").alias("lines"))
+
+
 def kpi_summary(lines: DataFrame, selections: DataFrame, by: Sequence[str] = SELECTION) -> DataFrame:
     """The headline figures of every selection; all 0 for one that picks nothing."""
     # An order has one customer, so order counts add up over customers. Grouping by customer first
     # spares the copy of every line that two distinct counts in one aggregate would need.
-    per_customer = lines.groupBy(*by, "customer_id").agg(_orders(), *line_totals(), *_line_sums())
+    per_customer = lines.groupBy(*by, "customer_id").agg(_orders(), *line_totals(), *_line_sums(lines))
     return (
         union_all([per_customer, selections.select(*by)])
         .groupBy(*by)
@@ -52,7 +62,13 @@ def kpi_period_change(star: Star, selections: DataFrame) -> DataFrame:
     There is no comparison if it is switched off, if either period picks no line, or if the earlier
     one would start before the warehouse's first order.
     """
-    first_day = date_bounds(star.orders).select("min_date").scalar()
+    periods = compared_periods(selections, star.orders)
+    return period_change(kpi_summary(saved_selection_lines(star, periods), periods, PERIOD))
+
+
+def compared_periods(selections: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each selection with ``is_current``, and again with the dates of its earlier period if it has one."""
+    first_day = date_bounds(orders).select("min_date").scalar()
     earlier = selections.where("compare_previous AND start_date <= end_date").withColumns(
         {
             "start_date": F.expr("date_sub(start_date, datediff(end_date, start_date) + 1)"),
@@ -61,7 +77,11 @@ def kpi_period_change(star: Star, selections: DataFrame) -> DataFrame:
         }
     )
     periods = selections.withColumn("is_current", F.lit(True)).union(earlier.where(F.col("start_date") >= first_day))
-    kpis = kpi_summary(saved_selection_lines(star, periods), periods, [*SELECTION, "is_current"])
+    return materialize(periods, "periods")
+
+
+def period_change(kpis: DataFrame) -> DataFrame:
+    """:func:`kpi_period_change`, from the :func:`kpi_summary` of the :func:`compared_periods`."""
     pairs = ", ".join(f"'{name}', CAST({name} AS double)" for name in COMPARED_KPIS)
     return (
         kpis.selectExpr(*SELECTION, "is_current", "orders", f"stack({len(COMPARED_KPIS)}, {pairs}) AS (metric, value)")
@@ -117,6 +137,16 @@ def selection_leaders(lines: DataFrame) -> DataFrame:
         .agg(F.expr(f"CASE {dimension} END AS dimension"), total("sales_amount").alias("revenue"))
         .selectExpr(*SELECTION, "dimension", f"coalesce({value}) AS value", "revenue")
     )
+    return _leaders(totals)
+
+
+def leaders_from(breakdowns: DataFrame, trend: DataFrame) -> DataFrame:
+    """:func:`selection_leaders`, from finished :func:`dimension_breakdowns` and a :func:`daily_trend`."""
+    labels = breakdowns.where(F.col("dimension").isin(*LEADER_DIMENSIONS)).select(*SELECTION, "dimension", "value", "revenue")
+    return _leaders(labels.union(trend.selectExpr(*SELECTION, "'order_date'", "string(order_date)", "revenue")))
+
+
+def _leaders(totals: DataFrame) -> DataFrame:
     return top_per_group(totals, [*SELECTION, "dimension"], [F.desc("revenue"), "value"], 1).drop("position")
 
 
@@ -127,7 +157,7 @@ def state_leaderboard(lines: DataFrame, n: int = 15) -> DataFrame:
 
 def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue, profit and mean discount by product name; ids that share a listing merge."""
-    per_id = lines.groupBy(*SELECTION, "product_id").agg(*line_totals(), *_line_sums())
+    per_id = lines.groupBy(*SELECTION, "product_id").agg(*line_totals(), *_line_sums(lines))
     return (
         per_id.join(products, "product_id")
         .groupBy(*SELECTION, *PRODUCTS.attributes)
@@ -178,8 +208,9 @@ def _orders() -> Column:
     return F.expr("count(DISTINCT order_id) AS orders")
 
 
-def _line_sums() -> list[Column]:
-    return [F.expr("sum(quantity) AS units_sold"), F.expr("sum(discount) AS discounts"), F.expr("count(*) AS lines")]
+def _line_sums(rows: DataFrame) -> list[Column]:
+    lines = F.sum("lines") if "lines" in rows.columns else F.count("*")
+    return [F.expr("sum(quantity) AS units_sold"), F.expr("sum(discount) AS discounts"), lines.alias("lines")]
 
 
 def _average_discount() -> Column:

@@ -24,20 +24,35 @@ def with_order_value(days: DataFrame) -> DataFrame:
 
 
 def product_sales(items: DataFrame) -> DataFrame:
-    """Units, revenue and profit for each product id on a line."""
-    return items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"), *line_totals())
+    """Lines, units, revenue and profit for each product id on a line."""
+    counts = F.count("*").alias("lines"), F.sum("quantity").alias("units_sold")
+    return items.groupBy("product_id").agg(*counts, *line_totals())
 
 
 def top_products(items: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` known products with most revenue."""
-    sold = product_sales(items).join(products, "product_id").select(*TOP_PRODUCTS.columns)
+    return best_sellers(product_sales(items), products, n)
+
+
+def best_sellers(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """:func:`top_products`, from the rows of :func:`product_sales`."""
+    sold = sales.join(products, "product_id").select(*TOP_PRODUCTS.columns)
     return sold.orderBy(F.desc("revenue"), "product_id").limit(n)
 
 
+def customer_sales(orders: DataFrame) -> DataFrame:
+    """Orders, stated revenue and profit for each customer id on an order."""
+    return orders.groupBy("customer_id").agg(F.count("*").alias("orders_count"), *stated_totals())
+
+
 def customer_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, lifetime value and profit of every known customer; zeros for those who never ordered."""
-    spent = orders.groupBy("customer_id").agg(F.count("*").alias("orders_count"), *stated_totals())
-    return customers.join(spent, "customer_id", "left").select(
+    return describe_customers(customers, customer_sales(orders))
+
+
+def describe_customers(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """:func:`customer_summary`, from the rows of :func:`customer_sales`."""
+    return customers.join(sales, "customer_id", "left").select(
         "customer_id",
         "customer_name",
         "city",

@@ -61,16 +61,18 @@ def fact_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_items(lines: DataFrame) -> DataFrame:
-    """One row per line; nothing is merged."""
-    return lines.withColumnsRenamed({"row_id": "item_id", "sales": "sales_amount"}).select(*ITEMS.columns)
+def fact_order_items(lines: DataFrame, *more: str) -> DataFrame:
+    """One row per line, with any ``more`` of its columns; nothing is merged."""
+    return lines.withColumnsRenamed({"row_id": "item_id", "sales": "sales_amount"}).select(*ITEMS.columns, *more)
 
 
 def build_star(lines: DataFrame, position: Sequence[str] = LINE_NO) -> Star:
-    """All four tables. Each reads ``lines`` anew, so pass lines that have been stored."""
-    return Star(
-        dim_customers(lines, position), dim_products(lines, position), fact_orders(lines), fact_order_items(lines)
-    )
+    """All four tables. Each reads ``lines`` anew, so pass lines that have been stored.
+
+    The line fact also has the ``order_date`` under whose month it is stored.
+    """
+    facts = fact_orders(lines), fact_order_items(lines, "order_date")
+    return Star(dim_customers(lines, position), dim_products(lines, position), *facts)
 
 
 def key_breakers(lines: DataFrame, position: Sequence[str] = LINE_NO) -> DataFrame:

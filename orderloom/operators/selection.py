@@ -6,11 +6,12 @@ carry ids and labels but no names: names are long, so they are joined on after a
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import as_struct, computed_once, one_row
@@ -76,12 +77,20 @@ class Selection:
         return computed_once(SELECTIONS.conform(one_row(spark, **values)), *SELECTIONS.key)
 
 
-def filter_date_range(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """Keep rows ordered from ``start`` through ``end``; None leaves that end open."""
-    if start is not None:
-        rows = rows.where(f"order_date >= DATE'{start.isoformat()}'")
-    if end is not None:
-        rows = rows.where(f"order_date <= DATE'{end.isoformat()}'")
+def filter_date_range(rows: DataFrame, start: date | Column | None, end: date | Column | None) -> DataFrame:
+    """Keep rows ordered from ``start`` through ``end``; None leaves that end open.
+
+    Stored facts are pruned by their ``order_month`` as well. Lines have no date, and are only pruned.
+    """
+    for bound, allows in ((start, operator.ge), (end, operator.le)):
+        if bound is None:
+            continue
+        day = F.expr(f"DATE'{bound.isoformat()}'") if isinstance(bound, date) else bound
+        if "order_date" in rows.columns:
+            rows = rows.where(allows(F.col("order_date"), day))
+        if "order_month" in rows.columns:
+            month = F.col("order_month")
+            rows = rows.where(month.isNull() | allows(month, 100 * F.year(day) + F.month(day)))
     return rows
 
 
@@ -116,34 +125,49 @@ def _join_model(star: Star, selection: Selection, customers_how: str) -> DataFra
     # per-order steps reuse that shuffle.
     if wanted is star.orders:
         lookups.reverse()
-    lines = spread(star.order_items, "order_id")
+    items = filter_date_range(star.order_items, selection.start_date, selection.end_date).drop("order_month")
+    lines = spread(items, "order_id")
     for key, table in lookups:
-        lines = lookup_join(lines, table, key, origin=star.order_items)
+        lines = lookup_join(lines, table, key, origin=items)
     return lines
 
 
 def saved_selection_lines(star: Star, selections: DataFrame) -> DataFrame:
     """Each line once for every row of ``selections`` that picks it, from one join of the model."""
-    return pick_lines(candidate_lines(star, selections), selections)
+    return lines_of(star, picked_orders(star, selections), selections)
+
+
+def picked_orders(star: Star, selections: DataFrame) -> DataFrame:
+    """Each order of a known customer, with every selection whose dates and four order lists allow it."""
+    in_span = filter_date_range(star.orders, *_span(selections)).select(*ORDER_COLUMNS)
+    orders = lookup_join(in_span, star.customers.select("customer_id"), "customer_id", "left_semi", star.orders)
+    lists = [name for name, column in FILTERS.items() if column in ORDER_COLUMNS]
+    picked = join_date_ranges(orders, selections, star.orders).where(" AND ".join(map(_allows, lists)))
+    return picked.drop(*lists, "start_date", "end_date", "top_n", "compare_previous")
+
+
+def lines_of(star: Star, picked: DataFrame, selections: DataFrame) -> DataFrame:
+    """The lines of :func:`picked_orders` whose product exists, in a category that the selection allows."""
+    items = filter_date_range(star.order_items, *_span(selections)).drop("order_month")
+    lines = spread(items, "order_id")
+    for key, table in (("product_id", star.products.drop("product_name")), ("order_id", picked)):
+        lines = lookup_join(lines, table, key, origin=star.order_items)
+    return lines.where(_allows("categories")).drop("categories")
 
 
-def candidate_lines(star: Star, selections: DataFrame) -> DataFrame:
-    """Each line once, if it is within the dates that ``selections`` span; other orders stay at the scan."""
-    first, last = (selections.selectExpr(bound).scalar() for bound in ("min(start_date)", "max(end_date)"))
-    in_span = star._replace(orders=star.orders.where(F.col("order_date").between(first, last)))
-    return selected_lines(in_span).drop("selection_id")
+def _span(selections: DataFrame) -> list[Column]:
+    return [selections.selectExpr(bound).scalar() for bound in ("min(start_date)", "max(end_date)")]
 
 
-def pick_lines(candidates: DataFrame, selections: DataFrame) -> DataFrame:
-    """Pair each of the ``candidates`` with the selections whose dates and lists allow it."""
-    allowed = " AND ".join(f"(size({name}) = 0 OR array_contains({name}, {value}))" for name, value in FILTERS.items())
-    return join_date_ranges(candidates, selections).where(allowed).drop(*FILTERS)
+def _allows(list_name: str) -> str:
+    return f"(size({list_name}) = 0 OR array_contains({list_name}, {FILTERS[list_name]}))"
 
 
-def join_date_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+def join_date_ranges(rows: DataFrame, ranges: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Pair each row with the ranges from ``start_date`` to ``end_date`` that hold its ``order_date``.
 
-    Ranges are copied to the years that they span, which turns the range join into an equi-join.
+    Ranges are copied to the years that they span, which turns the range join into an equi-join. If they
+    are too many to broadcast, the years are salted by their shares in ``rows``, or in their stored ``origin``.
     """
 
     def year(column: str) -> str:
@@ -156,7 +180,8 @@ def join_date_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     if fits_broadcast(ranges, copies=_LAST_YEAR - _FIRST_YEAR + 1):
         paired = dated.join(F.broadcast(yearly), "_year")
     else:
-        paired = salted_join(dated, yearly, "_year", hot_keys(dated, "_year"))
+        years = (rows if origin is None else origin).selectExpr(f"{year('order_date')} AS _year")
+        paired = salted_join(dated, yearly, "_year", hot_keys(years, "_year"))
     return paired.where("order_date >= start_date AND order_date <= end_date").drop("_year")
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.fields import any_null
-from orderloom.functions.measures import money, rolled_up_totals, tally
+from orderloom.functions.measures import money, tally
 from orderloom.operators.joins import lookup_join, measured_join, named_by
-from orderloom.operators.marts import with_order_value
 from orderloom.schemas import ORDERS, Table
 
 
@@ -76,25 +75,7 @@ def order_diff(screened: DataFrame) -> DataFrame:
     )
 
 
-def daily_adjustments(screened: DataFrame) -> DataFrame:
-    """Signed entries that add each accepted order to its day, and take the one it replaces off its own."""
-    entries = screened.where("action != 'rejected'").selectExpr(
-        """stack(2, order_date, 1L, sales_total, profit_total,
-                    stored.order_date, -1L, -stored.sales_total, -stored.profit_total)
-           AS (order_date, orders_count, revenue, profit)"""
-    )
-    return entries.where("order_date IS NOT NULL")
-
-
-def adjust_daily_sales(daily: DataFrame, screened: DataFrame) -> DataFrame:
-    """New figures for just the days that accepted orders touch; a day left empty has 0 orders.
-
-    The other orders of those days are not read again.
-    """
-    entries = daily_adjustments(screened).withColumn("touched", F.lit(True))
-    days = (
-        entries.union(daily.selectExpr("order_date", "orders_count", "revenue", "profit", "false"))
-        .groupBy("order_date")
-        .agg(F.sum("orders_count").alias("orders_count"), *rolled_up_totals(), F.max("touched").alias("touched"))
-    )
-    return with_order_value(days.where("touched").drop("touched"))
+def refreshed_days(screened: DataFrame) -> DataFrame:
+    """The days of the accepted orders, and of the orders that they replace."""
+    days = screened.where("action != 'rejected'").selectExpr("stack(2, order_date, stored.order_date) AS order_date")
+    return days.dropna().distinct()

@@ -2,59 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderloom.operators import dashboard
-from orderloom.operators.selection import Selection, candidate_lines, pick_lines, sales_detail, selected_lines
+from orderloom.operators.selection import (
+    Selection,
+    filter_dimensions,
+    filter_options,
+    lines_of,
+    picked_orders,
+    sales_detail,
+)
 from orderloom.schemas import Star, Table
+from orderloom.scratch import materialize, scratch_scope
+from orderloom.session import side_by_side
 from orderloom.sources.exports import ExportFolder
 from orderloom.sources.store import Release, TableStore
 
 DETAIL_EXPORT = "sales_detail"
 
-_SHOWN = (
-    *("order_id", "order_date", "customer_id", "city", *dashboard.ORDER_DIMENSIONS),
-    *("product_id", "category", "sales_amount", "quantity", "discount", "profit"),
-)
-
 
 def publish_snapshot(star: Star, selections: DataFrame, store: TableStore) -> None:
-    """Store every figure of every saved selection as one release, so a page never mixes two snapshots.
+    """Store all that a dashboard session reads as one release, so a page never mixes two snapshots.
 
-    The tables are ``kpis``, ``daily_trend``, ``product_performance``, ``customer_performance``,
-    ``dimension_breakdowns``, ``leaders``, ``top_products`` and ``top_customers``.
+    The tables are ``filter_options``, and for every selection ``kpis``, ``period_kpis``, ``kpi_period_change``,
+    ``daily_trend``, ``product_performance``, ``customer_performance``, ``dimension_breakdowns``, ``leaders``,
+    ``top_products`` and ``top_customers``.
     """
-    _publish_figures(star, selections, candidate_lines(star, selections), store)
+    _publish(star, star, selections, store)
 
 
 def selection_summary(star: Star, selection: Selection, store: TableStore) -> None:
-    """Store the tables of :func:`publish_snapshot` for one ad hoc selection, filtering at the scans."""
-    _publish_figures(star, selection.as_saved(store.spark), selected_lines(star, selection), store)
-
-
-def _publish_figures(star: Star, selections: DataFrame, candidates: DataFrame, store: TableStore) -> None:
-    """The model is joined once, and each line is kept once however many selections pick it."""
-    joined = candidates.select(*_SHOWN).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines = pick_lines(joined, selections)
-        with store.release() as release:
-            _replace(
-                release,
-                kpis=dashboard.kpi_summary(lines, selections),
-                daily_trend=dashboard.daily_trend(lines),
-                product_performance=dashboard.product_performance(lines, star.products),
-                customer_performance=dashboard.customer_performance(lines, star.customers),
-                dimension_breakdowns=dashboard.dimension_breakdowns(lines),
-                leaders=dashboard.selection_leaders(lines),
-            )
-            _replace(
-                release,
-                top_products=dashboard.top_n_products(release.read("product_performance"), selections),
-                top_customers=dashboard.customer_concentration(release.read("customer_performance"), star.customers),
-            )
-    finally:
-        joined.unpersist()
+    """Store the tables of :func:`publish_snapshot` for one ad hoc selection, whose lists reach the scans."""
+    narrowed = star._replace(**{name: filter_dimensions(getattr(star, name), selection) for name in ("orders", "products")})
+    _publish(star, narrowed, selection.as_saved(store.spark), store)
+
+
+def _publish(whole: Star, star: Star, selections: DataFrame, store: TableStore) -> None:
+    """Lines are reduced once to an order's share in a category. Only the products need a second pass over them."""
+    with scratch_scope(store.spark), store.release() as release:
+        periods = dashboard.compared_periods(selections, whole.orders)
+        lines = lines_of(star, materialize(picked_orders(star, periods), "picked"), periods)
+
+        def products() -> None:
+            performance = dashboard.product_performance(lines.where("is_current"), star.products)
+            performance = _store(release, "product_performance", performance)
+            _store(release, "top_products", dashboard.top_n_products(performance, selections))
+
+        options = partial(_store, release, "filter_options", filter_options(whole.orders, whole.products))
+        side_by_side(store.spark, partial(_store_order_figures, release, lines, periods, star.customers), products, options)
+
+
+def _store_order_figures(release: Release, lines: DataFrame, periods: DataFrame, customers: DataFrame) -> None:
+    shares = materialize(dashboard.order_shares(lines, dashboard.PERIOD), "shares")
+    current = shares.where("is_current")
+
+    def kpis() -> None:
+        both = _store(release, "period_kpis", dashboard.kpi_summary(shares, periods, dashboard.PERIOD))
+        _store(release, "kpis", both.where("is_current").drop("is_current"))
+        _store(release, "kpi_period_change", dashboard.period_change(both))
+
+    def by_customer() -> None:
+        performance = _store(release, "customer_performance", dashboard.customer_performance(current, customers))
+        _store(release, "top_customers", dashboard.customer_concentration(performance, customers))
+
+    def by_label() -> None:
+        finished = side_by_side(
+            release.spark,
+            partial(_store, release, "dimension_breakdowns", dashboard.dimension_breakdowns(current)),
+            partial(_store, release, "daily_trend", dashboard.daily_trend(current)),
+        )
+        _store(release, "leaders", dashboard.leaders_from(*finished))
+
+    side_by_side(release.spark, kpis, by_customer, by_label)
 
 
 def export_sales_detail(star: Star, selection: Selection, exports: ExportFolder) -> DataFrame:
@@ -64,5 +86,6 @@ def export_sales_detail(star: Star, selection: Selection, exports: ExportFolder)
     return exports.read(DETAIL_EXPORT, Table.like(DETAIL_EXPORT, detail))
 
 
-def _replace(release: Release, **figures: DataFrame) -> None:
-    release.replace_all({Table.like(name, rows): rows for name, rows in figures.items()})
+def _store(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    release.replace(Table.like(name, rows), rows)
+    return release.read(name)

@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderloom.operators import cleaning
-from orderloom.operators.changes import CURRENT_LINES
 from orderloom.operators.constraints import constraint_summary
 from orderloom.operators.frames import union_all
-from orderloom.operators.marts import summary_tables
 from orderloom.operators.modelling import LINE_NO, build_star, key_breakers
 from orderloom.operators.sizing import fits_broadcast
+from orderloom.plans.updating import rebuild_summaries
 from orderloom.schemas import MODEL_TABLES, WAREHOUSE_TABLES, Star, Table
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
@@ -89,30 +88,30 @@ def load_with_quarantine(raw: DataFrame, store: TableStore, position: Sequence[s
         loadable = clean.join(set_aside, list(position), "left_anti")
         # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
         model = build_star(loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable"), position)
-        release.replace_all({**dict(model.tables()), Table.like(QUARANTINED_LINES, quarantined): quarantined})
+        quarantine = Table.like(QUARANTINED_LINES, quarantined)
+        release.replace_all({**dict(model.tables()), quarantine: quarantined})
         outcome = _audit(release.star())
-        _conclude(release, outcome)
+        _conclude(release, outcome, quarantine)
     return outcome
 
 
 def _audit(star: Star) -> LoadOutcome:
     found = {row.table_name: row for row in constraint_summary(star).collect()}
-    counts, violations = dict.fromkeys(Star._fields, 0), {}
+    counts, violations = {}, {}
     for name, table in zip(Star._fields, MODEL_TABLES):
-        if row := found.get(table.name):
-            counts[name] = row.row_count
-            violations[f"repeated_{table.key[0]}s"] = row.repeated_keys
-            violations[f"unknown_{table.key[0]}s"] = row.orphan_rows
-            violations[f"incomplete_{name}"] = row.incomplete_rows
+        row = found[table.name]
+        counts[name] = row.row_count
+        violations[f"repeated_{table.key[0]}s"] = row.repeated_keys
+        violations[f"orphan_{name}"] = row.orphan_rows
+        violations[f"incomplete_{name}"] = row.incomplete_rows
     return LoadOutcome(counts, {rule: count for rule, count in violations.items() if count})
 
 
-def _conclude(release: Release, outcome: LoadOutcome) -> None:
+def _conclude(release: Release, outcome: LoadOutcome, *kept: Table) -> None:
     if outcome.loaded:
-        release.replace_all(summary_tables(release.star()))
-        if release.has(CURRENT_LINES):
-            # The new lines have seen none of the changes that were applied to the old ones.
-            release.create(CURRENT_LINES)
+        # The new model has seen none of the changes, batches and files that the old one kept track of.
+        release.keep_only(*MODEL_TABLES, *kept)
+        rebuild_summaries(release)
     else:
         log.warning("The load into %s is refused: %s", release.root, outcome.violations)
         release.abandon()

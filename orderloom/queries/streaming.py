@@ -79,7 +79,7 @@ def stream_buying_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that were deleted within a day."""
-    return _run(spark, data_dir, bookings.quick_cancellations).read_log(bookings.QUICK_CANCELLATIONS)
+    return _run(spark, data_dir, bookings.quick_cancellations).read(bookings.QUICK_CANCELLATIONS)
 
 
 def _run(

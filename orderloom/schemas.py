@@ -12,6 +12,31 @@ LINE_MONEY = "decimal(14,4)"
 TOTAL_MONEY = "decimal(24,4)"
 
 
+class Partitioning(NamedTuple):
+    """A stored table has a folder for each whole number that ``expression`` makes of the column ``source``."""
+
+    name: str
+    source: str
+    expression: str
+
+
+def by_day(column: str) -> Partitioning:
+    return Partitioning("day", column, f"unix_date(date({column}))")
+
+
+def by_number_range(column: str) -> Partitioning:
+    """Ids that were given out at about the same time share a folder, so a batch of recent ones touches few."""
+    return Partitioning("id_range", column, f"pmod({column} DIV 100000000, 1024)")
+
+
+def by_text_range(column: str) -> Partitioning:
+    """Like :func:`by_number_range`, for text ids that end in a serial number."""
+    return Partitioning("id_range", column, f"pmod(hash(left({column}, length({column}) - 7)), 64)")
+
+
+BY_ORDER_MONTH = Partitioning("order_month", "order_date", "100 * year(order_date) + month(order_date)")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their SQL types in order, and its key.
@@ -23,6 +48,7 @@ class Table:
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -42,9 +68,16 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly this table's columns and types."""
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()))
+    def conform(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Give ``rows`` exactly this table's columns and types, and any ``more`` expressions after them."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()), *more)
+
+    def as_stored(self, rows: DataFrame, *more: str) -> DataFrame:
+        """:meth:`conform`, and add the partition. It is null, and never pruned, if ``rows`` lack its source."""
+        if not self.partitioning:
+            return self.conform(rows, *more)
+        name, source, expression = self.partitioning
+        return self.conform(rows, f"bigint({expression if source in rows.columns else 'NULL'}) AS {name}", *more)
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -87,6 +120,7 @@ CUSTOMERS = Table(
     "dim_customers",
     _text("customer_id", "customer_name", "segment", "country", "city", "state", "postal_code", "region"),
     ("customer_id",),
+    partitioning=by_text_range("customer_id"),
 )
 PRODUCTS = Table("dim_products", _text("product_id", "product_name", "category", "sub_category"), ("product_id",))
 ORDERS = Table(
@@ -100,9 +134,14 @@ ORDERS = Table(
     },
     ("order_id",),
     sorted_by=("order_date",),
+    partitioning=BY_ORDER_MONTH,
 )
+# A line has no date of its own, and is stored under the month of its order.
 ITEMS = Table(
-    "fact_order_items", {"item_id": "bigint", **_text("order_id", "product_id"), **_ITEM_MEASURES}, ("item_id",)
+    "fact_order_items",
+    {"item_id": "bigint", **_text("order_id", "product_id"), **_ITEM_MEASURES},
+    ("item_id",),
+    partitioning=BY_ORDER_MONTH,
 )
 
 DAILY_SALES = Table(
@@ -131,6 +170,19 @@ CUSTOMER_SUMMARY = Table(
         "profit": TOTAL_MONEY,
     },
     ("customer_id",),
+    partitioning=CUSTOMERS.partitioning,
+)
+
+# The totals behind two of the summaries, for every id that a fact names, known or not.
+_MONEY = {"revenue": TOTAL_MONEY, "profit": TOTAL_MONEY}
+CUSTOMER_SALES = Table(
+    "customer_sales",
+    {"customer_id": "string", "orders_count": "bigint", **_MONEY},
+    ("customer_id",),
+    partitioning=CUSTOMERS.partitioning,
+)
+PRODUCT_SALES = Table(
+    "product_sales", {"product_id": "string", "lines": "bigint", "units_sold": "bigint", **_MONEY}, ("product_id",)
 )
 
 MODEL_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)

@@ -1,30 +1,39 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions, so jobs publish blue/green: they write new folders beside the
-old ones and then add one small numbered manifest that names the folders now in use. Readers follow
-the newest manifest. A job that stops early has published nothing, and nothing published is ever
-rewritten. An upsert writes only its own rows, as a patch that reads lay over the table.
+Plain Parquet has no transactions, so jobs publish blue/green: they write new folders beside the old
+ones and then add one small numbered manifest that names the folders now in use. Readers follow the
+newest manifest, and a read is a plain scan. A job that stops early has published nothing. An upsert
+writes the partitions that it touches anew, and the manifest goes on naming the others::
+
+    release=<number>-<id>/write=<table>-<id>/<partition>=<value>/part-*.parquet
+    manifests/<number>.json
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.operators.frames import empty_frame, last_per_key, union_all
-from orderloom.schemas import MODEL_TABLES, Star, Table
+from orderloom.operators.frames import empty_frame
+from orderloom.operators.sizing import fits_one_task
+from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
+from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
 from orderloom.sources.files import Location, TemporaryFolder
 
-MAX_PATCHES = 8
-# Patches are folded into the table once they reach this share of its bytes, else into one patch.
-FOLD_SHARE = 0.25
+# A reader may go on using its snapshot until this many releases have followed it.
+KEPT_RELEASES = 3
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# For each store, the release folders that this application has made and published. No others are ever removed.
+_own_releases: dict[str, list[TemporaryFolder]] = defaultdict(list)
 
 
 class Snapshot:
@@ -39,34 +48,23 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._entries
 
-    def read(self, wanted: Table | str) -> DataFrame:
-        """A table's current rows, with the schema that it was stored under."""
+    def read(self, wanted: Table | str, with_partition: bool = False) -> DataFrame:
+        """A table's current rows. ``with_partition`` adds the column on which a filter skips whole folders."""
         name = wanted if isinstance(wanted, str) else wanted.name
         if name not in self._entries:
             raise LookupError(f"There is no table {name} in {self.root}.")
         entry = self._entries[name]
-        table = Table(name, entry["types"], tuple(entry["key"]))
-        rows = self._scan(table.ddl, entry["base"]) if entry["base"] else empty_frame(self.spark, table)
-        if not entry["patches"]:
-            return rows
-        patched_keys = self._scan(table.ddl, *entry["patches"]).select(*table.key)
-        same_key = [rows[column].eqNullSafe(patched_keys[column]) for column in table.key]
-        patched = self._merged_patches(table).where("NOT _deleted").drop("_deleted")
-        return rows.join(patched_keys, same_key, "left_anti").unionByName(patched)
+        partition = {entry["partition"]: "bigint"} if with_partition and entry["partition"] else {}
+        table = Table(name, {**entry["types"], **partition})
+        if not entry["folders"]:
+            return empty_frame(self.spark, table)
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in entry["folders"])).select(*table.columns)
 
     def star(self) -> Star:
-        return Star(*map(self.read, MODEL_TABLES))
-
-    def _scan(self, ddl: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
-    def _merged_patches(self, table: Table) -> DataFrame:
-        folders = self._entries[table.name]["patches"]
-        patches = [self._scan(f"{table.ddl}, _deleted boolean", folder) for folder in folders]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-        return last_per_key(numbered, table.key, ["_patch"], [*table.attributes, "_deleted"])
+        """The model. Both facts come with their ``order_month``, by which a date filter prunes them."""
+        facts = (self.read(fact, with_partition=True) for fact in (ORDERS, ITEMS))
+        return Star(self.read(CUSTOMERS), self.read(PRODUCTS), *facts)
 
 
 class Release(Snapshot):
@@ -75,11 +73,11 @@ class Release(Snapshot):
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         super().__init__(spark, root, {**manifest, "number": manifest["number"] + 1})
         self.abandoned = False
-        self._folder = TemporaryFolder(spark, root, f"release-{self.manifest['number']}")
+        self.folder = TemporaryFolder(spark, root, f"release={self.manifest['number']}")
 
     def create(self, table: Table) -> None:
         """Recreate ``table`` empty, with its declared schema."""
-        self._record(table, None, [])
+        self._record(table, [])
 
     def ensure(self, *tables: Table) -> None:
         """Create those of ``tables`` that do not exist yet."""
@@ -87,51 +85,75 @@ class Release(Snapshot):
             if not self.has(table):
                 self.create(table)
 
+    def keep_only(self, *tables: Table) -> None:
+        """Leave all other tables out of this release."""
+        for name in set(self._entries) - {table.name for table in tables}:
+            del self._entries[name]
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Recreate ``table`` holding just ``rows``."""
-        self._record(table, self._write(table, table.conform(rows)), [])
+        self._record(table, [self._write(table, table.as_stored(rows))])
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
     def upsert(self, table: Table, rows: DataFrame, delete_when: str = "false") -> None:
-        """Add or replace ``rows``, one per key; a row that meets ``delete_when`` removes its key."""
-        self.ensure(table)
-        entry = self._entries[table.name]
-        layout = Table(table.name, {**table.types, "_deleted": "boolean"})
-        patch = self._write(table, layout.conform(rows.withColumn("_deleted", F.expr(f"({delete_when}) IS TRUE"))))
-        self._record(table, entry["base"], [*entry["patches"], patch])
-        if len(entry["patches"]) >= MAX_PATCHES:
-            self._fold_patches(table)
+        """Put ``rows`` in place of the stored rows with their keys; one that meets ``delete_when`` only removes."""
+        deleted = f"({delete_when}) IS TRUE"
+        if not self.has(table) or not self._entries[table.name]["folders"]:
+            self.replace(table, rows.where(f"NOT {deleted}"))
+            return
+        with scratch_scope(self.spark):
+            changes = materialize(table.as_stored(rows, f"{deleted} AS _deleted"), "changes")
+            stored, added = self.read(table, with_partition=True), changes.where("NOT _deleted").drop("_deleted")
+            keys = changes.selectExpr(*(f"{column} AS _{column}" for column in table.key))
+            same_key = [stored[column].eqNullSafe(keys[f"_{column}"]) for column in table.key]
+            untouched = []
+            if table.partitioning:
+                column = table.partitioning.name
+                # Unless a key tells its partition, the stored keys are scanned to find the rows that go.
+                leaving = changes if table.partitioning.source in table.key else stored.join(keys, same_key, "left_semi")
+                touched = [value for (value,) in added.select(column).union(leaving.select(column)).distinct().collect()]
+                if not touched:
+                    return
+                names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in touched}
+                untouched = [folder for folder in self._partitions(table) if folder.rpartition("/")[2] not in names]
+                stored = stored.where(stored[column].isin(touched) | (stored[column].isNull() & (None in touched)))
+            rewritten = stored.join(keys, same_key, "left_anti").unionByName(added)
+            self._record(table, [*untouched, self._write(table, rewritten)])
 
     def abandon(self) -> None:
         """Publish nothing of this release."""
         self.abandoned = True
-        self._folder.remove()
+        self.folder.remove()
 
     def publish(self) -> None:
-        self._folder.keep()
-        manifest_file = Location(self.spark, f"{self.root}/manifests/{self.manifest['number']:012d}.json")
-        manifest_file.publish_text(json.dumps(self.manifest, indent=2))
-
-    def _fold_patches(self, table: Table) -> None:
-        base, patches = (self._entries[table.name][part] for part in ("base", "patches"))
-        if base is None or sum(map(self._size, patches)) >= FOLD_SHARE * self._size(base):
-            self.replace(table, self.read(table))
-        else:
-            self._record(table, base, [self._write(table, self._merged_patches(table))])
-
-    def _size(self, folder: str) -> int:
-        return Location(self.spark, f"{self.root}/{folder}").size()
+        self.folder.keep()
+        _manifest_file(self, self.manifest["number"]).publish_text(json.dumps(self.manifest, indent=2))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self._folder.name}/{table.name}-{uuid.uuid4().hex[:8]}"
-        ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-        ordered.write.parquet(f"{self.root}/{folder}")
+        folder = f"{self.folder.name}/write={table.name}-{uuid.uuid4().hex[:8]}"
+        partition = [table.partitioning.name] if table.partitioning else []
+        if partition and fits_one_task(rows):
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition)
+        elif partition:
+            # Each partition gets few files, and Spark splits a large one over many tasks.
+            rows = rows.hint("rebalance", *partition)
+        ordered = rows.sortWithinPartitions(*partition, *table.sorted_by) if table.sorted_by else rows
+        ordered.write.partitionBy(*partition).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _record(self, table: Table, base: str | None, patches: list[str]) -> None:
-        self._entries[table.name] = {"types": dict(table.types), "key": table.key, "base": base, "patches": patches}
+    def _partitions(self, table: Table) -> list[str]:
+        """The folder of each partition. The manifest names a whole write as long as all of it is in use."""
+        partitions = []
+        for folder in self._entries[table.name]["folders"]:
+            inside = Location(self.spark, f"{self.root}/{folder}/*=*").matches() if folder.count("/") == 1 else [folder]
+            partitions += ["/".join(path.split("/")[-3:]) for path in inside]
+        return partitions
+
+    def _record(self, table: Table, folders: list[str]) -> None:
+        partition = table.partitioning and table.partitioning.name
+        self._entries[table.name] = {"types": dict(table.types), "partition": partition, "folders": folders}
 
 
 class TableStore:
@@ -147,6 +169,11 @@ class TableStore:
     def read(self, table: Table | str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """A table that a job creates on its first run; empty before that."""
+        tables = self.snapshot()
+        return tables.read(table) if tables.has(table) else empty_frame(self.spark, table)
+
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Recreate ``tables`` with these rows in one release, without any check."""
         with self.release() as release:
@@ -154,23 +181,46 @@ class TableStore:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Publish all changes of the block at its end, or none if it raises or abandons them."""
+        """Publish all changes of the block at its end, or none if it raises or abandons them.
+
+        Afterwards, the releases of this application that have fallen out of use are removed.
+        """
         release = Release(self.spark, self.root, self._manifest())
-        yield release
+        try:
+            yield release
+        except BaseException:
+            release.abandon()
+            raise
         if not release.abandoned:
             release.publish()
+            self._retire(release.folder)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier releases that no current table needs, for a retention job to expire."""
-        manifest = self._manifest()
-        used = {folder for entry in manifest["tables"].values() for folder in (entry["base"], *entry["patches"])}
-        unused = []
-        for path in Location(self.spark, f"{self.root}/release-*/*").matches():
-            release, folder = path.split("/")[-2:]
-            if f"{release}/{folder}" not in used and int(release.split("-")[1]) <= manifest["number"]:
-                unused.append(path)
-        return unused
+        """The releases of earlier applications that have fallen out of use, for a retention job to expire."""
+        used, newest = self._releases_in_use(), self._manifest()["number"]
+        paths = {path.rpartition("/")[2]: path for path in Location(self.spark, f"{self.root}/release=*").matches()}
+        numbers = {name: int(name.removeprefix("release=").partition("-")[0]) for name in paths}
+        return [path for name, path in paths.items() if name not in used and numbers[name] <= newest]
+
+    def _retire(self, newest: TemporaryFolder) -> None:
+        own = _own_releases[newest.uri().rpartition("/")[0]]
+        if len(own) >= KEPT_RELEASES:
+            used = self._releases_in_use()
+            for folder in [folder for folder in own if folder.name not in used]:
+                folder.remove()
+                own.remove(folder)
+        own.append(newest)
+
+    def _releases_in_use(self) -> set[str]:
+        newest = self._manifest()["number"]
+        files = (_manifest_file(self, newest - age) for age in range(min(newest, KEPT_RELEASES)))
+        entries = (entry for file in files if file.exists() for entry in json.loads(file.read_text())["tables"].values())
+        return {folder.partition("/")[0] for entry in entries for folder in entry["folders"]}
 
     def _manifest(self) -> dict:
         newest = Location(self.spark, f"{self.root}/manifests/*.json").last_match()
         return json.loads(Location(self.spark, newest).read_text()) if newest else {"number": 0, "tables": {}}
+
+
+def _manifest_file(store: TableStore | Snapshot, number: int) -> Location:
+    return Location(store.spark, f"{store.root}/manifests/{number:012d}.json")

@@ -6,17 +6,20 @@ A redelivered booking counts once. Later updates and deletes take nothing back f
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.measures import line_totals, rolled_up_totals, total
-from orderloom.operators.changes import bookings, distinct_changes
+from orderloom.operators.changes import bookings, distinct_changes, valid_changes
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import named_by
+from orderloom.operators.joins import lookup_join, named_by
 from orderloom.operators.ranking import top_per_group
-from orderloom.schemas import LINE_MONEY, TOTAL_MONEY, Table
+from orderloom.schemas import LINE_CHANGES, LINE_MONEY, TOTAL_MONEY, Table, by_day
+from orderloom.scratch import materialize, scratch_scope
+from orderloom.session import side_by_side
 from orderloom.sources.store import Release
 from orderloom.streaming.runtime import StreamHome
 
@@ -54,6 +57,7 @@ BUYING_SESSIONS = Table(
     },
     ("customer_id", "session_start"),
     sorted_by=("session_end",),
+    partitioning=by_day("session_start"),
 )
 QUICK_CANCELLATIONS = Table(
     "quick_cancellations",
@@ -64,10 +68,18 @@ QUICK_CANCELLATIONS = Table(
         "cancelled_at": "timestamp_ntz",
         "sales_amount": LINE_MONEY,
     },
+    ("booked_at", "insert_id", "delete_id"),
+    partitioning=by_day("booked_at"),
+)
+BOOKINGS_AND_DELETES = Table(
+    "bookings_and_deletes",
+    {
+        name: LINE_CHANGES.types[name]
+        for name in ("change_id", "changed_at", "change_type", "item_id", "order_id", "sales_amount")
+    },
+    ("changed_at", "change_id"),
+    partitioning=by_day("changed_at"),
 )
-
-# The bookings of one line are spread over this many state keys; deletes, being few, go to all.
-CANCELLATION_SALTS = 4
 
 
 def hourly_category_sales(feed: DataFrame, home: StreamHome, products: DataFrame) -> list[StreamingQuery]:
@@ -164,26 +176,45 @@ def _unite_sessions(stored: DataFrame, added: DataFrame, gap: timedelta) -> Data
 def quick_cancellations(
     feed: DataFrame, home: StreamHome, within: timedelta = timedelta(hours=24)
 ) -> list[StreamingQuery]:
-    """Append each booking together with every delete of its line that follows ``within`` that time.
+    """Keep each booking together with every delete of its line that follows ``within`` that time.
 
-    Either may arrive first. The two streams meet on line and time slot, so a much-changed line is
-    only compared with its changes of about the same time.
+    Either may arrive first, however late. So each is stored once under its day, in place of streaming
+    state, and a batch is matched with just the days around its own.
     """
+
+    def match_batch(release: Release, batch: DataFrame) -> None:
+        release.ensure(BOOKINGS_AND_DELETES)
+        # The calendar bounds the days of a batch.
+        days = [day for (day,) in BOOKINGS_AND_DELETES.as_stored(batch).select("day").distinct().collect()]
+        around = {day + shift for day in days for shift in range(-within.days - 1, within.days + 2)}
+        stored = release.read(BOOKINGS_AND_DELETES, with_partition=True).where(F.col("day").isin(around)).drop("day")
+        with scratch_scope(release.spark):
+            new = materialize(batch.distinct().join(stored, "change_id", "left_anti"), "new")
+            earlier = materialize(lookup_join(stored, new.select("item_id").distinct(), "item_id", "left_semi"), "earlier")
+            pairs = _cancellations(new, earlier.unionByName(new), within).union(_cancellations(earlier, new, within))
+            writes = ((BOOKINGS_AND_DELETES, new), (QUICK_CANCELLATIONS, pairs))
+            side_by_side(release.spark, *(partial(release.upsert, *write) for write in writes))
+
+    wanted = valid_changes(feed.where("change_type IN ('insert', 'delete')")).select(*BOOKINGS_AND_DELETES.columns)
+    return [home.maintain(QUICK_CANCELLATIONS, wanted, match_batch)]
+
+
+def _cancellations(with_bookings: DataFrame, with_deletes: DataFrame, within: timedelta) -> DataFrame:
+    """The two sides meet on line and time slot, so a much-changed line meets only its changes of about the same time."""
     slot = _slot("changed_at", within)
-    booked = (
-        _booked(feed, "item_id", "order_id")
-        .withColumns({"slot": slot, "salt": F.expr(f"pmod(hash(change_id), {CANCELLATION_SALTS})")})
-        .withColumnsRenamed({"change_id": "insert_id", "changed_at": "booked_at"})
+    booked = with_bookings.where("change_type = 'insert'").select(
+        F.struct("item_id", slot.alias("slot")).alias("meeting"),
+        F.col("change_id").alias("insert_id"),
+        F.col("changed_at").alias("booked_at"),
+        *("item_id", "order_id", "sales_amount"),
     )
     deletes = (
-        distinct_changes(feed.where("change_type = 'delete'").select("change_id", "changed_at", "item_id"))
+        with_deletes.where("change_type = 'delete'")
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {CANCELLATION_SALTS - 1}))"))
-        .withColumnsRenamed({"change_id": "delete_id", "changed_at": "cancelled_at"})
+        .selectExpr("struct(item_id, slot) AS meeting", "change_id AS delete_id", "changed_at AS cancelled_at")
     )
-    pairs = booked.join(deletes, ["item_id", "slot", "salt"])
     in_time = F.col("cancelled_at").between(F.col("booked_at"), F.col("booked_at") + F.lit(within))
-    return [home.append(QUICK_CANCELLATIONS, pairs.where(in_time))]
+    return lookup_join(booked, deletes, "meeting").where(in_time)
 
 
 def _booked(feed: DataFrame, *columns: str) -> DataFrame:

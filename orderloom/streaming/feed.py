@@ -13,7 +13,7 @@ from orderloom.operators import changes
 from orderloom.operators.changes import CURRENT_LINES
 from orderloom.operators.frames import union_all
 from orderloom.operators.marts import with_order_value
-from orderloom.schemas import DAILY_SALES, LINE_CHANGES, Table
+from orderloom.schemas import BY_ORDER_MONTH, DAILY_SALES, LINE_CHANGES, Table
 from orderloom.sources.store import Release
 from orderloom.streaming.runtime import StreamHome
 
@@ -24,6 +24,7 @@ LINES_BY_DAY = Table(
     {name: LINE_CHANGES.types[name] for name in ("order_date", "item_id", "order_id", "sales_amount", "profit")},
     ("order_date", "item_id"),
     sorted_by=("order_date",),
+    partitioning=BY_ORDER_MONTH,
 )
 HOURLY_QUALITY = Table(
     "hourly_quality",
@@ -63,10 +64,11 @@ def _refresh_days(release: Release, changed: DataFrame) -> None:
     filed = changed.withColumnRenamed("order_date", "current_day").withColumn("order_date", F.explode("days"))
     release.upsert(LINES_BY_DAY, filed, delete_when="order_date IS DISTINCT FROM current_day")
 
-    # The calendar bounds the touched days. As literals they reach the scan.
+    # The calendar bounds the touched days. As literals they reach the scan, and their months prune it.
     touched = filed.select("order_date").distinct()
-    listed = [f"DATE'{day}'" for (day,) in touched.selectExpr("string(order_date)").collect()]
-    live = release.read(LINES_BY_DAY).where(f"order_date IN ({', '.join(listed or ['NULL'])})")
+    months = dict(touched.selectExpr("string(order_date)", BY_ORDER_MONTH.expression).collect())
+    in_months = release.read(LINES_BY_DAY, with_partition=True).where(F.col("order_month").isin(set(months.values())))
+    live = in_months.where(f"order_date IN ({', '.join(f'DATE{day!r}' for day in months) or 'NULL'})")
     days = union_all([live, touched]).groupBy("order_date")
     totals = days.agg(F.expr("count(DISTINCT order_id) AS orders_count"), *line_totals())
     release.upsert(DAILY_SALES, with_order_value(totals), delete_when="orders_count = 0")

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderloom.operators.frames import empty_frame
 from orderloom.schemas import Table
 from orderloom.session import is_local, session_settings, shuffle_partitions
 from orderloom.sources.files import Location
@@ -90,8 +89,7 @@ class StreamHome:
 
     def read(self, table: Table) -> DataFrame:
         """A maintained table as of the last finished batch; empty before the first."""
-        tables = self.store.snapshot()
-        return tables.read(table) if tables.has(table) else empty_frame(self.spark, table)
+        return self.store.read_or_empty(table)
 
     def _log_path(self, log: Table) -> str:
         return f"{self.root}/logs/{log.name}"

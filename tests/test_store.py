@@ -1,10 +1,12 @@
 """Releases are all or nothing, and upserts read back like a dictionary."""
 
 import random
+from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
-from orderloom.schemas import Table
+from orderloom.schemas import Partitioning, Table
 from orderloom.sources import store as store_module
 from orderloom.sources.store import TableStore
 from tests.samples import frame
@@ -20,7 +22,7 @@ def store(spark, tmp_path):
     return store
 
 
-def test_a_release_that_stops_or_is_abandoned_changes_nothing(spark, store):
+def test_a_release_that_stops_or_is_abandoned_changes_nothing(spark, store, tmp_path):
     with pytest.raises(ZeroDivisionError), store.release() as release:
         release.replace(LEFT, frame(spark, LEFT, [(1, "new")]))
         assert release.read(LEFT).collect() == [(1, "new")]
@@ -29,6 +31,7 @@ def test_a_release_that_stops_or_is_abandoned_changes_nothing(spark, store):
         release.create(RIGHT)
         release.abandon()
     assert store.read(LEFT).collect() == store.read(RIGHT).collect() == [(1, "old")]
+    assert len(list(tmp_path.glob("release=*"))) == 1
 
 
 def test_a_reader_keeps_its_snapshot(spark, store):
@@ -36,7 +39,18 @@ def test_a_reader_keeps_its_snapshot(spark, store):
     store.replace_all({LEFT: frame(spark, LEFT, [])})
     assert before.read(LEFT).collect() == [(1, "old")]
     assert store.read(LEFT).collect() == []
-    assert [path.split("/")[-1].split("-")[0] for path in store.unused_folders()] == [LEFT.name]
+
+
+def test_an_application_retires_its_own_releases_and_lists_those_of_others(spark, store, tmp_path, monkeypatch):
+    def numbers(paths):
+        return sorted(int(str(path).split("release=")[1].split("-")[0]) for path in paths)
+
+    store.replace_all({LEFT: frame(spark, LEFT, [])})
+    monkeypatch.setattr(store_module, "_own_releases", defaultdict(list))
+    for _ in range(5):
+        store.replace_all({LEFT: frame(spark, LEFT, [(2, "new")])})
+    assert numbers(tmp_path.glob("release=*")) == [1, 2, 5, 6, 7] and numbers(store.unused_folders()) == [2]
+    assert store.read(RIGHT).collect() == [(1, "old")]
 
 
 def test_of_two_writers_the_slower_one_fails(store):
@@ -52,14 +66,14 @@ def test_an_unknown_table_is_an_error(store):
         store.read("absent")
 
 
-@pytest.mark.parametrize("fold_share", [0, 1000])
-def test_upserts_match_a_dictionary_however_patches_are_folded(spark, store, monkeypatch, fold_share):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    monkeypatch.setattr(store_module, "FOLD_SHARE", fold_share)
+@pytest.mark.parametrize("source", [None, "id", "value"])
+def test_upserts_match_a_dictionary_however_the_table_is_partitioned(spark, store, source):
+    table = replace(LEFT, partitioning=source and Partitioning("part", source, f"ascii(right({source}, 1)) % 3"))
+    store.replace_all({table: store.read(LEFT)})
     draw, expected = random.Random(3), {1: "old"}
     for step in range(6):
         changes = {key: draw.choice([f"v{step}", None, "gone"]) for key in draw.sample([None, *range(5)], 3)}
         with store.release() as release:
-            release.upsert(LEFT, frame(spark, LEFT, list(changes.items())), delete_when="value = 'gone'")
+            release.upsert(table, frame(spark, LEFT, list(changes.items())), delete_when="value = 'gone'")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert sorted(store.read(LEFT).collect(), key=lambda row: str(row[0])) == sorted(expected.items(), key=str)
