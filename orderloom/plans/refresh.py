@@ -15,7 +15,7 @@ from orderloom.operators.frames import as_struct, one_row
 from orderloom.operators.quality import quality_report
 from orderloom.plans.loading import LoadOutcome, build_warehouse, create_tables
 from orderloom.plans.reporting import Report, collect_metrics, ordered_list, publish_report
-from orderloom.schemas import CUSTOMER_SUMMARY, DAILY_SALES, WAREHOUSE_TABLES
+from orderloom.schemas import CUSTOMER_SUMMARY, DAILY_SALES, FOREIGN_KEYS, WAREHOUSE_TABLES
 from orderloom.scratch import checkpoint
 from orderloom.session import side_by_side
 from orderloom.sources.database import Database
@@ -46,6 +46,14 @@ class Workspace:
     def warehouse(self) -> TableStore:
         return TableStore(self.spark, self.warehouse_dir or self._folder("warehouse"))
 
+    @property
+    def dashboard(self) -> TableStore:
+        return TableStore(self.spark, self._folder("dashboard"))
+
+    @property
+    def held_back(self) -> TableStore:
+        return TableStore(self.spark, self._folder("held_back"))
+
     @property
     def exports(self) -> ExportFolder:
         return ExportFolder(self.spark, self._folder("exports"))
@@ -68,7 +76,7 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     """Run every step, and return the run summary, which is written last and so marks a complete run.
 
     Without a ``source``, the files landed earlier are used. With a ``database``, the new tables are
-    published there too. Refused files and quality issues are reported and stop nothing. A refused
+    published there too, with their foreign keys. Refused files and quality issues are reported and stop nothing. A refused
     load leaves the old warehouse and report in place. Each step replaces its own output, so after a
     stop it is enough to run again.
     """
@@ -89,7 +97,8 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     log.info("Checking quality and writing the report")
     steps = [partial(checkpoint, _findings(warehouse)), partial(publish_report, warehouse, workspace.report_dir)]
     if database is not None:
-        steps.append(partial(database.replace_all, {table: warehouse.read(table) for table in WAREHOUSE_TABLES}))
+        tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
+        steps.append(partial(database.replace_all, tables, FOREIGN_KEYS))
     findings, report, *_ = side_by_side(workspace.spark, *steps)
     return _write_summary(workspace, files, outcome, findings, report)
 

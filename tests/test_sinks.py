@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from orderloom.operators.selection import Selection
 from orderloom.plans.dashboard import export_sales_detail
-from orderloom.schemas import ITEMS, PRODUCTS, Table
+from orderloom.schemas import FOREIGN_KEYS, ITEMS, PRODUCTS, Table
 from orderloom.sources.database import Database
 from orderloom.sources.dataset import read_star
 from orderloom.sources.documents import write_metrics_json
@@ -43,6 +44,23 @@ def test_exports_are_replaced_together_or_not_at_all(spark, tmp_path):
     assert [csv_rows(exports.path(name)) for name in "ab"] == [[{"id": "1"}], [{"id": "0"}]]
 
 
+def test_a_rerun_leaves_one_copy_for_any_reader(spark, tmp_path):
+    for size in (5, 2):
+        ExportFolder(spark, tmp_path).replace_all({"out": spark.range(size)})
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert csv_rows(str(tmp_path / "out")) == [{"id": "0"}, {"id": "1"}]
+
+
+def test_an_export_of_another_application_is_replaced_but_kept(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "part-0.csv").write_text("id\n7\n")
+    exports = ExportFolder(spark, tmp_path)
+    exports.replace_all({"out": spark.range(1)})
+    assert [csv_rows(path.removeprefix("file:")) for path in (exports.path("out"), *exports.unused_folders())] == [
+        *([{"id": "0"}], [{"id": "7"}])
+    ]
+
+
 def test_exports_are_sorted_across_their_parts(spark, tmp_path, odd_data, as_if_large):
     star, exports = read_star(spark, odd_data), ExportFolder(spark, tmp_path)
     export_clean_csv(star, exports)
@@ -69,9 +87,11 @@ def test_sql_parameters_are_only_ever_data(spark):
     # The injection attempts are made up for this test.
     texts = [*AWKWARD_TEXTS, "x' OR '1'='1", "x\\' OR true --", ":text"]
     register_views({"texts": frame(spark, "text string", [(text,) for text in [*texts, "other"]])})
-    in_list = "SELECT text FROM texts WHERE array_contains(:wanted, text)"
-    assert_same_rows(read_sql(spark, in_list, {"wanted": tuple(texts)}).collect(), [(text,) for text in texts])
-    assert read_sql(spark, in_list, {"wanted": []}).count() == 0
+    for test in ("array_contains(:wanted, text)", "text IN (:wanted)"):
+        in_list = f"SELECT text, 'IN (:wanted)' FROM texts WHERE {test}"
+        found = read_sql(spark, in_list, {"wanted": tuple(texts)}).collect()
+        assert_same_rows(found, [(text, "IN (:wanted)") for text in texts])
+        assert read_sql(spark, in_list, {"wanted": []}).count() == 0
     markers = {f"p{number}": text for number, text in enumerate(texts)}
     assert list(read_sql(spark, "SELECT " + ", ".join(f":{name}" for name in markers), markers).first()) == texts
 
@@ -96,7 +116,18 @@ def test_a_load_that_breaks_a_rule_leaves_the_old_table(spark, database, broken)
 
 
 def test_rows_that_a_retried_task_inserted_twice_end_up_once(spark, database, monkeypatch):
-    insert, repeats = database._insert, iter([2, 1])
-    monkeypatch.setattr(database, "_insert", lambda *load: [insert(*load) for _ in range(next(repeats))])
-    database.replace_all({PRODUCTS: frame(spark, PRODUCTS, [("P", "n", "c", "s")])})
-    assert database.read(PRODUCTS).count() == 1
+    insert, loads = database._insert, []
+    monkeypatch.setattr(database, "_insert", lambda *load: loads.append([insert(*load) for _ in range(2)]))
+    database.replace_all({PRODUCTS: frame(spark, PRODUCTS, [("P", "n", "c", "s"), ("P ", "n", "c", "s")])})
+    assert database.read(PRODUCTS).count() == 2 and len(loads) == 1
+
+
+def test_foreign_keys_refuse_an_id_that_differs_only_by_a_trailing_blank(spark, database):
+    key = FOREIGN_KEYS[2]
+    products = frame(spark, PRODUCTS, [("P", "n", "c", "s")])
+    good, bad = (frame(spark, ITEMS, [(1, "O", product, Decimal(1), 1, Decimal(0), Decimal(0))]) for product in ("P", "P "))
+    database.replace_all({ITEMS: good, PRODUCTS: products}, [key])
+    with pytest.raises(Py4JJavaError):
+        database.replace_all({ITEMS: bad, PRODUCTS: products.withColumn("category", F.lit("new"))}, [key])
+    assert [database.read(table).collect() for table in (ITEMS, PRODUCTS)] == [good.collect(), products.collect()]
+    assert database.foreign_key_count(ITEMS) == 1
