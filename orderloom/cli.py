@@ -6,26 +6,25 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.dashboard import kpi_period_change
 from orderloom.operators.quality import quality_report
 from orderloom.operators.selection import FILTERS, Selection
 from orderloom.operators.staging import action_counts
-from orderloom.plans import dashboard, merging
+from orderloom.plans import dashboard, ingesting, merging, publishing, weekly
 from orderloom.plans.refresh import Workspace, run_refresh
 from orderloom.plans.reporting import publish_report
 from orderloom.queries.catalog import all_queries
-from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES, WAREHOUSE_TABLES
+from orderloom.schemas import LINE_CHANGES, PRODUCTS, RAW_LINES, SELECTIONS, WAREHOUSE_TABLES
 from orderloom.session import build_session
-from orderloom.sources.database import Database
+from orderloom.sources.database import CONNECTIONS, Database
 from orderloom.sources.dataset import STAGED, read_star
 from orderloom.sources.sql import read_sql, register_views
-from orderloom.sources.store import Snapshot, TableStore
+from orderloom.sources.store import Snapshot
 from orderloom.streaming import bookings, feed, ingest
 from orderloom.streaming.runtime import StreamHome, read_stream, wait_for
 
@@ -55,6 +54,12 @@ def land(workspace: Workspace, options: argparse.Namespace) -> dict:
     return {"raw_path": workspace.raw_zone.root, **counts.asDict()}
 
 
+def ingest_files(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Add the delivered files that are new to the warehouse."""
+    workspace.raw_zone.land(options.source)
+    return {"new_files": ingesting.ingest_new_files(workspace.raw_zone, workspace.warehouse)}
+
+
 def report(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Only write the report, from the warehouse as it stands."""
     written = publish_report(_tables(workspace, options), workspace.report_dir)
@@ -69,12 +74,25 @@ def check(workspace: Workspace, options: argparse.Namespace) -> dict:
 def show_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Store all figures of a selection, and print its KPIs beside those of the period before."""
     star, selection = _tables(workspace, options).star(), _selection(options)
-    figures = TableStore(workspace.spark, f"{workspace.base_dir}/dashboard")
+    figures = workspace.dashboard
     dashboard.selection_summary(star, selection, figures)
-    kpis = kpi_period_change(star, selection.as_saved(workspace.spark)).drop("selection_id")
+    kpis = figures.read("kpi_period_change").drop("selection_id")
     return {"figures_path": figures.root, "kpis": _records(kpis)}
 
 
+def publish_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Store the filter options and all figures of the saved selections."""
+    selections = workspace.spark.read.schema(SELECTIONS.ddl).parquet(options.selections)
+    dashboard.publish_snapshot(_tables(workspace, options).star(), selections, workspace.dashboard)
+    return {"figures_path": workspace.dashboard.root}
+
+
+def publish(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Publish the warehouse to a SQL database with its foreign keys, holding back the rows that break them."""
+    publishing.publish_checked(workspace.warehouse.snapshot().star(), _database(workspace, options), workspace.held_back)
+    return {"held_back_path": workspace.held_back.root}
+
+
 def export(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Export the order lines of a selection as CSV."""
     dashboard.export_sales_detail(_tables(workspace, options).star(), _selection(options), workspace.exports)
@@ -103,6 +121,18 @@ def apply_changes(workspace: Workspace, options: argparse.Namespace) -> dict:
     return {"quarantined": workspace.warehouse.read(merging.QUARANTINED_CHANGES).count()}
 
 
+def follow_feed(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Apply each ended week of a change feed that has not been applied, to both facts and the summaries."""
+    changes = workspace.spark.read.schema(LINE_CHANGES.ddl).parquet(options.source)
+    return {"weeks": weekly.refresh_from_feed(changes, workspace.warehouse, datetime.now(UTC).date())}
+
+
+def unused(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """List the folders of earlier runs that are no longer needed, for a retention job to expire."""
+    holders = (workspace.warehouse, workspace.dashboard, workspace.held_back, workspace.exports)
+    return {"folders": [folder for holder in holders for folder in holder.unused_folders()]}
+
+
 def stream(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Run a streaming job, from where it last stopped."""
     table, job = STREAM_JOBS[options.job]
@@ -130,12 +160,17 @@ def build_parser() -> argparse.ArgumentParser:
         added.add_argument("--warehouse-dir", help="the warehouse's folder, if not below the base")
         added.add_argument("--verbose", action="store_true", help="log each step")
         if database:
-            added.add_argument("--database-url", help="JDBC address of a SQL database for the tables")
+            added.add_argument("--database-url", required=action is publish, help="JDBC address of a SQL database")
+            added.add_argument("--connections", type=int, default=CONNECTIONS, help="connections to it per table")
         return added
 
     refresh = command("run", run, database=True)
     refresh.add_argument("--source", help="delivered files; leave out to use those already landed")
     command("land", land).add_argument("--source", required=True, help="a file, folder or glob of delivered files")
+    command("ingest", ingest_files).add_argument("--source", required=True, help="the delivered files, old and new")
+    command("publish", publish, database=True)
+    saved = command("publish-dashboard", publish_dashboard, database=True)
+    saved.add_argument("--selections", required=True, help="the saved selections, as Parquet")
     command("report", report, database=True)
     command("check", check, database=True)
     for command_name, action in (("dashboard", show_dashboard), ("export", export)):
@@ -150,6 +185,8 @@ def build_parser() -> argparse.ArgumentParser:
     question.add_argument("--parameters", type=partial(json.loads, parse_float=Decimal), help="a JSON object")
     command("merge", merge).add_argument("--source", required=True, help="folder with the four stg_ tables")
     command("apply-changes", apply_changes).add_argument("--source", required=True, help="the feed, as Parquet")
+    command("follow-feed", follow_feed).add_argument("--source", required=True, help="the feed, as Parquet")
+    command("unused", unused)
     streaming = command("stream", stream)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--source", required=True, help="folder in which Parquet files arrive")
@@ -172,7 +209,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _database(workspace: Workspace, options: argparse.Namespace) -> Database | None:
-    return Database(workspace.spark, options.database_url) if options.database_url else None
+    return options.database_url and Database(workspace.spark, options.database_url, connections=options.connections)
 
 
 def _tables(workspace: Workspace, options: argparse.Namespace) -> Database | Snapshot:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import baskets, customers, identity, products, sketches, trends
+from orderloom.analytics import backlog, baskets, customers, identity, products, sketches, trends
 from orderloom.operators.selection import selected_lines
 from orderloom.queries.support import clean_lines, stored
 from orderloom.schemas import SELECTIONS
@@ -36,6 +36,11 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.shipping_lead_times(_orders(spark, data_dir))
 
 
+def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's placed but unshipped orders on every day: their number, value and greatest age."""
+    return backlog.open_order_backlog(_orders(spark, data_dir))
+
+
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly change in revenue, split into volume, price and assortment."""
     return products.price_volume_bridge(_lines(spark, data_dir))

@@ -194,3 +194,14 @@ FREQUENT_BASKETS = """
     SELECT array_to_string(labels, '|') AS sub_categories, len(labels)::INTEGER AS set_size, count(*) AS orders,
            count(*) / (SELECT n FROM size) AS support
     FROM held WHERE len(labels) > 0 GROUP BY labels"""
+
+OPEN_ORDER_BACKLOG = """
+    WITH orders AS (FROM wh_orders WHERE ship_date >= order_date),
+    days AS (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day FROM orders)
+    SELECT regions.region, day AS backlog_date, count(*) FILTER (order_date = day) AS placed,
+           count(*) FILTER (ship_date = day) AS shipped, count(*) FILTER (ship_date > day) AS open_orders,
+           ifnull(sum(sales_total) FILTER (ship_date > day), 0)::DECIMAL(24,4) AS open_value,
+           (day - min(order_date) FILTER (ship_date > day))::INTEGER AS oldest_open_days
+    FROM (SELECT DISTINCT region FROM orders) regions CROSS JOIN days
+    LEFT JOIN orders ON orders.region = regions.region AND day BETWEEN order_date AND ship_date
+    GROUP BY regions.region, day"""

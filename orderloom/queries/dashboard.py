@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import as_struct, union_all
 from orderloom.operators.selection import (
+    FILTERS,
     Selection,
     filter_options,
     previous_period,
@@ -16,7 +18,7 @@ from orderloom.operators.selection import (
     selected_lines,
 )
 from orderloom.plans import dashboard as jobs
-from orderloom.queries.support import scratch_store
+from orderloom.queries.support import scratch_store, stored_warehouse
 from orderloom.schemas import SELECTIONS, Star
 from orderloom.scratch import checkpoint, scratch_folder
 from orderloom.sources.dataset import read_star, read_table
@@ -79,6 +81,36 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("kpis")
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's release from a stored warehouse, and describe what it holds for each saved selection."""
+    store, selections = scratch_store(spark), read_table(spark, data_dir, SELECTIONS.name)
+    jobs.publish_snapshot(stored_warehouse(spark, data_dir).snapshot().star(), selections, store)
+    release = store.snapshot()
+    options = release.read("filter_options")
+    listed = union_all(
+        selections.selectExpr("selection_id", f"'{column}' AS dimension", f"explode(array_distinct({name})) AS value")
+        for name, column in FILTERS.items()
+    )
+    counted = {
+        "unknown_values": listed.dropna().join(options, ["dimension", "value"], "left_anti"),
+        "compared_kpis": release.read("kpi_period_change").where("pct_change IS NOT NULL"),
+        "day_rows": release.read("daily_trend"),
+        "product_rows": release.read("product_performance"),
+        "customer_rows": release.read("customer_performance"),
+    }
+    entries = [rows.selectExpr("selection_id", f"1 AS {name}") for name, rows in counted.items()]
+    described = union_all([release.read("period_kpis"), *entries]).groupBy("selection_id").agg(
+        F.expr("max(revenue) FILTER (WHERE is_current) AS revenue"),
+        F.expr("IF(min(orders) > 0, max(revenue) FILTER (WHERE NOT is_current), NULL) AS previous_revenue"),
+        *(F.count(name).alias(name) for name in counted),
+    )
+    offered = options.selectExpr("min(min_date) AS min_date", "max(max_date) AS max_date", "count(*) AS choices")
+    unknown, *others = counted
+    return described.withColumn("offered", as_struct(offered)).select(
+        "selection_id", "offered.*", unknown, "revenue", "previous_revenue", *others
+    )
+
+
 def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved selection's six KPIs against the period just before it."""
     return dashboard.kpi_period_change(*_inputs(spark, data_dir))

@@ -1,5 +1,7 @@
 """The dashboard queries restated in DuckDB SQL."""
 
+from orderloom.operators.selection import FILTERS
+
 LINES = """
     lines AS (
         SELECT * FROM wh_order_items JOIN wh_orders USING (order_id) JOIN wh_products USING (product_id)
@@ -129,3 +131,28 @@ TOP_CUSTOMERS_CONCENTRATION = f"""
     SELECT selection_id, position, customer_name, city, state, orders, revenue, profit,
            ifnull(100 * sum(revenue) OVER (PARTITION BY selection_id) / nullif(whole, 0), 0) AS top_share
     FROM ranked WHERE position <= 10"""
+
+_UNKNOWN_VALUES = " + ".join(
+    f"""(SELECT count(DISTINCT entry) FROM unnest({name}) listed(entry)
+         WHERE entry NOT IN (SELECT value FROM options WHERE dimension = '{column}'))"""
+    for name, column in FILTERS.items()
+)
+
+
+def _groups(columns: str) -> str:
+    return f"(SELECT count(DISTINCT row({columns})) FROM picked WHERE picked.selection_id = s.selection_id)"
+
+
+PUBLISH_DASHBOARD = f"""
+    WITH {_PICKED}, options AS ({DASHBOARD_FILTER_OPTIONS}), change AS ({KPI_PERIOD_CHANGE}),
+    before AS (
+        SELECT selection_id, sum(sales_amount)::DECIMAL(24,4) AS previous_revenue
+        FROM saved_selections JOIN lines ON start_date - order_date BETWEEN 1 AND end_date - start_date + 1 AND {_IN_LISTS}
+        WHERE selection_id IN (SELECT selection_id FROM change WHERE previous_value IS NOT NULL) GROUP BY ALL)
+    SELECT selection_id, (SELECT min(order_date) FROM wh_orders) AS min_date,
+           (SELECT max(order_date) FROM wh_orders) AS max_date, (SELECT count(*) FROM options) AS choices,
+           {_UNKNOWN_VALUES} AS unknown_values, revenue, previous_revenue,
+           (SELECT count(pct_change) FROM change WHERE change.selection_id = s.selection_id) AS compared_kpis,
+           {_groups("order_date")} AS day_rows, {_groups("product_name, category, sub_category")} AS product_rows,
+           {_groups("customer_id, city, state")} AS customer_rows
+    FROM saved_selections s JOIN ({_kpis("picked")}) USING (selection_id) LEFT JOIN before USING (selection_id)"""

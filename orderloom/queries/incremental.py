@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import changes, marts, staging
 from orderloom.operators.frames import union_all
-from orderloom.plans import merging
-from orderloom.queries.support import control_totals, scratch_store
+from orderloom.plans import merging, weekly
+from orderloom.queries.support import control_totals, scratch_store, stored_warehouse
 from orderloom.schemas import CUSTOMERS, DAILY_SALES, ITEMS, LINE_CHANGES, ORDERS
 from orderloom.scratch import materialize
 from orderloom.sources.dataset import STAGED, read_star, read_table
@@ -44,7 +44,7 @@ def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "wh_orders")
     store = scratch_store(spark, {ORDERS: orders, DAILY_SALES: marts.daily_sales(orders)})
     screened = merging.merge_staged_batch({ORDERS: read_table(spark, data_dir, "stg_orders")}, store)
-    touched = staging.daily_adjustments(screened[ORDERS]).selectExpr("order_date", "true AS refreshed").distinct()
+    touched = staging.refreshed_days(screened[ORDERS]).withColumn("refreshed", F.lit(True))
     return store.read(DAILY_SALES).join(touched, "order_date", "left").fillna(False, ["refreshed"])
 
 
@@ -56,6 +56,13 @@ def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read(ITEMS).join(merged.read(changes.CURRENT_LINES).select("item_id", "change_id"), "item_id", "left")
 
 
+def scheduled_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change feed to both facts and the summaries week by week, and give the log of the runs."""
+    store = stored_warehouse(spark, data_dir)
+    weekly.refresh_from_feed(read_table(spark, data_dir, LINE_CHANGES.name), store)
+    return store.read_or_empty(weekly.RUN_LOG)
+
+
 def restate_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New line counts and totals for just the orders that the change feed touches."""
     star = read_star(spark, data_dir)

@@ -69,6 +69,50 @@ APPLY_LINE_CHANGES = f"""
     FROM latest WHERE change_type != 'delete'
     UNION ALL SELECT *, NULL FROM wh_order_items ANTI JOIN latest USING (item_id)"""
 
+
+def _that_week(value: str, table: str) -> str:
+    return f"(SELECT {value} FROM {table} WHERE {table}.week_start = weeks.week_start)"
+
+
+def _sum_that_week(amount: str, table: str) -> str:
+    return _that_week(f"ifnull(sum({amount}), 0)::DECIMAL(24,4)", table)
+
+
+SCHEDULED_FEED_REFRESH = f"""
+    WITH feed AS (
+        SELECT DISTINCT *, date_trunc('week', received_at)::DATE AS arrival,
+               change_type = 'delete' OR ({COMPLETE} AND sales_amount > 0) AS valid
+        FROM order_line_changes),
+    weeks AS (SELECT arrival AS week_start, count(*) AS changes, count(*) FILTER (NOT valid) AS rejected FROM feed GROUP BY 1),
+    so_far AS (SELECT week_start, feed.* FROM weeks JOIN feed ON arrival <= week_start AND valid),
+    latest AS (
+        FROM so_far QUALIFY row_number() OVER (PARTITION BY week_start, item_id ORDER BY changed_at DESC, change_id DESC) = 1),
+    items AS (
+        SELECT week_start, order_id, product_id, sales_amount, profit FROM latest WHERE change_type != 'delete'
+        UNION ALL SELECT week_start, order_id, product_id, sales_amount, profit
+        FROM (FROM weeks, wh_order_items) ANTI JOIN latest USING (week_start, item_id)),
+    touched AS (
+        SELECT week_start, order_id FROM so_far WHERE change_type != 'delete'
+        UNION SELECT week_start, w.order_id FROM latest JOIN wh_order_items w USING (item_id)),
+    headers AS (
+        FROM (FROM so_far WHERE change_type != 'delete' UNION ALL BY NAME FROM weeks, wh_orders)
+        QUALIFY row_number() OVER (PARTITION BY week_start, order_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+    placed AS (
+        SELECT week_start, order_date, customer_id, sales_total, profit_total
+        FROM headers ANTI JOIN touched USING (week_start, order_id)
+        UNION ALL SELECT week_start, order_date, customer_id, sum(items.sales_amount), sum(items.profit)
+        FROM headers JOIN touched USING (week_start, order_id) JOIN items USING (week_start, order_id)
+        GROUP BY week_start, order_id, order_date, customer_id),
+    known AS (FROM placed SEMI JOIN wh_customers USING (customer_id)),
+    best AS (
+        SELECT week_start, sum(sales_amount) AS sold FROM items SEMI JOIN wh_products USING (product_id)
+        GROUP BY week_start, product_id QUALIFY row_number() OVER (PARTITION BY week_start ORDER BY sold DESC) <= 10)
+    SELECT *, {_that_week("count(*)", "placed")} AS orders, {_that_week("count(*)", "items")} AS order_items,
+           {_that_week("count(DISTINCT order_date)", "placed")} AS days,
+           {_sum_that_week("sales_total", "placed")} AS revenue, {_sum_that_week("profit_total", "placed")} AS profit,
+           {_sum_that_week("sold", "best")} AS top_revenue, {_sum_that_week("sales_total", "known")} AS customer_revenue
+    FROM weeks"""
+
 RESTATE_ORDER_TOTALS = f"""
     WITH {LATEST},
     touched AS (

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import union_all
 from orderloom.operators.marts import sales_totals, table_counts
-from orderloom.plans import loading, refresh
+from orderloom.plans import ingesting, loading, publishing, refresh
+from orderloom.plans.merging import quarantine_name
 from orderloom.queries.support import control_totals, file_lines, raw_lines, scratch_store
-from orderloom.schemas import MODEL_TABLES, ORDERS, WAREHOUSE_TABLES
-from orderloom.scratch import scratch_folder
+from orderloom.schemas import ITEMS, MODEL_TABLES, ORDERS, WAREHOUSE_TABLES
+from orderloom.scratch import materialize, scratch_folder
 from orderloom.session import is_local
-from orderloom.sources.database import Database
+from orderloom.sources.database import CONNECTIONS, Database
 from orderloom.sources.dataset import read_star
 from orderloom.sources.exports import MODEL_EXPORTS, ExportFolder
+from orderloom.sources.landing import RawZone
 from orderloom.sources.order_files import read_sales_tsv
 
 DATABASE_URL_SETTING = "spark.orderloom.database.url"
+CONNECTIONS_SETTING = "spark.orderloom.database.connections"
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,23 +85,69 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ORDERS)
 
 
-def publish_to_sql_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered files to an empty warehouse in two runs, the last file in the second, and give the ledger."""
+    zone, store, lines = RawZone(spark, scratch_folder(spark, "raw")), scratch_store(spark), file_lines(spark, data_dir)
+    (last_name,) = lines.agg(F.max("file_name")).first()
+    for arrived in (lines.where(F.col("file_name") < last_name), lines):
+        zone.land(arrived)
+        ingesting.ingest_new_files(zone, store)
+    return store.read_or_empty(ingesting.FILE_LEDGER)
+
+
+def publish_to_sql_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int | None = None
+) -> DataFrame:
     """Publish the model to a SQL database twice over, and measure what the database returns.
 
-    The address is ``url``, else the setting ``spark.orderloom.database.url``. A local session may
-    leave out both, and then uses a Derby database inside its own process.
+    ``url`` and ``connections`` default to the settings of those names under ``spark.orderloom.database``. A
+    local session may do without an address, and then uses a passing Derby database inside its own process.
     """
-    database = Database(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or _embedded_url(spark, data_dir))
-    tables = dict(read_star(spark, data_dir).tables())
-    for _ in range(2):
-        database.replace_all(tables)
-    totals = control_totals({table.name: database.read(table) for table in MODEL_TABLES})
-    return totals.select("table_name", "row_count", "text_chars", "revenue", "profit")
+    with _database(spark, url, connections) as database:
+        for _ in range(2):
+            database.replace_all(dict(read_star(spark, data_dir).tables()))
+        totals = control_totals({table.name: database.read(table) for table in MODEL_TABLES})
+        return materialize(totals.select("table_name", "row_count", "text_chars", "revenue", "profit"), "totals")
 
 
-def _embedded_url(spark: SparkSession, data_dir: str) -> str:
+def publish_checked_warehouse(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int | None = None
+) -> DataFrame:
+    """Publish all seven tables with enforced foreign keys twice over, and measure what arrived and what was held back.
+
+    The database is found as by :func:`publish_to_sql_database`.
+    """
+    quarantine = scratch_store(spark)
+    with _database(spark, url, connections) as database:
+        for _ in range(2):
+            publishing.publish_checked(read_star(spark, data_dir), database, quarantine)
+        held_back = {fact: quarantine.read(quarantine_name(fact)).count() for fact in (ORDERS, ITEMS)}
+        totals = union_all(
+            control_totals({table.name: database.read(table)}).selectExpr(
+                *("table_name", "row_count"),
+                f"{held_back.get(table, 0)}L AS held_back",
+                f"{database.foreign_key_count(table)} AS foreign_keys",
+                "revenue",
+            )
+            for table in WAREHOUSE_TABLES
+        )
+        return materialize(totals, "totals")
+
+
+@contextmanager
+def _database(spark: SparkSession, url: str | None, connections: int | None) -> Iterator[Database]:
+    connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+    if url := url or spark.conf.get(DATABASE_URL_SETTING, None):
+        yield Database(spark, url, connections=connections)
+        return
     if not is_local(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:orderloom_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]};create=true"
+    embedded = f"jdbc:derby:memory:orderloom_{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{embedded};create=true", connections=connections)
+    finally:
+        # Derby reports even a successful drop by an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{embedded};drop=true")

@@ -81,14 +81,30 @@ GUARDED_RELOAD = f"""
            IF(loaded, (SELECT {_money("orders", 0)} FROM orders), (SELECT {_money("orders", 0)} FROM wh_orders)) revenue
     FROM gate"""
 
-LOAD_WITH_QUARANTINE = f"""
-    WITH {CLEAN},
+_LOADABLE = f"""
     single AS (FROM clean QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY line_no) = 1),
-    agreeing AS (FROM single QUALIFY row({HEADER}) = first(row({HEADER})) OVER (PARTITION BY order_id ORDER BY line_no))
+    agreeing AS (FROM single QUALIFY row({HEADER}) = first(row({HEADER})) OVER (PARTITION BY order_id ORDER BY line_no))"""
+
+LOAD_WITH_QUARANTINE = f"""
+    WITH {CLEAN}, {_LOADABLE}
     SELECT order_id, {HEADER}, count(*) AS item_count,
            sum(sales)::DECIMAL(24,4) AS sales_total, sum(profit)::DECIMAL(24,4) AS profit_total
     FROM agreeing GROUP BY ALL"""
 
+_NEWCOMERS = ", ".join(
+    f"""(SELECT count(*) FROM (SELECT min(file_name) AS home FROM loaded GROUP BY {name}_id)
+         WHERE home = v.file_name) AS new_{name}s"""
+    for name in ("customer", "product", "order")
+)
+
+INGEST_NEW_FILES = f"""
+    WITH {_FROM_FILES}, {_LOADABLE},
+    loaded AS (FROM agreeing JOIN (SELECT line_no, file_name FROM ranked) USING (line_no))
+    SELECT v.file_name, accepted, count(line_no) AS loaded_lines,
+           IF(accepted, v.records, 0) - count(line_no) AS quarantined_lines, {_NEWCOMERS},
+           ifnull(sum(sales), 0)::DECIMAL(24,4) AS revenue
+    FROM verdicts v LEFT JOIN loaded USING (file_name) GROUP BY v.file_name, accepted, v.records"""
+
 PUBLISH_TO_SQL_DATABASE = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, count(*) AS row_count, {_text_chars(table)},
@@ -96,3 +112,20 @@ PUBLISH_TO_SQL_DATABASE = " UNION ALL ".join(
     FROM wh_{name}"""
     for name, table in zip(Star._fields, MODEL_TABLES)
 )
+
+PUBLISH_CHECKED_WAREHOUSE = """
+    WITH orders AS (FROM wh_orders SEMI JOIN wh_customers USING (customer_id)),
+    items AS (FROM wh_order_items SEMI JOIN orders USING (order_id) SEMI JOIN wh_products USING (product_id)),
+    best AS (SELECT sum(sales_amount) AS sold FROM items GROUP BY product_id ORDER BY sold DESC LIMIT 10),
+    sizes(table_name, row_count, source_rows, foreign_keys, sold) AS (
+        SELECT 'dim_customers', count(*), NULL, 0, NULL FROM wh_customers
+        UNION ALL SELECT 'dim_products', count(*), NULL, 0, NULL FROM wh_products
+        UNION ALL SELECT 'fact_orders', count(*), (SELECT count(*) FROM wh_orders), 1, sum(sales_total) FROM orders
+        UNION ALL
+        SELECT 'fact_order_items', count(*), (SELECT count(*) FROM wh_order_items), 2, sum(sales_amount) FROM items
+        UNION ALL SELECT 'daily_sales', count(DISTINCT order_date), NULL, 0, sum(sales_total) FROM orders
+        UNION ALL SELECT 'top_products', count(*), NULL, 0, sum(sold) FROM best
+        UNION ALL SELECT 'customer_summary', (SELECT count(*) FROM wh_customers), NULL, 0, sum(sales_total) FROM orders)
+    SELECT table_name, row_count, ifnull(source_rows - row_count, 0) AS held_back, foreign_keys,
+           IF(table_name LIKE 'dim%', NULL, ifnull(sold, 0))::DECIMAL(24,4) AS revenue
+    FROM sizes"""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import constraints, quality
+from orderloom.operators import constraints, drift, quality
 from orderloom.operators.frames import union_all
 from orderloom.schemas import Star
 from orderloom.sources.dataset import STAGED, WAREHOUSE, read_star
@@ -37,6 +37,11 @@ def check_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_both_layers(spark, data_dir, constraints.constraint_summary)
 
 
+def staged_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ten columns of the staged batch have shifted from the warehouse's."""
+    return drift.column_drift(read_star(spark, data_dir), read_star(spark, data_dir, STAGED))
+
+
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stated totals disagree with their lines."""
     star = read_star(spark, data_dir)

@@ -12,11 +12,11 @@ _FOREIGN_KEYS = (
 
 
 def _orphans(prefix: str, name: str) -> str:
-    """The number of rows that point to a key which that table lacks."""
+    """The number of parents that the rows of that table lack."""
     counts = (
         f"(SELECT count({column}) FROM {prefix}{child} ANTI JOIN {prefix}{parent} USING ({column}))"
         for _, child, parent, column in _FOREIGN_KEYS
-        if parent == name
+        if child == name
     )
     return " + ".join(["0::BIGINT", *counts])
 
@@ -92,13 +92,35 @@ CHECK_LOAD_GATE = " UNION ALL ".join(
                  count(DISTINCT {key}) FILTER (holders > 1) AS repeated_keys,
                  count(*) - (SELECT count(*) FROM {prefix}{name} WHERE COLUMNS(*) IS NOT NULL) AS incomplete_rows,
                  {_orphans(prefix, name)} AS orphan_rows
-          FROM (SELECT {key}, count(*) OVER (PARTITION BY {key}) AS holders FROM {prefix}{name}))
-    WHERE row_count + orphan_rows > 0"""
+          FROM (SELECT {key}, count(*) OVER (PARTITION BY {key}) AS holders FROM {prefix}{name}))"""
     for layer, prefix in _LAYERS.items()
     for name, table in zip(Star._fields, MODEL_TABLES)
     for key in table.key
 )
 
+
+def _drift(table: str, column: str, is_number: bool) -> str:
+    so_far = "OVER (ORDER BY value)" if is_number else "OVER (PARTITION BY value)"
+    outside = f"value NOT BETWEEN (SELECT min({column}) FROM wh_{table}) AND (SELECT max({column}) FROM wh_{table})"
+    return f"""
+    SELECT '{column}' AS column_name, ifnull(sum(w), 0)::BIGINT AS warehouse_values,
+           ifnull(sum(s), 0)::BIGINT AS staged_values,
+           IF(sum(w) > 0 AND sum(s) > 0, {"max(gap)" if is_number else "sum(gap) / 2"}, NULL) AS distance,
+           ifnull(sum(s) FILTER (ifnull({outside if is_number else "w = 0"}, true)), 0)::BIGINT AS unseen_values
+    FROM (SELECT *, abs(sum(w) {so_far} / sum(w) OVER () - sum(s) {so_far} / sum(s) OVER ()) AS gap
+          FROM (SELECT value, sum(side) AS s, count(*) - sum(side) AS w
+                FROM (SELECT {column} AS value, 0 AS side FROM wh_{table} UNION ALL SELECT {column}, 1 FROM stg_{table})
+                WHERE value IS NOT NULL GROUP BY value))"""
+
+
+STAGED_BATCH_DRIFT = " UNION ALL ".join(
+    [
+        *(_drift("order_items", name, True) for name in ("sales_amount", "quantity", "discount", "profit")),
+        _drift("order_items", "product_id", False),
+        *(_drift("orders", name, False) for name in ("ship_mode", "segment", "region", "state", "city")),
+    ]
+)
+
 ORDER_TOTAL_MISMATCHES = """
     SELECT order_id, count(item_id) AS line_count,
            ifnull(sum(sales_amount), 0)::DECIMAL(24,4) AS line_sales,

@@ -11,9 +11,10 @@ from orderloom.functions.measures import money, tally, total
 from orderloom.operators.cleaning import clean_sales
 from orderloom.operators.frames import union_all
 from orderloom.operators.sizing import spread
+from orderloom.plans.updating import store_warehouse
 from orderloom.schemas import FILE_LINES, RAW_LINES, Table
 from orderloom.scratch import scratch_folder
-from orderloom.sources.dataset import read_table, table_path
+from orderloom.sources.dataset import read_star, read_table, table_path
 from orderloom.sources.store import TableStore
 
 # The columns that hold a table's revenue and its profit, under the names that tables give them.
@@ -44,6 +45,13 @@ def scratch_store(spark: SparkSession, tables: Mapping[Table, DataFrame] | None
     return store
 
 
+def stored_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """A scratch store with the standing model, partitioned as a load leaves it, and its summaries."""
+    store = scratch_store(spark)
+    store_warehouse(read_star(spark, data_dir), store)
+    return store
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as ``table`` in a scratch store, and read them back."""
     return scratch_store(rows.sparkSession, {table: rows}).read(table)

@@ -1,20 +1,23 @@
 """Full and incremental loads: nothing is lost, a stop changes nothing, and a rerun is harmless."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators import marts
 from orderloom.operators.constraints import constraint_summary
-from orderloom.plans import loading, merging
+from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines
+from orderloom.plans import loading, merging, weekly
+from orderloom.plans.ingesting import FILE_LEDGER, QUARANTINED_RECORDS
 from orderloom.queries import incremental_sql
 from orderloom.schemas import CUSTOMERS, ITEMS, LINE_CHANGES, MODEL_TABLES, ORDERS, RAW_LINES, WAREHOUSE_TABLES
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import command
-from tests.samples import frame, odd_tables, raw_frame
+from tests.samples import frame, odd_tables, raw_frame, raw_line, tab_separated
 
 
 @pytest.fixture
@@ -55,12 +58,13 @@ def test_the_gate_finds_each_kind_of_violation(spark, odd_data):
     tables = odd_tables(seed=1)
     keys = Counter(row["customer_id"] for row in tables["stg_customers"] if row["customer_id"] is not None)
     found = {row.table_name: row[1:] for row in constraint_summary(read_star(spark, odd_data, STAGED)).collect()}
-    assert all(found[CUSTOMERS.name]) and found[CUSTOMERS.name] == (
+    assert all(found[CUSTOMERS.name][:3]) and found[CUSTOMERS.name] == (
         len(tables["stg_customers"]),
         sum(count > 1 for count in keys.values()),
         sum(any(row[name] is None for name in CUSTOMERS.columns) for row in tables["stg_customers"]),
-        sum(row["customer_id"] not in {None, *keys} for row in tables["stg_orders"]),
+        0,
     )
+    assert found[ORDERS.name][3] == sum(row["customer_id"] not in {None, *keys} for row in tables["stg_orders"]) > 0
 
 
 def test_a_merge_keeps_the_summaries_in_step_and_can_be_repeated(warehouse, tmp_path, odd_data):
@@ -93,3 +97,77 @@ def test_a_feed_applies_anew_after_a_full_reload(spark, warehouse):
     loading.build_warehouse(raw_frame(spark, {}, {}), warehouse)
     merging.apply_line_changes(deletion, warehouse)
     assert warehouse.read(ITEMS).select("item_id").collect() == [(1,)]
+
+
+@pytest.fixture
+def three_months(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "warehouse")
+    lines = ({"order_id": f"O-{month}", "order_date": f"{month}/4/2023"} for month in (1, 2, 3))
+    loading.build_warehouse(raw_frame(spark, *lines), store)
+    return store
+
+
+def test_a_month_is_selected_without_opening_the_other_months_of_either_fact(spark, three_months, tmp_path):
+    others = list(tmp_path.glob("warehouse/*/*/order_month=20230[13]/*.parquet"))
+    assert len(others) == 4
+    for file in others:
+        # Made-up bytes that would fail any scan of the file.
+        file.write_bytes(b"not Parquet")
+    star, february = three_months.snapshot().star(), Selection(date(2023, 2, 1), date(2023, 2, 28))
+    for lines in (sales_detail(star, february), saved_selection_lines(star, february.as_saved(spark))):
+        assert lines.select("item_id").collect() == [(2,)]
+
+
+def test_an_order_takes_its_lines_to_another_month_and_leaves_the_third_alone(three_months):
+    def files(month):
+        paths = (path for fact in (ORDERS, ITEMS) for path in three_months.read(fact).inputFiles())
+        return {path for path in paths if f"order_month={month}" in path}
+
+    january = files(202301)
+    moved = three_months.read(ORDERS).where("order_id = 'O-2'").withColumn("order_date", F.lit(date(2023, 3, 9)))
+    merging.merge_staged_batch({ORDERS: moved}, three_months)
+    assert len(january) == 2 and files(202301) == january and not files(202302)
+    march = sales_detail(three_months.snapshot().star(), Selection(date(2023, 3, 1), date(2023, 3, 31)))
+    assert sorted(march.select("item_id").collect()) == [(2,), (3,)]
+
+
+def test_rejects_outlive_the_next_batch_and_are_not_repeated(spark, three_months):
+    for name in ("first", "second", "first"):
+        merging.merge_staged_batch({CUSTOMERS: frame(spark, CUSTOMERS, [(name,)])}, three_months)
+    quarantined = three_months.read(merging.quarantine_name(CUSTOMERS)).select("customer_id", "reason")
+    assert sorted(quarantined.collect()) == [("first", "null_value"), ("second", "null_value")]
+
+
+def test_files_are_ingested_once_and_continue_what_is_stored(spark, tmp_path):
+    """Line 2 conflicts with its order. It still takes its id, so the second file cannot bring it again."""
+    deliveries = {
+        "a.tsv": [raw_line(1), raw_line(2, city="Elsewhere")],
+        "b.tsv": [raw_line(2), raw_line(3, city="Elsewhere"), raw_line(4, product_id="P-2"), raw_line(5, sales="0")],
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, lines in deliveries.items():
+        (inbox / name).write_text(tab_separated(lines))
+        assert command(tmp_path, "ingest", "--source", inbox) == {"new_files": 1}
+    assert command(tmp_path, "ingest", "--source", inbox) == {"new_files": 0}
+
+    tables = TableStore(spark, tmp_path / "warehouse").snapshot()
+    assert tables.manifest["number"] == 2
+    assert sorted(tables.read(FILE_LEDGER).collect()) == [("a.tsv", True, 1, 1, 1, 1, 1, 10.5), ("b.tsv", True, 1, 3, 0, 1, 0, 10.5)]
+    assert sorted(tables.read(QUARANTINED_RECORDS).select("row_id", "reason").collect()) == [
+        *(("2", "conflicting_header"), ("2", "repeated_row_id"), ("3", "conflicting_header"), ("5", "sales_not_positive"))
+    ]
+    assert tables.read(ORDERS).select("item_count", "sales_total").collect() == [(2, 21)]
+    for table, rebuilt in marts.summary_tables(tables.star()).items():
+        assert_same_rows(tables.read(table).collect(), rebuilt.collect())
+
+
+def test_the_feed_is_followed_week_by_week_and_each_week_once(spark, three_months):
+    """January 5 is a Sunday."""
+    times = [datetime(2025, 1, 5, 23, 59, 59), datetime(2025, 1, 6)]
+    feed = frame(spark, LINE_CHANGES, [(item, at, at, "delete", item) for item, at in enumerate(times, start=1)])
+    assert weekly.refresh_from_feed(feed, three_months, today=date(2025, 1, 12)) == [date(2024, 12, 30)]
+    assert weekly.refresh_from_feed(feed, three_months, today=date(2025, 1, 13)) == [date(2025, 1, 6)]
+    assert weekly.refresh_from_feed(feed, three_months) == []
+    assert sorted(row[1:] for row in three_months.read(weekly.RUN_LOG).collect()) == [
+        *((1, 0, 1, 1, 1, 10.5, 3.25, 10.5, 10.5), (1, 0, 2, 2, 2, 21, 6.5, 21, 21))
+    ]

@@ -14,11 +14,13 @@ RESTATED = {
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-# These promise rows, zeros or nulls even when there is no input at all.
+# These promise rows, zeros, nulls or an empty table even when there is no input at all.
 ANSWER_WHEN_EMPTY = [
     *("full_refresh_run", "clean_and_export", "guarded_reload", "raw_column_profile", "warehouse_metrics"),
     *("sales_report", "quality_report", "check_primary_keys", "check_foreign_keys", "check_not_null"),
     *("dashboard_snapshot", "dashboard_filter_options", "kpi_period_change", "merge_staged_batch", "sales_cube"),
+    *("check_load_gate", "staged_batch_drift", "publish_dashboard", "publish_checked_warehouse"),
+    *("ingest_new_files", "scheduled_feed_refresh", "open_order_backlog"),
 ]
 # Between them, these use every kind of salted join and sliced window.
 TAKE_ANOTHER_PLAN_WHEN_LARGE = [
