@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 # Less stored data than this is not worth a task of its own.
 MIN_TASK_BYTES = 128 << 10
 
+_SCAN_NODES = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
+
 
 def stored_bytes(rows: DataFrame) -> int | None:
     """The size of the inputs that ``rows`` is computed from; None if Spark does not know it."""
@@ -15,6 +17,17 @@ def stored_bytes(rows: DataFrame) -> int | None:
     return size if size < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are only picked from stored ones, so that computing them again is cheap and gives the same."""
+
+    def only_reads(plan) -> bool:
+        children = plan.children()
+        below = (only_reads(children.apply(number)) for number in range(children.size()))
+        return plan.nodeName() in _SCAN_NODES and plan.deterministic() and all(below)
+
+    return only_reads(rows._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether that many copies of the inputs of ``rows`` stay within the session's broadcast limit."""
     size = stored_bytes(rows)

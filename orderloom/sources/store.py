@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.frames import empty_frame
-from orderloom.operators.sizing import fits_one_task
+from orderloom.operators.sizing import fits_one_task, is_scan
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
@@ -104,7 +104,9 @@ class Release(Snapshot):
             self.replace(table, rows.where(f"NOT {deleted}"))
             return
         with scratch_scope(self.spark):
-            changes = materialize(table.as_stored(rows, f"{deleted} AS _deleted"), "changes")
+            changes = table.as_stored(rows, f"{deleted} AS _deleted")
+            if table.partitioning and not is_scan(changes):
+                changes = materialize(changes, "changes")
             stored, added = self.read(table, with_partition=True), changes.where("NOT _deleted").drop("_deleted")
             keys = changes.selectExpr(*(f"{column} AS _{column}" for column in table.key))
             same_key = [stored[column].eqNullSafe(keys[f"_{column}"]) for column in table.key]
