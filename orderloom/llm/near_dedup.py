@@ -44,10 +44,10 @@ class NearDuplicates:
     block_bytes: int = 4 << 20
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """For each row with an id: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+        """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-        The component is named after the smallest id reachable, and that document is the one kept. Repeated
-        rows each get their row, other columns are ignored, and an empty table gives an empty one.
+        The component is named after the smallest id reachable, and that document is the one kept. A row without
+        an id is kept, in no component. Other columns are ignored, and an empty table gives an empty one.
         """
         described, classes = self._link(texts_of(rereadable(docs)))
 
@@ -58,21 +58,22 @@ class NearDuplicates:
         return with_findings(described.select("doc_id", "n_shingles"), F.col("doc_id"), classes, derive)
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """One row for each class, with all its columns: that of the smallest id, and of its least text if it has several.
+        """The rows without an id, and one row of each class, with all their columns.
 
-        Rows without an id belong to no class and go.
+        That is the row of the smallest id, and of its least text if it has several.
         """
         docs = rereadable(docs)
         _, classes = self._link(texts_of(docs))
         keyed = docs.select(F.col("doc_id").cast("long").alias("member"), F.struct("*").alias("doc")).dropna()
         single = top_per_group(keyed, ["member"], [F.asc_nulls_last("doc.text")], 1)
-        return single.join(classes.where("member != leader"), "member", "left_anti").select("doc.*")
+        leaders = single.join(classes.where("member != leader"), "member", "left_anti")
+        return leaders.select("doc.*").union(docs.where("doc_id IS NULL"))
 
     def _link(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A description of each text, and the classes."""
         schema = "doc_id long, n_shingles long, n_bytes long, fingerprint binary, sketch binary, nodes array<long>"
         described = settle(map_batches(texts, self._describe, schema), "sketches")
-        filled = described.where("n_shingles > 0")
+        filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sets = first_per_key(filled, ["fingerprint"], ["doc_id"], ["doc_id", "n_bytes", "sketch", "nodes"])
         sets = settle(sets, "sets")
         originals = sets.selectExpr("fingerprint", "doc_id AS b")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import SLICE_ROWS, text_slices
-from orderloom.operators.sizing import spread
+from orderloom.operators.sizing import is_scan, spread
 from orderloom.scratch import checkpoint_root, materialize
 from orderloom.session import session_settings
 from orderloom.sources.files import Location, TemporaryFolder
@@ -20,7 +20,6 @@ from orderloom.sources.files import Location, TemporaryFolder
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).parents[1]
-_SCAN_NODES = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
 _supplied_applications: set[str] = set()
 
 
@@ -48,18 +47,12 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 
 def rereadable(rows: DataFrame) -> DataFrame:
     """``rows`` as a scan, which is cheap to repeat and gives a retried task the same rows in the same order."""
-    return rows if _is_scan(rows._jdf.queryExecution().optimizedPlan()) else settle(rows, "input")
-
-
-def _is_scan(plan) -> bool:
-    children = plan.children()
-    below = (_is_scan(children.apply(number)) for number in range(children.size()))
-    return plan.nodeName() in _SCAN_NODES and plan.deterministic() and all(below)
+    return rows if is_scan(rows) else settle(rows, "input")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the documents that have an id, spread over the cores if they are few."""
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)").where("doc_id IS NOT NULL")
+    """The ``doc_id`` and ``text`` of the documents, spread over the cores in a fixed order if they are few."""
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
     dealt = spread(texts, "doc_id")
     return texts if dealt is texts else dealt.sortWithinPartitions("doc_id", "text")
 

@@ -93,7 +93,7 @@ class RepeatedPassages:
         docs = rereadable(docs)
         # The variant tells apart the texts of rows that share an id.
         variant = F.hash(F.col("text").cast("string"))
-        texts = texts_of(docs).withColumn("variant", variant)
+        texts = texts_of(docs).where("doc_id IS NOT NULL").withColumn("variant", variant)
         waves = 1 if fits_one_task(docs) else self.waves
         marks = union_all(settle(self._mark(texts, wave, waves), "repeats") for wave in range(waves))
 

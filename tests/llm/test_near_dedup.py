@@ -13,6 +13,7 @@ from orderloom.llm import queries
 from orderloom.llm.chosen_paths import Forest
 from orderloom.llm.near_dedup import NearDuplicates
 from orderloom.llm.shingles import ShingleSets
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -74,11 +75,11 @@ def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(4, 170_000)
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, "X", long_text, edited(long_text, 1, 900)], start=-3), (40, "twice"), (40, "twice")]
     docs = documents(spark, [*rows, (None, "x")]).selectExpr("*", "1 AS member", "2 AS leader", "3 AS position", "4 AS doc")
-    expected = brute_force(rows, 5)
-    assert sorted(NearDuplicates().classes(docs).collect()) == expected
+    expected = [*brute_force(rows, 5), (None, 1, None, True)]
+    assert_same_rows(NearDuplicates().classes(docs).collect(), expected)
     kept = NearDuplicates().drop(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.drop("text").collect()) == sorted({(row[0], 1, 2, 3, 4) for row in expected if row[3]})
+    assert_same_rows(kept.drop("text").collect(), {(row[0], 1, 2, 3, 4) for row in expected if row[3]})
 
 
 def test_an_empty_table(spark):
