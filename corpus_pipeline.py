@@ -28,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of documents that share four fifths of their five-word shingles.
 
-    Of rows that repeat an id, one stays. A row without an id cannot be referred to, and goes.
+    Of rows that repeat an id, one stays. A row without an id or without a word links with nothing, and stays.
     """
     return NearDuplicates(width=5).drop(docs)
 
