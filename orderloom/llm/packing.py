@@ -12,6 +12,7 @@ import heapq
 import math
 from bisect import insort
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ GROUP_DOCUMENTS = 2048
 MAX_GROUP_PIECES = 8192
 
 _SMALLEST_FILLER = 16
+_JOINED_WORDS = 256
 
 
 def cut_pieces(
@@ -48,7 +50,7 @@ def cut_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tokenize_and_cut(batches: Batches) -> Batches:
-        encode = Encoder(shared.value)
+        encode = _worker_encoder(shared.value)
         for batch in sliced(batches):
             ids, offsets = encode(batch["text"])
             totals = np.diff(offsets) + 1
@@ -164,12 +166,16 @@ def difference(sizes: Sequence[int], count: int) -> list[tuple[int, tuple[int, .
 
 
 class Encoder:
-    """Gives the ids of texts end to end, with their offsets, within one task."""
+    """Gives the ids of texts end to end, with their offsets."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = vocabulary.tokenizer()
         self._cutter = WordCutter(vocabulary.added_tokens) if vocabulary.word_by_word else None
-        self._ids = WordCache(self._encode, pa.binary())
+        self._ids, self._word_ends = WordCache(self._encode, pa.binary()), None
+        if vocabulary.word_end:
+            ids = self._tokenizer.get_vocab()
+            self._word_ends = np.zeros(max(ids.values()) + 1, bool)
+            self._word_ends[[number for entry, number in ids.items() if entry.endswith(vocabulary.word_end)]] = True
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._cutter:
@@ -179,7 +185,28 @@ class Encoder:
         content, offsets = to_bytes(self._ids(words))
         return content.view("<u4"), offsets[word_offsets] // 4
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lists = pa.array(ids, pa.list_(pa.uint32()))
-        return from_bytes(lists.values.to_numpy(), lists.offsets.to_numpy()).to_numpy(zero_copy_only=False)
+    def _encode(self, words: list[str]) -> pa.Array:
+        """Each call of the tokenizer costs more than a word does, so words of letters share their calls."""
+        joinable = np.array([self._word_ends is not None and word.lstrip(" \n").isalpha() for word in words], bool)
+        order, count = np.argsort(~joinable, kind="stable"), int(joinable.sum())
+        words = [words[position] for position in order.tolist()]
+        batches = (words[start : min(start + _JOINED_WORDS, count)] for start in range(0, count, _JOINED_WORDS))
+        parts = [*map(self._encode_together, batches), self._encode_apart(words[count:])]
+        return pa.concat_arrays(parts).take(np.argsort(order))
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Every word gives at least one word end. So if there are no more ends than words, the ends part them."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        offsets = np.flatnonzero(np.append(True, self._word_ends[ids]))
+        return from_bytes(ids, offsets) if len(offsets) == len(words) + 1 else self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """Spark reuses its Python workers, so the words that one task has encoded serve the next."""
+    return Encoder(vocabulary)

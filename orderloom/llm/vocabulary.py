@@ -29,6 +29,8 @@ class Vocabulary:
     byte_level: bool
     # Whether a text encodes as its words do one by one.
     word_by_word: bool
+    # If white space is dropped, the suffix that marks the last token of a word.
+    word_end: str | None
 
     @classmethod
     def read(cls, file_name: str, folder: str | None = None) -> Vocabulary:
@@ -45,8 +47,10 @@ class Vocabulary:
             and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
         )
         byte_level = plain and not splits and not normalizers and last.get("use_regex", True)
-        word_ends = plain and splits == [_WORD_SPLIT] and all(step in _WORD_NORMALIZERS for step in normalizers)
-        return cls(definition, tuple(token["content"] for token in added), byte_level, byte_level or word_ends)
+        spaceless = plain and splits == [_WORD_SPLIT] and all(step in _WORD_NORMALIZERS for step in normalizers)
+        word_end = config["model"].get("end_of_word_suffix") if spaceless else None
+        added_tokens = tuple(token["content"] for token in added)
+        return cls(definition, added_tokens, byte_level, byte_level or spaceless, word_end)
 
     def tokenizer(self) -> Tokenizer:
         """The tokenizer, without truncation or padding, on the one core that a task has."""

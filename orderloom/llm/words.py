@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 from orderloom.llm.arrays import from_bytes, to_bytes, to_list
 
-CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 120
+# Room for about a million words.
+CACHE_BYTES = 16 << 20
+_SLOTS = 1 << 22
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -47,19 +50,32 @@ class WordCutter:
 class WordCache:
     """Remembers what a costly function gives for words, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType):
+    def __init__(self, compute: Callable[[list[str]], Sequence | pa.Array], result_type: pa.DataType):
         self._compute, self._result_type = compute, result_type
-        self._known, self._bytes = {}, 0
+        self._forget()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        coded, known = words.dictionary_encode(), self._known
-        distinct = to_list(coded.dictionary)
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, self._compute([word.decode("utf-8", "replace") for word in new])))
-        self._bytes += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return pa.array([known[word] for word in distinct], self._result_type).take(coded.indices)
+        if self._words.nbytes > CACHE_BYTES:
+            self._forget()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        # A slot names the last word that hashed to it, so a hit is checked against that word.
+        slots = (word_hashes(distinct) % _SLOTS).astype(np.int32)
+        entries = self._slots[slots]
+        missed = pc.not_equal(self._words.take(entries), distinct).fill_null(True).to_numpy(zero_copy_only=False)
+        new = distinct.filter(missed)
+        entries[missed] = self._slots[slots[missed]] = len(self._words) + np.arange(len(new))
+        results = pa.array(self._compute([word.decode("utf-8", "replace") for word in to_list(new)]), self._result_type)
+        self._words, self._results = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._results, results])
+        return self._results.take(entries).take(coded.indices)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words, self._results = pa.nulls(1, pa.binary()), pa.nulls(1, self._result_type)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(words)), np.uint64, len(words))
 
 
 def _byte_table(members: set[int]) -> np.ndarray:
