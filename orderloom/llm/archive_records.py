@@ -64,7 +64,8 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         if opens_file:
             version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
         url, address, content_type = (_printable(fields[name]) for name in ("url", "address", "content_type"))
-        yield ArcRecord(start, url.replace(" ", "%20"), address, _iso_date(fields["date"]), content_type, *split_http(content))
+        date = _iso_date(fields["date"])
+        yield ArcRecord(start, url.replace(" ", "%20"), address, date, content_type, *split_http(content))
 
 
 def format_warc(fields: Mapping[str, str | None], block: bytes) -> bytes:

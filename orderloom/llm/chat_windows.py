@@ -63,8 +63,10 @@ def format_windows(
         raise ValueError("The history allowance must be at least 0 and below the budget.")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     tokens = F.greatest(count(text).cast("long"), F.lit(0)) + TEMPLATE_TOKENS
+    # Within a struct, a null id joins like any other.
+    conversation = F.struct("conv_id").alias("conversation")
     rows = rereadable(turns).select(
-        F.struct("conv_id").alias("conversation"), "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens")
+        conversation, "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens")
     )
     rows = rows.withColumn("digest", F.expr("unhex(md5(concat(to_json(struct(conversation, turn, role)), text)))"))
 

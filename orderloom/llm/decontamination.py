@@ -159,7 +159,8 @@ def _describe(
     rows = np.searchsorted(offsets, starts, "right") - 1
     members = tokens[starts[:, None] + np.arange(width)].view(np.int64).ravel()
     lists = pa.ListArray.from_arrays(np.arange(len(starts) + 1) * width, members)
-    return rows, {"key": keys, "template": np.full(len(keys), template), "position": starts - offsets[rows], "tokens": lists}
+    positions = starts - offsets[rows]
+    return rows, {"key": keys, "template": np.full(len(keys), template), "position": positions, "tokens": lists}
 
 
 def _union_of(arrays: str) -> Column:

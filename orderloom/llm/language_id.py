@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import mix, offsets_of, owners_of, run_offsets, to_list
@@ -105,7 +105,7 @@ def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score:
     return judged.where((F.col("found.score") > 0) & (F.col("found.score") >= min_score)).select("doc.*")
 
 
-def _nearest(docs: DataFrame, profiles: LanguageProfiles) -> F.Column:
+def _nearest(docs: DataFrame, profiles: LanguageProfiles) -> Column:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(profiles)
     classify = text_function(spark, "language string, score double", lambda: shared.value.classify, _BLOCK_TEXTS)

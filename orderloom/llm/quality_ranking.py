@@ -69,7 +69,8 @@ def preference_pairs(labels: DataFrame, opponents: int = 4) -> DataFrame:
     ``opponents`` times. So the pairs grow in proportion to the labels. Nulls and other labels are ignored,
     and a repeated row counts once.
     """
-    labelled = settle(labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").distinct(), "labels")
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    labelled = settle(usable.select("doc_id", "label").distinct(), "labels")
     rarer = min(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     dealt = labelled.withColumn("deal", F.expr(f"explode(sequence(1, {opponents}))")).selectExpr(
         "doc_id", "label", "xxhash64(doc_id, deal) AS draw", f"struct(deal, pmod(draw, {max(1, rarer // 2)})) AS heat"
@@ -125,7 +126,7 @@ def bradley_terry(differences: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def quantile_cut(ranked: DataFrame, share: float) -> float:
-    """The highest merit on the grid below which at most ``share`` of all ``ranked`` documents lie; ties stay together."""
+    """The highest cut below which at most ``share`` of all ``ranked`` documents lie; ties stay together."""
     cuts, counts = _grid(ranked, F.count("*"))
     below = np.concatenate([[0], np.cumsum(counts)])
     return float(cuts[np.searchsorted(below, share * below[-1], "right") - 1])
@@ -148,7 +149,7 @@ def best_share(ranked: DataFrame, labels: DataFrame) -> float:
 
 
 def apply_cut(ranked: DataFrame, cut: float, pass_mark: float = 0.5) -> DataFrame:
-    """Add or replace ``score``, from 0 to 1 and ``pass_mark`` at the ``cut``, and ``predicted``: 1 from that mark on."""
+    """Add or replace ``score`` (0 to 1, and ``pass_mark`` at the ``cut``) and ``predicted`` (1 from there on)."""
     score = 1 / (1 + F.exp(cut - F.col("merit") - math.log(pass_mark / (1 - pass_mark))))
     return ranked.withColumns({"score": score, "predicted": (score >= pass_mark).cast("int")})
 
@@ -187,7 +188,8 @@ def _grid(ranked: DataFrame, *aggregates: Column) -> tuple[np.ndarray, ...]:
     """Cuts below, between and above the occupied cells of the grid, and the ``aggregates`` of each cell."""
     cell = F.floor(F.asinh("merit") * _GRID_STEPS).alias("cell")
     named = (aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates))
-    cells, *values = (column.to_numpy() for column in ranked.groupBy(cell).agg(*named).toArrow().sort_by("cell").columns)
+    occupied = ranked.groupBy(cell).agg(*named).toArrow().sort_by("cell")
+    cells, *values = (column.to_numpy() for column in occupied.columns)
     if not len(cells):
         return np.zeros(1), *values
     lows, highs = np.sinh(cells / _GRID_STEPS), np.sinh((cells + 1) / _GRID_STEPS)

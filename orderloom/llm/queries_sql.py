@@ -5,13 +5,15 @@ def _components(table: str, key: str) -> str:
     """The smallest id that each row of a table reaches over the rows (``a``, ``b``) of ``links``."""
     return f"""
     reached(id, other) AS (SELECT {key}, {key} FROM {table} UNION SELECT id, b FROM reached JOIN links ON other = a),
-    components AS (SELECT id AS {key}, min(other) AS component_id, id = component_id AS kept FROM reached GROUP BY id)"""
+    components AS (
+        SELECT id AS {key}, min(other) AS component_id, id = component_id AS kept FROM reached GROUP BY id)"""
 
 
 EMBEDDING_DUPLICATES = f"""
     WITH RECURSIVE usable AS MATERIALIZED (
         SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+          AND len([x FOR x IN embedding IF x != 0]) > 0),
     links AS (
         SELECT one.vec_id AS a, other.vec_id AS b FROM usable one JOIN usable other ON one.vec_id != other.vec_id
         WHERE CASE WHEN len(one.v) = len(other.v) THEN list_cosine_similarity(one.v, other.v) >= 0.95 END),
@@ -24,7 +26,8 @@ NEAR_DUPLICATE_CLASSES = rf"""
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
         FROM documents),
     shingles AS (
-        SELECT DISTINCT doc_id, unnest([concat_ws(' ', w[n], w[n + 1]) FOR n IN range(1, greatest(len(w), 2))]) AS shingle
+        SELECT DISTINCT doc_id,
+               unnest([concat_ws(' ', w[n], w[n + 1]) FOR n IN range(1, greatest(len(w), 2))]) AS shingle
         FROM words WHERE len(w) > 0),
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
     links AS (

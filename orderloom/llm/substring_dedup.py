@@ -73,7 +73,7 @@ class RepeatedPassages:
             raise ValueError(f"A passage has {GRAM_BYTES} to 4096 bytes, and there is at least one wave.")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Add ``removed``, the maximal runs of repeated bytes as (``start``, ``stop``) from 0, and the ``kept`` bytes."""
+        """Add ``removed``, the maximal repeated runs as (``start``, ``stop``) in bytes, and the ``kept`` bytes."""
         name = unused_name(docs, "cut")
         cut = self._cut(docs, name, whole_characters=False)
         return cut.withColumns({field: cut[name][field] for field in ("removed", "kept")}).drop(name)

@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.decoders import ByteLevel
 
@@ -42,9 +42,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFra
     shared = spark.sparkContext.broadcast((vocabulary, prove_whole_tokens(vocabulary)))
     count = text_function(spark, "long", lambda: TokenCounter(*shared.value))
     n_bytes = F.expr("CAST(coalesce(octet_length(text), 0) AS BIGINT)")
-    return with_derived(
-        docs, count(F.col("text")), lambda tokens: {"n_bytes": n_bytes, "n_tokens": tokens, "over_limit": tokens > limit}
-    )
+
+    def derive(tokens: Column) -> dict[str, Column]:
+        return {"n_bytes": n_bytes, "n_tokens": tokens, "over_limit": tokens > limit}
+
+    return with_derived(docs, count(F.col("text")), derive)
 
 
 class TokenCounter:

@@ -46,6 +46,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _DAMAGE = (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error)
 _CAPTURE = "record_id string, url string, date string, http_headers map<string, string>"
 _PAYLOAD = "payload_bytes long, payload_digest string"
+_RECORD = f"file string, record_type string, {_CAPTURE}, refers_to string, {_PAYLOAD}, intact boolean, payload binary"
 
 
 def index_arc_files(files: DataFrame) -> DataFrame:
@@ -72,21 +73,28 @@ def convert_archives(
     under their name only when complete and always with the same bytes, so a task can safely run again.
     """
     files = list_archives(spark, arc_folder, "arc")
-    index = index_arc_files(files).where(F.col("url").rlike("(?i)^https?:") & (F.col("payload_bytes") >= min_revisit_bytes))
-    rank = F.col(precedence) if isinstance(precedence, str) else precedence
-    place = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "file", "offset")
-    captures = index.select("payload_digest", place.alias("place"), F.struct("record_id", "url", "date").alias("capture"))
-    captures = settle(captures, "captures")
-
-    payloads = captures.groupBy("payload_digest").agg(F.min_by("capture", "place").alias("original"), F.count("*").alias("n"))
-    repeats = measured_join(captures, payloads.where("n > 1"), "payload_digest").where("capture != original")
-    revisits = repeats.groupBy("place.file").agg(F.collect_list(F.struct("place.offset", "original")).alias("revisits"))
-
+    revisits = _plan_revisits(index_arc_files(files), precedence, min_revisit_bytes)
     convert = partial(_convert_file, Location(spark, warc_folder).uri(), level)
     schema = "file string, warc_path string, responses long, revisits long, resources long, fault string"
     return settle(_map_files(files.join(revisits, "file", "left"), convert, schema), "converted")
 
 
+def _plan_revisits(index: DataFrame, precedence: Column | str, min_bytes: int) -> DataFrame:
+    """For each ``file`` that has any, its ``revisits``: the offset of each, and the capture that it repeats."""
+    rank = F.col(precedence) if isinstance(precedence, str) else precedence
+    captures = index.where(F.col("url").rlike("(?i)^https?:") & (F.col("payload_bytes") >= min_bytes)).select(
+        "payload_digest",
+        F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "file", "offset").alias("place"),
+        F.struct("record_id", "url", "date").alias("capture"),
+    )
+    captures = settle(captures, "captures")
+    payloads = captures.groupBy("payload_digest").agg(
+        F.expr("min_by(capture, place) AS original"), F.count("*").alias("n")
+    )
+    repeats = measured_join(captures, payloads.where("n > 1"), "payload_digest").where("capture != original")
+    return repeats.groupBy("place.file").agg(F.collect_list(F.struct("place.offset", "original")).alias("revisits"))
+
+
 def read_archives(spark: SparkSession, warc_folder: str, payloads: bool = True) -> DataFrame:
     """One row for each record of the ``.warc`` and ``.warc.gz`` files, with or without its ``payload``.
 
@@ -94,8 +102,7 @@ def read_archives(spark: SparkSession, warc_folder: str, payloads: bool = True)
     matches a SHA-1 digest that the record states. A revisit has the digest that it states and no size. A
     damaged file fails the job.
     """
-    schema = f"file string, record_type string, {_CAPTURE}, refers_to string, {_PAYLOAD}, intact boolean, payload binary"
-    records = _map_files(list_archives(spark, warc_folder, "warc"), partial(_read_file, payloads), schema)
+    records = _map_files(list_archives(spark, warc_folder, "warc"), partial(_read_file, payloads), _RECORD)
     return records if payloads else records.drop("payload")
 
 
@@ -109,7 +116,10 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def list_archives(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """The ``path`` of each archive at any depth, and its name as ``file``; Spark skips names that start with _ or a dot."""
+    """The ``path`` of each archive at any depth, and its name below the folder as ``file``.
+
+    Names that start with _ or a dot mark unfinished files, and are passed over.
+    """
     root = Location(spark, folder).uri()
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     paths = reader.option("pathGlobFilter", f"*.{{{ending},{ending}.gz}}").load(root)

@@ -28,10 +28,16 @@ def test_windows_worked_by_hand(spark):
     roles = ["system", *["user", "assistant"] * 3]
     turns = spark.createDataFrame([(1, n, role, f"turn{n}") for n, role in enumerate(roles)], SCHEMA)
     windows = read_back(format_windows(turns, budget=40, history=10, count=F.length))[1]
-    assert [[int(turn.text[-1]) for turn in window.turns] for window in windows] == [[0, 1, 2, 3], [0, 3, 4, 5], [0, 5, 6]]
-    assert [(window.first_turn, window.n_repeated, window.n_tokens) for window in windows] == [(1, 0, 40), (5, 2, 40), (7, 2, 30)]
+    assert [
+        [int(turn.text[-1]) for turn in window.turns] for window in windows
+    ] == [[0, 1, 2, 3], [0, 3, 4, 5], [0, 5, 6]]
+    assert [
+        (window.first_turn, window.n_repeated, window.n_tokens) for window in windows
+    ] == [(1, 0, 40), (5, 2, 40), (7, 2, 30)]
     assert windows[2].text == (
-        "<|im_start|>system\nturn0<|im_end|>\n<|im_start|>user\nturn5<|im_end|>\n<|im_start|>assistant\nturn6<|im_end|>\n"
+        "<|im_start|>system\nturn0<|im_end|>\n"
+        "<|im_start|>user\nturn5<|im_end|>\n"
+        "<|im_start|>assistant\nturn6<|im_end|>\n"
     )
     assert windows[2].loss_spans == [(windows[2].text.index("turn6"), 5)]
 
@@ -41,7 +47,9 @@ def test_random_conversations_keep_every_rule(spark, as_if_large):
     for conv_id, length in enumerate([1500, *(chooser.randint(1, 30) for _ in range(60))]):
         opening = [("system", "s" * chooser.choice([0, 10, 40, 200]))] * (conv_id % 2 == 0)
         sizes = [chooser.choice([0, 3, 8, 20, 45, 80, 300]) for _ in range(length)]
-        conversations[conv_id] = opening + [(chooser.choice(["user", "assistant"]), f"{n}".ljust(size)) for n, size in enumerate(sizes)]
+        conversations[conv_id] = opening + [
+            (chooser.choice(["user", "assistant"]), f"{n}".ljust(size)) for n, size in enumerate(sizes)
+        ]
     rows = [(conv_id, 7 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     found = read_back(format_windows(spark.createDataFrame(rows, SCHEMA), budget=120, history=30, count=F.length))
 
@@ -51,7 +59,9 @@ def test_random_conversations_keep_every_rule(spark, as_if_large):
     for conv_id, turns in conversations.items():
         system = turns[: conv_id % 2 == 0]
         assert new_turns(found[conv_id]) == turns
-        assert [text for window in found[conv_id] for text in window.targets] == [text for role, text in turns if role == "assistant"]
+        assert [
+            text for window in found[conv_id] for text in window.targets
+        ] == [text for role, text in turns if role == "assistant"]
         for window in found[conv_id]:
             history, first = window.turns[len(system) : window.n_repeated], window.first_turn - 1
             assert window.turns[: len(system)] == system

@@ -41,10 +41,14 @@ def test_what_counts_as_a_leak(spark):
 
 def test_odd_rows_and_clashing_columns(spark, as_if_large):
     words, numbers = PASSAGE.split(), " ".join(map(str, range(100, 130)))
-    clean = [*enumerate(ODD_TEXTS), (20, " ".join(words[:12])), (21, " ".join(words[12:24])), (22, numbers), (30, "clean")]
+    clean = [
+        *enumerate(ODD_TEXTS), (20, " ".join(words[:12])), (21, " ".join(words[12:24])), (22, numbers), (30, "clean")
+    ]
     leaked = [(30, PASSAGE), (None, PASSAGE), (31, f"{PASSAGE} " * 40), *[(32, f"{prose(2, 160_000)} {PASSAGE}")] * 2]
     docs = documents(spark, clean + leaked).selectExpr("*", "'x' AS contaminated", "1 AS row", "2 AS doc")
-    items = benchmark(spark, [(5, None), (6, ""), (None, prose(3, 20)), (7, PASSAGE), (8, " ".join(map(str, range(30))))])
+    items = benchmark(
+        spark, [(5, None), (6, ""), (None, prose(3, 20)), (7, PASSAGE), (8, " ".join(map(str, range(30))))]
+    )
     flagged = Decontaminator().flag(docs, items).select("contaminated", "n_items", "item_id", "matched_words", "row")
     assert sorted(flagged.collect()) == [(False, 0, None, 0, 1)] * len(clean) + [(True, 1, 2, 60, 1)] * len(leaked)
     assert sorted(Decontaminator().drop(docs, items).collect()) == [(*row, "x", 1, 2) for row in clean]

@@ -25,7 +25,9 @@ def test_links_equal_brute_force_in_one_block_and_in_many(spark, block_numbers):
     centres = random.normal(size=(60, 40)) * np.linspace(3, 0.3, 40)
     borderline = centres[random.integers(60, size=1100)] + random.normal(scale=0.42, size=(1100, 40))
     crowd = centres[0] + random.normal(scale=0.01, size=(200, 40))
-    matrix = np.vstack([borderline, crowd, np.repeat(centres[1:2], 300, axis=0), centres[2] * np.arange(1, 30)[:, None]])
+    matrix = np.vstack(
+        [borderline, crowd, np.repeat(centres[1:2], 300, axis=0), centres[2] * np.arange(1, 30)[:, None]]
+    )
     ids = (random.permutation(len(matrix)) - 5).tolist()
     vectors = spark.createDataFrame(list(zip(ids, matrix.tolist())), SCHEMA)
     assert results(find_similar_vectors(vectors, block_numbers=block_numbers)) == brute_force(ids, matrix)

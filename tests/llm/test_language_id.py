@@ -50,7 +50,9 @@ def test_odd_texts_and_clashing_columns(spark, profiles):
 
 
 def test_a_tie_goes_to_the_least_name(spark):
-    twins = language_id.learn_profiles(spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string"))
+    twins = language_id.learn_profiles(
+        spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string")
+    )
     assert twins.classify(pa.array(["same"]))[0]["language"].as_py() == "a"
 
 

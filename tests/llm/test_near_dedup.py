@@ -25,7 +25,9 @@ def shingles(text, width):
 
 
 def similar(one, other):
-    return bool(one) and 5 * min(len(one), len(other)) >= 4 * len(other) and 9 * len(one & other) >= 4 * (len(one) + len(other))
+    return bool(one) and 5 * min(len(one), len(other)) >= 4 * len(other) and 9 * len(one & other) >= 4 * (
+        len(one) + len(other)
+    )
 
 
 def brute_force(rows, width):
@@ -41,7 +43,9 @@ def test_sets_and_their_comparison_are_exact(texts, width):
     pairs, prints = list(combinations(range(len(texts)), 2)), sets.fingerprints()
     assert sets.sizes.tolist() == list(map(len, expected))
     assert [prints[a] == prints[b] for a, b in pairs] == [expected[a] == expected[b] for a, b in pairs]
-    assert list(zip(*sets.similar_pairs(Fraction(4, 5)))) == [(a, b) for a, b in pairs if similar(expected[a], expected[b])]
+    assert list(zip(*sets.similar_pairs(Fraction(4, 5)))) == [
+        (a, b) for a, b in pairs if similar(expected[a], expected[b])
+    ]
 
 
 def test_minwise_tokens_agree_with_the_jaccard_similarity():
@@ -55,8 +59,14 @@ def test_pairs_right_at_the_threshold_are_found_and_none_below(spark):
     def run_of_words(pair, count):
         return " ".join(f"w{pair}x{n}" for n in range(count))
 
-    rows = [(2 * pair + longer, run_of_words(pair, 101 if longer else 81 - pair % 2)) for pair in range(1000) for longer in (0, 1)]
-    dropped = {row.doc_id for row in NearDuplicates(width=2).classes(documents(spark, rows)).where("NOT kept").collect()}
+    rows = [
+        (2 * pair + longer, run_of_words(pair, 101 if longer else 81 - pair % 2))
+        for pair in range(1000)
+        for longer in (0, 1)
+    ]
+    dropped = {
+        row.doc_id for row in NearDuplicates(width=2).classes(documents(spark, rows)).where("NOT kept").collect()
+    }
     assert dropped <= set(range(1, 2000, 4)) and len(dropped) >= 0.99 * 500
 
 
@@ -73,8 +83,14 @@ def test_large_nodes_and_groups_are_split_without_losing_a_class(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(4, 170_000)
-    rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, "X", long_text, edited(long_text, 1, 900)], start=-3), (40, "twice"), (40, "twice")]
-    docs = documents(spark, [*rows, (None, "x")]).selectExpr("*", "1 AS member", "2 AS leader", "3 AS position", "4 AS doc")
+    rows = [
+        *enumerate([*ODD_TEXTS, *ODD_TEXTS, "X", long_text, edited(long_text, 1, 900)], start=-3),
+        (40, "twice"),
+        (40, "twice"),
+    ]
+    docs = documents(spark, [*rows, (None, "x")]).selectExpr(
+        "*", "1 AS member", "2 AS leader", "3 AS position", "4 AS doc"
+    )
     expected = [*brute_force(rows, 5), (None, 1, None, True)]
     assert_same_rows(NearDuplicates().classes(docs).collect(), expected)
     kept = NearDuplicates().drop(docs)

@@ -46,7 +46,9 @@ def test_differencing_worked_by_hand():
 
 
 def test_the_window_count_rises_when_capacity_is_exceeded():
-    counts = [len(set(packing.fill_windows(np.array([8, 7, 6, 5, 4]), capacity)[0])) for capacity in (30, 16, 15, 10, 8)]
+    counts = [
+        len(set(packing.fill_windows(np.array([8, 7, 6, 5, 4]), capacity)[0])) for capacity in (30, 16, 15, 10, 8)
+    ]
     assert counts == [1, 2, 3, 4, 5]
 
 
@@ -73,9 +75,13 @@ def test_odd_documents_come_back_from_their_sequences(spark, vocabulary, library
     docs = documents(spark, rows).selectExpr("*", "'x' AS start", "'y' AS filler", "'z' AS sequence_id")
     placed = packing.pack_documents(docs, vocabulary, end_id=1, capacity=16)
     pieces = placed.collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(placed, 16, 7).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(placed, 16, 7).collect()
+    }
     assert len(pieces) > packing.MAX_GROUP_PIECES
-    assert all(sequences[name][used:].tolist() == [7] * (16 - used) for name, used in sequence_lengths(pieces, 16).items())
+    assert all(
+        sequences[name][used:].tolist() == [7] * (16 - used) for name, used in sequence_lengths(pieces, 16).items()
+    )
     found = Counter(
         (piece.doc_id, piece.start + n, int(token))
         for piece in pieces
@@ -89,7 +95,9 @@ def test_an_empty_table(spark, vocabulary):
 
 
 def test_the_query_holds_every_id_once_with_little_padding(spark, small_data, library_ids):
-    expected = {row["doc_id"]: np.array([*library_ids(row["text"]), 1], "<u4") for row in table(small_data, "documents")}
+    expected = {
+        row["doc_id"]: np.array([*library_ids(row["text"]), 1], "<u4") for row in table(small_data, "documents")
+    }
     pieces, reached = sorted(queries.packed_pieces(spark, small_data).collect()), defaultdict(int)
     for piece in pieces:
         ids = expected[piece.doc_id]

@@ -20,9 +20,14 @@ def folder(spark, tmp_path):
 def test_each_stage_takes_out_what_it_is_for(spark, folder):
     texts = {n: prose(n, 300, "de" if n % 2 else "en") for n in range(6)} | {6: prose(6, 30_000)}
     texts |= {10: None, 11: "", 12: "404 !!!", 20: texts[0], 21: edited(texts[1], 1, 2)}
-    texts |= {30: f"{prose(30, 99)}.{PASSAGE}", 31: f"{prose(31, 99)}!{PASSAGE}", 32: PASSAGE, 40: f"{prose(40, 99)} {ITEM}"}
+    texts |= {
+        30: f"{prose(30, 99)}.{PASSAGE}", 31: f"{prose(31, 99)}!{PASSAGE}", 32: PASSAGE, 40: f"{prose(40, 99)} {ITEM}"
+    }
     languages = {0: "en", 1: "de", 2: "en", 3: "de"}
-    rows = [(n, text, languages.get(n), None, None, "extra", 7) for n, text in [*texts.items(), (5, texts[5]), (None, texts[4])]]
+    rows = [
+        (n, text, languages.get(n), None, None, "extra", 7)
+        for n, text in [*texts.items(), (5, texts[5]), (None, texts[4])]
+    ]
     docs, left = spark.createDataFrame(rows, SCHEMA), dict(texts)
 
     for (name, stage), gone in zip(corpus_pipeline.STAGES, [(10, 11, 12), (20, 21), (32,), (40,)]):
@@ -32,8 +37,12 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
         assert {row.doc_id for row in docs.select("doc_id").dropna().collect()} == set(left), name
 
     left[31] = f"{prose(31, 99)}!"
-    assert sorted(docs.collect()) == [(n, text, languages.get(n), None, len(text), "extra", 7) for n, text in left.items()]
-    tokenizer, pieces = Vocabulary.read(queries.PACKING_TOKENIZER).tokenizer(), corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert sorted(docs.collect()) == [
+        (n, text, languages.get(n), None, len(text), "extra", 7) for n, text in left.items()
+    ]
+    tokenizer, pieces = Vocabulary.read(
+        queries.PACKING_TOKENIZER
+    ).tokenizer(), corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     packed = np.frombuffer(b"".join(piece.ids for piece in sorted(pieces.collect())), "<u4")
     assert packed.tolist() == [token for text in left.values() for token in [*tokenizer.encode(text).ids, 1]]
 

@@ -30,7 +30,9 @@ def test_junk_ranks_below_prose_and_odd_rows_get_a_score(spark):
     texts = [prose(n, 80) for n in range(30)] + [f"{prose(n, 1)} " * 80 for n in range(8)]
     texts += [prose(n, 80).replace(" ", "#$ ") for n in range(8)]
     labels = spark.createDataFrame([(n, int(n < 30)) for n in range(2, 44) if n != 30] + [(99, 0)], LABELS)
-    ranker = ranking.fit_ranker(documents(spark, [*enumerate(texts), (2, texts[2])]), ranking.preference_pairs(labels), max_pairs=60)
+    ranker = ranking.fit_ranker(
+        documents(spark, [*enumerate(texts), (2, texts[2])]), ranking.preference_pairs(labels), max_pairs=60
+    )
 
     unseen = [texts[0], texts[0], texts[1], texts[30], texts[44], *ODD_TEXTS, prose(1, 160_000)]
     docs = documents(spark, [(None, text) for text in unseen]).selectExpr("*", "'x' AS merit", "'y' AS score")
@@ -40,13 +42,17 @@ def test_junk_ranks_below_prose_and_odd_rows_get_a_score(spark):
 
 
 def test_the_cut_is_a_quantile_that_keeps_ties_together(spark):
-    ranked = spark.createDataFrame(list(enumerate([-3.0, -1.0, 0.5, 0.5, 0.5, 2.0, 3.0, 4.0])), "doc_id long, merit double")
+    ranked = spark.createDataFrame(
+        list(enumerate([-3.0, -1.0, 0.5, 0.5, 0.5, 2.0, 3.0, 4.0])), "doc_id long, merit double"
+    )
 
     def rejected(share):
         return ranking.apply_cut(ranked, ranking.quantile_cut(ranked, share), 0.3).where("predicted = 0").count()
 
     assert [rejected(share) for share in (0, 0.25, 0.5, 0.625, 1)] == [0, 2, 2, 5, 8]
-    assert rejected(ranking.best_share(ranked, spark.createDataFrame([(0, 0), (1, 0), (2, 1), (6, 1), (7, 0)], LABELS))) == 2
+    assert rejected(
+        ranking.best_share(ranked, spark.createDataFrame([(0, 0), (1, 0), (2, 1), (6, 1), (7, 0)], LABELS))
+    ) == 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
@@ -63,4 +69,6 @@ def test_held_out_accuracy(spark, small_data):
     assert len(scored) == len(table(small_data, "documents"))
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]) > 0.93
+    assert np.mean(
+        [row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]
+    ) > 0.93

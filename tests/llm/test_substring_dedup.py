@@ -14,7 +14,9 @@ from orderloom.llm.substring_dedup import RepeatedPassages
 from orderloom.llm.suffix_buckets import anchor_runs, most_windows, refine_buckets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table
 
-REPETITIVE = st.lists(st.lists(st.sampled_from([b"ab", b"a", b"\0", b"abcdefghijk\xff"]), max_size=25).map(b"".join), max_size=6)
+REPETITIVE = st.lists(
+    st.lists(st.sampled_from([b"ab", b"a", b"\0", b"abcdefghijk\xff"]), max_size=25).map(b"".join), max_size=6
+)
 
 
 def brute_force(rows, length):
@@ -66,7 +68,13 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_an_anchor(pieces,
 
 
 def test_a_case_worked_by_hand(spark):
-    rows = [(1, "0123456789-0123456789"), (2, "ab0123456789cd012345678ef"), (3, "789cd01234"), (4, "xxxx01234"), (5, "56789")]
+    rows = [
+        (1, "0123456789-0123456789"),
+        (2, "ab0123456789cd012345678ef"),
+        (3, "789cd01234"),
+        (4, "xxxx01234"),
+        (5, "56789"),
+    ]
     assert found(RepeatedPassages(length=10), documents(spark, rows)) == [
         (1, [], b"0123456789-0123456789"),
         (2, [(2, 12)], b"abcd012345678ef"),

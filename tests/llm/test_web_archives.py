@@ -21,12 +21,16 @@ def record(version, url, content, date="19961104142103", content_type="text/html
 
 
 def version_block(version):
-    return record(version, "filedesc://old.arc", f"{version} 0 Test\nURL IP-address\n".encode(), content_type="text/plain")
+    return record(
+        version, "filedesc://old.arc", f"{version} 0 Test\nURL IP-address\n".encode(), content_type="text/plain"
+    )
 
 
 @pytest.mark.parametrize("version", [1, 2])
 def test_header_lines_of_both_versions(version):
-    content = version_block(version) + record(version, "http://a.example/x y/é", HEAD + TRAP, "199611041421", "text/html; a=b")
+    content = version_block(version) + record(
+        version, "http://a.example/x y/é", HEAD + TRAP, "199611041421", "text/html; a=b"
+    )
     opening, page = read_arc(io.BytesIO(content))
     assert opening.describes_file and page.offset == len(version_block(version))
     assert (page.url, page.address, page.date) == ("http://a.example/x%20y/%C3%A9", "192.0.2.7", "1996-11-04T14:21:00Z")
@@ -56,7 +60,9 @@ def legacy(tmp_path):
     folder = tmp_path / "old crawl"
     (folder / "later").mkdir(parents=True)
     first = [record(1, "http://a.example/", HEAD + TRAP, "19990101000000"), record(1, "dns:a.example", TRAP)]
-    first += [record(1, "http://empty.example/", HEAD)] * 2 + [record(1, "http://large.example/", HEAD + b"x" * 3_000_000)]
+    first += [record(1, "http://empty.example/", HEAD)] * 2 + [
+        record(1, "http://large.example/", HEAD + b"x" * 3_000_000)
+    ]
     second = [version_block(2), record(2, "http://b.example/", HEAD + TRAP, "19980101000000")]
     (folder / "one.arc").write_bytes(b"".join([version_block(1), *first]))
     (folder / "later" / "one.arc.gz").write_bytes(b"".join(map(gzip.compress, second)))
@@ -76,7 +82,9 @@ def test_a_round_trip_stores_each_payload_once(spark, legacy, tmp_path):
     assert all(row.intact for row in records) and len({row.record_id for row in records}) == len(records) == 10
     captures = [row for row in records if row.record_type != "warcinfo"]
     assert all(row.payload_digest == sha1_base32((row.original or row).payload) for row in captures)
-    assert sorted((row.url, row.record_type, (row.original or row).url, (row.original or row).payload) for row in captures) == [
+    assert sorted(
+        (row.url, row.record_type, (row.original or row).url, (row.original or row).payload) for row in captures
+    ) == [
         ("dns:a.example", "resource", "dns:a.example", TRAP),
         ("http://a.example/", "revisit", "http://b.example/", TRAP),
         ("http://b.example/", "response", "http://b.example/", TRAP),
