@@ -39,7 +39,9 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
         oldest,
     ]
     days = union_all(entries).groupBy("region", "backlog_date").agg(
-        *(tally(name).alias(name) for name in ("placed", "shipped")), total("value").alias("value"), F.min("oldest").alias("oldest")
+        *(tally(name).alias(name) for name in ("placed", "shipped")),
+        total("value").alias("value"),
+        F.min("oldest").alias("oldest"),
     )
     so_far = "OVER (PARTITION BY region ORDER BY backlog_date)"
     return days.select(

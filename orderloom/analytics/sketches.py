@@ -48,7 +48,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     stands for and those in between, and the total whose rank is nearest is chosen.
     """
     keys, percents = ["order_year", "segment"], (50, 90, 99)
-    totals = orders.selectExpr("year(order_date) AS order_year", "segment", "sales_total", "double(sales_total) AS rough")
+    totals = orders.selectExpr("*", "year(order_date) AS order_year", "double(sales_total) AS rough")
     build, merge = f"kll_sketch_agg_double(rough, {2**SKETCH_BITS})", f"kll_merge_agg_double(sketch, {2**SKETCH_BITS})"
     at_ranks = ", ".join(f"kll_sketch_get_quantile_double(sketch, {percent}D / 100)" for percent in percents)
     estimates = _in_two_steps(totals, keys, build, merge).selectExpr(*keys, "rows", f"array({at_ranks}) AS estimates")

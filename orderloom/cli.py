@@ -89,7 +89,8 @@ def publish_dashboard(workspace: Workspace, options: argparse.Namespace) -> dict
 
 def publish(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Publish the warehouse to a SQL database with its foreign keys, holding back the rows that break them."""
-    publishing.publish_checked(workspace.warehouse.snapshot().star(), _database(workspace, options), workspace.held_back)
+    star = workspace.warehouse.snapshot().star()
+    publishing.publish_checked(star, _database(workspace, options), workspace.held_back)
     return {"held_back_path": workspace.held_back.root}
 
 

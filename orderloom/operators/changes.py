@@ -94,7 +94,9 @@ def newer_than(current: DataFrame, applied: DataFrame, key: str = "item_id") ->
     return current.join(seen, key, "left").where(is_newer).drop("_applied")
 
 
-def restated_orders(orders: DataFrame, items: DataFrame, current: DataFrame, also: DataFrame | None = None) -> DataFrame:
+def restated_orders(
+    orders: DataFrame, items: DataFrame, current: DataFrame, also: DataFrame | None = None
+) -> DataFrame:
     """Fresh counts and totals for the orders that gain, lose or change a line in ``current``, or that ``also`` names.
 
     The large stored tables only meet semi and anti joins, which a small feed turns into filters.

@@ -54,7 +54,8 @@ class Baskets:
             "*", "IF(array_contains(a.spared, basket), b.product_id, a.product_id) AS product_id"
         )
         found = asked.join(in_large, ["basket", "product_id"], "left_semi").selectExpr("a", "b", "1L AS shared")
-        return hopeful.union(found).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(f"shared >= {at_least}")
+        totals = hopeful.union(found).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+        return totals.where(f"shared >= {at_least}")
 
     def neighbour_counts(self) -> DataFrame:
         """Each product that shares a basket, with the number of ``neighbours`` it shares one with.
@@ -86,7 +87,8 @@ class Baskets:
 
     def _items(self, products: DataFrame) -> DataFrame:
         """Each ``basket`` with each of its ``products`` as an ``item``."""
-        return lookup_join(self.members, products, "product_id").select("basket", F.struct(*products.columns).alias("item"))
+        described = lookup_join(self.members, products, "product_id")
+        return described.select("basket", F.struct(*products.columns).alias("item"))
 
     def _in_large(self) -> DataFrame:
         return materialize(lookup_join(self.members, self._large_baskets, "basket"), "in-large")

@@ -142,8 +142,8 @@ def selection_leaders(lines: DataFrame) -> DataFrame:
 
 def leaders_from(breakdowns: DataFrame, trend: DataFrame) -> DataFrame:
     """:func:`selection_leaders`, from finished :func:`dimension_breakdowns` and a :func:`daily_trend`."""
-    labels = breakdowns.where(F.col("dimension").isin(*LEADER_DIMENSIONS)).select(*SELECTION, "dimension", "value", "revenue")
-    return _leaders(labels.union(trend.selectExpr(*SELECTION, "'order_date'", "string(order_date)", "revenue")))
+    days = trend.selectExpr(*SELECTION, "'order_date' AS dimension", "string(order_date) AS value", "revenue")
+    return _leaders(days.union(breakdowns.where(F.col("dimension").isin(*LEADER_DIMENSIONS)).select(days.columns)))
 
 
 def _leaders(totals: DataFrame) -> DataFrame:

@@ -22,17 +22,20 @@ def column_drift(warehouse: Star, staged: Star) -> DataFrame:
     total variation distance, and are new if the warehouse lacks them. Nulls are left out, and the distance
     is null if a side has no value.
     """
-    numbers = _value_counts(warehouse, staged, NUMBERS, LINE_MONEY)
-    numbers = running_sums(numbers, ["value"], {"old_so_far": F.col("old"), "new_so_far": F.col("new")}, ["column_name"])
+    so_far = {"old_so_far": F.col("old"), "new_so_far": F.col("new")}
     by_number = _summary(
-        numbers,
+        running_sums(_value_counts(warehouse, staged, NUMBERS, LINE_MONEY), ["value"], so_far, ["column_name"]),
         distance="max(abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total)))",
         unseen="old = 0 AND old_so_far IN (0, old_total)",
     )
     # Whole numbers are summed, so that the result is the same in any order and never above 1.
     gaps = "sum(abs(old * 1BD * new_total - new * 1BD * old_total))"
-    labels = _value_counts(warehouse, staged, LABELS, "string")
-    return by_number.union(_summary(labels, f"try_divide(double({gaps}), double(2BD * sum(old) * sum(new)))", "old = 0"))
+    by_label = _summary(
+        _value_counts(warehouse, staged, LABELS, "string"),
+        distance=f"try_divide(double({gaps}), double(2BD * sum(old) * sum(new)))",
+        unseen="old = 0",
+    )
+    return by_number.union(by_label)
 
 
 def _value_counts(warehouse: Star, staged: Star, columns: dict[Table, tuple[str, ...]], kind: str) -> DataFrame:

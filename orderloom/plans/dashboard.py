@@ -36,8 +36,8 @@ def publish_snapshot(star: Star, selections: DataFrame, store: TableStore) -> No
 
 def selection_summary(star: Star, selection: Selection, store: TableStore) -> None:
     """Store the tables of :func:`publish_snapshot` for one ad hoc selection, whose lists reach the scans."""
-    narrowed = star._replace(**{name: filter_dimensions(getattr(star, name), selection) for name in ("orders", "products")})
-    _publish(star, narrowed, selection.as_saved(store.spark), store)
+    orders, products = (filter_dimensions(rows, selection) for rows in (star.orders, star.products))
+    _publish(star, star._replace(orders=orders, products=products), selection.as_saved(store.spark), store)
 
 
 def _publish(whole: Star, star: Star, selections: DataFrame, store: TableStore) -> None:
@@ -52,7 +52,8 @@ def _publish(whole: Star, star: Star, selections: DataFrame, store: TableStore)
             _store(release, "top_products", dashboard.top_n_products(performance, selections))
 
         options = partial(_store, release, "filter_options", filter_options(whole.orders, whole.products))
-        side_by_side(store.spark, partial(_store_order_figures, release, lines, periods, star.customers), products, options)
+        orders = partial(_store_order_figures, release, lines, periods, star.customers)
+        side_by_side(store.spark, orders, products, options)
 
 
 def _store_order_figures(release: Release, lines: DataFrame, periods: DataFrame, customers: DataFrame) -> None:

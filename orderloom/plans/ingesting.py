@@ -52,18 +52,18 @@ def _load(release: Release, files: OrderFiles) -> None:
     position, raw = list(RECORD_POSITION), materialize(files.records, "records")
     clean = materialize(cleaning.clean_sales(raw), "clean")
     set_aside = materialize(_key_breakers(release, clean), "key-breakers")
-    loaded, rejected = _stored(
-        clean.join(set_aside, position, "left_anti"), union_all([cleaning.rejected_lines(raw), raw.join(set_aside, position)])
-    )
-    customers, products, orders = _stored(
-        _newcomers(release, CUSTOMERS, loaded), _newcomers(release, PRODUCTS, loaded), _continued_orders(release, loaded)
-    )
+    rejected = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, position)])
+    loaded, rejected = _stored(clean.join(set_aside, position, "left_anti"), rejected)
+    newcomers = (_newcomers(release, dimension, loaded) for dimension in (CUSTOMERS, PRODUCTS))
+    customers, products, orders = _stored(*newcomers, _continued_orders(release, loaded))
 
     counted = zip(_COUNTS, (loaded, rejected, customers, products, orders.where("is_new")))
     entries = [files.checks.select("file_name", "accepted"), loaded.select("file_name", "sales")]
     entries += [rows.selectExpr("file_name", f"1 AS {name}") for name, rows in counted]
     ledger = union_all(entries).groupBy("file_name").agg(
-        F.max("accepted").alias("accepted"), *(tally(name).alias(name) for name in _COUNTS), total("sales").alias("revenue")
+        F.max("accepted").alias("accepted"),
+        *(tally(name).alias(name) for name in _COUNTS),
+        total("sales").alias("revenue"),
     )
     withheld = clean.join(set_aside.where("reason = 'conflicting_header'"), position, "left_semi")
 
@@ -84,12 +84,12 @@ def _key_breakers(release: Release, clean: DataFrame) -> DataFrame:
     """The position and ``reason`` of the lines that break a key, given the stored lines and each other."""
     taken = release.read(ITEMS).selectExpr("item_id AS row_id").union(release.read(_WITHHELD_IDS))
     taken = materialize(named_by(taken, clean, "row_id"), "taken")
-    repeated = lookup_join(clean, taken, "row_id", "left_semi").selectExpr(*RECORD_POSITION, "'repeated_row_id' AS reason")
+    repeated = lookup_join(clean, taken, "row_id", "left_semi").selectExpr(*RECORD_POSITION, "'repeated_row_id'")
     # A stored header takes part as a line without an id or a position, which sorts before all others.
     headers = named_by(release.read(ORDERS).select("order_id", *ORDER_HEADER), clean, "order_id")
     contenders = union_all([lookup_join(clean, taken, "row_id", "left_anti"), headers])
     contenders = materialize(contenders.select(*RECORD_POSITION, "row_id", *headers.columns), "contenders")
-    return modelling.key_breakers(contenders, RECORD_POSITION).unionByName(repeated)
+    return modelling.key_breakers(contenders, RECORD_POSITION).union(repeated)
 
 
 def _newcomers(release: Release, dimension: Table, lines: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def _newcomers(release: Release, dimension: Table, lines: DataFrame) -> DataFram
 
 
 def _continued_orders(release: Release, lines: DataFrame) -> DataFrame:
-    """The orders of ``lines`` with their stored counts and totals added, the first new file, and whether each ``is_new``."""
+    """The orders of ``lines`` with any stored count and totals added. One that ``is_new`` has its first file."""
     added = lines.selectExpr(
         "order_id", *ORDER_HEADER, "file_name", "1L AS item_count", "sales AS sales_total", "profit AS profit_total"
     )

@@ -76,9 +76,9 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     """Run every step, and return the run summary, which is written last and so marks a complete run.
 
     Without a ``source``, the files landed earlier are used. With a ``database``, the new tables are
-    published there too, with their foreign keys. Refused files and quality issues are reported and stop nothing. A refused
-    load leaves the old warehouse and report in place. Each step replaces its own output, so after a
-    stop it is enough to run again.
+    published there too, with their foreign keys. Refused files and quality issues are reported and stop
+    nothing. A refused load leaves the old warehouse and report in place. Each step replaces its own
+    output, so after a stop it is enough to run again.
     """
     if source is not None:
         log.info("Landing delivered files in %s", workspace.raw_zone.root)

@@ -33,6 +33,10 @@ from orderloom.scratch import materialize
 from orderloom.session import side_by_side
 from orderloom.sources.store import Release, TableStore
 
+# What one order, and one line, adds to each total.
+_ORDER_MEASURES = {"orders_count": "1", "revenue": "sales_total", "profit": "profit_total"}
+_LINE_MEASURES = {"lines": "1", "units_sold": "quantity", "revenue": "sales_amount", "profit": "profit"}
+
 
 def store_warehouse(star: Star, store: TableStore) -> None:
     """Store an existing model as it is, unchecked, with its summaries."""
@@ -53,7 +57,8 @@ def rebuild_summaries(release: Release) -> None:
         release.replace(PRODUCT_SALES, marts.product_sales(star.order_items))
         _rank_products(release)
 
-    side_by_side(release.spark, customers, products, partial(release.replace, DAILY_SALES, marts.daily_sales(star.orders)))
+    days = partial(release.replace, DAILY_SALES, marts.daily_sales(star.orders))
+    side_by_side(release.spark, customers, products, days)
 
 
 def with_order_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -79,8 +84,9 @@ def update_products(release: Release, rows: DataFrame) -> None:
 def update_orders(release: Release, rows: DataFrame, delete_when: str = "false") -> None:
     """Upsert stored ``rows``. The lines of an order that moves to another month move with it."""
     _ensure_totals(release)
-    old, new = materialize(named_by(release.read(ORDERS), rows, "order_id"), "replaced"), rows.where(f"NOT ({delete_when})")
-    entries = _signed(old, new, "order_date", "customer_id", orders_count="1L", revenue="sales_total", profit="profit_total")
+    old = materialize(named_by(release.read(ORDERS), rows, "order_id"), "replaced")
+    new = rows.where(f"NOT ({delete_when})")
+    entries = _signed(old, new, ["order_date", "customer_id"], _ORDER_MEASURES)
 
     def days() -> None:
         adjusted = marts.with_order_value(_adjusted(release, DAILY_SALES, entries))
@@ -97,7 +103,8 @@ def update_orders(release: Release, rows: DataFrame, delete_when: str = "false")
         if not moved.isEmpty():
             release.upsert(ITEMS, lookup_join(release.read(ITEMS), moved, "order_id"))
 
-    steps = [step for table, step in ((DAILY_SALES, days), (CUSTOMER_SUMMARY, customers), (ITEMS, lines)) if release.has(table)]
+    followers = {DAILY_SALES: days, CUSTOMER_SUMMARY: customers, ITEMS: lines}
+    steps = [step for table, step in followers.items() if release.has(table)]
     side_by_side(release.spark, partial(release.upsert, ORDERS, rows, delete_when), *steps)
 
 
@@ -108,7 +115,7 @@ def update_items(release: Release, rows: DataFrame, delete_when: str = "false")
     dated = with_order_dates(rows, release.read(ORDERS)) if release.has(ORDERS) else rows.drop("order_date")
 
     def products() -> None:
-        entries = _signed(old, new, "product_id", lines="1L", units_sold="quantity", revenue="sales_amount", profit="profit")
+        entries = _signed(old, new, ["product_id"], _LINE_MEASURES)
         release.upsert(PRODUCT_SALES, _adjusted(release, PRODUCT_SALES, entries), delete_when="lines = 0")
         _rank_products(release)
 
@@ -127,7 +134,8 @@ def quarantine(release: Release, name: str, rejected: DataFrame) -> None:
     release.upsert(Table(name, dict(rows.dtypes), ("batch_id",), partitioning=by_batch), rows)
 
 
-def _signed(old: DataFrame, new: DataFrame, *labels: str, **measures: str) -> DataFrame:
+def _signed(old: DataFrame, new: DataFrame, labels: list[str], measures: dict[str, str]) -> DataFrame:
+    """Entries that take the ``old`` rows off their totals, and add the ``new`` ones."""
     return union_all(
         rows.selectExpr(*labels, *(f"{sign} * {value} AS {name}" for name, value in measures.items()))
         for rows, sign in ((old, "-1BD"), (new, "1BD"))

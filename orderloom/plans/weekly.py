@@ -77,7 +77,8 @@ def _apply(release: Release, batch: DataFrame) -> None:
     totals = materialize(totals.drop("previous_sales_total"), "totals")
     # A stored header has no time, so any header from the feed supersedes it.
     known = union_all(named_by(release.read(table), totals, "order_id") for table in (ORDERS, CURRENT_HEADERS))
-    orders = materialize(last_per_key(known, ORDERS.key, ["changed_at"], ORDER_HEADER).join(totals, "order_id"), "orders")
+    headers = last_per_key(known, ORDERS.key, ["changed_at"], ORDER_HEADER)
+    orders = materialize(headers.join(totals, "order_id"), "orders")
 
     def facts() -> None:
         update_orders(release, orders, delete_when="item_count = 0")
@@ -88,8 +89,8 @@ def _apply(release: Release, batch: DataFrame) -> None:
 
 def _state(release: Release, batch: DataFrame) -> DataFrame:
     """The figures of a run. The facts are counted through their summaries, and not read again."""
-    daily = release.read(DAILY_SALES)
-    return daily.agg(tally("orders_count").alias("orders"), F.count("*").alias("days"), *rolled_up_totals()).withColumns(
+    counts = tally("orders_count").alias("orders"), F.count("*").alias("days")
+    return release.read(DAILY_SALES).agg(*counts, *rolled_up_totals()).withColumns(
         {
             "changes": batch.agg(F.count("*")).scalar(),
             "rejected": batch.agg(F.count(changes.fault())).scalar(),

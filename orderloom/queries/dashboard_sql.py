@@ -147,7 +147,8 @@ PUBLISH_DASHBOARD = f"""
     WITH {_PICKED}, options AS ({DASHBOARD_FILTER_OPTIONS}), change AS ({KPI_PERIOD_CHANGE}),
     before AS (
         SELECT selection_id, sum(sales_amount)::DECIMAL(24,4) AS previous_revenue
-        FROM saved_selections JOIN lines ON start_date - order_date BETWEEN 1 AND end_date - start_date + 1 AND {_IN_LISTS}
+        FROM saved_selections
+        JOIN lines ON start_date - order_date BETWEEN 1 AND end_date - start_date + 1 AND {_IN_LISTS}
         WHERE selection_id IN (SELECT selection_id FROM change WHERE previous_value IS NOT NULL) GROUP BY ALL)
     SELECT selection_id, (SELECT min(order_date) FROM wh_orders) AS min_date,
            (SELECT max(order_date) FROM wh_orders) AS max_date, (SELECT count(*) FROM options) AS choices,

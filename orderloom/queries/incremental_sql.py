@@ -83,10 +83,13 @@ SCHEDULED_FEED_REFRESH = f"""
         SELECT DISTINCT *, date_trunc('week', received_at)::DATE AS arrival,
                change_type = 'delete' OR ({COMPLETE} AND sales_amount > 0) AS valid
         FROM order_line_changes),
-    weeks AS (SELECT arrival AS week_start, count(*) AS changes, count(*) FILTER (NOT valid) AS rejected FROM feed GROUP BY 1),
+    weeks AS (
+        SELECT arrival AS week_start, count(*) AS changes, count(*) FILTER (NOT valid) AS rejected
+        FROM feed GROUP BY arrival),
     so_far AS (SELECT week_start, feed.* FROM weeks JOIN feed ON arrival <= week_start AND valid),
     latest AS (
-        FROM so_far QUALIFY row_number() OVER (PARTITION BY week_start, item_id ORDER BY changed_at DESC, change_id DESC) = 1),
+        FROM so_far
+        QUALIFY row_number() OVER (PARTITION BY week_start, item_id ORDER BY changed_at DESC, change_id DESC) = 1),
     items AS (
         SELECT week_start, order_id, product_id, sales_amount, profit FROM latest WHERE change_type != 'delete'
         UNION ALL SELECT week_start, order_id, product_id, sales_amount, profit
@@ -96,7 +99,8 @@ SCHEDULED_FEED_REFRESH = f"""
         UNION SELECT week_start, w.order_id FROM latest JOIN wh_order_items w USING (item_id)),
     headers AS (
         FROM (FROM so_far WHERE change_type != 'delete' UNION ALL BY NAME FROM weeks, wh_orders)
-        QUALIFY row_number() OVER (PARTITION BY week_start, order_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY week_start, order_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
     placed AS (
         SELECT week_start, order_date, customer_id, sales_total, profit_total
         FROM headers ANTI JOIN touched USING (week_start, order_id)

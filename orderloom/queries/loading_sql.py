@@ -83,7 +83,8 @@ GUARDED_RELOAD = f"""
 
 _LOADABLE = f"""
     single AS (FROM clean QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY line_no) = 1),
-    agreeing AS (FROM single QUALIFY row({HEADER}) = first(row({HEADER})) OVER (PARTITION BY order_id ORDER BY line_no))"""
+    agreeing AS (
+        FROM single QUALIFY row({HEADER}) = first(row({HEADER})) OVER (PARTITION BY order_id ORDER BY line_no))"""
 
 LOAD_WITH_QUARANTINE = f"""
     WITH {CLEAN}, {_LOADABLE}

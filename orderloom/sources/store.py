@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.frames import empty_frame
 from orderloom.operators.sizing import fits_one_task, is_scan
@@ -110,19 +111,14 @@ class Release(Snapshot):
             stored, added = self.read(table, with_partition=True), changes.where("NOT _deleted").drop("_deleted")
             keys = changes.selectExpr(*(f"{column} AS _{column}" for column in table.key))
             same_key = [stored[column].eqNullSafe(keys[f"_{column}"]) for column in table.key]
-            untouched = []
-            if table.partitioning:
-                column = table.partitioning.name
-                # Unless a key tells its partition, the stored keys are scanned to find the rows that go.
-                leaving = changes if table.partitioning.source in table.key else stored.join(keys, same_key, "left_semi")
-                touched = [value for (value,) in added.select(column).union(leaving.select(column)).distinct().collect()]
-                if not touched:
-                    return
-                names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in touched}
-                untouched = [folder for folder in self._partitions(table) if folder.rpartition("/")[2] not in names]
-                stored = stored.where(stored[column].isin(touched) | (stored[column].isNull() & (None in touched)))
-            rewritten = stored.join(keys, same_key, "left_anti").unionByName(added)
-            self._record(table, [*untouched, self._write(table, rewritten)])
+            merged = stored.join(keys, same_key, "left_anti").unionByName(added)
+            if not table.partitioning:
+                self._record(table, [self._write(table, merged)])
+            elif table.partitioning.source in table.key:
+                self._rewrite_partitions(table, merged, touching=changes)
+            else:
+                # A key does not tell its partition, so the stored keys are scanned for the rows that go.
+                self._rewrite_partitions(table, merged, touching=added.union(stored.join(keys, same_key, "left_semi")))
 
     def abandon(self) -> None:
         """Publish nothing of this release."""
@@ -133,6 +129,15 @@ class Release(Snapshot):
         self.folder.keep()
         _manifest_file(self, self.manifest["number"]).publish_text(json.dumps(self.manifest, indent=2))
 
+    def _rewrite_partitions(self, table: Table, merged: DataFrame, touching: DataFrame) -> None:
+        """Write those partitions of the ``merged`` table in which any of the ``touching`` rows lie."""
+        column = table.partitioning.name
+        if touched := [value for (value,) in touching.select(column).distinct().collect()]:
+            names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in touched}
+            untouched = [folder for folder in self._partitions(table) if folder.rpartition("/")[2] not in names]
+            wanted = F.col(column).isin(touched) | (F.col(column).isNull() & (None in touched))
+            self._record(table, [*untouched, self._write(table, merged.where(wanted))])
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.folder.name}/write={table.name}-{uuid.uuid4().hex[:8]}"
         partition = [table.partitioning.name] if table.partitioning else []
@@ -216,7 +221,8 @@ class TableStore:
     def _releases_in_use(self) -> set[str]:
         newest = self._manifest()["number"]
         files = (_manifest_file(self, newest - age) for age in range(min(newest, KEPT_RELEASES)))
-        entries = (entry for file in files if file.exists() for entry in json.loads(file.read_text())["tables"].values())
+        manifests = (json.loads(file.read_text()) for file in files if file.exists())
+        entries = (entry for manifest in manifests for entry in manifest["tables"].values())
         return {folder.partition("/")[0] for entry in entries for folder in entry["folders"]}
 
     def _manifest(self) -> dict:

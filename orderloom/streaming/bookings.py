@@ -190,7 +190,8 @@ def quick_cancellations(
         stored = release.read(BOOKINGS_AND_DELETES, with_partition=True).where(F.col("day").isin(around)).drop("day")
         with scratch_scope(release.spark):
             new = materialize(batch.distinct().join(stored, "change_id", "left_anti"), "new")
-            earlier = materialize(lookup_join(stored, new.select("item_id").distinct(), "item_id", "left_semi"), "earlier")
+            lines = new.select("item_id").distinct()
+            earlier = materialize(lookup_join(stored, lines, "item_id", "left_semi"), "earlier")
             pairs = _cancellations(new, earlier.unionByName(new), within).union(_cancellations(earlier, new, within))
             writes = ((BOOKINGS_AND_DELETES, new), (QUICK_CANCELLATIONS, pairs))
             side_by_side(release.spark, *(partial(release.upsert, *write) for write in writes))
@@ -200,7 +201,7 @@ def quick_cancellations(
 
 
 def _cancellations(with_bookings: DataFrame, with_deletes: DataFrame, within: timedelta) -> DataFrame:
-    """The two sides meet on line and time slot, so a much-changed line meets only its changes of about the same time."""
+    """The two sides meet on line and time slot, so a much-changed line meets only changes close in time."""
     slot = _slot("changed_at", within)
     booked = with_bookings.where("change_type = 'insert'").select(
         F.struct("item_id", slot.alias("slot")).alias("meeting"),

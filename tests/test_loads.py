@@ -152,9 +152,14 @@ def test_files_are_ingested_once_and_continue_what_is_stored(spark, tmp_path):
 
     tables = TableStore(spark, tmp_path / "warehouse").snapshot()
     assert tables.manifest["number"] == 2
-    assert sorted(tables.read(FILE_LEDGER).collect()) == [("a.tsv", True, 1, 1, 1, 1, 1, 10.5), ("b.tsv", True, 1, 3, 0, 1, 0, 10.5)]
+    assert sorted(tables.read(FILE_LEDGER).collect()) == [
+        ("a.tsv", True, 1, 1, 1, 1, 1, 10.5), ("b.tsv", True, 1, 3, 0, 1, 0, 10.5)
+    ]
     assert sorted(tables.read(QUARANTINED_RECORDS).select("row_id", "reason").collect()) == [
-        *(("2", "conflicting_header"), ("2", "repeated_row_id"), ("3", "conflicting_header"), ("5", "sales_not_positive"))
+        ("2", "conflicting_header"),
+        ("2", "repeated_row_id"),
+        ("3", "conflicting_header"),
+        ("5", "sales_not_positive"),
     ]
     assert tables.read(ORDERS).select("item_count", "sales_total").collect() == [(2, 21)]
     for table, rebuilt in marts.summary_tables(tables.star()).items():

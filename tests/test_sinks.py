@@ -125,7 +125,9 @@ def test_rows_that_a_retried_task_inserted_twice_end_up_once(spark, database, mo
 def test_foreign_keys_refuse_an_id_that_differs_only_by_a_trailing_blank(spark, database):
     key = FOREIGN_KEYS[2]
     products = frame(spark, PRODUCTS, [("P", "n", "c", "s")])
-    good, bad = (frame(spark, ITEMS, [(1, "O", product, Decimal(1), 1, Decimal(0), Decimal(0))]) for product in ("P", "P "))
+    good, bad = (
+        frame(spark, ITEMS, [(1, "O", product, Decimal(1), 1, Decimal(0), Decimal(0))]) for product in ("P", "P ")
+    )
     database.replace_all({ITEMS: good, PRODUCTS: products}, [key])
     with pytest.raises(Py4JJavaError):
         database.replace_all({ITEMS: bad, PRODUCTS: products.withColumn("category", F.lit("new"))}, [key])

@@ -56,7 +56,9 @@ def test_order_value_quantiles(spark, data_dir):
 @pytest.mark.parametrize("first, step", [("1e15", "1e15"), ("98765432109876543210", "0.0001")])
 def test_huge_totals_give_quantiles_that_occur(spark, first, step):
     totals = [Decimal(first) + number * Decimal(step) for number in range(200)]
-    orders = frame(spark, "order_date date, segment string, sales_total decimal(24,4)", [(date.min, "", t) for t in totals])
+    orders = frame(
+        spark, "order_date date, segment string, sales_total decimal(24,4)", [(date.min, "", t) for t in totals]
+    )
     assert sketches.order_value_quantiles(orders).collect() == [(1, "", 200, totals[99], totals[179], totals[197])]
 
 

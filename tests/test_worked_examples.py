@@ -37,7 +37,9 @@ def item(item_id, order_id, product_id, sales, quantity=1, discount="0"):
 
 
 def product(product_id, category):
-    return {"product_id": product_id, "product_name": product_id, "category": category, "sub_category": f"{product_id}s"}
+    return {
+        "product_id": product_id, "product_name": product_id, "category": category, "sub_category": f"{product_id}s"
+    }
 
 
 def selection(selection_id, start, end, **lists):
@@ -81,17 +83,25 @@ TABLES = {
         selection(2, FEB_1, FEB_1, categories=["Kitchen", "kitchen", "kitchen", None]),
         selection(3, FEB_1, JAN_31),
     ],
-    "raw_order_lines": [raw_line(1), raw_line(2, city=" Elm", sales="$5"), raw_line(3, city="Elm "), raw_line(4, sales="N/A")],
+    "raw_order_lines": [
+        raw_line(1), raw_line(2, city=" Elm", sales="$5"), raw_line(3, city="Elm "), raw_line(4, sales="N/A")
+    ],
     "order_line_changes": [change(1, 0, hours=3), *[change(2, 1, hours=1)] * 2, change(3, 2, days=1, microseconds=1)],
 }
 
 EXPECTED = {
     dashboard.daily_trend: [(1, JAN_31, 1, 20, 2, 20.0), (1, FEB_1, 1, 20, 1, 20.0), (2, FEB_1, 1, 20, 1, 20.0)],
     dashboard.dimension_breakdowns: [
-        *((1, "segment", "Firm", 1, 20, 1, 1), (1, "segment", "Home", 2, 20, 2, 1), (1, "region", "Coast", 1, 40, 3, 2)),
-        *((1, "ship_mode", "Road", 1, 40, 3, 2), (1, "state", "North", 1, 20, 2, 1), (1, "state", "South", 2, 20, 1, 1)),
+        (1, "segment", "Firm", 1, 20, 1, 1),
+        (1, "segment", "Home", 2, 20, 2, 1),
+        (1, "region", "Coast", 1, 40, 3, 2),
+        (1, "ship_mode", "Road", 1, 40, 3, 2),
+        (1, "state", "North", 1, 20, 2, 1),
+        (1, "state", "South", 2, 20, 1, 1),
         *((1, "category", "Kitchen", 1, 30, 2, 2), (1, "category", "Office", 2, 10, 1, 1)),
-        *((2, "segment", "Firm", 1, 20, 1, 1), (2, "region", "Coast", 1, 20, 1, 1), (2, "ship_mode", "Road", 1, 20, 1, 1)),
+        (2, "segment", "Firm", 1, 20, 1, 1),
+        (2, "region", "Coast", 1, 20, 1, 1),
+        (2, "ship_mode", "Road", 1, 20, 1, 1),
         *((2, "state", "South", 1, 20, 1, 1), (2, "category", "Kitchen", 1, 20, 1, 1)),
     ],
     dashboard.selection_leaders: [
@@ -113,7 +123,11 @@ EXPECTED = {
     dashboard.dashboard_filter_options: [
         (*choice, JAN_31, NEXT_FEB_1)
         for choice in [
-            *(("city", "Ash", 1), ("city", "Elm", 2), ("city", "Oak", 3), ("segment", "Firm", 1), ("segment", "Home", 2)),
+            ("city", "Ash", 1),
+            ("city", "Elm", 2),
+            ("city", "Oak", 3),
+            ("segment", "Firm", 1),
+            ("segment", "Home", 2),
             *(("region", "Coast", 1), ("ship_mode", "Road", 1), ("category", "Kitchen", 1), ("category", "Office", 2)),
         ]
     ],
@@ -140,9 +154,15 @@ EXPECTED = {
         *((date(2023, 1, 1), 20, 20, 20, 0, 0), (FEB_1, 20, 20, 20, 0, 0)),
         *((NEXT_FEB_1, 32, 30, 18, 7, 5), (None, 0, 3, 0, 0, 0)),
     ],
-    ingestion.attribute_conflicts: [("order", "O-1", "city", 2, "Oskwick", 1), ("customer", "C-1", "city", 2, "Oskwick", 1)],
-    incremental.staged_order_diff: [("B", "update", "city,sales_total", Decimal("0.0101"), 0), ("E", "insert", "", 0, 0)],
-    incremental.feed_lateness_audit: [(date(2025, 1, 1), 3, 2, 1, 0, 10_800, 1), (date(2025, 1, 2), 1, 1, 1, 1, 86_400, 0)],
+    ingestion.attribute_conflicts: [
+        ("order", "O-1", "city", 2, "Oskwick", 1), ("customer", "C-1", "city", 2, "Oskwick", 1)
+    ],
+    incremental.staged_order_diff: [
+        ("B", "update", "city,sales_total", Decimal("0.0101"), 0), ("E", "insert", "", 0, 0)
+    ],
+    incremental.feed_lateness_audit: [
+        (date(2025, 1, 1), 3, 2, 1, 0, 10_800, 1), (date(2025, 1, 2), 1, 1, 1, 1, 86_400, 0)
+    ],
     incremental.restate_order_totals: [("A", 1, 10, 1, 20)],
     analytics.monthly_growth: [
         *(("North", date(2023, 1, 1), 20, 20, None, None), ("North", NEXT_FEB_1, 9, 9, None, None)),
