@@ -97,8 +97,10 @@ def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score:
     """Drop the documents in no learnt language; the others keep their columns as they are.
 
     The cosine of unrelated profiles has a deviation of one over the root of their dimensions. By
-    default a document must reach three times that.
+    default a document must reach three times that. If no language was learnt, only those without a letter go.
     """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     if min_score is None:
         min_score = 3 / profiles.prototypes.shape[1] ** 0.5
     judged = docs.select(F.struct("*").alias("doc"), _nearest(docs, profiles).alias("found"))

@@ -8,9 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from orderloom.llm.arrays import GOLDEN, from_rows, mix, offsets_of, owners_of, piece_sums, ranges, run_offsets, to_list
+from orderloom.llm.arrays import GOLDEN, from_rows, mix, offsets_of, owners_of, piece_sums, ranges, run_offsets
+from orderloom.llm.words import word_hashes
 
 _BLOCK_CELLS = 1 << 22
 
@@ -29,7 +29,7 @@ class ShingleSets(NamedTuple):
         is_word = pc.binary_length(parts).to_numpy() > 0
         word_offsets = offsets_of(is_word)[offsets_of(split.value_lengths().to_numpy())]
         coded = parts.filter(is_word).dictionary_encode()
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(coded.dictionary)), np.uint64)
+        words = word_hashes(coded.dictionary)
 
         # Zeros follow each text, so that the one shingle of a short text does not reach into the next.
         n_words = np.diff(word_offsets)

@@ -60,6 +60,7 @@ def test_nothing_learnt_and_nothing_to_judge(spark):
     blank = language_id.learn_profiles(spark.createDataFrame([], "lang string, text string"))
     assert language_id.identify_languages(documents(spark, [(1, "text")]), blank).first()[2:] == ("und", 0)
     assert language_id.identify_languages(documents(spark, []), blank).collect() == []
+    assert language_id.keep_known_languages(documents(spark, [(1, "é"), (2, "1")]), blank).collect() == [(1, "é")]
 
 
 def test_held_out_accuracy(spark, small_data):
