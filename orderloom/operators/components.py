@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
-        edges = _simplify(_follow(_follow(edges, "a", leaders), "b", leaders))
+        edges = _simplify(_follow(_follow(edges, "a", leaders), "b", leaders, origin=edges))
 
     components = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
@@ -43,7 +43,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Replace each node in ``column`` that has a leader with that leader."""
-    moved = lookup_join(rows, leaders.selectExpr(f"node AS {column}", "leader AS _next"), column, "left")
+    moved = lookup_join(rows, leaders.selectExpr(f"node AS {column}", "leader AS _next"), column, "left", origin)
     return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import fits_broadcast, stored_bytes
+from orderloom.operators.sizing import fits_broadcast, has_join, stored_bytes
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
@@ -30,9 +30,13 @@ def lookup_join(
 
     Spark broadcasts a table within its size limit. Beyond that, the hot keys of ``facts`` are salted.
     If ``facts`` is costly to compute, give the stored rows it comes from as the ``origin`` to probe.
+    Without one, the result of a join is stored first, so that no probe ever runs a join.
     """
-    hot = hot_keys(facts if origin is None else origin, key) if _needs_shuffle(facts, table) else {}
-    return salted_join(facts, table, key, hot, how)
+    if not _needs_shuffle(facts, table):
+        return facts.join(table, key, how)
+    if origin is None or has_join(origin):
+        facts = origin = materialize(facts, "facts") if has_join(facts) else facts
+    return salted_join(facts, table, key, hot_keys(origin, key), how)
 
 
 def measured_join(

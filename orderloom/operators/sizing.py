@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 
 # Less stored data than this is not worth a task of its own.
@@ -19,13 +21,19 @@ def stored_bytes(rows: DataFrame) -> int | None:
 
 def is_scan(rows: DataFrame) -> bool:
     """Whether ``rows`` are only picked from stored ones, so that computing them again is cheap and gives the same."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.deterministic() and all(name in _SCAN_NODES for name in _node_names(plan))
+
+
+def has_join(rows: DataFrame) -> bool:
+    return "Join" in _node_names(rows._jdf.queryExecution().analyzed())
 
-    def only_reads(plan) -> bool:
-        children = plan.children()
-        below = (only_reads(children.apply(number)) for number in range(children.size()))
-        return plan.nodeName() in _SCAN_NODES and plan.deterministic() and all(below)
 
-    return only_reads(rows._jdf.queryExecution().optimizedPlan())
+def _node_names(plan) -> Iterator[str]:
+    yield plan.nodeName()
+    children = plan.children()
+    for number in range(children.size()):
+        yield from _node_names(children.apply(number))
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:

@@ -82,8 +82,10 @@ def _store_order_figures(release: Release, lines: DataFrame, periods: DataFrame,
 
 def export_sales_detail(star: Star, selection: Selection, exports: ExportFolder) -> DataFrame:
     """Export the picked lines as ``sales_detail``, by date, order and line, and give them as read back."""
-    detail = sales_detail(star, selection)
-    exports.replace_all({DETAIL_EXPORT: detail.orderBy("order_date", "order_id", "item_id")})
+    with scratch_scope(exports.spark):
+        # A sort samples its input first, which would run the join twice.
+        detail = materialize(sales_detail(star, selection), "detail")
+        exports.replace_all({DETAIL_EXPORT: detail.orderBy("order_date", "order_id", "item_id")})
     return exports.read(DETAIL_EXPORT, Table.like(DETAIL_EXPORT, detail))
 
 

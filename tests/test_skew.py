@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import copurchase_rank, products_bought_together
+from orderloom.operators import joins
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Baskets
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import running_maxima, running_sums, top_per_group
-from orderloom.queries import analytics_sql
+from orderloom.operators.sizing import has_join
+from orderloom.queries import analytics_sql, dashboard
 from orderloom.session import session_settings
 from orderloom.sources.dataset import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -39,6 +41,17 @@ def test_no_task_gets_a_whole_hot_key(spark, facts, as_if_large):
     assert max(loads.values()) < 1000
 
 
+def test_a_stored_key_is_probed_once_and_never_through_a_join(spark, odd_data, as_if_large, monkeypatch):
+    probes, probe = [], joins._probe
+    monkeypatch.setattr(joins, "_probed", {})
+    monkeypatch.setattr(joins, "_probe", lambda keys, partitions: probes.append(keys) or probe(keys, partitions))
+    for query in (dashboard.kpi_period_change, dashboard.daily_trend):
+        query(spark, odd_data)
+    assert sorted(keys.columns[0] for keys in probes) == ["_year", "customer_id", "order_id", "product_id"]
+    lookup_join(spark.range(9).join(spark.range(5), "id"), spark.range(3), "id")
+    assert len(probes) == 5 and not any(map(has_join, probes))
+
+
 def test_running_aggregates_carry_across_slices(spark, as_if_large):
     draw = random.Random(5)
     rows = [(draw.choice([None, "hot", "hot", "hot", "cold"]), place, draw.randint(-9, place)) for place in range(200)]
