@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.linking import link_classes, unite
 from orderloom.llm.runtime import settle, ship_library, with_findings
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
 
 # The axes are fitted on at most this many vectors. They steer the speed and never the result.
 AXIS_SAMPLE = 4096
 # The axes are broadcast, so the number of dimensions is bounded.
 MAX_DIMENSIONS = 8192
+# Pairs of blocks are compared in waves, so that the shuffle never holds more copies of a vector than this.
+WAVE_COPIES = 4
 
 TILE = 1024
 _FIRST_DIMENSIONS = 16
@@ -52,7 +55,7 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, block_numb
     usable = vectors.selectExpr("CAST(vec_id AS BIGINT)", "embedding").where(_USABLE)
     grouped = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = settle(grouped.withColumn("copy_key", F.expr(_COPY_KEY)), "vectors")
-    found = settle(_compare_all(distinct, threshold, block_numbers), "neighbours")
+    found = _compare_all(distinct, threshold, block_numbers)
 
     own = distinct.selectExpr("copy_key", "first_id", "copies - 1 AS n_links").where("n_links > 0")
     degrees = own.union(found.drop("leader")).groupBy("copy_key", "first_id").agg(F.sum("n_links").alias("n_links"))
@@ -92,9 +95,9 @@ def _compare_all(distinct: DataFrame, threshold: float, block_numbers: int) -> D
     # A tiny shift by the key parts vectors that tie on the axis, so that they cannot crowd one block.
     placed = distinct.withColumn("place", first_coordinate("embedding") + F.col("copy_key.low") * (_SLACK / 2**64))
     enough_for_cores = min(math.isqrt(4 * spark.sparkContext.defaultParallelism), total // TILE)
-    blocks = max(math.ceil(total * width / block_numbers), enough_for_cores)
-    shares = [block / blocks for block in range(1, blocks)]
-    borders = F.lit(placed.approxQuantile("place", shares, 0.1 / blocks) if shares else []).cast("array<double>")
+    blocks = max(math.ceil(total * width / block_numbers), enough_for_cores, 1)
+    ranks = [block / blocks for block in range(1, blocks)]
+    borders = F.lit(placed.approxQuantile("place", ranks, 0.1 / blocks) if ranks else []).cast("array<double>")
 
     def block_at(shift: float):
         return F.size(F.filter(borders, lambda border: border <= F.col("place") + shift))
@@ -105,7 +108,9 @@ def _compare_all(distinct: DataFrame, threshold: float, block_numbers: int) -> D
     )
     paired = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     schema = "copy_key struct<low: long, high: long>, first_id long, n_links long, leader long"
-    return paired.drop("place", "partner").groupBy("low", "high").applyInArrow(compare_blocks, schema)
+    waves = math.ceil(blocks / WAVE_COPIES)
+    shares = (paired.where(f"(low + high) % {waves} = {wave}").groupBy("low", "high") for wave in range(waves))
+    return union_all(settle(pairs.applyInArrow(compare_blocks, schema), "neighbours") for pairs in shares)
 
 
 def principal_axes(sample: np.ndarray) -> np.ndarray:
