@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import Decontaminator
 from orderloom.llm.language_id import keep_known_languages, learn_profiles
 from orderloom.llm.near_dedup import NearDuplicates
-from orderloom.llm.packing import pack_documents
+from orderloom.llm.packing import assemble_sequences, pack_documents
 from orderloom.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus
 from orderloom.llm.runtime import settle
 from orderloom.llm.substring_dedup import RepeatedPassages
 from orderloom.llm.vocabulary import Vocabulary
 from orderloom.operators.sizing import spread
+from orderloom.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder or URI with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir), SEQUENCE_TOKENS).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
