@@ -88,8 +88,11 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
 
     log.info("Loading %s", workspace.warehouse.root)
     files = read_order_files(workspace.raw_zone)
-    workspace.exports.replace_all({FILE_CHECKS: files.checks})
-    outcome = rebuild_warehouse(files, workspace.warehouse, workspace.exports)
+    outcome, _ = side_by_side(
+        workspace.spark,
+        partial(rebuild_warehouse, files, workspace.warehouse, workspace.exports),
+        partial(workspace.exports.replace_all, {FILE_CHECKS: files.checks}),
+    )
     warehouse = workspace.warehouse.snapshot()
     if not outcome.loaded:
         return _write_summary(workspace, files, outcome, _findings(warehouse).limit(0), report=None)

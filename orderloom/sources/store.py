@@ -45,6 +45,7 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
         self._entries = manifest["tables"]
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         return table.name in self._entries
@@ -55,18 +56,22 @@ class Snapshot:
         if name not in self._entries:
             raise LookupError(f"There is no table {name} in {self.root}.")
         entry = self._entries[name]
-        partition = {entry["partition"]: "bigint"} if with_partition and entry["partition"] else {}
-        table = Table(name, {**entry["types"], **partition})
-        if not entry["folders"]:
-            return empty_frame(self.spark, table)
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in entry["folders"])).select(*table.columns)
+        table = Table(name, {**entry["types"], **({entry["partition"]: "bigint"} if entry["partition"] else {})})
+        rows = self._scan(table, tuple(entry["folders"])) if entry["folders"] else empty_frame(self.spark, table)
+        return rows.select(*(table.types if with_partition else entry["types"]))
 
     def star(self) -> Star:
         """The model. Both facts come with their ``order_month``, by which a date filter prunes them."""
         facts = (self.read(fact, with_partition=True) for fact in (ORDERS, ITEMS))
         return Star(self.read(CUSTOMERS), self.read(PRODUCTS), *facts)
 
+    def _scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
+        """Written folders never change, so their files are listed only once."""
+        if folders not in self._scans:
+            reader = self.spark.read.schema(table.ddl).option("basePath", self.root)
+            self._scans[folders] = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self._scans[folders]
+
 
 class Release(Snapshot):
     """Changes that are being written. They can be read here, and nowhere else until published."""
@@ -110,7 +115,7 @@ class Release(Snapshot):
                 changes = materialize(changes, "changes")
             stored, added = self.read(table, with_partition=True), changes.where("NOT _deleted").drop("_deleted")
             keys = changes.selectExpr(*(f"{column} AS _{column}" for column in table.key))
-            same_key = [stored[column].eqNullSafe(keys[f"_{column}"]) for column in table.key]
+            same_key = [F.expr(f"{column} <=> _{column}") for column in table.key]
             merged = stored.join(keys, same_key, "left_anti").unionByName(added)
             if not table.partitioning:
                 self._record(table, [self._write(table, merged)])
