@@ -70,7 +70,8 @@ def learn_profiles(examples: DataFrame, dimensions: int = 2048) -> LanguageProfi
     labelled = examples.selectExpr("CAST(lang AS STRING)", "CAST(text AS STRING)").dropna()
     counted = map_batches(labelled, _count_by_language, "lang string, trigram long, uses long")
     totals = counted.groupBy("lang", "trigram").agg(F.sum("uses").alias("uses"))
-    parts = map_batches(totals, bundle_languages, "lang string, part array<double>")
+    # Sorted, a batch holds few languages and so gives few partial prototypes.
+    parts = map_batches(totals.sortWithinPartitions("lang"), bundle_languages, "lang string, part array<double>")
     summed = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     cells = summed.limit(MAX_LANGUAGES * dimensions + 1).toArrow()
     if cells.num_rows > MAX_LANGUAGES * dimensions:
