@@ -94,7 +94,7 @@ class Forest:
         leaves, groups = [], []
         while not (large := _nodes_above(nodes, self.leaf_size)).isEmpty():
             leaves.append(lookup_join(nodes, large, "node", "left_anti"))
-            dense, rest = self._take_dense(lookup_join(nodes, large, "node", "left_semi"))
+            dense, rest = self._take_dense(settle(lookup_join(nodes, large, "node", "left_semi"), "members"))
             groups.append(dense)
             nodes = settle(self._branch(rest), "nodes")
         leaves = union_all([*leaves, nodes]).repartition("node").sortWithinPartitions("node")
