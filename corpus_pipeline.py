@@ -18,14 +18,18 @@ from orderloom.llm.vocabulary import Vocabulary
 from orderloom.operators.sizing import spread
 from orderloom.session import build_session
 
+# A sentence of a learnt language has a cosine of about 0.3 with its prototype, and a page about 0.8.
+MIN_LANGUAGE_SCORE = 0.15
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the documents that resemble none of them.
 
-    Texts that are null, empty or without a letter go. A document without ``lang`` is judged like any other.
+    Texts that are null, empty, without a letter or too short to tell go. A document without ``lang`` is
+    judged like any other.
     """
     docs = spread(docs, "doc_id")
-    return keep_known_languages(docs, learn_profiles(docs))
+    return keep_known_languages(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
