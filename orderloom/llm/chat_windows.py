@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.runtime import rereadable, settle
-from orderloom.operators.frames import computed_once
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
 from orderloom.operators.ranking import running_sums
 
@@ -27,6 +27,11 @@ TURN_END = "<|im_end|>\n"
 # The two marks, the role and the two line breaks of a turn.
 TEMPLATE_TOKENS = 5
 
+_ROW_BYTES = 100
+# Within a struct, a null id joins like any other.
+_CONVERSATION = "struct(conv_id) AS conversation"
+_RETAINED = "position = 1 AND role = 'system'"
+
 
 def escape(text: Column) -> Column:
     """Put one more backslash between any ``<`` and ``|``, so that no control string is left. Nothing else changes."""
@@ -44,63 +49,42 @@ def estimate_tokens(text: Column) -> Column:
 
 
 def format_windows(
-    turns: DataFrame, budget: int = 1024, history: int = 256, count: Callable[[Column], Column] = estimate_tokens
+    turns: DataFrame,
+    budget: int = 1024,
+    history: int = 256,
+    count: Callable[[Column], Column] = estimate_tokens,
+    task_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) as windows of at most ``budget`` tokens.
 
     A window has ``conv_id``, ``first_turn`` (the position of its first new turn, from 1), ``text``,
     ``loss_spans`` (``start`` from 0 and ``length``, in code points), ``n_repeated`` leading turns that an
     earlier window brought, ``n_tokens`` and ``over_budget``. ``count`` gives the tokens of a text; it may
-    ignore its argument and name a column of exact counts.
+    ignore its argument and name a column of exact counts. A conversation of up to ``task_bytes`` is shuffled
+    once, and a larger one is summed in slices by many tasks; the windows are the same either way.
 
     Turns are never cut or dropped: one that cannot fit beside the system turn gets a window that is over
     budget. Only a system turn that opens its conversation is retained. A null text or role is empty, a null
     turn comes last, and all rows with a null ``conv_id`` are one conversation. Rows that tie on ``turn`` follow
-    role and then a digest of their text, and a repeated row is a repeated turn. Other columns are ignored,
+    role and then text, and a repeated row is a repeated turn. Other columns are ignored,
     and an empty table gives no window.
     """
     if not 0 <= history < budget:
         raise ValueError("The history allowance must be at least 0 and below the budget.")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     tokens = F.greatest(count(text).cast("long"), F.lit(0)) + TEMPLATE_TOKENS
-    # Within a struct, a null id joins like any other.
-    conversation = F.struct("conv_id").alias("conversation")
-    rows = rereadable(turns).select(
-        conversation, "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens")
-    )
-    rows = rows.withColumn("digest", F.expr("unhex(md5(concat(to_json(struct(conversation, turn, role)), text)))"))
-
-    # The layout is worked out without the texts, which then move once to their slots and once to their windows.
-    slots = settle(_lay_out(rows.drop("text"), budget, history), "slots")
-    contents = rows.select("digest", "role", "text").distinct()
-    opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    part = F.struct(
-        *("position", "new", "tokens"),
-        opening.alias("opening"),
-        escape(F.col("text")).alias("body"),
-        F.expr("new AND role = 'assistant' AS target"),
-    )
-    filled = lookup_join(slots, contents, "digest").groupBy("conversation", "window")
-    windows = filled.agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    rows = rereadable(turns).select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
 
-    rendered = F.transform("parts", lambda turn: F.concat(turn["opening"], turn["body"], F.lit(TURN_END)))
-    loss_spans = f"""aggregate(
-        parts,
-        struct(0 AS at, CAST(array() AS array<struct<start: int, length: int>>) AS spans),
-        (done, part) -> struct(
-            done.at + length(part.opening) + length(part.body) + {len(TURN_END)} AS at,
-            if(part.target,
-                array_append(done.spans, struct(done.at + length(part.opening) AS start, length(part.body) AS length)),
-                done.spans) AS spans),
-        done -> done.spans)"""
-    return windows.select(
-        "conversation.conv_id",
-        F.expr("array_min(transform(parts, part -> if(part.new, part.position, NULL))) AS first_turn"),
-        F.array_join(rendered, "").alias("text"),
-        F.expr(f"{loss_spans} AS loss_spans"),
-        F.expr("size(filter(parts, part -> NOT part.new)) AS n_repeated"),
-        F.expr("aggregate(parts.tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens"),
-    ).withColumn("over_budget", F.col("n_tokens") > budget)
+    sizes = rows.groupBy("conv_id").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+    large = settle(sizes.where(F.col("bytes") > task_bytes).selectExpr(_CONVERSATION), "large")
+    if large.isEmpty():
+        summed = [_sum_whole(rows)]
+    else:
+        keyed = rows.selectExpr("*", _CONVERSATION)
+        ordinary, huge = (lookup_join(keyed, large, "conversation", how) for how in ("left_anti", "left_semi"))
+        summed = [_sum_whole(ordinary), _sum_in_slices(huge)]
+    windows = union_all(_render(_lay_out(part, budget, history)) for part in summed)
+    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def parse_turns(text: Column) -> Column:
@@ -119,17 +103,32 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["length"])))
 
 
-def _lay_out(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """One slot for each turn of each ``window``: its ``position``, ``digest`` and ``tokens``, and if it is ``new``."""
-    order = [F.asc_nulls_last("turn"), "role", "digest"]
-    summed = running_sums(turns, order, {"position": F.lit(1), "through": F.col("tokens")}, ["conversation"])
-    summed = settle(summed.withColumn("retained", F.expr("position = 1 AND role = 'system'")), "turns")
-    systems = summed.where("retained").selectExpr("conversation", "struct(position, digest, tokens) AS system")
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _sum_whole(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, the tokens ``through`` it, and its conversation's retained ``system`` turn."""
+    so_far = Window.partitionBy("conv_id").orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, 0)
+    system = F.first(F.expr("if(role = 'system', struct(text, tokens), NULL)"))
+    running = {"position": F.count("*"), "through": F.sum("tokens"), "system": system}
+    return turns.withColumns({name: value.over(so_far) for name, value in running.items()})
+
+
+def _sum_in_slices(turns: DataFrame) -> DataFrame:
+    """:func:`_sum_whole`, without any task holding a whole conversation."""
+    summed = running_sums(turns, _turn_order(), {"position": F.lit(1), "through": F.col("tokens")}, ["conversation"])
+    summed = settle(summed, "turns")
+    systems = summed.where(_RETAINED).selectExpr("conversation", "struct(text, tokens) AS system")
+    return lookup_join(summed, settle(systems, "systems"), "conversation", "left")
 
+
+def _lay_out(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """One row per window, with its ``parts`` in order: each turn, and whether it is ``new`` there."""
     # The axis starts after the system turn. Frame f is window 2f, and a turn that starts in it but fits no
     # frame is window 2f + 1.
-    placed = lookup_join(summed, systems, "conversation", "left").selectExpr(
-        *("conversation", "system", "retained", "position", "digest", "tokens"),
+    placed = turns.selectExpr(
+        "*",
         f"greatest({budget} - coalesce(system.tokens, 0), 1) AS room",
         f"least({history}, room DIV 2) AS overlap",
         "room - overlap AS stride",
@@ -140,16 +139,48 @@ def _lay_out(turns: DataFrame, budget: int, history: int) -> DataFrame:
         "CASE WHEN start <= 0 THEN 0 WHEN start >= last_frame * stride THEN 2 * last_frame"
         " ELSE 2 * first_frame + 1 END AS home",
     )
-    # A turn can be history only to a window that begins in its first frame or the next.
-    offered = placed.withColumn("window", F.expr("explode(sequence(home, if(retained, home, 2 * first_frame + 4)))"))
-    candidate = "if(retained, NULL, struct(position, digest, tokens, window = home AS new, start, stop))"
-    windows = offered.groupBy("conversation", "window", "system", "room", "overlap").agg(
-        F.expr(f"collect_list({candidate}) AS candidates"),
+    # A turn can be history only to a window that begins in its first frame or the next, and not long after it.
+    offered = placed.withColumn("window", F.expr("explode(sequence(home, 2 * first_frame + 4))")).where(
+        "window = home OR (tokens <= overlap AND start >= greatest(window DIV 2 * stride - overlap, 0))"
+    )
+    candidate = f"if({_RETAINED}, NULL, struct(position, window = home AS new, role, text, tokens, start))"
+    windows = offered.groupBy("conv_id", "window", "room", "overlap").agg(
+        F.expr("any_value(system) AS system"),
+        F.expr(f"sort_array(collect_list({candidate})) AS candidates"),
         F.expr("min(start) FILTER (WHERE window = home) AS opens"),
         F.expr("max(stop) FILTER (WHERE window = home) AS closes"),
     )
     chosen = "filter(candidates, turn -> turn.new OR turn.start >= greatest(opens - overlap, closes - room))"
-    system = "struct(system.position, system.digest, system.tokens, window = 0 AS new, 0L AS start, 0L AS stop)"
-    members = f"if(system IS NULL, {chosen}, array_append({chosen}, {system})) AS members"
-    filled = computed_once(windows.where("opens IS NOT NULL").selectExpr("conversation", "window", members), "members")
-    return filled.selectExpr("conversation", "window", "inline(members)").drop("start", "stop")
+    system = "struct(1L AS position, window = 0 AS new, 'system' AS role, system.text, system.tokens, 0L AS start)"
+    parts = f"if(system IS NULL, {chosen}, array_prepend({chosen}, {system})) AS parts"
+    return windows.where("opens IS NOT NULL").selectExpr("conv_id", parts)
+
+
+def _render(windows: DataFrame) -> DataFrame:
+    """Join each window's parts in the template, noting where the texts of its new assistant turns come to lie."""
+
+    def in_template(part: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(TURN_START), F.url_encode(part["role"]), F.lit("\n")).alias("opening"),
+            escape(part["text"]).alias("body"),
+            (part["new"] & (part["role"] == "assistant")).alias("target"),
+        )
+
+    loss_spans = f"""aggregate(
+        turns,
+        struct(0 AS at, CAST(array() AS array<struct<start: int, length: int>>) AS spans),
+        (done, turn) -> struct(
+            done.at + length(turn.opening) + length(turn.body) + {len(TURN_END)} AS at,
+            if(turn.target,
+                array_append(done.spans, struct(done.at + length(turn.opening) AS start, length(turn.body) AS length)),
+                done.spans) AS spans),
+        done -> done.spans)"""
+    pieces = F.transform("turns", lambda turn: F.concat(turn["opening"], turn["body"], F.lit(TURN_END)))
+    return windows.withColumn("turns", F.transform("parts", in_template)).select(
+        "conv_id",
+        F.expr("filter(parts, part -> part.new)[0].position AS first_turn"),
+        F.array_join(pieces, "").alias("text"),
+        F.expr(f"{loss_spans} AS loss_spans"),
+        F.expr("size(filter(parts, part -> NOT part.new)) AS n_repeated"),
+        F.expr("aggregate(parts.tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens"),
+    )

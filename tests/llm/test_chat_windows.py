@@ -4,6 +4,7 @@ import random
 import re
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.chat_windows import TEMPLATE_TOKENS, format_windows, masked_texts, parse_turns
@@ -42,7 +43,8 @@ def test_windows_worked_by_hand(spark):
     assert windows[2].loss_spans == [(windows[2].text.index("turn6"), 5)]
 
 
-def test_random_conversations_keep_every_rule(spark, as_if_large):
+@pytest.mark.parametrize("task_bytes", [2000, 1 << 30])
+def test_random_conversations_keep_every_rule(spark, as_if_large, task_bytes):
     chooser, conversations = random.Random(1), {}
     for conv_id, length in enumerate([1500, *(chooser.randint(1, 30) for _ in range(60))]):
         opening = [("system", "s" * chooser.choice([0, 10, 40, 200]))] * (conv_id % 2 == 0)
@@ -51,7 +53,7 @@ def test_random_conversations_keep_every_rule(spark, as_if_large):
             (chooser.choice(["user", "assistant"]), f"{n}".ljust(size)) for n, size in enumerate(sizes)
         ]
     rows = [(conv_id, 7 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
-    found = read_back(format_windows(spark.createDataFrame(rows, SCHEMA), budget=120, history=30, count=F.length))
+    found = read_back(format_windows(spark.createDataFrame(rows, SCHEMA), 120, 30, F.length, task_bytes))
 
     def tokens(turns):
         return sum(len(text) + TEMPLATE_TOKENS for _, text in turns)
@@ -71,13 +73,14 @@ def test_random_conversations_keep_every_rule(spark, as_if_large):
     assert any(role == "assistant" for window in found[0] for role, _ in window.turns[: window.n_repeated])
 
 
-def test_odd_turns_survive_the_round_trip(spark):
+@pytest.mark.parametrize("task_bytes", [0, 1 << 30])
+def test_odd_turns_survive_the_round_trip(spark, task_bytes):
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|", "<\\\\|x|>", "<", "|", "$1 \\", "😀\n", "", "y" * 300_000]
     rows = [(1, n, "assistant", text) for n, text in enumerate(texts)]
     rows += [(None, None, "user", "last"), (None, 1, "user", None), (None, 1, None, "tie"), (None, 0, "a <|b|>\n", "x")]
     rows += [(2, 0, "system", "alone"), (3, 0, "assistant", "twice"), (3, 0, "assistant", "twice")]
-    turns = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS tokens", "2 AS position", "3 AS digest")
-    found = read_back(format_windows(turns))
+    turns = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS tokens", "2 AS position", "3 AS system")
+    found = read_back(format_windows(turns, task_bytes=task_bytes))
     assert new_turns(found[1]) == [("assistant", text) for text in texts]
     assert [text for window in found[1] for text in window.targets] == texts
     assert all(len(re.findall(r"<\|", window.text)) == 2 * len(window.turns) for window in found[1] + found[None])
@@ -85,5 +88,11 @@ def test_odd_turns_survive_the_round_trip(spark):
     assert new_turns(found[2]) == [("system", "alone")] and found[3][0].targets == ["twice", "twice"]
 
 
+def test_ordinary_conversations_are_shuffled_once_and_run_no_python(spark, small_data, capsys):
+    format_windows(spark.read.parquet(f"{small_data}/conversations.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_an_empty_table(spark):
     assert format_windows(spark.createDataFrame([], SCHEMA)).collect() == []
