@@ -13,6 +13,9 @@ _POSITION_BITS = 21
 _FIRST_DEPTH = 5
 MAX_BYTES = 1 << _POSITION_BITS
 
+# Anchors are chosen for this many windows at a time, which keeps the work within the processor's cache.
+_BLOCK = 1 << 15
+
 
 def refine_buckets(content: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that share their first ``depth`` bytes with another, in order, and the offsets of their buckets.
@@ -58,17 +61,9 @@ def anchor_runs(content: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     if len(content) < length:
         return np.zeros((3, 0), np.int64)
     grams, choices, span = _grams(content, "<u8"), most_windows(length), length - GRAM_BYTES + 1
-
-    # The low bits of a rank count how far into the window its least gram lies; the first wins a tie.
-    bits = span.bit_length()
-    ranks = ((grams * GOLDEN) >> 32 + bits).astype(np.uint32) << bits
-    covered = 1
-    while step := min(covered, span - covered):
-        ranks = np.minimum(ranks[:-step], ranks[step:] + np.uint32(step))
-        covered += step
-    inward = ranks[: len(content) - length + 1] & (1 << bits) - 1
-    # Where the subtraction would go below zero it wraps around, so this is the remainder by ``choices``.
-    inward = np.minimum(inward, inward - np.uint32(choices))
+    whole = grams[: len(content) - GRAM_BYTES + 1]
+    blocks = (whole[first : first + _BLOCK + span - 1] for first in range(0, len(content) - length + 1, _BLOCK))
+    inward = np.concatenate([_anchor_places(block, span, choices) for block in blocks])
 
     last_starts = offsets[1:] - length
     cuts = np.zeros(len(content) + 1, dtype=bool)
@@ -84,6 +79,20 @@ def anchor_runs(content: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return starts, windows, hashes.view(np.int64)
 
 
+def _anchor_places(grams: np.ndarray, span: int, choices: int) -> np.ndarray:
+    """For each run of ``span`` grams, the place of the one with the least hash, modulo ``choices``."""
+    # The low bits of a rank count how far into the run its gram lies, so the first wins a tie.
+    bits = span.bit_length()
+    ranks = ((grams * GOLDEN) >> 32 + bits).astype(np.uint32) << bits
+    covered = 1
+    while step := min(covered, span - covered):
+        ranks = np.minimum(ranks[:-step], ranks[step:] + np.uint32(step))
+        covered += step
+    places = ranks.astype(np.uint16) & (1 << bits) - 1
+    # A subtraction below zero wraps around, so this is the remainder, without a division.
+    return np.minimum(places, places - np.uint16(choices))
+
+
 def _grams(content: np.ndarray, word_type: str) -> np.ndarray:
     """The eight bytes from each position on as one word, with zeros past the end."""
     padded = np.concatenate([content, np.zeros(GRAM_BYTES, np.uint8)])
