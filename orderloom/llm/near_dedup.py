@@ -53,7 +53,7 @@ class NearDuplicates:
 
         def derive(found: Column) -> dict[str, Column]:
             component = F.coalesce(found["leader"], F.col("doc_id"))
-            return {"component_id": component, "kept": component == F.col("doc_id")}
+            return {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
 
         return with_findings(described.select("doc_id", "n_shingles"), F.col("doc_id"), classes, derive)
 

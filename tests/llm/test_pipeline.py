@@ -5,6 +5,7 @@ import corpus_pipeline
 from orderloom.llm import queries
 from orderloom.llm.runtime import settle
 from orderloom.llm.vocabulary import Vocabulary
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import edited, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, position int"
@@ -36,14 +37,15 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
         assert docs.dtypes == spark.createDataFrame([], SCHEMA).dtypes
         assert {row.doc_id for row in docs.select("doc_id").dropna().collect()} == set(left), name
 
-    left[31] = f"{prose(31, 99)}!"
-    assert sorted(docs.collect()) == [
-        (n, text, languages.get(n), None, len(text), "extra", 7) for n, text in left.items()
-    ]
-    tokenizer, pieces = Vocabulary.read(
-        queries.PACKING_TOKENIZER
-    ).tokenizer(), corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    packed = np.frombuffer(b"".join(piece.ids for piece in sorted(pieces.collect())), "<u4")
+    # The row without an id is linked with nothing and loses nothing.
+    left |= {31: f"{prose(31, 99)}!", None: texts[4]}
+    expected = [(n, text, languages.get(n), None, len(text), "extra", 7) for n, text in left.items()]
+    assert_same_rows(docs.collect(), expected)
+
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    in_order = sorted(pieces, key=lambda piece: (list(left).index(piece.doc_id), piece.start))
+    packed = np.frombuffer(b"".join(piece.ids for piece in in_order), "<u4")
+    tokenizer = Vocabulary.read(queries.PACKING_TOKENIZER).tokenizer()
     assert packed.tolist() == [token for text in left.values() for token in [*tokenizer.encode(text).ids, 1]]
 
 
