@@ -66,8 +66,8 @@ def format_windows(
     Turns are never cut or dropped: one that cannot fit beside the system turn gets a window that is over
     budget. Only a system turn that opens its conversation is retained. A null text or role is empty, a null
     turn comes last, and all rows with a null ``conv_id`` are one conversation. Rows that tie on ``turn`` follow
-    role and then text, and a repeated row is a repeated turn. Other columns are ignored,
-    and an empty table gives no window.
+    role and then text, and a repeated row is a repeated turn. Other columns are ignored, and an empty table
+    gives no window.
     """
     if not 0 <= history < budget:
         raise ValueError("The history allowance must be at least 0 and below the budget.")

@@ -74,7 +74,7 @@ class Decontaminator:
         """Add ``contaminated``, ``n_items``, and the ``item_id``, ``matched_words`` and ``verbatim`` of the worst leak.
 
         That is the one with most words; a tie goes to the least item id. Other columns pass through, but
-        for those of these five names, which are replaced.
+        for those of these five names, which are replaced. An empty table stays empty.
         """
         docs = rereadable(docs)
         worst = F.expr("min_by(struct(item_id, matched_words, verbatim), struct(-matched_words, item_id, verbatim))")

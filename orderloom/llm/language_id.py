@@ -87,7 +87,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Both follow from the whole ``text`` alone, so repeated texts get equal results. A text that is null
     or has no letter is ``und`` with score 0, and so is any text if no language was learnt. A tie goes to
-    the least name. Other columns pass through, but for those of these two names, which are replaced.
+    the least name. Other columns pass through, but for those of these two names, which are replaced. An
+    empty table stays empty.
     """
     return with_derived(
         docs, _nearest(docs, profiles), lambda found: {"lang_pred": found["language"], "score": found["score"]}

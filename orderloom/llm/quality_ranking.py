@@ -54,7 +54,11 @@ class QualityRanker:
     weights: np.ndarray
 
     def rank(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``merit``, which follows from the whole ``text`` alone. A null text is empty."""
+        """Add or replace ``merit``, which follows from the whole ``text`` alone, however long it is.
+
+        A null text is empty, and an empty text has a merit like any other. Repeated texts tie. Other columns
+        pass through, and an empty table stays empty.
+        """
 
         def merits(texts: pa.Array) -> pa.Array:
             return pa.array((text_features(texts) * self.weights).sum(axis=1))

@@ -69,6 +69,8 @@ def convert_archives(
     over the index; nulls last, ties by file and offset) stays whole and the others become ``revisit``. That holds
     for empty payloads and repeated records too. A folder without archives gives an empty report.
 
+    A payload of any length is copied byte for byte, as the crawler stored it.
+
     A damaged file is converted up to the damage, which its row of the report gives as ``fault``. Files appear
     under their name only when complete and always with the same bytes, so a task can safely run again.
     """
