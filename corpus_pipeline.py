@@ -71,7 +71,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again.
 
-    All but the last stage hand on the columns that they get, and an empty table passes through all of them.
+    Every stage reads whole texts of any length, settles ties by the smallest id, and lets an empty table pass.
+    All but the last hand on the columns that they get, whatever their names; the last ignores any others.
     """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
