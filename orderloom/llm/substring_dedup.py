@@ -4,20 +4,21 @@ Equal windows have equal anchors, so the suffixes of one anchor are an initial b
 refine on its own. Neighbouring windows with the same anchor travel as one fragment of text. Within a
 finished bucket, every suffix outside the document with the least id is a repeat.
 
-A bucket that many documents share is refined in parts, which leaves each part's first holder of a window
-in doubt. One aggregate names the true first holder, so no task ever gathers all copies of a passage.
+A crowded bucket is refined in parts, which leaves each part's first holder of a window in doubt.
+One aggregate names the true first holder, so no task ever gathers all copies of a passage.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.arrays import (
     from_bytes,
@@ -28,6 +29,7 @@ from orderloom.llm.arrays import (
     ranges,
     run_offsets,
     to_bytes,
+    to_list,
     whole_groups,
 )
 from orderloom.llm.runtime import (
@@ -45,11 +47,19 @@ from orderloom.llm.suffix_buckets import GRAM_BYTES, MAX_BYTES, anchor_runs, mos
 from orderloom.operators.frames import union_all
 from orderloom.operators.sizing import fits_one_task
 
-# An anchor that this many documents of one slice hold is not sent to a single task.
+# An anchor with this many fragments in one slice is not sent to a single task. A slice has about 70,000
+# fragments, so no bucket holds more than a ten-thousandth of them.
 CROWD = 8
 
 _FRAGMENTS = "bucket long, parted boolean, doc_id long, variant int, start int, bytes binary"
-_MARKS = "doc_id long, variant int, start int, windows int, doubted binary"
+_MARKS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        **dict.fromkeys(("variant", "start", "windows"), pa.int32()),
+        "doubted": pa.bool_(),
+        "claim": pa.binary(),
+    }
+)
 _SPANS = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 
 
@@ -97,10 +107,10 @@ class RepeatedPassages:
         waves = 1 if fits_one_task(docs) else self.waves
         marks = union_all(settle(self._mark(texts, wave, waves), "repeats") for wave in range(waves))
 
-        owners = marks.where("doubted IS NOT NULL").groupBy("doubted").agg(F.min("doc_id").alias("doc_id"))
-        runs = marks.selectExpr("doc_id", "struct(variant, start, windows, doubted IS NOT NULL AS doubted) AS run")
+        owners = marks.where("claim IS NOT NULL").groupBy("claim").agg(F.min("doc_id").alias("doc_id"))
+        runs = marks.where("claim IS NULL").selectExpr("doc_id", "struct(variant, start, windows, doubted) AS run")
         gathered = union_all([runs, owners]).repartition("doc_id").groupBy("doc_id")
-        findings = gathered.agg(F.collect_list("run").alias("runs"), F.collect_list("doubted").alias("owned"))
+        findings = gathered.agg(F.collect_list("run").alias("runs"), F.collect_list("claim").alias("owned"))
 
         result_type = "removed array<struct<start: long, stop: long>>, kept binary"
         cut = text_function(docs.sparkSession, result_type, lambda: partial(self._cut_texts, whole_characters))
@@ -112,7 +122,8 @@ class RepeatedPassages:
 
     def _mark(self, texts: DataFrame, wave: int, waves: int) -> DataFrame:
         fragments = map_batches(texts, partial(self._fragment, wave, waves), _FRAGMENTS)
-        return map_batches(fragments.repartition("bucket").sortWithinPartitions("bucket"), self._refine, _MARKS)
+        buckets = fragments.repartition("bucket").sortWithinPartitions("bucket")
+        return map_batches(buckets, self._refine, from_arrow_schema(_MARKS).toDDL())
 
     def _fragment(self, wave: int, waves: int, batches: Batches) -> Batches:
         for batch in sliced(batches):
@@ -125,7 +136,7 @@ class RepeatedPassages:
             # A crowded anchor gets a bucket for this slice alone. One of its fragments also goes to the
             # anchor's usual bucket, to tell the fragments there that they are not all.
             runs = run_offsets(anchors)
-            crowded = piece_sums(np.diff(rows, prepend=-1) != 0, runs) >= CROWD
+            crowded = np.diff(runs) >= CROWD
             parted, heralds = np.repeat(crowded, np.diff(runs)), runs[:-1][crowded]
             salt = mix(np.arange(len(anchors)) ^ anchors).sum().view(np.int64) ^ batch["doc_id"][0].as_py()
             buckets = np.concatenate([np.where(parted, anchors ^ salt, anchors), anchors[heralds]])
@@ -144,7 +155,7 @@ class RepeatedPassages:
             )
 
     def _refine(self, batches: Batches) -> Batches:
-        """Mark the runs of windows that are repeats, and one by one the windows whose part leaves them in doubt."""
+        """Mark the runs of windows that are repeats or ``doubted``, and give a ``claim`` to each doubted window."""
         max_rows = MAX_BYTES // (self.length + most_windows(self.length))
         for chunk, incomplete in whole_groups(batches, "bucket", max_rows, cut_large=True):
             runs, doc_ids = run_offsets(chunk["bucket"].to_numpy()), chunk["doc_id"].to_numpy()
@@ -168,38 +179,45 @@ class RepeatedPassages:
         counts = np.diff(offsets)[codes] - self.length + 1
         positions, rows = ranges(offsets[codes], counts), owners_of(offsets_of(counts))
         repeated = holders[positions] < doc_ids[rows]
-        shifts = fragments["start"].to_numpy() - offsets[codes]
-
-        def marks(firsts: np.ndarray, windows: np.ndarray, doubted: pa.Array) -> pa.RecordBatch:
-            starts = positions[firsts] + shifts[rows[firsts]]
-            columns = {name: fragments[name].take(rows[firsts]) for name in ("doc_id", "variant")}
-            return pa.record_batch(
-                {**columns, "start": starts.astype(np.int32), "windows": windows.astype(np.int32), "doubted": doubted}
-            )
 
         runs = run_offsets(2 * rows + repeated)
-        chosen = repeated[runs[:-1]]
-        yield marks(runs[:-1][chosen], np.diff(runs)[chosen], pa.nulls(chosen.sum(), pa.binary()))
-        doubts = np.flatnonzero(parted[rows] & ~repeated)
-        for part in np.array_split(doubts, math.ceil(len(doubts) * self.length / MAX_BYTES) or 1):
-            ones = np.ones(len(part), np.int64)
-            yield marks(part, ones, _excerpts(content, positions[part], self.length * ones))
-
-    def _cut_texts(
-        self, whole_characters: bool, texts: pa.Array, variants: pa.Array, runs: pa.Array, owned: pa.Array
-    ) -> pa.Array:
+        marked = (repeated | parted[rows])[runs[:-1]]
+        firsts, sources = runs[:-1][marked], rows[runs[:-1][marked]]
+        starts = fragments["start"].to_numpy()[sources] + positions[firsts] - offsets[codes[sources]]
+        yield _marks(
+            doc_id=doc_ids[sources],
+            variant=fragments["variant"].take(sources),
+            start=starts,
+            windows=np.diff(runs)[marked],
+            doubted=~repeated[firsts],
+        )
+        claimed = np.unique(positions[parted[rows] & ~repeated])
+        for part in np.array_split(claimed, math.ceil(len(claimed) * self.length / MAX_BYTES) or 1):
+            yield _marks(doc_id=holders[part], claim=_excerpts(content, part, np.full(len(part), self.length)))
+
+    def _repeats(self, texts: pa.Array, variants: pa.Array, runs: pa.Array, owned: pa.Array) -> list[np.ndarray]:
+        """The start and stop of each repeat, in order, with the texts laid end to end."""
         content, offsets = to_bytes(texts)
         rows = runs.value_parent_indices().to_numpy()
         variant, start, windows, doubted = (field.to_numpy(zero_copy_only=False) for field in runs.flatten().flatten())
-        starts, repeated = offsets[rows] + start, variant == variants.to_numpy()[rows]
-
-        doubts = np.flatnonzero(repeated & doubted)
-        firsts = set(zip(owned.value_parent_indices().to_pylist(), owned.flatten().to_pylist()))
-        raw, places = content.tobytes(), zip(rows[doubts].tolist(), starts[doubts].tolist())
-        repeated[doubts] = [(row, raw[at : at + self.length]) not in firsts for row, at in places]
-
-        order = np.flatnonzero(repeated)[np.argsort(starts[repeated])]
-        rows, starts, stops = rows[order], starts[order], starts[order] + windows[order] + self.length - 1
+        starts, mine = offsets[rows] + start, variant == variants.to_numpy()[rows]
+        stops = starts + windows + self.length - 1
+        upheld = set(zip(owned.value_parent_indices().to_numpy().tolist(), to_list(owned.flatten())))
+
+        @cache
+        def lost_windows(row: int, run: bytes) -> list[int]:
+            return [at for at in range(len(run) - self.length + 1) if (row, run[at : at + self.length]) not in upheld]
+
+        raw, doubts = content.tobytes(), zip(*(values[mine & doubted].tolist() for values in (rows, starts, stops)))
+        lost = [first + at for row, first, last in doubts for at in lost_windows(row, raw[first:last])]
+        lost, certain = np.array(lost, np.int64), mine & ~doubted
+        starts, stops = np.append(starts[certain], lost), np.append(stops[certain], lost + self.length)
+        order = np.argsort(starts)
+        return [starts[order], stops[order]]
+
+    def _cut_texts(self, whole_characters: bool, texts: pa.Array, *findings: pa.Array) -> pa.Array:
+        (content, offsets), (starts, stops) = to_bytes(texts), self._repeats(texts, *findings)
+        rows = np.searchsorted(offsets, starts, "right") - 1
         if whole_characters:
             continues = np.append(content & 0xC0 == 0x80, False)
             continues[offsets] = False
@@ -220,8 +238,14 @@ class RepeatedPassages:
         return pa.StructArray.from_arrays(columns, ["removed", "kept"])
 
 
+def _marks(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A batch of marks, with nulls in the columns that are not given."""
+    nulls = pa.nulls(len(columns["doc_id"]))
+    return pa.record_batch({name: columns.get(name, nulls) for name in _MARKS.names}).cast(_MARKS)
+
+
 def _excerpts(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Short and possibly overlapping stretches of ``content``, each as a binary string."""
     width = sizes.max(initial=1)
     stretches = np.lib.stride_tricks.sliding_window_view(np.pad(content, (0, width)), width)[starts]
-    return from_bytes(stretches[np.arange(width) < sizes[:, None]], offsets_of(sizes))
+    return from_bytes(stretches[np.arange(width, dtype=np.int16) < sizes[:, None].astype(np.int16)], offsets_of(sizes))
