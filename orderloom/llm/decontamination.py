@@ -4,6 +4,9 @@ Items and documents are read as templates, and their windows are joined by hash.
 form an alignment, which counts only if its slots are filled consistently: a value that the item repeats
 is repeated in the document, and two names stay two names. Each task first tests its windows against a
 Bloom filter of bounded size, so the corpus is never shuffled, whatever the size of the benchmark.
+
+A stock phrase that many items share would pair each of them with every document that uses it. So its
+windows are joined only for pairs that also share a rarer window, or enough stock to make a leak.
 """
 
 from __future__ import annotations
@@ -35,11 +38,14 @@ class Decontaminator:
     ``window`` must match whole, and one of fewer than ``min_item_words`` words matches nothing. A null text,
     of a document or an item, is empty. Each row is judged by its own text, even with a null or repeated id,
     and equal items count as the one with the least id. Without items every document is clean.
+
+    A window that the items hold more than ``stock_uses`` times is stock. That steers the work and never the result.
     """
 
     window: int = 8
     min_words: int = 13
     min_item_words: int = 5
+    stock_uses: int = 8
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each contaminated ``row`` (``doc_id``, ``text_hash``) with each ``item_id`` that it holds.
@@ -54,7 +60,7 @@ class Decontaminator:
 
         slots = f"""filter(zip_with(tokens, found, (given, taken) -> struct(given, taken)),
             slot -> template AND slot.given & {KIND_MASK} > {PRONOUN})"""
-        matches = lookup_join(seen.selectExpr("row", "key", "position AS at", "tokens AS found"), wanted, "key")
+        matches = self._match(seen.selectExpr("row", "key", "position AS at", "tokens AS found"), wanted)
         alignments = matches.groupBy("row", "item", "item_words", "template", F.expr("at - position AS shift")).agg(
             _union_of("sequence(position, position + size(tokens) - 1)").alias("covered"),
             _union_of(slots).alias("slots"),
@@ -98,6 +104,34 @@ class Decontaminator:
         keyed = docs.select(F.expr(_ROW_KEY).alias("row"), F.struct("*").alias("doc"))
         return keyed.join(leaked, "row", "left_anti").select("doc.*")
 
+    def _match(self, seen: DataFrame, wanted: DataFrame) -> DataFrame:
+        """All equal windows of each document and item between which a leak is possible."""
+        keys = settle(wanted.groupBy("key").count().where(F.col("count") > self.stock_uses).select("key"), "keys")
+        if keys.isEmpty():
+            return lookup_join(seen, wanted, "key")
+        stock, rare = (settle(lookup_join(wanted, keys, "key", how), "windows") for how in ("left_semi", "left_anti"))
+        matches = settle(lookup_join(seen, rare, "key"), "matches")
+        pairs = settle(matches.select("row", "item").union(self._stock_pairs(seen, stock)).distinct(), "pairs")
+        return matches.unionByName(lookup_join(pairs, stock, "item").join(seen, ["row", "key"]))
+
+    def _stock_pairs(self, seen: DataFrame, stock: DataFrame) -> DataFrame:
+        """Each ``row`` with each ``item`` of which it holds enough words in stock windows alone.
+
+        Items whose stock windows lie alike are a family, which a document meets only once.
+        """
+        windows = F.expr("sort_array(collect_set(struct(position, size(tokens) AS width, key))) AS windows")
+        start = "one.position - windows[0].position"
+        layout = f"transform(windows, one -> struct(one.key, sequence({start}, {start} + one.width - 1) AS words))"
+        members = stock.groupBy("item", "item_words").agg(windows).selectExpr(
+            "item", f"least({self.min_words}, item_words) AS needed", f"{layout} AS layout"
+        )
+        members = members.where("size(array_distinct(flatten(layout.words))) >= needed")
+        members = settle(members.withColumn("family", F.xxhash64("needed", "layout")), "families")
+        families = members.drop("item").distinct().selectExpr("family", "needed", "inline(layout)")
+        met = lookup_join(seen.select("row", "key"), families, "key").groupBy("row", "family", "needed")
+        reached = met.agg(F.size(_union_of("words")).alias("covered")).where("covered >= needed")
+        return lookup_join(reached, members.select("family", "item"), "family").select("row", "item")
+
     def _item_windows(self, batches: Batches) -> Batches:
         read = TemplateReader()
         for batch in sliced(batches):

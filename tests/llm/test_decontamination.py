@@ -2,8 +2,11 @@
 
 import re
 
-from orderloom.llm import queries
+import pytest
+
+from orderloom.llm import decontamination, queries
 from orderloom.llm.decontamination import Decontaminator
+from orderloom.operators.joins import lookup_join
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 QUESTION = (
@@ -20,7 +23,8 @@ def benchmark(spark, extra=()):
     return spark.createDataFrame([*items, *extra], "item_id long, text string")
 
 
-def test_what_counts_as_a_leak(spark):
+@pytest.mark.parametrize("stock_uses", [0, Decontaminator.stock_uses])
+def test_what_counts_as_a_leak(spark, stock_uses):
     cases = {
         "as it stands": (QUESTION.format(**ORIGINAL), 1, True),
         "shouted and rewrapped": (QUESTION.format(**ORIGINAL).upper().replace(" ", "!!\n"), 1, True),
@@ -34,7 +38,7 @@ def test_what_counts_as_a_leak(spark):
         "an item too short to tell": ("why not", None, False),
     }
     rows = [(n, f"{prose(n + 10, 30)} {text} {prose(n + 50, 30)}") for n, (text, *_) in enumerate(cases.values())]
-    flagged = sorted(Decontaminator().flag(documents(spark, rows), benchmark(spark)).collect())
+    flagged = sorted(Decontaminator(stock_uses=stock_uses).flag(documents(spark, rows), benchmark(spark)).collect())
     found = {name: (row.contaminated, row.item_id, row.verbatim) for name, row in zip(cases, flagged)}
     assert found == {name: (item is not None, item, verbatim) for name, (_, item, verbatim) in cases.items()}
 
@@ -54,6 +58,37 @@ def test_odd_rows_and_clashing_columns(spark, as_if_large):
     assert sorted(Decontaminator().drop(docs, items).collect()) == [(*row, "x", 1, 2) for row in clean]
 
 
+def items_with_stock_phrases(spark, short, long):
+    """Items 0 to 19 open with the ``short`` phrase, and items 20 to 39 end with the ``long`` one."""
+    texts = [f"{short} {prose(n + 100, 20)}" if n < 20 else f"{prose(n + 100, n)} {long}" for n in range(40)]
+    return texts, spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+
+
+def test_stock_phrases_count_towards_a_leak(spark, as_if_large):
+    short, long = prose(4, 12), prose(5, 20)
+    texts, items = items_with_stock_phrases(spark, short, long)
+    held = [short, " ".join(texts[3].split()[:13]), texts[7], " ".join(long.split()[4:17]), texts[25]]
+    leaks = Decontaminator().leaks(documents(spark, enumerate(held)), items)
+    expected = [(1, 3, 13), (2, 7, 32), *((3, n, 13) for n in range(20, 40))]
+    expected += [(4, n, 45 if n == 25 else 20) for n in range(20, 40)]
+    assert sorted(leaks.select("row.doc_id", "item_id", "matched_words").collect()) == expected
+
+
+def test_stock_phrases_do_not_pair_clean_documents_with_items(spark, monkeypatch):
+    short, long, joined = prose(4, 12), prose(5, 20), []
+
+    def counted_join(*arguments):
+        rows = lookup_join(*arguments)
+        if {"row", "item"} <= set(rows.columns):
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted_join)
+    docs = documents(spark, ((n, f"{short} {prose(n + 500, 9)} {' '.join(long.split()[:12])}") for n in range(50)))
+    assert Decontaminator().leaks(docs, items_with_stock_phrases(spark, short, long)[1]).isEmpty()
+    assert joined and not any(joined)
+
+
 def test_empty_tables(spark):
     assert Decontaminator().flag(documents(spark, []), benchmark(spark)).collect() == []
     assert Decontaminator().drop(documents(spark, [(1, PASSAGE)]), benchmark(spark).limit(0)).count() == 1
