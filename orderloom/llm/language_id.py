@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 # The prototypes are broadcast, so their number is bounded.
 MAX_LANGUAGES = 2048
 
+# The length of a sentence, from which on a text must reach a filter's whole threshold.
+SENTENCE_CHARS = 80
+
 _LETTER_BITS = 21
 _BLOCK_TRIGRAMS = 1024
 _BLOCK_TEXTS = 256
@@ -99,14 +102,18 @@ def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score:
     """Drop the documents in no learnt language; the others keep their columns as they are.
 
     The cosine of unrelated profiles has a deviation of one over the root of their dimensions. By
-    default a document must reach three times that. If no language was learnt, only those without a letter go.
+    default a document must reach three times that. A ``min_score`` holds in full from the length of a sentence
+    on. Below that it shrinks with the root of the length, as the cosine of a known text does, so a single
+    foreign word may pass. If no language was learnt, only the documents without a letter go.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     if min_score is None:
-        min_score = 3 / profiles.prototypes.shape[1] ** 0.5
+        threshold = F.lit(3 / profiles.prototypes.shape[1] ** 0.5)
+    else:
+        threshold = min_score * F.sqrt(F.least(F.length("doc.text") / SENTENCE_CHARS, F.lit(1)))
     judged = docs.select(F.struct("*").alias("doc"), _nearest(docs, profiles).alias("found"))
-    return judged.where((F.col("found.score") > 0) & (F.col("found.score") >= min_score)).select("doc.*")
+    return judged.where((F.col("found.score") > 0) & (F.col("found.score") >= threshold)).select("doc.*")
 
 
 def _nearest(docs: DataFrame, profiles: LanguageProfiles) -> Column:

@@ -49,6 +49,14 @@ def test_odd_texts_and_clashing_columns(spark, profiles):
     assert kept.columns == docs.columns and [row.doc_id for row in kept.drop("text").collect()] == [None, 5, 5]
 
 
+def test_a_known_text_does_not_go_for_being_short(spark, profiles):
+    known = ["Ly.", "Pf!", "Ж", prose(20, 40)]
+    foreign = ["ეს ტექსტი სხვა ენაზეა დაწერილი და არცერთ ნასწავლ ენას არ ჰგავს", "これは別の言語で書かれた文章です" * 5]
+    assert min(profiles.classify(pa.array(known)).field("score").to_pylist()) < 0.15
+    docs = documents(spark, enumerate([*known, *foreign, None, "", "?"]))
+    assert [row.text for row in language_id.keep_known_languages(docs, profiles, 0.15).collect()] == known
+
+
 def test_a_tie_goes_to_the_least_name(spark):
     twins = language_id.learn_profiles(
         spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string")
