@@ -25,8 +25,8 @@ MIN_LANGUAGE_SCORE = 0.15
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the documents that resemble none of them.
 
-    Texts that are null, empty, without a letter or too short to tell go. A document without ``lang`` is
-    judged like any other.
+    Texts that are null, empty or without a letter go. Less is asked of a text of a few words, so that none
+    goes just for being short. A document without ``lang`` is judged like any other.
     """
     docs = spread(docs, "doc_id")
     return keep_known_languages(docs, learn_profiles(docs), MIN_LANGUAGE_SCORE)
