@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.linking import link_classes, unite
 from orderloom.llm.runtime import settle, ship_library, with_findings
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import computed_once, union_all
 from orderloom.operators.joins import lookup_join
 
 # The axes are fitted on at most this many vectors. They steer the speed and never the result.
@@ -97,22 +97,30 @@ def _compare_all(distinct: DataFrame, threshold: float, block_numbers: int) -> D
     enough_for_cores = min(math.isqrt(4 * spark.sparkContext.defaultParallelism), total // TILE)
     blocks = max(math.ceil(total * width / block_numbers), enough_for_cores, 1)
     ranks = [block / blocks for block in range(1, blocks)]
-    borders = F.lit(placed.approxQuantile("place", ranks, 0.1 / blocks) if ranks else []).cast("array<double>")
+    borders = np.array(placed.approxQuantile("place", ranks, 0.1 / blocks) if ranks else [])
 
-    def block_at(shift: float):
-        return F.size(F.filter(borders, lambda border: border <= F.col("place") + shift))
+    @F.arrow_udf("long")
+    def block_at(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, places.to_numpy(), "right"))
 
     reach = math.sqrt(2 - 2 * threshold) + 2 * _SLACK
-    sent = placed.withColumn("block", block_at(0)).withColumn(
-        "partner", F.explode(F.sequence(block_at(-reach), block_at(reach)))
-    )
-    paired = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    shifts = {"lowest": -reach, "block": 0, "highest": reach}
+    located = placed.withColumns({name: block_at(F.col("place") + shift) for name, shift in shifts.items()})
+    located = computed_once(located, *shifts)
     schema = "copy_key struct<low: long, high: long>, first_id long, n_links long, leader long"
     waves = math.ceil(blocks / WAVE_COPIES)
-    shares = (paired.where(f"(low + high) % {waves} = {wave}").groupBy("low", "high") for wave in range(waves))
+    shares = (_pairs_of_wave(located, wave, waves).groupBy("low", "high") for wave in range(waves))
     return union_all(settle(pairs.applyInArrow(compare_blocks, schema), "neighbours") for pairs in shares)
 
 
+def _pairs_of_wave(located: DataFrame, wave: int, waves: int) -> DataFrame:
+    """Each vector once for each pair of blocks (``low``, ``high``) in its reach whose sum leaves the rest ``wave``."""
+    first = f"lowest + pmod({wave} - block - lowest, {waves})"
+    partners = F.expr(f"explode(if({first} <= highest, sequence({first}, highest, {waves}), NULL))")
+    sent = located.withColumn("partner", partners).drop("place", "lowest", "highest")
+    return sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+
 def principal_axes(sample: np.ndarray) -> np.ndarray:
     """An orthonormal basis, as columns, by falling energy of the sample's directions."""
     unit = _unit(sample)
