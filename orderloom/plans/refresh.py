@@ -95,7 +95,8 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
     )
     warehouse = workspace.warehouse.snapshot()
     if not outcome.loaded:
-        return _write_summary(workspace, files, outcome, _findings(warehouse).limit(0), report=None)
+        nobody = F.lit(None).cast(marts.best_customer(warehouse.read(CUSTOMER_SUMMARY)).schema)
+        return _write_summary(workspace, files, outcome, _with_best_customer(_findings(warehouse), nobody).limit(0))
 
     log.info("Checking quality and writing the report")
     steps = [partial(checkpoint, _findings(warehouse)), partial(publish_report, warehouse, workspace.report_dir)]
@@ -103,11 +104,12 @@ def run_refresh(source: str | DataFrame | None, workspace: Workspace, database:
         tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
         steps.append(partial(database.replace_all, tables, FOREIGN_KEYS))
     findings, report, *_ = side_by_side(workspace.spark, *steps)
+    findings = _with_best_customer(findings, report.metrics.as_column()["best_customer"])
     return _write_summary(workspace, files, outcome, findings, report)
 
 
 def _write_summary(
-    workspace: Workspace, files: OrderFiles, outcome: LoadOutcome, findings: DataFrame, report: Report | None
+    workspace: Workspace, files: OrderFiles, outcome: LoadOutcome, findings: DataFrame, report: Report | None = None
 ) -> Document:
     paths = {
         "raw": workspace.raw_zone.root,
@@ -131,12 +133,15 @@ def _findings(warehouse: Snapshot) -> DataFrame:
     """One row with the warehouse's ``metrics`` and its ``quality_issues`` in check order."""
     star = warehouse.star()
     failed = quality_report(star).where("NOT passed")
-    best_customer = as_struct(marts.best_customer(warehouse.read(CUSTOMER_SUMMARY)))
     return collect_metrics(star, warehouse.read(DAILY_SALES)).select(
-        F.struct("*", best_customer.alias("best_customer")).alias("metrics"),
+        F.struct("*").alias("metrics"),
         ordered_list(failed, "check_no", ["check_name", "violations", "message"]).alias("quality_issues"),
     )
 
 
+def _with_best_customer(findings: DataFrame, customer: Column) -> DataFrame:
+    return findings.withColumn("metrics", F.col("metrics").withField("best_customer", customer))
+
+
 def _as_map(values: dict, kind: str) -> Column:
     return F.create_map(*(F.lit(part) for entry in values.items() for part in entry)).cast(f"map<string,{kind}>")

@@ -26,6 +26,10 @@ class Document:
         """The document as Python values, with money as exact decimals."""
         return json.loads(self.text, parse_float=Decimal)
 
+    def as_column(self) -> Column:
+        """The document as a constant struct, for use in another query."""
+        return F.from_json(F.lit(self.text), self.schema, {"mode": "FAILFAST"})
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.json(self.path, self.schema, multiLine=True, mode="FAILFAST", encoding="UTF-8")
 
