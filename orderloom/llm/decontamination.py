@@ -28,6 +28,9 @@ MAX_FILTER_BITS = 22
 
 _ROW_KEY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(CAST(text AS STRING)) AS text_hash)"
 _WINDOW = "key long, template boolean, position long, tokens array<long>"
+# The positions in its item of a window's fixed words: all that its reading does not take for slots.
+_FIXED = f"""filter(sequence(position, position + size(tokens) - 1),
+    (place, n) -> NOT template OR tokens[n] & {KIND_MASK} <= {PRONOUN})"""
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,9 @@ class Decontaminator:
     of a document or an item, is empty. Each row is judged by its own text, even with a null or repeated id,
     and equal items count as the one with the least id. Without items every document is clean.
 
+    Slots count as covered however densely they lie, provided that their alignment as a whole matches half a
+    window's worth of fixed words. Slots alone tell nothing: one list of numbers is no copy of another.
+
     A window that the items hold more than ``stock_uses`` times is stock. That steers the work and never the result.
     """
 
@@ -61,12 +67,17 @@ class Decontaminator:
         slots = f"""filter(zip_with(tokens, found, (given, taken) -> struct(given, taken)),
             slot -> template AND slot.given & {KIND_MASK} > {PRONOUN})"""
         matches = self._match(seen.selectExpr("row", "key", "position AS at", "tokens AS found"), wanted)
+        span, wordy = "sequence(position, position + size(tokens) - 1)", "2 * size(fixed) >= size(tokens)"
+        matches = matches.selectExpr("*", f"{span} AS span", f"{slots} AS slots", f"{_FIXED} AS fixed")
         alignments = matches.groupBy("row", "item", "item_words", "template", F.expr("at - position AS shift")).agg(
-            _union_of("sequence(position, position + size(tokens) - 1)").alias("covered"),
-            _union_of(slots).alias("slots"),
+            *(_union_of(name).alias(name) for name in ("span", "slots", "fixed")),
+            *(_union_of(f"if({wordy}, {name}, array())").alias(f"wordy_{name}") for name in ("span", "slots")),
         )
-        names = f"filter(slots.taken, token -> token & {KIND_MASK} = {NAME})"
-        consistent = alignments.where(f"{_all_distinct('slots.given')} AND {_all_distinct(names)}")
+        anchored = alignments.where(f"2 * size(fixed) >= least({self.window}, item_words)")
+        # A clash deep in a run of slots, such as a list that happens to repeat a value, leaves the wording a copy.
+        counted = f"""CASE WHEN {_consistent("slots")} THEN span
+            WHEN {_consistent("wordy_slots")} THEN wordy_span ELSE array() END"""
+        consistent = anchored.withColumn("covered", F.expr(counted))
 
         needed = F.least(F.lit(self.min_words), F.col("item_words"))
         covered = consistent.groupBy("row", "item", "item_words").agg(
@@ -119,17 +130,22 @@ class Decontaminator:
 
         Items whose stock windows lie alike are a family, which a document meets only once.
         """
-        windows = F.expr("sort_array(collect_set(struct(position, size(tokens) AS width, key))) AS windows")
+        stock = stock.withColumn("fixed", F.expr(_FIXED))
+        windows = F.expr("sort_array(collect_set(struct(position, size(tokens) AS width, key, fixed))) AS windows")
         start = "one.position - windows[0].position"
-        layout = f"transform(windows, one -> struct(one.key, sequence({start}, {start} + one.width - 1) AS words))"
+        layout = f"""transform(windows, one -> struct(one.key, sequence({start}, {start} + one.width - 1) AS words,
+            transform(one.fixed, place -> place - windows[0].position) AS fixed))"""
         members = stock.groupBy("item", "item_words").agg(windows).selectExpr(
             "item", f"least({self.min_words}, item_words) AS needed", f"{layout} AS layout"
         )
         members = members.where("size(array_distinct(flatten(layout.words))) >= needed")
         members = settle(members.withColumn("family", F.xxhash64("needed", "layout")), "families")
         families = members.drop("item").distinct().selectExpr("family", "needed", "inline(layout)")
-        met = lookup_join(seen.select("row", "key"), families, "key").groupBy("row", "family", "needed")
-        reached = met.agg(F.size(_union_of("words")).alias("covered")).where("covered >= needed")
+        held = settle(seen.select("row", "key").distinct(), "held")
+        met = lookup_join(held, families, "key").groupBy("row", "family", "needed")
+        anchored = 2 * F.size(_union_of("fixed")) >= F.max(F.size("words"))
+        reached = met.agg(F.size(_union_of("words")).alias("covered"), anchored.alias("anchored"))
+        reached = reached.where("anchored AND covered >= needed")
         return lookup_join(reached, members.select("family", "item"), "family").select("row", "item")
 
     def _item_windows(self, batches: Batches) -> Batches:
@@ -157,6 +173,8 @@ class Decontaminator:
                 for width in widths:
                     for template, starts, keys in window_keys(tokens, offsets, width):
                         hits = shared.value.may_hold(keys)
+                        if template:
+                            hits = hits[_may_be_anchored(tokens, offsets, width, starts[hits])]
                         rows, windows = _describe(tokens, offsets, width, template, starts[hits], keys[hits])
                         yield pa.record_batch({"row": batch["row"].take(rows), **windows})
 
@@ -186,6 +204,13 @@ class _BloomFilter:
         return passing
 
 
+def _may_be_anchored(tokens: np.ndarray, offsets: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
+    """For each template window, whether those of its text hold between them the fixed words that an alignment needs."""
+    covered = np.unique(starts[:, None] + np.arange(width))
+    fixed = np.diff(np.searchsorted(covered[tokens[covered] & KIND_MASK <= PRONOUN], offsets))
+    return 2 * fixed[np.searchsorted(offsets, starts, "right") - 1] >= width
+
+
 def _describe(
     tokens: np.ndarray, offsets: np.ndarray, width: int, template: bool, starts: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, dict]:
@@ -202,5 +227,10 @@ def _union_of(arrays: str) -> Column:
     return F.expr(f"array_distinct(flatten(collect_set({arrays})))")
 
 
+def _consistent(slots: str) -> str:
+    names = f"filter({slots}.taken, token -> token & {KIND_MASK} = {NAME})"
+    return f"{_all_distinct(f'{slots}.given')} AND {_all_distinct(names)}"
+
+
 def _all_distinct(values: str) -> str:
     return f"size(array_distinct({values})) = size({values})"

@@ -11,7 +11,7 @@ import pyarrow as pa
 import regex
 import xxhash
 
-from orderloom.llm.arrays import GOLDEN, mix, offsets_of, to_bytes
+from orderloom.llm.arrays import GOLDEN, mix, to_bytes
 from orderloom.llm.words import WordCache, WordCutter
 
 # A token is the hash of its folded text, with its kind in the lowest bits.
@@ -63,25 +63,21 @@ def window_keys(tokens: np.ndarray, offsets: np.ndarray, width: int) -> Iterator
     """The starts and hashes of all windows of ``width`` tokens within a text, in two readings.
 
     The literal reading ignores kinds, so it survives any change of case. The template reading, marked
-    True, keeps only the kind of a slot, and leaves out the windows that are mostly slots.
+    True, keeps only the kind of a slot.
     """
     count = len(tokens) - width + 1
     if count < 1:
         return
     kinds = tokens & KIND_MASK
     inside = (np.repeat(offsets[1:], np.diff(offsets))[:count] - np.arange(count)) >= width
-    slots = offsets_of(kinds > PRONOUN)
-    wordy = inside & (2 * (slots[width:] - slots[:count]) <= width)
+    starts = np.flatnonzero(inside)
     placeholders = mix(np.arange(KIND_MASK + 1))[kinds.astype(np.uint8)]
-    for template, symbols, wanted in (
-        (False, tokens >> KIND_BITS, inside),
-        (True, np.where(kinds == WORD, tokens, placeholders), wordy),
-    ):
+    for template, symbols in ((False, tokens >> KIND_BITS), (True, np.where(kinds == WORD, tokens, placeholders))):
         hashes = symbols[:count] * GOLDEN
         for step in range(1, width):
             hashes += symbols[step : step + count]
             hashes *= GOLDEN
-        yield template, np.flatnonzero(wanted), hashes[wanted].view(np.int64)
+        yield template, starts, hashes[inside].view(np.int64)
 
 
 def _read_word(word: str) -> bytes:

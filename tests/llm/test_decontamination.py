@@ -43,6 +43,43 @@ def test_what_counts_as_a_leak(spark, stock_uses):
     assert found == {name: (item is not None, item, verbatim) for name, (_, item, verbatim) in cases.items()}
 
 
+@pytest.mark.parametrize("stock_uses", [0, Decontaminator.stock_uses])
+def test_items_dense_in_slots_leak_with_other_values(spark, stock_uses):
+    run = "Tom ran {} km in {} minutes on Monday and {} {} in {} minutes on Friday. How far did he run?"
+    relay = "Ann ran {} km, Bob swam {} m, Cy rode {} miles, Di rowed {} yards."
+    scores = "Given {} find the median of these scores after {} of the worst ones are struck out."
+    items = [run.format(5, 20, 7, "km", 35), relay.format(1, 2, 3, 4), scores.format("1 2 3 4 5 5 6 7 8 9", "two")]
+    cases = {
+        "other numbers": (run.format(8, 31, 9, "km", 44), 0, 22),
+        "one unit replaced by two": (run.format(8, 31, 9, "miles", 44), None, 0),
+        "every window mostly slots": (relay.format(5, 6, 7, 8), 1, 16),
+        "the same slots among other words": (relay.format(5, 6, 7, 8).replace(" r", " b"), None, 0),
+        "a list with the same repeat": (scores.format("11 12 13 14 15 15 16 17 18 19", "three"), 2, 26),
+        "a list without the repeat": (scores.format("11 12 13 14 15 16 17 18 19 20", "three"), 2, 19),
+    }
+    rows = [(n, f"{prose(n + 10, 30)} {text} {prose(n + 50, 30)}") for n, (text, *_) in enumerate(cases.values())]
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    flagged = sorted(Decontaminator(stock_uses=stock_uses).flag(documents(spark, rows), items).collect())
+    found = {name: (row.item_id, row.matched_words, row.verbatim) for name, row in zip(cases, flagged)}
+    assert found == {name: (item, words, False) for name, (_, item, words) in cases.items()}
+
+
+def test_runs_of_numbers_do_not_pair_clean_documents_with_items(spark, monkeypatch):
+    numbers, joined = " ".join(map(str, range(20))), []
+
+    def counted_join(*arguments):
+        rows = lookup_join(*arguments)
+        if {"row", "item"} <= set(rows.columns):
+            joined.append(rows.where("item.id >= 10").count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted_join)
+    docs = documents(spark, [(1, " ".join([*PASSAGE.split()[:8], *map(str, range(100, 200))]))])
+    items = benchmark(spark, [(n, f"{prose(n, 10)} {numbers}") for n in range(10, 30)])
+    assert Decontaminator().leaks(docs, items).isEmpty()
+    assert joined and not any(joined)
+
+
 def test_odd_rows_and_clashing_columns(spark, as_if_large):
     words, numbers = PASSAGE.split(), " ".join(map(str, range(100, 130)))
     clean = [
