@@ -2,8 +2,8 @@
 
 After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (ICDE 2018). A node
 selects minwise tokens at random, and sends the sets that agree on them to one child. It makes just
-enough selections that a pair at the threshold expects to meet in one child, so such pairs survive the
-recursion while less similar ones thin out. Small nodes are compared exhaustively. Sets that are similar
+enough selections that pairs at the threshold survive with the wanted recall, at any depth of the
+recursion, while less similar ones thin out. Small nodes are compared exhaustively. Sets that are similar
 to much of a large node would never thin out, so they are compared with it and leave the recursion.
 
 The comparisons here use sketches, and only propose groups of documents whose full sets are to be compared.
@@ -12,9 +12,10 @@ The comparisons here use sketches, and only propose groups of documents whose fu
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,9 @@ _CHUNK_ROWS = 1 << 15
 class Forest:
     """Trees that find a pair right at ``threshold`` with probability ``recall``, and closer pairs more surely.
 
-    That holds for a pair that reaches nodes of at most ``leaf_size`` sets within ``depth`` levels. Most
-    do so in one, and are then missed fifty times less often at the default values.
+    That holds however many levels a pair takes to reach nodes of at most ``leaf_size`` sets. Most do so in
+    one, and are then missed fifty times less often at the default values. A greater ``depth`` plants more
+    trees, whose nodes then need fewer selections.
     """
 
     threshold: float = 0.8
@@ -74,6 +76,18 @@ class Forest:
         chances = (math.comb(TOKENS, n) * (1 - same) ** n * same ** (TOKENS - n) for n in range(TOKENS))
         return sum(total < 1 - (1 - self.recall) / 100 for total in accumulate(chances))
 
+    def selections_by_level(self) -> Iterator[int]:
+        """For each level below the roots, without end, the fewest selections that keep the recall.
+
+        Level n may lose 1 / (n (n + 1)) of what the roots leave to lose, and these shares add up to one.
+        """
+        spare = 1 - self.recall - (1 - self.threshold**self.step) ** self.trees
+        levels, allowed = [], self._miss_chance([])
+        for level in count(1):
+            allowed += spare / (level * (level + 1))
+            levels.append(next(n for n in count(self.selections) if self._miss_chance([*levels, n]) <= allowed))
+            yield levels[-1]
+
     def describe(self, sets: ShingleSets) -> dict[str, pa.Array]:
         """The ``sketch`` of each set, and the ``nodes`` that the roots send it to."""
         tokens = sets.minwise_tokens(TOKENS)
@@ -91,17 +105,29 @@ class Forest:
         The pairs to confirm are those within a group of which at least one member is ``core``.
         """
         nodes = sets.selectExpr("explode(nodes) AS node", "doc_id", "n_bytes", "sketch")
-        leaves, groups = [], []
+        leaves, groups, selections = [], [], self.selections_by_level()
         while not (large := _nodes_above(nodes, self.leaf_size)).isEmpty():
             leaves.append(lookup_join(nodes, large, "node", "left_anti"))
             dense, rest = self._take_dense(settle(lookup_join(nodes, large, "node", "left_semi"), "members"))
             groups.append(dense)
-            nodes = settle(self._branch(rest), "nodes")
+            nodes = settle(self._branch(rest, next(selections)), "nodes")
         leaves = union_all([*leaves, nodes]).repartition("node").sortWithinPartitions("node")
         # A group is named after its members, so the trees that find the same one propose it once.
         compared = map_batches(leaves, self._compare_leaves, "group long, doc_id long, n_bytes long").distinct()
         return union_all([compared.withColumn("core", F.lit(True)), *groups])
 
+    def _miss_chance(self, levels: list[int]) -> float:
+        """The chance that a pair at the threshold shares no node after levels of so many selections.
+
+        All selections draw on one sketch, so this is a mean over the number of its tokens that the pair shares.
+        """
+        same = self.threshold
+        chances = [math.comb(TOKENS, n) * same**n * (1 - same) ** (TOKENS - n) for n in range(TOKENS + 1)]
+        together = survival = np.linspace(0, 1, TOKENS + 1) ** self.step
+        for selections in reversed(levels):
+            survival = together * (1 - (1 - survival) ** selections)
+        return float(np.dot(chances, (1 - survival) ** self.trees))
+
     def _take_dense(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Where many members resemble a random pivot, make them the core of a group; also give the others.
 
@@ -122,12 +148,12 @@ class Forest:
         groups = around.select(F.col("node").alias("group"), "doc_id", "n_bytes", core.alias("core"))
         return groups, marked.where(F.col("dense").isNull() | ~core)
 
-    def _branch(self, members: DataFrame) -> DataFrame:
+    def _branch(self, members: DataFrame, selections: int) -> DataFrame:
         def child(selection: int) -> str:
             positions = (f"pmod(hash(node, {selection}, {n}), {TOKENS}) + 1" for n in range(self.step))
             return f"xxhash64(node, {selection}, {', '.join(f'substring(sketch, {at}, 1)' for at in positions)})"
 
-        children = ", ".join(map(child, range(self.selections)))
+        children = ", ".join(map(child, range(selections)))
         return members.selectExpr(f"explode(array({children})) AS node", "doc_id", "n_bytes", "sketch")
 
     def _compare_leaves(self, batches: Batches) -> Batches:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import queries
+from orderloom.llm import chosen_paths, queries
 from orderloom.llm.chosen_paths import Forest
 from orderloom.llm.near_dedup import NearDuplicates
 from orderloom.llm.shingles import ShingleSets
@@ -70,6 +70,20 @@ def test_pairs_right_at_the_threshold_are_found_and_none_below(spark):
     assert dropped <= set(range(1, 2000, 4)) and len(dropped) >= 0.99 * 500
 
 
+def test_pairs_right_at_the_threshold_survive_a_deep_recursion(spark, monkeypatch):
+    """For four levels, each node that holds a pair counts as large and not dense, as within a very large family."""
+    forest, sizes = Forest(), iter([1, 1, 1, 1, Forest.leaf_size])
+    nodes_above = chosen_paths._nodes_above
+    no_groups = spark.createDataFrame([], "group long, doc_id long, n_bytes long, core boolean").limit(0)
+    monkeypatch.setattr(chosen_paths, "_nodes_above", lambda members, _: nodes_above(members, next(sizes)))
+    monkeypatch.setattr(Forest, "_take_dense", lambda _, members: (no_groups, members))
+    texts = [" ".join(f"w{pair}x{n}" for n in range(first, first + 90)) for pair in range(2000) for first in (0, 10)]
+    described = forest.describe(ShingleSets.of(pa.array(texts), 1))
+    sets = spark.createDataFrame(pa.table({"doc_id": np.arange(4000), "n_bytes": list(map(len, texts)), **described}))
+    pairs = forest.candidate_groups(sets).selectExpr("group", "doc_id DIV 2 AS pair").groupBy("group", "pair")
+    assert pairs.count().where("count = 2").select("pair").distinct().count() >= forest.recall * 2000
+
+
 def test_large_nodes_and_groups_are_split_without_losing_a_class(spark):
     """Tiny limits send a crowd, a loose family and a shared template through the recursion and the blocks."""
     texts = [edited(prose(1, 200), seed, 1) for seed in range(120)] + [prose(1, 200)] * 50
