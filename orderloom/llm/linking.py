@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,16 +13,18 @@ from orderloom.llm.runtime import Batches, map_batches, settle
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup_join
 
-# A graph of at most this many links takes 16 MB, and is not worth several passes over the cluster.
+# A task holds about this many links at a time, which take 16 MB.
 LINKS_PER_TASK = 1 << 20
 
 
 def link_classes(links: DataFrame) -> DataFrame:
-    """For each ``member`` that a link (``a``, ``b``) joins to another, the smallest id reachable: its ``leader``."""
+    """For each ``member`` that a link (``a``, ``b``) joins to another, the smallest id reachable: its ``leader``.
+
+    Each partition first reduces its own links to stars, and the cluster then joins the stars that share a member.
+    """
     links = settle(links.where("a != b").distinct(), "links")
-    if links.count() <= LINKS_PER_TASK:
-        return settle(map_batches(links.coalesce(1), _contract, "member long, leader long"), "classes")
-    components = settle(connected_components(links), "components")
+    stars = map_batches(links, partial(_contract, max_links=LINKS_PER_TASK), "a long, b long")
+    components = settle(connected_components(stars), "components")
     leaders = components.groupBy("component").agg(F.min("node").alias("leader"))
     return settle(lookup_join(components, leaders, "component").selectExpr("node AS member", "leader"), "classes")
 
@@ -38,10 +42,21 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             leaders[:] = jumped
 
 
-def _contract(batches: Batches) -> Batches:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+def _contract(batches: Batches, max_links: int) -> Batches:
+    ends, held = [], 0
+    for batch in batches:
+        ends.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        held += batch.num_rows
+        if held >= max_links:
+            yield _stars(ends)
+            ends, held = [], 0
     if ends:
-        members, positions = np.unique(np.hstack(ends), return_inverse=True)
-        leaders = np.arange(len(members))
-        unite(leaders, *positions.reshape(2, -1))
-        yield pa.record_batch({"member": members, "leader": members[leaders]})
+        yield _stars(ends)
+
+
+def _stars(ends: list[np.ndarray]) -> pa.RecordBatch:
+    """A link from each id to the least one that these links lead to."""
+    members, positions = np.unique(np.hstack(ends), return_inverse=True)
+    leaders = np.arange(len(members))
+    unite(leaders, *positions.reshape(2, -1))
+    return pa.record_batch({"a": members, "b": members[leaders]})

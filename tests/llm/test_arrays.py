@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from orderloom.llm import linking
 from orderloom.llm.arrays import SLICE_BYTES, text_slices, to_bytes, whole_groups
-from orderloom.llm.runtime import rereadable
+from orderloom.llm.runtime import map_batches, rereadable
 from tests.llm.corpora import smallest_reachable
 
 
@@ -49,6 +49,19 @@ def test_classes_are_the_same_in_one_task_and_in_many(spark, monkeypatch, links_
     assert dict(linking.link_classes(spark.createDataFrame(links, "a long, b long")).collect()) == expected
 
 
+def test_no_task_is_given_the_whole_graph(spark, monkeypatch, as_if_large):
+    shares = []
+
+    def counted_map(rows, *arguments):
+        shares.extend(row["count"] for row in rows.selectExpr("spark_partition_id() p").groupBy("p").count().collect())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(linking, "map_batches", counted_map)
+    classes = linking.link_classes(spark.range(0, 200, 2).selectExpr("id + 1 AS a", "id AS b"))
+    assert dict(classes.collect()) == {n: n - n % 2 for n in range(200)}
+    assert sum(shares) == 100 and max(shares) <= 50
+
+
 def test_only_computed_rows_are_stored_for_rereading(spark, small_data):
     scan = spark.read.parquet(f"{small_data}/documents.parquet").where("doc_id < 5").select("doc_id")
     assert rereadable(scan) is scan
