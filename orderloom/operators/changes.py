@@ -56,9 +56,9 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return distinct_changes(changes.withColumn("reason", fault()).where("reason IS NOT NULL"))
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Each change once. A redelivery repeats the whole row, so any copy will do."""
-    return changes.dropDuplicates(["change_id"])
+def distinct_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """Each change once, or once ``within`` each group. A redelivery repeats the whole row, so any copy will do."""
+    return changes.dropDuplicates(["change_id", *within])
 
 
 def bookings(changes: DataFrame) -> DataFrame:
@@ -94,17 +94,21 @@ def newer_than(current: DataFrame, applied: DataFrame, key: str = "item_id") ->
     return current.join(seen, key, "left").where(is_newer).drop("_applied")
 
 
+def named_orders(*frames: DataFrame) -> DataFrame:
+    """Each ``order_id`` of these frames once, stored."""
+    return materialize(union_all(rows.select("order_id") for rows in frames).distinct(), "touched")
+
+
 def restated_orders(
-    orders: DataFrame, items: DataFrame, current: DataFrame, also: DataFrame | None = None
+    orders: DataFrame, items: DataFrame, current: DataFrame, touched: DataFrame | None = None
 ) -> DataFrame:
-    """Fresh counts and totals for the orders that gain, lose or change a line in ``current``, or that ``also`` names.
+    """Fresh counts and totals for the ``touched`` orders: by default, those whose lines ``current`` changes.
 
     The large stored tables only meet semi and anti joins, which a small feed turns into filters.
     """
     live = current.where("NOT deleted")
-    losing = items.join(current, "item_id", "left_semi")
-    naming = (rows.select("order_id") for rows in (losing, live, also) if rows is not None)
-    touched = materialize(union_all(naming).distinct(), "touched")
+    if touched is None:
+        touched = named_orders(items.join(current, "item_id", "left_semi"), live)
     untouched_lines = lookup_join(items, touched, "order_id", "left_semi").join(current, "item_id", "left_anti")
     lines = [rows.select("order_id", "item_id", "sales_amount", "profit") for rows in (untouched_lines, live)]
     restated = (

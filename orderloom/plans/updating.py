@@ -8,6 +8,7 @@ A table that the store does not hold is skipped.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,19 @@ _ORDER_MEASURES = {"orders_count": "1", "revenue": "sales_total", "profit": "pro
 _LINE_MEASURES = {"lines": "1", "units_sold": "quantity", "revenue": "sales_amount", "profit": "profit"}
 
 
+class Affected(NamedTuple):
+    """What a batch finds stored, with the partitions: its ``lines``, its ``orders``, and all lines of those orders."""
+
+    lines: DataFrame
+    orders: DataFrame
+    order_lines: DataFrame
+
+
 def store_warehouse(star: Star, store: TableStore) -> None:
     """Store an existing model as it is, unchecked, with its summaries."""
     with store.release() as release:
-        release.replace_all({**dict(star.tables()), ITEMS: with_order_dates(star.order_items, star.orders)})
+        dated = lookup_join(star.order_items.drop("order_date"), _order_dates(star.orders), "order_id", "left")
+        release.replace_all({**dict(star.tables()), ITEMS: dated})
         rebuild_summaries(release)
 
 
@@ -63,7 +73,7 @@ def rebuild_summaries(release: Release) -> None:
 
 def with_order_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the date of each line's order, or null. A line is stored under the month of that date."""
-    dates = named_by(orders.select("order_id", "order_date"), items, "order_id")
+    dates = named_by(_order_dates(orders), items, "order_id")
     return lookup_join(items.drop("order_date"), dates, "order_id", "left")
 
 
@@ -81,10 +91,36 @@ def update_products(release: Release, rows: DataFrame) -> None:
         _rank_products(release)
 
 
-def update_orders(release: Release, rows: DataFrame, delete_when: str = "false") -> None:
-    """Upsert stored ``rows``. The lines of an order that moves to another month move with it."""
+def stored_rows(release: Release, fact: Table, named: DataFrame) -> DataFrame:
+    """Search a fact once for the keys in ``named``, and keep the rows found, with their partition, for all steps."""
+    return materialize(release.read(fact, with_partition=True).join(named, list(fact.key), "left_semi"), "replaced")
+
+
+def update_facts(release: Release, orders: DataFrame, lines: DataFrame, before: Affected) -> None:
+    """Upsert restated ``orders`` and changed ``lines`` side by side, so that each fact is written only once.
+
+    An order goes if its ``item_count`` is 0, and a line if it is ``deleted``.
+    """
+    _ensure_totals(release)
+    remaining = orders.where("item_count > 0")
+
+    def items() -> None:
+        moved, moving = _moved_orders(before.orders, remaining), None
+        if not moved.isEmpty():
+            following = lookup_join(before.order_lines, moved, "order_id")
+            moving = materialize(following.join(lines, "item_id", "left_anti"), "moving")
+        update_items(release, lines, "deleted", before.lines, with_order_dates(lines, remaining), moving)
+
+    headers = partial(update_orders, release, orders, "item_count = 0", before.orders, move_lines=False)
+    side_by_side(release.spark, headers, items)
+
+
+def update_orders(
+    release: Release, rows: DataFrame, delete_when: str = "false", old: DataFrame | None = None, move_lines: bool = True
+) -> None:
+    """Upsert stored ``rows`` over the ``old`` ones. The lines of an order that moves to another month move with it."""
     _ensure_totals(release)
-    old = materialize(named_by(release.read(ORDERS), rows, "order_id"), "replaced")
+    old = stored_rows(release, ORDERS, rows) if old is None else old
     new = rows.where(f"NOT ({delete_when})")
     entries = _signed(old, new, ["order_date", "customer_id"], _ORDER_MEASURES)
 
@@ -93,34 +129,53 @@ def update_orders(release: Release, rows: DataFrame, delete_when: str = "false")
         release.upsert(DAILY_SALES, adjusted, delete_when="orders_count = 0")
 
     def customers() -> None:
-        release.upsert(CUSTOMER_SALES, _adjusted(release, CUSTOMER_SALES, entries), delete_when="orders_count = 0")
-        _describe_customers(release, entries)
+        adjusted = _adjusted(release, CUSTOMER_SALES, entries)
+        buyers = named_by(release.read(CUSTOMERS), adjusted, "customer_id")
+        described = marts.describe_customers(buyers, adjusted.where("orders_count != 0"))
+        side_by_side(
+            release.spark,
+            partial(release.upsert, CUSTOMER_SALES, adjusted, delete_when="orders_count = 0"),
+            partial(release.upsert, CUSTOMER_SUMMARY, described),
+        )
 
     def lines() -> None:
-        before = old.selectExpr("order_id", "order_date AS old_date")
-        moved = new.join(before, "order_id").where("trunc(order_date, 'month') != trunc(old_date, 'month')")
-        moved = materialize(moved.select("order_id", "order_date"), "moved")
+        moved = _moved_orders(old, new)
         if not moved.isEmpty():
             release.upsert(ITEMS, lookup_join(release.read(ITEMS), moved, "order_id"))
 
-    followers = {DAILY_SALES: days, CUSTOMER_SUMMARY: customers, ITEMS: lines}
+    followers = {DAILY_SALES: days, CUSTOMER_SUMMARY: customers, **({ITEMS: lines} if move_lines else {})}
     steps = [step for table, step in followers.items() if release.has(table)]
-    side_by_side(release.spark, partial(release.upsert, ORDERS, rows, delete_when), *steps)
-
-
-def update_items(release: Release, rows: DataFrame, delete_when: str = "false") -> None:
-    """Upsert stored ``rows``, each under the month that its order now has."""
+    side_by_side(release.spark, partial(release.upsert, ORDERS, rows, delete_when, old), *steps)
+
+
+def update_items(
+    release: Release,
+    rows: DataFrame,
+    delete_when: str = "false",
+    old: DataFrame | None = None,
+    dated: DataFrame | None = None,
+    moving: DataFrame | None = None,
+) -> None:
+    """Upsert stored ``rows`` over the ``old`` ones, each under the month that its order now has.
+
+    ``dated`` are the same rows with their orders' dates, if the caller knows those. ``moving`` lines keep their
+    values, and go from their partition to that of their ``order_date`` in the same write.
+    """
     _ensure_totals(release)
-    old, new = named_by(release.read(ITEMS), rows, "item_id"), rows.where(f"NOT ({delete_when})")
-    dated = with_order_dates(rows, release.read(ORDERS)) if release.has(ORDERS) else rows.drop("order_date")
+    if old is None and release.has(TOP_PRODUCTS):
+        old = stored_rows(release, ITEMS, rows)
+    if dated is None:
+        dated = with_order_dates(rows, release.read(ORDERS)) if release.has(ORDERS) else rows.drop("order_date")
+    also = [] if moving is None else [moving]
+    coming, going = union_all([dated, *also]), None if old is None else union_all([old, *also])
 
     def products() -> None:
-        entries = _signed(old, new, ["product_id"], _LINE_MEASURES)
+        entries = _signed(old, rows.where(f"NOT ({delete_when})"), ["product_id"], _LINE_MEASURES)
         release.upsert(PRODUCT_SALES, _adjusted(release, PRODUCT_SALES, entries), delete_when="lines = 0")
         _rank_products(release)
 
     steps = [products] if release.has(TOP_PRODUCTS) else []
-    side_by_side(release.spark, partial(release.upsert, ITEMS, dated, delete_when), *steps)
+    side_by_side(release.spark, partial(release.upsert, ITEMS, coming, delete_when, going), *steps)
 
 
 UPDATES = {CUSTOMERS: update_customers, PRODUCTS: update_products, ORDERS: update_orders, ITEMS: update_items}
@@ -134,6 +189,17 @@ def quarantine(release: Release, name: str, rejected: DataFrame) -> None:
     release.upsert(Table(name, dict(rows.dtypes), ("batch_id",), partitioning=by_batch), rows)
 
 
+def _order_dates(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "order_date")
+
+
+def _moved_orders(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The id and new date of each order that changes its month."""
+    before = old.selectExpr("order_id", "order_date AS old_date")
+    moved = new.join(before, "order_id").where("trunc(order_date, 'month') != trunc(old_date, 'month')")
+    return materialize(_order_dates(moved), "moved")
+
+
 def _signed(old: DataFrame, new: DataFrame, labels: list[str], measures: dict[str, str]) -> DataFrame:
     """Entries that take the ``old`` rows off their totals, and add the ``new`` ones."""
     return union_all(
@@ -146,7 +212,8 @@ def _adjusted(release: Release, totals: Table, entries: DataFrame) -> DataFrame:
     """The stored ``totals`` of just the keys that have ``entries``, with those added."""
     (key,), measures = totals.key, [name for name in totals.attributes if name in entries.columns]
     both = union_all(rows.select(key, *measures) for rows in (entries, named_by(release.read(totals), entries, key)))
-    return both.groupBy(key).agg(*(F.sum(name).cast(totals.types[name]).alias(name) for name in measures))
+    sums = both.groupBy(key).agg(*(F.sum(name).cast(totals.types[name]).alias(name) for name in measures))
+    return materialize(sums, "adjusted")
 
 
 def _ensure_totals(release: Release) -> None:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import rolled_up_totals, tally, total
 from orderloom.operators import changes
 from orderloom.operators.changes import CURRENT_HEADERS, CURRENT_LINES
 from orderloom.operators.frames import last_per_key, union_all
-from orderloom.operators.joins import named_by
+from orderloom.operators.joins import lookup_join
 from orderloom.plans.merging import QUARANTINED_CHANGES, unapplied_changes
-from orderloom.plans.updating import quarantine, update_items, update_orders
+from orderloom.plans.updating import Affected, quarantine, stored_rows, update_facts
 from orderloom.schemas import (
     CUSTOMER_SUMMARY,
     DAILY_SALES,
@@ -26,7 +27,7 @@ from orderloom.schemas import (
     TOTAL_MONEY,
     Table,
 )
-from orderloom.scratch import materialize, scratch_scope
+from orderloom.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.session import side_by_side
 from orderloom.sources.store import Release, TableStore
 
@@ -48,43 +49,66 @@ def refresh_from_feed(feed: DataFrame, store: TableStore, today: date | None = N
     last one stopped. A logged week is never read again; give ``today`` to leave out one that has not ended.
     """
     tables = store.snapshot()
-    weeks = feed.selectExpr("trunc(date(received_at), 'week') AS week_start").distinct()
+    arrivals = feed.withColumn("week_start", F.expr("trunc(date(received_at), 'week')"))
+    weeks = arrivals.select("week_start").distinct()
     if tables.has(RUN_LOG):
         weeks = weeks.join(tables.read(RUN_LOG), "week_start", "left_anti")
     # The calendar bounds the weeks.
     due = sorted(monday for (monday,) in weeks.collect() if today is None or monday + timedelta(days=7) <= today)
-    for monday in due:
-        start = f"TIMESTAMP_NTZ'{monday.isoformat()}'"
-        with scratch_scope(store.spark), store.release() as release:
-            arrived = feed.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 7 DAYS")
-            batch = materialize(changes.distinct_changes(arrived), "week")
-            _apply(release, batch)
-            release.upsert(RUN_LOG, _state(release, batch).withColumn("week_start", F.expr(f"date({start})")))
+    with scratch_scope(store.spark):
+        for monday, batch in _batches(arrivals, due):
+            with scratch_scope(store.spark), store.release() as release:
+                _apply(release, batch)
+                release.upsert(RUN_LOG, _state(release, batch).withColumn("week_start", _day(monday)))
     return due
 
 
+def _batches(arrivals: DataFrame, due: list[date]) -> Iterator[tuple[date, DataFrame]]:
+    """The distinct changes of each week. One scan of the feed sorts them into folders, however many are ``due``."""
+    if not due:
+        return
+    spark = arrivals.sparkSession
+    path = f"{scratch_folder(spark, 'weeks')}/rows"
+    wanted = arrivals.where(F.col("week_start").isin(*map(_day, due)))
+    changes.distinct_changes(wanted, "week_start").write.partitionBy("week_start").parquet(path)
+    schema = arrivals.drop("week_start").schema
+    for monday in due:
+        yield monday, spark.read.schema(schema).parquet(f"{path}/week_start={monday.isoformat()}")
+
+
+def _day(day: date) -> Column:
+    return F.expr(f"DATE'{day.isoformat()}'")
+
+
 def _apply(release: Release, batch: DataFrame) -> None:
     """Every order that a change names or takes a line from is restated, and goes if it has no line left."""
     release.ensure(CURRENT_HEADERS)
     named = changes.current_headers(batch)
-    newest, *_ = side_by_side(
+    (newest, touched, before), *_ = side_by_side(
         release.spark,
-        partial(unapplied_changes, batch, release),
+        partial(_look_up, release, batch, named),
         partial(release.upsert, CURRENT_HEADERS, changes.newer_than(named, release.read(CURRENT_HEADERS), "order_id")),
         partial(quarantine, release, QUARANTINED_CHANGES, changes.invalid_changes(batch)),
     )
-    totals = changes.restated_orders(release.read(ORDERS), release.read(ITEMS), newest, also=named)
-    totals = materialize(totals.drop("previous_sales_total"), "totals")
+    totals = changes.restated_orders(before.orders, before.order_lines, newest, touched).drop("previous_sales_total")
     # A stored header has no time, so any header from the feed supersedes it.
-    known = union_all(named_by(release.read(table), totals, "order_id") for table in (ORDERS, CURRENT_HEADERS))
+    known = union_all([before.orders, release.read(CURRENT_HEADERS).join(touched, "order_id", "left_semi")])
     headers = last_per_key(known, ORDERS.key, ["changed_at"], ORDER_HEADER)
     orders = materialize(headers.join(totals, "order_id"), "orders")
+    facts = partial(update_facts, release, orders, newest, before)
+    side_by_side(release.spark, facts, partial(release.upsert, CURRENT_LINES, newest))
 
-    def facts() -> None:
-        update_orders(release, orders, delete_when="item_count = 0")
-        update_items(release, newest, delete_when="deleted")
 
-    side_by_side(release.spark, facts, partial(release.upsert, CURRENT_LINES, newest))
+def _look_up(release: Release, batch: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame, Affected]:
+    """The changes that apply, the orders to restate, and the stored rows of both. No later step searches a fact."""
+    newest = unapplied_changes(batch, release)
+    replaced = stored_rows(release, ITEMS, newest)
+    touched = changes.named_orders(replaced, newest.where("NOT deleted"), named)
+    lines = lookup_join(release.read(ITEMS, with_partition=True), touched, "order_id", "left_semi")
+    orders, lines = side_by_side(
+        release.spark, partial(stored_rows, release, ORDERS, touched), partial(materialize, lines, "lines")
+    )
+    return newest, touched, Affected(replaced, orders, lines)
 
 
 def _state(release: Release, batch: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import empty_frame
+from orderloom.functions.fields import any_null
+from orderloom.operators.frames import empty_frame, union_all
 from orderloom.operators.sizing import fits_one_task, is_scan
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
 from orderloom.scratch import materialize, scratch_scope
@@ -103,8 +104,11 @@ class Release(Snapshot):
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_when: str = "false") -> None:
-        """Put ``rows`` in place of the stored rows with their keys; one that meets ``delete_when`` only removes."""
+    def upsert(self, table: Table, rows: DataFrame, delete_when: str = "false", old: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys; one that meets ``delete_when`` only removes.
+
+        A caller that has looked up those ``old`` rows, with their partition, spares the table another search.
+        """
         deleted = f"({delete_when}) IS TRUE"
         if not self.has(table) or not self._entries[table.name]["folders"]:
             self.replace(table, rows.where(f"NOT {deleted}"))
@@ -121,6 +125,10 @@ class Release(Snapshot):
                 self._record(table, [self._write(table, merged)])
             elif table.partitioning.source in table.key:
                 self._rewrite_partitions(table, merged, touching=changes)
+            elif old is not None:
+                # A null key is replaced like any other, but no lookup by equality finds it.
+                keyless = stored.where(any_null(table.key))
+                self._rewrite_partitions(table, merged, touching=union_all([added, old, keyless]))
             else:
                 # A key does not tell its partition, so the stored keys are scanned for the rows that go.
                 self._rewrite_partitions(table, merged, touching=added.union(stored.join(keys, same_key, "left_semi")))

@@ -176,3 +176,20 @@ def test_the_feed_is_followed_week_by_week_and_each_week_once(spark, three_month
     assert sorted(row[1:] for row in three_months.read(weekly.RUN_LOG).collect()) == [
         *((1, 0, 1, 1, 1, 10.5, 3.25, 10.5, 10.5), (1, 0, 2, 2, 2, 21, 6.5, 21, 21))
     ]
+
+
+def test_a_week_that_moves_an_order_and_adds_a_line_writes_each_fact_once(spark, three_months, tmp_path):
+    tables, at = three_months.snapshot(), datetime(2025, 1, 1)
+    stored = tables.read(ITEMS).join(tables.read(ORDERS), "order_id").where("item_id = 2").first().asDict()
+    change = {"change_id": 1, "changed_at": at, "received_at": at, "change_type": "insert", "item_id": 4}
+    delivery = {**stored, **change, "order_date": date(2023, 3, 9)}
+    weekly.refresh_from_feed(frame(spark, LINE_CHANGES, [delivery, delivery]), three_months)
+
+    star = three_months.snapshot().star()
+    months = sorted(star.order_items.select("item_id", "order_month").collect())
+    assert months == [(1, 202301), (2, 202303), (3, 202303), (4, 202303)]
+    assert three_months.read(weekly.RUN_LOG).first()[1:] == (1, 0, 3, 4, 3, 42, 13, 42, 42)
+    for table, rebuilt in marts.summary_tables(star).items():
+        assert_same_rows(three_months.read(table).collect(), rebuilt.collect())
+    for fact in (ORDERS, ITEMS):
+        assert len(list(tmp_path.glob(f"warehouse/release=2-*/write={fact.name}-*"))) == 1
