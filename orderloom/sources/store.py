@@ -99,7 +99,9 @@ class Release(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Recreate ``table`` holding just ``rows``."""
-        self._record(table, [self._write(table, table.as_stored(rows))])
+        # Rows that lack the source of the partition all go to one folder, and gain nothing from a shuffle.
+        regroup = table.partitioning is not None and table.partitioning.source in rows.columns
+        self._record(table, [self._write(table, table.as_stored(rows), regroup)])
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
@@ -151,12 +153,12 @@ class Release(Snapshot):
             wanted = F.col(column).isin(touched) | (F.col(column).isNull() & (None in touched))
             self._record(table, [*untouched, self._write(table, merged.where(wanted))])
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool = True) -> str:
         folder = f"{self.folder.name}/write={table.name}-{uuid.uuid4().hex[:8]}"
         partition = [table.partitioning.name] if table.partitioning else []
-        if partition and fits_one_task(rows):
+        if partition and regroup and fits_one_task(rows):
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition)
-        elif partition:
+        elif partition and regroup:
             # Each partition gets few files, and Spark splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)
         ordered = rows.sortWithinPartitions(*partition, *table.sorted_by) if table.sorted_by else rows

@@ -13,6 +13,7 @@ from orderloom.plans import loading, merging, weekly
 from orderloom.plans.ingesting import FILE_LEDGER, QUARANTINED_RECORDS
 from orderloom.queries import incremental_sql
 from orderloom.schemas import CUSTOMERS, ITEMS, LINE_CHANGES, MODEL_TABLES, ORDERS, RAW_LINES, WAREHOUSE_TABLES
+from orderloom.session import session_settings
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -193,3 +194,27 @@ def test_a_week_that_moves_an_order_and_adds_a_line_writes_each_fact_once(spark,
         assert_same_rows(three_months.read(table).collect(), rebuilt.collect())
     for fact in (ORDERS, ITEMS):
         assert len(list(tmp_path.glob(f"warehouse/release=2-*/write={fact.name}-*"))) == 1
+
+
+@pytest.fixture
+def undated_lines(spark, tmp_path):
+    """A store with 40,000 lines in one partition, in a session where that is too much for one task."""
+    columns = "id AS item_id", "string(id) AS order_id", "'P-1' AS product_id"
+    measures = (f"1 AS {name}" for name in ("sales_amount", "quantity", "discount", "profit"))
+    store = TableStore(spark, tmp_path)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    with session_settings(spark, settings):
+        store.replace_all({ITEMS: spark.range(40_000, numPartitions=8).selectExpr(*columns, *measures)})
+        yield store
+
+
+def lines_per_file(store: TableStore) -> list[int]:
+    return [lines for _, lines in store.read(ITEMS).groupBy(F.input_file_name()).count().collect()]
+
+
+def test_lines_without_dates_are_not_stored_by_one_task(undated_lines):
+    assert lines_per_file(undated_lines) == [5000] * 8
