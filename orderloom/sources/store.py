@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.fields import any_null
 from orderloom.operators.frames import empty_frame, union_all
-from orderloom.operators.sizing import fits_one_task, is_scan
+from orderloom.operators.sizing import is_scan
 from orderloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, Star, Table
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
@@ -156,9 +156,7 @@ class Release(Snapshot):
     def _write(self, table: Table, rows: DataFrame, regroup: bool = True) -> str:
         folder = f"{self.folder.name}/write={table.name}-{uuid.uuid4().hex[:8]}"
         partition = [table.partitioning.name] if table.partitioning else []
-        if partition and regroup and fits_one_task(rows):
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition)
-        elif partition and regroup:
+        if partition and regroup:
             # Each partition gets few files, and Spark splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition)
         ordered = rows.sortWithinPartitions(*partition, *table.sorted_by) if table.sorted_by else rows

@@ -218,3 +218,10 @@ def lines_per_file(store: TableStore) -> list[int]:
 
 def test_lines_without_dates_are_not_stored_by_one_task(undated_lines):
     assert lines_per_file(undated_lines) == [5000] * 8
+
+
+def test_a_staged_batch_rewrites_a_large_partition_in_many_tasks(undated_lines):
+    staged = undated_lines.read(ITEMS).where("item_id = 7").withColumn("item_id", F.lit(-7))
+    merging.merge_staged_batch({ITEMS: staged}, undated_lines)
+    sizes = lines_per_file(undated_lines)
+    assert sum(sizes) == 40_001 and max(sizes) < 10_000
