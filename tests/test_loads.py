@@ -225,3 +225,10 @@ def test_a_staged_batch_rewrites_a_large_partition_in_many_tasks(undated_lines):
     merging.merge_staged_batch({ITEMS: staged}, undated_lines)
     sizes = lines_per_file(undated_lines)
     assert sum(sizes) == 40_001 and max(sizes) < 10_000
+
+
+def test_a_feed_rewrites_a_large_partition_in_many_tasks(spark, undated_lines):
+    deletion = frame(spark, LINE_CHANGES, [(1, datetime(2025, 1, 1), datetime(2025, 1, 1), "delete", 7)])
+    merging.apply_line_changes(deletion, undated_lines)
+    sizes = lines_per_file(undated_lines)
+    assert sum(sizes) == 39_999 and max(sizes) < 10_000
