@@ -11,8 +11,19 @@ from orderloom.functions.measures import tally, total
 from orderloom.operators import cleaning, modelling
 from orderloom.operators.frames import first_per_key, union_all
 from orderloom.operators.joins import lookup_join, named_by
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.plans import updating
-from orderloom.schemas import CUSTOMERS, ITEMS, ORDER_HEADER, ORDERS, PRODUCTS, TOTAL_MONEY, WAREHOUSE_TABLES, Table
+from orderloom.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    ORDER_HEADER,
+    ORDERS,
+    PRODUCTS,
+    TOTAL_MONEY,
+    WAREHOUSE_TABLES,
+    Star,
+    Table,
+)
 from orderloom.scratch import materialize, scratch_scope
 from orderloom.session import side_by_side
 from orderloom.sources.landing import RawZone
@@ -53,9 +64,11 @@ def _load(release: Release, files: OrderFiles) -> None:
     clean = materialize(cleaning.clean_sales(raw), "clean")
     set_aside = materialize(_key_breakers(release, clean), "key-breakers")
     rejected = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, position)])
-    loaded, rejected = _stored(clean.join(set_aside, position, "left_anti"), rejected)
+    loadable = clean.join(set_aside, position, "left_anti")
+    # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
+    loaded = loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable")
     newcomers = (_newcomers(release, dimension, loaded) for dimension in (CUSTOMERS, PRODUCTS))
-    customers, products, orders = _stored(*newcomers, _continued_orders(release, loaded))
+    customers, products, orders, rejected = _stored(*newcomers, _continued_orders(release, loaded), rejected)
 
     counted = zip(_COUNTS, (loaded, rejected, customers, products, orders.where("is_new")))
     entries = [files.checks.select("file_name", "accepted"), loaded.select("file_name", "sales")]
@@ -67,13 +80,10 @@ def _load(release: Release, files: OrderFiles) -> None:
     )
     withheld = clean.join(set_aside.where("reason = 'conflicting_header'"), position, "left_semi")
 
-    def model() -> None:
-        for table, rows in zip(updating.UPDATES, (customers, products, orders, modelling.fact_order_items(loaded))):
-            updating.UPDATES[table](release, rows)
-
+    additions = Star(customers, products, orders, modelling.fact_order_items(loaded, "order_date"))
     side_by_side(
         release.spark,
-        model,
+        partial(updating.extend_model, release, additions),
         partial(release.upsert, FILE_LEDGER, ledger),
         partial(release.upsert, _WITHHELD_IDS, withheld),
         partial(updating.quarantine, release, QUARANTINED_RECORDS, rejected),

@@ -96,6 +96,25 @@ def stored_rows(release: Release, fact: Table, named: DataFrame) -> DataFrame:
     return materialize(release.read(fact, with_partition=True).join(named, list(fact.key), "left_semi"), "replaced")
 
 
+def extend_model(release: Release, added: Star) -> None:
+    """Upsert rows that keep the stored orders' dates and bring only new lines, each with its order's date.
+
+    No line moves or is replaced, so products and lines need not wait for customers and orders.
+    """
+    _ensure_totals(release)
+    no_lines = release.read(ITEMS, with_partition=True).limit(0)
+
+    def orders() -> None:
+        update_customers(release, added.customers)
+        update_orders(release, added.orders, move_lines=False)
+
+    def items() -> None:
+        update_products(release, added.products)
+        update_items(release, added.order_items, old=no_lines, dated=added.order_items)
+
+    side_by_side(release.spark, orders, items)
+
+
 def update_facts(release: Release, orders: DataFrame, lines: DataFrame, before: Affected) -> None:
     """Upsert restated ``orders`` and changed ``lines`` side by side, so that each fact is written only once.
 

@@ -103,11 +103,13 @@ def _verdicts(widths: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     # The header is record 0.
-    records = (
+    picked = (
         lines.withColumnRenamed("line_no", "record_no")
         .where("record_no > 0")
         .select(*RECORD_POSITION, "places", split_fields(F.col("line_text")).alias("fields"))
         .selectExpr(*RECORD_POSITION, *(f"get(fields, places[{n}]) AS {name}" for n, name in enumerate(LINE_FIELDS)))
-        .withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
     )
-    return computed_once(records, *LINE_FIELDS)
+    # A step that takes all columns gets a generated method of its own. One method for all of this would be
+    # too long for the JVM to compile, and would be interpreted for every record.
+    records = computed_once(picked, *picked.columns).withColumns({name: null_if_missing(name) for name in LINE_FIELDS})
+    return computed_once(records, *records.columns)

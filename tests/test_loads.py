@@ -1,5 +1,6 @@
 """Full and incremental loads: nothing is lost, a stop changes nothing, and a rerun is harmless."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -15,6 +16,7 @@ from orderloom.queries import incremental_sql
 from orderloom.schemas import CUSTOMERS, ITEMS, LINE_CHANGES, MODEL_TABLES, ORDERS, RAW_LINES, WAREHOUSE_TABLES
 from orderloom.session import session_settings
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
+from orderloom.sources.order_files import read_sales_tsv
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import command
@@ -232,3 +234,11 @@ def test_a_feed_rewrites_a_large_partition_in_many_tasks(spark, undated_lines):
     merging.apply_line_changes(deletion, undated_lines)
     sizes = lines_per_file(undated_lines)
     assert sum(sizes) == 39_999 and max(sizes) < 10_000
+
+
+def test_records_are_parsed_by_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "a.tsv").write_text(tab_separated([raw_line(1)]))
+    records = read_sales_tsv(spark, str(tmp_path)).records
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
