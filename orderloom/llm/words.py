@@ -41,6 +41,8 @@ class WordCutter:
         left, right = content[:-1], content[1:]
         cuts = np.zeros(len(content) + 1, dtype=bool)
         cuts[: len(left)] = self._blanks[left] & self._word_openers[right]
+        # What follows the last byte of a text belongs to the next one.
+        cuts[offsets[offsets > 0] - 1] = False
         cuts[1 : len(left) + 1] |= self._letters[left] & self._marks[right]
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)

@@ -64,3 +64,8 @@ def test_odd_rows_and_the_limit(spark, vocabulary, library_count):
 def test_the_query_equals_the_library(spark, small_data, library_count):
     expected = {row["doc_id"]: library_count(row["text"]) for row in table(small_data, "documents")}
     assert dict(queries.document_token_counts(spark, small_data).select("doc_id", "n_tokens").collect()) == expected
+
+
+def test_white_space_that_ends_a_text_counts_the_same_whatever_text_follows(counter, library_count):
+    texts = ["\n\n", "'", "a\n\n", "", "b"]
+    assert counter(pa.array(texts)).to_pylist() == list(map(library_count, texts))
