@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import from_rows, mix, to_bytes, whole_groups
 from orderloom.llm.linking import unite
-from orderloom.llm.runtime import Batches, map_batches, settle
+from orderloom.llm.runtime import Batches, map_batches, settle, settle_aggregate
 from orderloom.llm.shingles import ShingleSets
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join
@@ -114,7 +114,7 @@ class Forest:
         leaves = union_all([*leaves, nodes]).repartition("node").sortWithinPartitions("node")
         # A group is named after its members, so the trees that find the same one propose it once.
         compared = map_batches(leaves, self._compare_leaves, "group long, doc_id long, n_bytes long").distinct()
-        return union_all([compared.withColumn("core", F.lit(True)), *groups])
+        return union_all([settle_aggregate(compared, "compared").withColumn("core", F.lit(True)), *groups])
 
     def _miss_chance(self, levels: list[int]) -> float:
         """The chance that a pair at the threshold shares no node after levels of so many selections.
@@ -139,7 +139,7 @@ class Forest:
             return pa.array(np.count_nonzero(_matrix(one) != _matrix(other), axis=1))
 
         pivots = members.groupBy("node").agg(F.min_by("sketch", F.xxhash64("node", "sketch")).alias("pivot"))
-        paired = lookup_join(members, settle(pivots, "pivots"), "node")
+        paired = lookup_join(members, settle_aggregate(pivots, "pivots"), "node")
         measured = settle(paired.withColumn("distance", distance("sketch", "pivot")).drop("pivot"), "distances")
         core = F.col("distance") <= self.tolerance
         dense = _nodes_above(measured.where(core), self.leaf_size // 2).withColumn("dense", F.lit(True))
@@ -176,7 +176,7 @@ class Forest:
 
 
 def _nodes_above(members: DataFrame, size: int) -> DataFrame:
-    return settle(members.groupBy("node").count().where(F.col("count") > size).select("node"), "large")
+    return settle_aggregate(members.groupBy("node").count().where(F.col("count") > size).select("node"), "large")
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.runtime import Batches, map_batches, settle
+from orderloom.llm.runtime import Batches, map_batches, settle, settle_aggregate
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup_join
 
@@ -20,13 +20,18 @@ LINKS_PER_TASK = 1 << 20
 def link_classes(links: DataFrame) -> DataFrame:
     """For each ``member`` that a link (``a``, ``b``) joins to another, the smallest id reachable: its ``leader``.
 
-    Each partition first reduces its own links to stars, and the cluster then joins the stars that share a member.
+    Each partition first reduces its own links to stars, each around its least id, the hub. A member of several
+    stars is a bridge between their hubs. Only the bridges are followed further, and all members go with their hubs.
     """
-    links = settle(links.where("a != b").distinct(), "links")
-    stars = map_batches(links, partial(_contract, max_links=LINKS_PER_TASK), "a long, b long")
-    components = settle(connected_components(stars), "components")
-    leaders = components.groupBy("component").agg(F.min("node").alias("leader"))
-    return settle(lookup_join(components, leaders, "component").selectExpr("node AS member", "leader"), "classes")
+    links = settle_aggregate(links.where("a != b").distinct(), "links")
+    # However many links a member has, it gets only one hub from each load of a task.
+    stars = settle_aggregate(_to_stars(links).groupBy("a").agg(F.collect_set("b").alias("hubs")), "stars")
+    members = stars.selectExpr("a AS member", "array_min(hubs) AS hub")
+    bridges = stars.selectExpr("explode(hubs) AS a", "array_min(hubs) AS b").where("a != b")
+    if not (n_bridges := bridges.count()):
+        return members.withColumnRenamed("hub", "leader")
+    led = lookup_join(members, settle(_hub_leaders(bridges, n_bridges), "hubs"), "hub", "left")
+    return settle(led.selectExpr("member", "coalesce(leader, hub) AS leader"), "classes")
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -42,6 +47,19 @@ def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             leaders[:] = jumped
 
 
+def _hub_leaders(bridges: DataFrame, n_bridges: int) -> DataFrame:
+    """The ``leader`` of each bridged ``hub``. One task's load of bridges is not worth many passes over the cluster."""
+    if n_bridges <= LINKS_PER_TASK:
+        return _to_stars(bridges.repartition(1)).toDF("hub", "leader")
+    components = settle(connected_components(_to_stars(bridges)), "components")
+    leaders = components.groupBy("component").agg(F.min("node").alias("leader"))
+    return lookup_join(components, leaders, "component").selectExpr("node AS hub", "leader")
+
+
+def _to_stars(links: DataFrame) -> DataFrame:
+    return map_batches(links, partial(_contract, max_links=LINKS_PER_TASK), "a long, b long")
+
+
 def _contract(batches: Batches, max_links: int) -> Batches:
     ends, held = [], 0
     for batch in batches:

@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import run_offsets, whole_groups
 from orderloom.llm.chosen_paths import Forest
 from orderloom.llm.linking import link_classes, unite
-from orderloom.llm.runtime import Batches, map_batches, rereadable, settle, sliced, texts_of, with_findings
+from orderloom.llm.runtime import (
+    Batches,
+    map_batches,
+    rereadable,
+    settle,
+    settle_aggregate,
+    sliced,
+    texts_of,
+    with_findings,
+)
 from orderloom.llm.shingles import ShingleSets
-from orderloom.operators.frames import first_per_key
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, measured_join
 from orderloom.operators.ranking import top_per_group
 
 _CHUNK_ROWS = 256
@@ -74,17 +82,19 @@ class NearDuplicates:
         schema = "doc_id long, n_shingles long, n_bytes long, fingerprint binary, sketch binary, nodes array<long>"
         described = settle(map_batches(texts, self._describe, schema), "sketches")
         filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        sets = first_per_key(filled, ["fingerprint"], ["doc_id"], ["doc_id", "n_bytes", "sketch", "nodes"])
-        sets = settle(sets, "sets")
-        originals = sets.selectExpr("fingerprint", "doc_id AS b")
-        copies = lookup_join(filled.selectExpr("fingerprint", "doc_id AS a"), originals, "fingerprint").select("a", "b")
+        first = F.expr("min_by(struct(doc_id, n_bytes, sketch, nodes), doc_id) AS first")
+        sets = filled.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+        sets = settle_aggregate(sets.select("fingerprint", "copies", "first.*"), "sets")
+        originals = sets.where("copies > 1").selectExpr("fingerprint", "doc_id AS b")
+        copies = measured_join(filled.selectExpr("fingerprint", "doc_id AS a"), originals, "fingerprint")
 
         members = settle(self.forest.candidate_groups(sets), "groups")
-        large = settle(members.groupBy("group").agg(self._blocks().alias("blocks")).where("blocks > 1"), "blocks")
+        blocks = members.groupBy("group").agg(self._blocks().alias("blocks"))
+        large = settle_aggregate(blocks.where("blocks > 1"), "blocks")
         seats = lookup_join(members, large, "group", "left").selectExpr(
             "xxhash64(group, pmod(xxhash64(group, doc_id), blocks)) AS meeting", "doc_id"
         )
-        classes = link_classes(copies.union(self._confirm(texts, seats)))
+        classes = link_classes(copies.select("a", "b").union(self._confirm(texts, seats)))
         if not large.isEmpty():
             seats = self._seat_outsiders(lookup_join(members, large, "group", "left_semi"), classes)
             if not seats.isEmpty():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import SLICE_ROWS, text_slices
-from orderloom.operators.sizing import is_scan, spread
+from orderloom.operators.sizing import is_scan, spread, stored_bytes
 from orderloom.scratch import checkpoint_root, materialize
 from orderloom.session import session_settings
 from orderloom.sources.files import Location, TemporaryFolder
@@ -45,6 +46,18 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def settle_aggregate(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`settle` for an aggregate, which is written by one task per scan split of its input, or per core.
+
+    A session with far more shuffle partitions than that would pay for a write task and a tiny file for each.
+    """
+    spark, size = rows.sparkSession, stored_bytes(rows)
+    if size is not None:
+        splits = math.ceil(size / spark._jconf.filesMaxPartitionBytes())
+        rows = rows.coalesce(max(splits, spark.sparkContext.defaultParallelism))
+    return settle(rows, label)
+
+
 def rereadable(rows: DataFrame) -> DataFrame:
     """``rows`` as a scan, which is cheap to repeat and gives a retried task the same rows in the same order."""
     return rows if is_scan(rows) else settle(rows, "input")

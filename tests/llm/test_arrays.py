@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +8,8 @@ from hypothesis import strategies as st
 
 from orderloom.llm import linking
 from orderloom.llm.arrays import SLICE_BYTES, text_slices, to_bytes, whole_groups
-from orderloom.llm.runtime import map_batches, rereadable
+from orderloom.llm.runtime import map_batches, rereadable, settle, settle_aggregate
+from orderloom.session import session_settings
 from tests.llm.corpora import smallest_reachable
 
 
@@ -62,6 +65,38 @@ def test_no_task_is_given_the_whole_graph(spark, monkeypatch, as_if_large):
     assert sum(shares) == 100 and max(shares) <= 50
 
 
+def test_a_chain_across_partitions_is_linked_in_few_jobs(spark, as_if_large):
+    chain = spark.createDataFrame(list(pairwise(np.random.default_rng(1).permutation(300).tolist())), "a long, b long")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "chain")
+    try:
+        classes = linking.link_classes(chain)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert dict(classes.collect()) == dict.fromkeys(range(300), 0)
+    assert len(context.statusTracker().getJobIdsForGroup("chain")) <= 15
+
+
+def test_more_bridges_than_a_task_holds_are_joined_by_the_cluster(spark, monkeypatch, as_if_large):
+    joined, components = [], linking.connected_components
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 3)
+    monkeypatch.setattr(linking, "connected_components", lambda edges: joined.append(edges) or components(edges))
+    links = [(n, n + 1) for n in range(-20, 40) if n % 5 != 4] + [(100, 101)]
+    classes = linking.link_classes(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(classes.collect()) == [*((n, n - n % 5) for n in range(-20, 40)), (100, 100), (101, 100)]
+    assert len(joined) == 1
+
+
+def test_the_files_of_an_aggregate_follow_its_input_and_not_the_shuffle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = settle(spark.range(5000), "numbers").groupBy("id").count()
+    wide = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for split_bytes, files in (("1m", cores), ("100", 4 * cores)):
+        with session_settings(spark, {**wide, "spark.sql.files.maxPartitionBytes": split_bytes}):
+            stored = settle_aggregate(counts, "counts")
+        assert (len(stored.inputFiles()), stored.count()) == (files, 5000)
+
+
 def test_only_computed_rows_are_stored_for_rereading(spark, small_data):
     scan = spark.read.parquet(f"{small_data}/documents.parquet").where("doc_id < 5").select("doc_id")
     assert rereadable(scan) is scan
