@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.fields import any_null
 from orderloom.functions.measures import total
 from orderloom.operators.frames import last_per_key, union_all
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, narrowed_to
 from orderloom.operators.ranking import running_maxima
 from orderloom.schemas import ITEMS, LINE_CHANGES, ORDER_HEADER, Table, by_number_range, by_text_range
 from orderloom.scratch import materialize
@@ -89,7 +89,7 @@ def current_headers(changes: DataFrame) -> DataFrame:
 
 def newer_than(current: DataFrame, applied: DataFrame, key: str = "item_id") -> DataFrame:
     """The rows of ``current`` that supersede what ``applied`` holds for their key."""
-    seen = applied.join(current, key, "left_semi").select(key, F.struct(*CHANGE_ORDER).alias("_applied"))
+    seen = narrowed_to(applied, current, key).select(key, F.struct(*CHANGE_ORDER).alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_applied"))
     return current.join(seen, key, "left").where(is_newer).drop("_applied")
 
@@ -105,11 +105,14 @@ def restated_orders(
     """Fresh counts and totals for the ``touched`` orders: by default, those whose lines ``current`` changes.
 
     The large stored tables only meet semi and anti joins, which a small feed turns into filters.
+    A caller that names the ``touched`` orders has looked them up, and gives just their ``orders`` and ``items``.
     """
     live = current.where("NOT deleted")
     if touched is None:
         touched = named_orders(items.join(current, "item_id", "left_semi"), live)
-    untouched_lines = lookup_join(items, touched, "order_id", "left_semi").join(current, "item_id", "left_anti")
+        orders = orders.join(touched, "order_id", "left_semi")
+        items = lookup_join(items, touched, "order_id", "left_semi")
+    untouched_lines = items.join(current, "item_id", "left_anti")
     lines = [rows.select("order_id", "item_id", "sales_amount", "profit") for rows in (untouched_lines, live)]
     restated = (
         union_all([*lines, touched])
@@ -120,7 +123,7 @@ def restated_orders(
             total("profit").alias("profit_total"),
         )
     )
-    stated = orders.join(touched, "order_id", "left_semi").selectExpr("order_id", "sales_total AS previous_sales_total")
+    stated = orders.selectExpr("order_id", "sales_total AS previous_sales_total")
     return restated.join(stated, "order_id", "left")
 
 

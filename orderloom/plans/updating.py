@@ -13,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.fields import any_null
 from orderloom.operators import marts
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup_join, named_by
+from orderloom.operators.joins import lookup_join, named_by, narrowed_to
 from orderloom.schemas import (
     CUSTOMER_SALES,
     CUSTOMER_SUMMARY,
@@ -73,8 +74,7 @@ def rebuild_summaries(release: Release) -> None:
 
 def with_order_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the date of each line's order, or null. A line is stored under the month of that date."""
-    dates = named_by(_order_dates(orders), items, "order_id")
-    return lookup_join(items.drop("order_date"), dates, "order_id", "left")
+    return lookup_join(items.drop("order_date"), _order_dates(orders), "order_id", "left")
 
 
 def update_customers(release: Release, rows: DataFrame) -> None:
@@ -96,6 +96,20 @@ def stored_rows(release: Release, fact: Table, named: DataFrame) -> DataFrame:
     return materialize(release.read(fact, with_partition=True).join(named, list(fact.key), "left_semi"), "replaced")
 
 
+def stored_lines(release: Release, named: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keep all lines of the ``named`` orders, with their partition. ``orders`` are their :func:`stored_rows`.
+
+    A line lies under the month of its order, or under none, so the other months are not searched.
+    """
+    lines, month = release.read(ITEMS, with_partition=True), F.col(ITEMS.partitioning.name)
+    # The calendar bounds the months.
+    months = [value for (value,) in orders.select(month).dropna().distinct().collect()]
+    nearby = month.isin(months) | month.isNull()
+    # A line without an id is not counted, and so can outlive its order. File statistics skip the months with none.
+    strays = lines.where(~nearby & any_null(ITEMS.key))
+    return materialize(lookup_join(lines.where(nearby).union(strays), named, "order_id", "left_semi"), "lines")
+
+
 def extend_model(release: Release, added: Star) -> None:
     """Upsert rows that keep the stored orders' dates and bring only new lines, each with its order's date.
 
@@ -183,8 +197,10 @@ def update_items(
     _ensure_totals(release)
     if old is None and release.has(TOP_PRODUCTS):
         old = stored_rows(release, ITEMS, rows)
-    if dated is None:
-        dated = with_order_dates(rows, release.read(ORDERS)) if release.has(ORDERS) else rows.drop("order_date")
+    if dated is None and release.has(ORDERS):
+        dated = with_order_dates(rows, named_by(release.read(ORDERS), rows, "order_id"))
+    elif dated is None:
+        dated = rows.drop("order_date")
     also = [] if moving is None else [moving]
     coming, going = union_all([dated, *also]), None if old is None else union_all([old, *also])
 
@@ -230,9 +246,11 @@ def _signed(old: DataFrame, new: DataFrame, labels: list[str], measures: dict[st
 def _adjusted(release: Release, totals: Table, entries: DataFrame) -> DataFrame:
     """The stored ``totals`` of just the keys that have ``entries``, with those added."""
     (key,), measures = totals.key, [name for name in totals.attributes if name in entries.columns]
-    both = union_all(rows.select(key, *measures) for rows in (entries, named_by(release.read(totals), entries, key)))
-    sums = both.groupBy(key).agg(*(F.sum(name).cast(totals.types[name]).alias(name) for name in measures))
-    return materialize(sums, "adjusted")
+    stored = narrowed_to(release.read(totals).select(key, *measures).dropna(subset=key), entries, key)
+    both = union_all([entries.selectExpr(key, *measures, "true AS entered"), stored])
+    sums = (F.sum(name).cast(totals.types[name]).alias(name) for name in measures)
+    summed = both.groupBy(key).agg(*sums, F.bool_or("entered").alias("entered"))
+    return materialize(summed.where("entered").drop("entered"), "adjusted")
 
 
 def _ensure_totals(release: Release) -> None:

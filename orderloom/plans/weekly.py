@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,9 +12,8 @@ from orderloom.functions.measures import rolled_up_totals, tally, total
 from orderloom.operators import changes
 from orderloom.operators.changes import CURRENT_HEADERS, CURRENT_LINES
 from orderloom.operators.frames import last_per_key, union_all
-from orderloom.operators.joins import lookup_join
 from orderloom.plans.merging import QUARANTINED_CHANGES, unapplied_changes
-from orderloom.plans.updating import Affected, quarantine, stored_rows, update_facts
+from orderloom.plans.updating import Affected, quarantine, stored_lines, stored_rows, update_facts
 from orderloom.schemas import (
     CUSTOMER_SUMMARY,
     DAILY_SALES,
@@ -29,6 +27,7 @@ from orderloom.schemas import (
 )
 from orderloom.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.session import side_by_side
+from orderloom.sources.files import Location
 from orderloom.sources.store import Release, TableStore
 
 RUN_LOG = Table(
@@ -48,47 +47,49 @@ def refresh_from_feed(feed: DataFrame, store: TableStore, today: date | None = N
     A week is one release, with its quarantined changes and its row of the log, so a rerun goes on where the
     last one stopped. A logged week is never read again; give ``today`` to leave out one that has not ended.
     """
-    tables = store.snapshot()
     arrivals = feed.withColumn("week_start", F.expr("trunc(date(received_at), 'week')"))
-    weeks = arrivals.select("week_start").distinct()
-    if tables.has(RUN_LOG):
-        weeks = weeks.join(tables.read(RUN_LOG), "week_start", "left_anti")
     # The calendar bounds the weeks.
-    due = sorted(monday for (monday,) in weeks.collect() if today is None or monday + timedelta(days=7) <= today)
+    logged = store.read_or_empty(RUN_LOG).select("week_start").collect()
+    is_due = ~F.col("week_start").isin([_day(monday) for (monday,) in logged])
+    if today is not None:
+        is_due &= F.col("week_start") <= _day(today - timedelta(days=7))
     with scratch_scope(store.spark):
-        for monday, batch in _batches(arrivals, due):
+        due = _batches(arrivals.where(is_due | F.col("week_start").isNull()))
+        for monday, batch in due.items():
             with scratch_scope(store.spark), store.release() as release:
-                _apply(release, batch)
-                release.upsert(RUN_LOG, _state(release, batch).withColumn("week_start", _day(monday)))
-    return due
+                release.ensure(CURRENT_HEADERS, RUN_LOG)
+                rejected = _apply(release, batch)
+                state = _state(release, batch, rejected).withColumn("week_start", _day(monday))
+                release.replace(RUN_LOG, release.read(RUN_LOG).unionByName(state))
+    return list(due)
 
 
-def _batches(arrivals: DataFrame, due: list[date]) -> Iterator[tuple[date, DataFrame]]:
-    """The distinct changes of each week. One scan of the feed sorts them into folders, however many are ``due``."""
-    if not due:
-        return
+def _batches(arrivals: DataFrame) -> dict[date, DataFrame]:
+    """The distinct changes of each week, oldest first. One scan of the feed sorts them into a folder per week."""
     spark = arrivals.sparkSession
     path = f"{scratch_folder(spark, 'weeks')}/rows"
-    wanted = arrivals.where(F.col("week_start").isin(*map(_day, due)))
-    changes.distinct_changes(wanted, "week_start").write.partitionBy("week_start").parquet(path)
-    schema = arrivals.drop("week_start").schema
-    for monday in due:
-        yield monday, spark.read.schema(schema).parquet(f"{path}/week_start={monday.isoformat()}")
+    changes.distinct_changes(arrivals, "week_start").write.partitionBy("week_start").parquet(path)
+    reader = spark.read.schema(arrivals.drop("week_start").schema)
+    # Changes without a time of arrival lie in a folder that names no day, and so stop the job before any week runs.
+    folders = Location(spark, f"{path}/week_start=*").matches()
+    return {date.fromisoformat(folder.rpartition("=")[2]): reader.parquet(folder) for folder in folders}
 
 
 def _day(day: date) -> Column:
     return F.expr(f"DATE'{day.isoformat()}'")
 
 
-def _apply(release: Release, batch: DataFrame) -> None:
-    """Every order that a change names or takes a line from is restated, and goes if it has no line left."""
-    release.ensure(CURRENT_HEADERS)
+def _apply(release: Release, batch: DataFrame) -> DataFrame:
+    """Apply the valid changes, and return the others.
+
+    Every order that a change names or takes a line from is restated, and goes if it has no line left.
+    """
     named = changes.current_headers(batch)
-    (newest, touched, before), *_ = side_by_side(
+    (newest, touched, before), rejected, _ = side_by_side(
         release.spark,
         partial(_look_up, release, batch, named),
+        partial(_reject, release, batch),
         partial(release.upsert, CURRENT_HEADERS, changes.newer_than(named, release.read(CURRENT_HEADERS), "order_id")),
-        partial(quarantine, release, QUARANTINED_CHANGES, changes.invalid_changes(batch)),
     )
     totals = changes.restated_orders(before.orders, before.order_lines, newest, touched).drop("previous_sales_total")
     # A stored header has no time, so any header from the feed supersedes it.
@@ -97,29 +98,37 @@ def _apply(release: Release, batch: DataFrame) -> None:
     orders = materialize(headers.join(totals, "order_id"), "orders")
     facts = partial(update_facts, release, orders, newest, before)
     side_by_side(release.spark, facts, partial(release.upsert, CURRENT_LINES, newest))
+    return rejected
+
+
+def _reject(release: Release, batch: DataFrame) -> DataFrame:
+    """Quarantine the invalid changes. They are picked out once, and kept for the log to count."""
+    rejected = materialize(changes.invalid_changes(batch), "rejected")
+    quarantine(release, QUARANTINED_CHANGES, rejected)
+    return rejected
 
 
 def _look_up(release: Release, batch: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame, Affected]:
     """The changes that apply, the orders to restate, and the stored rows of both. No later step searches a fact."""
     newest = unapplied_changes(batch, release)
     replaced = stored_rows(release, ITEMS, newest)
-    touched = changes.named_orders(replaced, newest.where("NOT deleted"), named)
-    lines = lookup_join(release.read(ITEMS, with_partition=True), touched, "order_id", "left_semi")
-    orders, lines = side_by_side(
-        release.spark, partial(stored_rows, release, ORDERS, touched), partial(materialize, lines, "lines")
-    )
-    return newest, touched, Affected(replaced, orders, lines)
-
-
-def _state(release: Release, batch: DataFrame) -> DataFrame:
-    """The figures of a run. The facts are counted through their summaries, and not read again."""
-    counts = tally("orders_count").alias("orders"), F.count("*").alias("days")
-    return release.read(DAILY_SALES).agg(*counts, *rolled_up_totals()).withColumns(
-        {
-            "changes": batch.agg(F.count("*")).scalar(),
-            "rejected": batch.agg(F.count(changes.fault())).scalar(),
-            "order_items": release.read(PRODUCT_SALES).agg(tally("lines")).scalar(),
-            "top_revenue": release.read(TOP_PRODUCTS).agg(total("revenue")).scalar(),
-            "customer_revenue": release.read(CUSTOMER_SUMMARY).agg(total("lifetime_value")).scalar(),
-        }
+    touched = changes.named_orders(replaced, named)
+    orders = stored_rows(release, ORDERS, touched)
+    return newest, touched, Affected(replaced, orders, stored_lines(release, touched, orders))
+
+
+def _state(release: Release, batch: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The figures of a run, from one aggregate. The facts are counted through their summaries, and not read again."""
+    entries = [
+        batch.selectExpr("1 AS changes"),
+        rejected.selectExpr("1 AS rejected"),
+        release.read(DAILY_SALES).selectExpr("orders_count AS orders", "1 AS days", "revenue", "profit"),
+        release.read(PRODUCT_SALES).selectExpr("lines AS order_items"),
+        release.read(TOP_PRODUCTS).selectExpr("revenue AS top_revenue"),
+        release.read(CUSTOMER_SUMMARY).selectExpr("lifetime_value AS customer_revenue"),
+    ]
+    return union_all(entries).agg(
+        *(tally(name).alias(name) for name in ("changes", "rejected", "orders", "order_items", "days")),
+        *rolled_up_totals(),
+        *(total(name).alias(name) for name in ("top_revenue", "customer_revenue")),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.session import build_session, session_settings
 from tests import samples
@@ -57,6 +58,30 @@ def empty_data(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"), samples.empty_tables())
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """Gets a path for every file scan in the plan of each write, count and collect from now on."""
+    paths = []
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths.append(leaf.relation().location().rootPaths().head().toString())
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(DataFrameWriter, "parquet")
+    for name in ("collect", "count"):
+        record(type(spark.range(0)), name)
+    return paths
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make every table count as too large to broadcast, and keep all shuffle partitions apart."""

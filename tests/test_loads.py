@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from orderloom.operators import marts
 from orderloom.operators.constraints import constraint_summary
 from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines
-from orderloom.plans import loading, merging, weekly
+from orderloom.plans import loading, merging, updating, weekly
 from orderloom.plans.ingesting import FILE_LEDGER, QUARANTINED_RECORDS
 from orderloom.queries import incremental_sql
-from orderloom.schemas import CUSTOMERS, ITEMS, LINE_CHANGES, MODEL_TABLES, ORDERS, RAW_LINES, WAREHOUSE_TABLES
+from orderloom.schemas import (
+    CUSTOMERS,
+    ITEMS,
+    LINE_CHANGES,
+    MODEL_TABLES,
+    ORDERS,
+    PRODUCT_SALES,
+    RAW_LINES,
+    WAREHOUSE_TABLES,
+)
 from orderloom.session import session_settings
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
+from orderloom.sources.files import Location
 from orderloom.sources.order_files import read_sales_tsv
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -198,6 +208,65 @@ def test_a_week_that_moves_an_order_and_adds_a_line_writes_each_fact_once(spark,
         assert len(list(tmp_path.glob(f"warehouse/release=2-*/write={fact.name}-*"))) == 1
 
 
+def changed(store: TableStore, change_id: int, day: int, change_type: str, item_id: int, **values) -> dict:
+    """A change that arrives on that day of January 2025, and is like line 2 but for ``values``."""
+    tables, at = store.snapshot(), datetime(2025, 1, day)
+    line = tables.read(ITEMS).join(tables.read(ORDERS), "order_id").where("item_id = 2").first().asDict()
+    change = {"change_id": change_id, "changed_at": at, "received_at": at, "change_type": change_type}
+    return {**line, **change, "item_id": item_id, **values}
+
+
+def test_the_feed_is_read_once_and_a_week_once_per_purpose(spark, three_months, tmp_path, scans):
+    """The purposes are its lines, its headers, the orders that it names, its rejects and its count."""
+    rows = [changed(three_months, 1, 1, "insert", 4), changed(three_months, 2, 1, "insert", 5, city=None)]
+    frame(spark, LINE_CHANGES, rows).write.parquet(str(tmp_path / "feed"))
+    weekly.refresh_from_feed(spark.read.parquet(str(tmp_path / "feed")), three_months)
+    assert sum(path.endswith("/feed") for path in scans) == 1
+    assert sum("/week_start=" in path for path in scans) == 5
+    assert three_months.read(weekly.RUN_LOG).first()[1:3] == (2, 1)
+    assert three_months.read(merging.QUARANTINED_CHANGES).select("change_id", "reason").collect() == [(2, "null_value")]
+
+
+def test_the_lines_of_an_order_are_found_without_reading_those_of_other_months(spark, three_months, tmp_path):
+    others = list(tmp_path.glob(f"warehouse/*/write={ITEMS.name}-*/order_month=20230[13]/*.parquet"))
+    assert len(others) == 2
+    for file in others:
+        # Made-up zeros take the place of the rows, and would fail any scan that goes beyond the footer.
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        Location(spark, file).write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    named = frame(spark, "order_id string", [("O-2",), ("O-9",)])
+    with three_months.release() as release:
+        lines = updating.stored_lines(release, named, updating.stored_rows(release, ORDERS, named))
+    assert lines.select("item_id", "order_month").collect() == [(2, 202302)]
+
+
+def test_the_feed_meets_repeated_orphaned_and_keyless_lines(spark, three_months, tmp_path):
+    """Line 2 is stored twice, line 7 has no order, and a line without an id outlives order O-1 for a week."""
+    tables = three_months.snapshot()
+    line = tables.read(ITEMS).where("item_id = 2").first().asDict()
+    odd = [{}, {"item_id": None, "order_id": "O-1"}, {"item_id": 7, "order_id": "O-7", "product_id": None}]
+    items = tables.read(ITEMS).union(frame(spark, ITEMS, [line | values for values in odd]))
+    store = TableStore(spark, tmp_path / "odd")
+    updating.store_warehouse(tables.star()._replace(order_items=items), store)
+    rows = [changed(three_months, 1, 1, "delete", 1)]
+    rows += [changed(three_months, n, 8, "insert", n, order_id=f"O-{n - 10}") for n in (11, 12, 17)]
+    assert weekly.refresh_from_feed(frame(spark, LINE_CHANGES, []), store) == []
+    weekly.refresh_from_feed(frame(spark, LINE_CHANGES, rows + rows), store)
+
+    orders = sorted(store.read(ORDERS).select("order_id", "item_count", "sales_total").collect())
+    assert orders == [("O-1", 1, 21), ("O-2", 3, 31.5), ("O-3", 1, 10.5), ("O-7", 2, 21)]
+    assert dict(store.read(PRODUCT_SALES).select("product_id", "lines").collect()) == {"P-1": 7, None: 1}
+    assert [row[1:5] for row in sorted(store.read(weekly.RUN_LOG).collect())] == [(1, 0, 2, 5), (3, 0, 4, 8)]
+
+
+def test_a_change_without_a_time_of_arrival_stops_the_feed_before_any_week(spark, three_months):
+    rows = [changed(three_months, 1, 1, "delete", 1), changed(three_months, 2, 1, "delete", 2, received_at=None)]
+    with pytest.raises((TypeError, ValueError)):
+        weekly.refresh_from_feed(frame(spark, LINE_CHANGES, rows), three_months)
+    assert not three_months.snapshot().has(weekly.RUN_LOG)
+
+
 @pytest.fixture
 def undated_lines(spark, tmp_path):
     """A store with 40,000 lines in one partition, in a session where that is too much for one task."""
