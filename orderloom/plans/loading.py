@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderloom.operators import cleaning
 from orderloom.operators.constraints import constraint_summary
@@ -61,13 +62,13 @@ def build_warehouse(
     real sale. Exports are written in either case.
     """
     with scratch_scope(store.spark), store.release() as release:
-        typed = materialize(cleaning.type_lines(raw), "typed")
-        release.replace_all(dict(build_star(cleaning.keep_usable(typed), position).tables()))
+        clean, bad_row_ids = _clean_once(raw)
+        release.replace_all(dict(build_star(clean, position).tables()))
         staged = release.star()
-        steps = [partial(_audit, staged), typed.where("row_id IS NULL").count]
+        steps = [partial(_audit, staged)]
         if exports is not None:
             steps.append(partial(export_clean_csv, staged, exports))
-        outcome, bad_row_ids, *_ = side_by_side(store.spark, *steps)
+        outcome, *_ = side_by_side(store.spark, *steps)
         if bad_row_ids:
             outcome = LoadOutcome(outcome.counts, {"bad_row_ids": bad_row_ids, **outcome.violations})
         _conclude(release, outcome)
@@ -95,6 +96,14 @@ def load_with_quarantine(raw: DataFrame, store: TableStore, position: Sequence[s
     return outcome
 
 
+def _clean_once(raw: DataFrame) -> tuple[DataFrame, int]:
+    """Store the clean lines, so that each table reads only its own columns. The same pass counts the bad row ids."""
+    faults = Observation()
+    typed = cleaning.type_lines(raw).observe(faults, F.expr("count_if(row_id IS NULL) AS bad_row_ids"))
+    clean = materialize(cleaning.keep_usable(typed), "clean")
+    return clean, faults.get["bad_row_ids"]
+
+
 def _audit(star: Star) -> LoadOutcome:
     found = {row.table_name: row for row in constraint_summary(star).collect()}
     counts, violations = {}, {}

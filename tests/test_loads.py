@@ -57,6 +57,21 @@ def test_a_reload_replaces_all_tables_or_none(spark, warehouse, monkeypatch):
     assert sizes == {table.name: 2 if table is ITEMS else 1 for table in WAREHOUSE_TABLES}
 
 
+def test_a_reload_reads_the_stored_lines_once_per_table(spark, tmp_path, scans):
+    assert loading.build_warehouse(raw_frame(spark, {}, {"sales": "0"}), TableStore(spark, tmp_path)).loaded
+    scratch = Counter(path for path in scans if path.endswith("/rows"))
+    assert max(scratch.values()) == len(MODEL_TABLES)
+
+
+def test_a_reload_counts_the_bad_ids_of_complete_lines_and_takes_an_empty_extract(spark, tmp_path):
+    """A missing id only drops its line. An unreadable one counts, even on a line that is dropped for its sales."""
+    store, unreadable = TableStore(spark, tmp_path), [{"row_id": "x"}, {"row_id": "x", "sales": "0"}]
+    raw = raw_frame(spark, {}, {"row_id": "1"}, {"row_id": None}, {"row_id": "x", "city": None}, *unreadable)
+    assert loading.build_warehouse(raw, store).violations == {"bad_row_ids": 2, "repeated_item_ids": 1}
+    outcome = loading.build_warehouse(raw.limit(0), store)
+    assert outcome.loaded and not any(outcome.counts.values())
+
+
 def test_every_raw_line_is_loaded_or_quarantined_once(spark, tmp_path, odd_data):
     raw, store = read_table(spark, odd_data, RAW_LINES.name), TableStore(spark, tmp_path)
     outcome = loading.load_with_quarantine(raw, store)

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from orderloom.plans.loading import load_with_quarantine
+from orderloom.plans.loading import build_warehouse, load_with_quarantine
 from orderloom.queries import ingestion_sql, loading_sql
 from orderloom.schemas import FILE_LINES, ORDERS, RAW_LINES
 from orderloom.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
@@ -17,6 +17,7 @@ from orderloom.sources.files import Location
 from orderloom.sources.order_files import read_sales_tsv
 from orderloom.sources.store import TableStore
 from tests.comparison import assert_matches_sql
+from tests.samples import raw_frame
 
 
 def failing_once(rows: DataFrame, witness: Path) -> DataFrame:
@@ -44,6 +45,12 @@ def test_loading_survives_lost_tasks(spark, odd_data, tmp_path):
     assert_matches_sql(store.read(ORDERS), loading_sql.LOAD_WITH_QUARANTINE, odd_data)
 
 
+def test_a_lost_task_does_not_count_a_bad_row_id_twice(spark, tmp_path):
+    raw = failing_once(raw_frame(spark, {}, {"row_id": "x"}), tmp_path / "failed")
+    assert build_warehouse(raw, TableStore(spark, tmp_path / "warehouse")).violations == {"bad_row_ids": 1}
+    assert (tmp_path / "failed").exists()
+
+
 def test_intermediate_tables_are_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
     assert checkpoint_root(spark).removeprefix("file:") in file
