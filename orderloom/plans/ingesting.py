ingest_new_files: stop going over the same lines and orders again

Symptom: A run searched the order fact three times, rewrote stored lines only to add new ones, wrote two summaries twice and summed its ledger twice.
Evidence: Two runs at sf0.1 on three executors read 1,288,727 rows in 178 scans, 256 stages and 1,229 tasks, and shuffled 16 MB.
Fix: Look the stored orders up once, append new lines (merging files every eighth run), write each summary and sum the ledger once, and skip the copy and anti joins when no line is set aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1279 -> 999 s, shuffle 1.81 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3436 -> 2544 s, shuffle 11.45 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 27.84 -> 25.81 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1136 -> 953 s, shuffle 1.79 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.24 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import tally, total
 from orderloom.operators import cleaning, modelling
 from orderloom.operators.frames import first_per_key, union_all
-from orderloom.operators.joins import lookup_join, named_by
-from orderloom.operators.sizing import fits_broadcast
+from orderloom.operators.joins import lookup_join, named_by, narrowed_to
+from orderloom.operators.sizing import fits_broadcast, is_scan
 from orderloom.plans import updating
 from orderloom.schemas import (
     CUSTOMERS,
@@ -62,17 +62,22 @@ def ingest_new_files(zone: RawZone, store: TableStore) -> int:
 def _load(release: Release, files: OrderFiles) -> None:
     position, raw = list(RECORD_POSITION), materialize(files.records, "records")
     clean = materialize(cleaning.clean_sales(raw), "clean")
-    set_aside = materialize(_key_breakers(release, clean), "key-breakers")
+    standing = _standing_orders(release, clean)
+    set_aside = materialize(_key_breakers(release, clean, standing), "key-breakers")
     rejected = union_all([cleaning.rejected_lines(raw), raw.join(set_aside, position)])
-    loadable = clean.join(set_aside, position, "left_anti")
-    # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
-    loaded = loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable")
+    loaded = _remaining(clean, set_aside)
     newcomers = (_newcomers(release, dimension, loaded) for dimension in (CUSTOMERS, PRODUCTS))
-    customers, products, orders, rejected = _stored(*newcomers, _continued_orders(release, loaded), rejected)
-
-    counted = zip(_COUNTS, (loaded, rejected, customers, products, orders.where("is_new")))
-    entries = [files.checks.select("file_name", "accepted"), loaded.select("file_name", "sales")]
-    entries += [rows.selectExpr("file_name", f"1 AS {name}") for name, rows in counted]
+    customers, products, orders, rejected = _stored(*newcomers, _continued_orders(standing, loaded), rejected)
+    replaced = materialize(standing.join(orders, "order_id", "left_semi"), "replaced")
+
+    entries = [
+        files.checks.select("file_name", "accepted"),
+        loaded.selectExpr("file_name", "1 AS loaded_lines", "sales"),
+        rejected.selectExpr("file_name", "1 AS quarantined_lines"),
+        customers.selectExpr("file_name", "1 AS new_customers"),
+        products.selectExpr("file_name", "1 AS new_products"),
+        orders.where("is_new").selectExpr("file_name", "1 AS new_orders"),
+    ]
     ledger = union_all(entries).groupBy("file_name").agg(
         F.max("accepted").alias("accepted"),
         *(tally(name).alias(name) for name in _COUNTS),
@@ -83,39 +88,59 @@ def _load(release: Release, files: OrderFiles) -> None:
     additions = Star(customers, products, orders, modelling.fact_order_items(loaded, "order_date"))
     side_by_side(
         release.spark,
-        partial(updating.extend_model, release, additions),
-        partial(release.upsert, FILE_LEDGER, ledger),
+        partial(updating.extend_model, release, additions, replaced),
+        # An upsert goes over its rows twice, once for their keys.
+        lambda: release.upsert(FILE_LEDGER, materialize(ledger, "ledger")),
         partial(release.upsert, _WITHHELD_IDS, withheld),
         partial(updating.quarantine, release, QUARANTINED_RECORDS, rejected),
     )
 
 
-def _key_breakers(release: Release, clean: DataFrame) -> DataFrame:
+def _standing_orders(release: Release, clean: DataFrame) -> DataFrame:
+    """The stored orders that the lines name, with their partition. No later step searches the order fact."""
+    found = named_by(release.read(ORDERS, with_partition=True), clean, "order_id")
+    # In a new warehouse Spark knows that nothing is found, and drops the later joins too.
+    return found if is_scan(found) else materialize(found, "standing")
+
+
+def _key_breakers(release: Release, clean: DataFrame, standing: DataFrame) -> DataFrame:
     """The position and ``reason`` of the lines that break a key, given the stored lines and each other."""
     taken = release.read(ITEMS).selectExpr("item_id AS row_id").union(release.read(_WITHHELD_IDS))
     taken = materialize(named_by(taken, clean, "row_id"), "taken")
-    repeated = lookup_join(clean, taken, "row_id", "left_semi").selectExpr(*RECORD_POSITION, "'repeated_row_id'")
     # A stored header takes part as a line without an id or a position, which sorts before all others.
-    headers = named_by(release.read(ORDERS).select("order_id", *ORDER_HEADER), clean, "order_id")
+    headers = standing.select("order_id", *ORDER_HEADER)
+    columns = [*RECORD_POSITION, "row_id", *headers.columns]
+    if taken.isEmpty():
+        return modelling.key_breakers(union_all([clean, headers]).select(columns), RECORD_POSITION)
+    repeated = lookup_join(clean, taken, "row_id", "left_semi").selectExpr(*RECORD_POSITION, "'repeated_row_id'")
     contenders = union_all([lookup_join(clean, taken, "row_id", "left_anti"), headers])
-    contenders = materialize(contenders.select(*RECORD_POSITION, "row_id", *headers.columns), "contenders")
+    contenders = materialize(contenders.select(columns), "contenders")
     return modelling.key_breakers(contenders, RECORD_POSITION).union(repeated)
 
 
+def _remaining(clean: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """The lines to load, in a form that is cheap to read once per table."""
+    if set_aside.isEmpty():
+        return clean
+    loadable = clean.join(set_aside, list(RECORD_POSITION), "left_anti")
+    # As a broadcast the anti join is a mere filter; as a shuffle it should not be repeated per table.
+    return loadable if fits_broadcast(set_aside) else materialize(loadable, "loadable")
+
+
 def _newcomers(release: Release, dimension: Table, lines: DataFrame) -> DataFrame:
     """The rows that a dimension gains, each with the ``file_name`` of its first line."""
     (key,) = dimension.key
     firsts = first_per_key(lines, [key], RECORD_POSITION, [*dimension.attributes, "file_name"])
-    return firsts.join(named_by(release.read(dimension), lines, key), key, "left_anti")
+    return firsts.join(narrowed_to(release.read(dimension), lines, key), key, "left_anti")
 
 
-def _continued_orders(release: Release, lines: DataFrame) -> DataFrame:
+def _continued_orders(standing: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders of ``lines`` with any stored count and totals added. One that ``is_new`` has its first file."""
     added = lines.selectExpr(
         "order_id", *ORDER_HEADER, "file_name", "1L AS item_count", "sales AS sales_total", "profit AS profit_total"
     )
     return (
-        union_all([added, named_by(release.read(ORDERS), lines, "order_id")])
+        union_all([added, named_by(standing.select(*ORDERS.columns), lines, "order_id")])
         .groupBy("order_id", *ORDER_HEADER)
         .agg(
             F.sum("item_count").alias("item_count"),

@@ -77,16 +77,16 @@ def with_order_dates(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup_join(items.drop("order_date"), _order_dates(orders), "order_id", "left")
 
 
-def update_customers(release: Release, rows: DataFrame) -> None:
+def update_customers(release: Release, rows: DataFrame, summarize: bool = True) -> None:
     release.upsert(CUSTOMERS, rows)
-    if release.has(CUSTOMER_SUMMARY):
+    if summarize and release.has(CUSTOMER_SUMMARY):
         _ensure_totals(release)
         _describe_customers(release, rows)
 
 
-def update_products(release: Release, rows: DataFrame) -> None:
+def update_products(release: Release, rows: DataFrame, summarize: bool = True) -> None:
     release.upsert(PRODUCTS, rows)
-    if release.has(TOP_PRODUCTS):
+    if summarize and release.has(TOP_PRODUCTS):
         _ensure_totals(release)
         _rank_products(release)
 
@@ -110,21 +110,23 @@ def stored_lines(release: Release, named: DataFrame, orders: DataFrame) -> DataF
     return materialize(lookup_join(lines.where(nearby).union(strays), named, "order_id", "left_semi"), "lines")
 
 
-def extend_model(release: Release, added: Star) -> None:
+def extend_model(release: Release, added: Star, old_orders: DataFrame | None = None) -> None:
     """Upsert rows that keep the stored orders' dates and bring only new lines, each with its order's date.
 
-    No line moves or is replaced, so products and lines need not wait for customers and orders.
+    No line moves or is replaced, so products and lines need not wait for customers and orders. Every added
+    customer must have an added order: the summaries follow the facts, and so are written only once.
+    ``old_orders`` are the :func:`stored_rows` of the added orders, if the caller has them.
     """
     _ensure_totals(release)
     no_lines = release.read(ITEMS, with_partition=True).limit(0)
 
     def orders() -> None:
-        update_customers(release, added.customers)
-        update_orders(release, added.orders, move_lines=False)
+        update_customers(release, added.customers, summarize=False)
+        update_orders(release, added.orders, old=old_orders, move_lines=False)
 
     def items() -> None:
-        update_products(release, added.products)
-        update_items(release, added.order_items, old=no_lines, dated=added.order_items)
+        update_products(release, added.products, summarize=False)
+        update_items(release, added.order_items, old=no_lines, dated=added.order_items, all_new=True)
 
     side_by_side(release.spark, orders, items)
 
@@ -188,11 +190,13 @@ def update_items(
     old: DataFrame | None = None,
     dated: DataFrame | None = None,
     moving: DataFrame | None = None,
+    all_new: bool = False,
 ) -> None:
     """Upsert stored ``rows`` over the ``old`` ones, each under the month that its order now has.
 
     ``dated`` are the same rows with their orders' dates, if the caller knows those. ``moving`` lines keep their
-    values, and go from their partition to that of their ``order_date`` in the same write.
+    values, and go from their partition to that of their ``order_date`` in the same write. Rows that are
+    ``all_new`` are appended, which leaves the stored lines of their months unread.
     """
     _ensure_totals(release)
     if old is None and release.has(TOP_PRODUCTS):
@@ -209,8 +213,14 @@ def update_items(
         release.upsert(PRODUCT_SALES, _adjusted(release, PRODUCT_SALES, entries), delete_when="lines = 0")
         _rank_products(release)
 
+    def lines() -> None:
+        if all_new:
+            release.append(ITEMS, coming)
+        else:
+            release.upsert(ITEMS, coming, delete_when, going)
+
     steps = [products] if release.has(TOP_PRODUCTS) else []
-    side_by_side(release.spark, partial(release.upsert, ITEMS, coming, delete_when, going), *steps)
+    side_by_side(release.spark, lines, *steps)
 
 
 UPDATES = {CUSTOMERS: update_customers, PRODUCTS: update_products, ORDERS: update_orders, ITEMS: update_items}

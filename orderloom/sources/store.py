@@ -31,6 +31,8 @@ from orderloom.sources.files import Location, TemporaryFolder
 
 # A reader may go on using its snapshot until this many releases have followed it.
 KEPT_RELEASES = 3
+# Appends may leave a table in this many whole writes. The next one merges the files of the partitions that it touches.
+UNMERGED_WRITES = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -135,6 +137,16 @@ class Release(Snapshot):
                 # A key does not tell its partition, so the stored keys are scanned for the rows that go.
                 self._rewrite_partitions(table, merged, touching=added.union(stored.join(keys, same_key, "left_semi")))
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` whose keys the caller knows to be new. They are written beside the stored files as a rule."""
+        self.ensure(table)
+        folders = self._entries[table.name]["folders"]
+        whole_writes = sum(folder.count("/") == 1 for folder in folders)
+        if whole_writes < UNMERGED_WRITES:
+            self._record(table, [*folders, self._write(table, table.as_stored(rows))])
+        else:
+            self.upsert(table, rows, old=self.read(table, with_partition=True).limit(0))
+
     def abandon(self) -> None:
         """Publish nothing of this release."""
         self.abandoned = True

@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from orderloom.operators import marts
 from orderloom.operators.constraints import constraint_summary
 from orderloom.operators.selection import Selection, sales_detail, saved_selection_lines
-from orderloom.plans import loading, merging, updating, weekly
+from orderloom.plans import ingesting, loading, merging, updating, weekly
 from orderloom.plans.ingesting import FILE_LEDGER, QUARANTINED_RECORDS
 from orderloom.queries import incremental_sql
 from orderloom.schemas import (
     CUSTOMERS,
+    FILE_LINES,
     ITEMS,
     LINE_CHANGES,
     MODEL_TABLES,
     ORDERS,
     PRODUCT_SALES,
     RAW_LINES,
+    SUMMARY_TABLES,
     WAREHOUSE_TABLES,
 )
 from orderloom.session import session_settings
 from orderloom.sources.dataset import STAGED, read_star, read_table, table_path
 from orderloom.sources.files import Location
+from orderloom.sources.landing import RawZone
 from orderloom.sources.order_files import read_sales_tsv
 from orderloom.sources.store import Release, TableStore
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -194,6 +197,39 @@ def test_files_are_ingested_once_and_continue_what_is_stored(spark, tmp_path):
         assert_same_rows(tables.read(table).collect(), rebuilt.collect())
 
 
+def ingest(store: TableStore, zone: RawZone, files: dict) -> None:
+    """Land each name's raw lines as a file, and ingest what is new."""
+    texts = [(name, text) for name, lines in files.items() for text in tab_separated(lines).splitlines()]
+    zone.land(frame(store.spark, FILE_LINES, [(number, *text) for number, text in enumerate(texts)]))
+    ingesting.ingest_new_files(zone, store)
+
+
+def test_an_ingest_leaves_stored_lines_in_place_and_writes_each_summary_once(spark, three_months, tmp_path, scans):
+    stored = set(three_months.read(ITEMS).inputFiles())
+    lines = [raw_line(4, order_id="O-3"), raw_line(5, order_id="O-5", customer_id="C-2", product_id="P-2")]
+    ingest(three_months, RawZone(spark, tmp_path / "raw"), {"a.tsv": lines})
+    assert sum(f"write={ITEMS.name}-" in path for path in scans) == 1
+    assert stored < set(three_months.read(ITEMS).inputFiles())
+    for table in SUMMARY_TABLES:
+        assert len(list(tmp_path.glob(f"warehouse/release=2-*/write={table.name}-*"))) == 1
+
+    star = three_months.snapshot().star()
+    assert sorted(star.order_items.where("order_month = 202303").select("item_id").collect()) == [(3,), (4,), (5,)]
+    for table, rebuilt in marts.summary_tables(star).items():
+        assert_same_rows(three_months.read(table).collect(), rebuilt.collect())
+
+
+def test_files_that_are_nameless_empty_or_only_repeat_change_no_table(spark, three_months, tmp_path):
+    before, zone = contents(three_months), RawZone(spark, tmp_path / "raw")
+    ingest(three_months, zone, {None: [raw_line(8, order_id="O-8")], "a.tsv": []})
+    ingest(three_months, zone, {"b.tsv": [raw_line(3, order_id="O-3")] * 2 + [raw_line(9, order_id="")]})
+    assert contents(three_months) == before
+    assert_same_rows(
+        three_months.read(FILE_LEDGER).select("file_name", "accepted", "loaded_lines", "quarantined_lines").collect(),
+        [(None, False, 0, 0), ("a.tsv", True, 0, 0), ("b.tsv", True, 0, 3)],
+    )
+
+
 def test_the_feed_is_followed_week_by_week_and_each_week_once(spark, three_months):
     """January 5 is a Sunday."""
     times = [datetime(2025, 1, 5, 23, 59, 59), datetime(2025, 1, 6)]

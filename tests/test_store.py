@@ -77,3 +77,16 @@ def test_upserts_match_a_dictionary_however_the_table_is_partitioned(spark, stor
             release.upsert(table, frame(spark, LEFT, list(changes.items())), delete_when="value = 'gone'")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert sorted(store.read(LEFT).collect(), key=lambda row: str(row[0])) == sorted(expected.items(), key=str)
+
+
+def test_appends_add_files_until_there_are_enough_to_merge(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "UNMERGED_WRITES", 3)
+    table = replace(LEFT, partitioning=Partitioning("part", "value", "length(value)"))
+    store.replace_all({table: frame(spark, LEFT, [(0, "apart"), (1, "old")])})
+    files = []
+    for rows in ([(2, "new")], [(3, "new")], [(4, "new")], [], [(5, None)]):
+        with store.release() as release:
+            release.append(table, frame(spark, LEFT, rows))
+        files.append(len(store.read(table).inputFiles()))
+    assert files == [3, 4, 2, 2, 3]
+    assert sorted(store.read(table).collect()) == list(enumerate(["apart", "old", "new", "new", "new", None]))
